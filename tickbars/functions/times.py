@@ -33,6 +33,11 @@ def days_between(first: date, last: date) -> list[date]:
     return [first + offset * DAY for offset in range((last - first).days + 1)]
 
 
+def instant(moment: datetime) -> Column:
+    """A moment as a literal. It must carry a time zone, and may lie in any year."""
+    return F.expr(f"timestamp_micros({micros(moment - EPOCH)}L)")
+
+
 def _floor_micros(column: str, length: timedelta) -> str:
     return f"(unix_micros({column}) - pmod(unix_micros({column}), {micros(length)}L))"
 

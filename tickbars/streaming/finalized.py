@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars import schemas
-from tickbars.functions.times import DAY, MICROSECOND, after_midnight, midnight, shifted, utc_date
+from tickbars.functions.times import DAY, MICROSECOND, after_midnight, instant, midnight, shifted, utc_date
 from tickbars.models.bars import day_bars
 from tickbars.models.ticks import clean_rows, current_ticks, with_decimal_prices, with_trade_date
 from tickbars.storage.table import Table
@@ -38,7 +38,7 @@ class FinalizedBars(StreamJob):
     def apply(self, batch: DataFrame, name: str) -> None:
         dated = batch.withColumn("day", utc_date("timestamp"))
         overdue = F.col("_ingested_at") > after_midnight("day", DAY + self.lateness)
-        is_late = F.coalesce(overdue | (F.col("day") < self.first_open_day()), F.lit(False))
+        is_late = F.coalesce(overdue | (F.col("timestamp") < instant(midnight(self.first_open_day()))), F.lit(False))
         self.late.append(dated.where(is_late).drop("day"), name)
         self.accepted.append(dated.where(~is_late).drop("day"), name)
 
@@ -53,7 +53,7 @@ class FinalizedBars(StreamJob):
         first = self.first_open_day()
         if day <= first:
             return
-        rows = self.accepted.read().where((F.col("timestamp") >= midnight(first)) & (F.col("timestamp") < midnight(day)))
+        rows = self.accepted.read().where((F.col("timestamp") >= instant(midnight(first))) & (F.col("timestamp") < instant(midnight(day))))
         self.bars.append(with_decimal_prices(day_bars(current_ticks(rows))), first_open_day=str(day))
 
     def bars_with_late_rows(self) -> DataFrame:
