@@ -3,6 +3,8 @@ from pathlib import Path
 
 import pytest
 
+from tests.messy import write_messy_dataset
+from tickbars.plans.warehouse import Warehouse
 from tickbars.session import build_session
 
 
@@ -30,3 +32,15 @@ def spark(tmp_path_factory):
 def data_dir():
     """The mid-sized dataset."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def messy_dir(spark, tmp_path_factory):
+    """A small dataset full of edge cases."""
+    return write_messy_dataset(spark, tmp_path_factory.mktemp("messy"))
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    """An empty warehouse."""
+    return Warehouse(spark, str(tmp_path / "warehouse"))

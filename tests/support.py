@@ -1,11 +1,13 @@
 """Builders for small inputs, and comparisons of results."""
 
+import json
 import math
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -82,7 +84,49 @@ def expected_rows(data_dir: str, statement: str, *columns: str) -> list[tuple]:
     return rows_of(run_sql(data_dir, expected_sql(statement)), *columns)
 
 
+def _in_order(table: pa.Table) -> pa.Table:
+    """Sorted by the exact columns first, so that noise in doubles cannot pair the wrong rows."""
+    fields = sorted((field for field in table.schema if not pa.types.is_list(field.type)), key=_is_double)
+    return table.sort_by([(field.name, "ascending") for field in fields])
+
+
+def _is_double(field: pa.Field) -> bool:
+    return pa.types.is_floating(field.type)
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """Like `assert_same_rows` with the column names, and fast enough for whole tables."""
+    assert actual.column_names == expected.column_names
+    assert actual.num_rows == expected.num_rows
+    actual, expected = _in_order(actual), _in_order(expected)
+    for field, left, right in zip(actual.schema, actual.columns, expected.columns):
+        if _is_double(field):
+            assert left.is_null().equals(right.is_null()), field.name
+            np.testing.assert_allclose(left, right, rtol=1e-9, atol=1e-12, err_msg=field.name)
+        elif pa.types.is_list(field.type) or not left.equals(right.cast(left.type)):
+            assert left.to_pylist() == right.to_pylist(), field.name
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
-    expected = run_sql(data_dir, expected_sql(statement))
-    assert result.columns == expected.column_names
-    assert_same_rows(rows_of(result), rows_of(expected))
+    assert_same_table(result.toArrow(), run_sql(data_dir, expected_sql(statement)))
+
+
+def record(symbol: str, time: str, close: float = 1.0, **fields) -> dict:
+    """A provider's record. Its open, high and low equal the close unless given."""
+    prices = dict.fromkeys(schemas.RAW_PRICES, close)
+    return {"symbol": symbol, "timestamp": at(time).isoformat(), **prices, "volume": 1, **fields}
+
+
+def answer(run_date: str, *records, attempt: int = 1, symbol: str = "A", status: int | None = 200, body=...) -> tuple:
+    """A response that holds the records, unless a `body` is given."""
+    return day(run_date), attempt, symbol, status, json.dumps({"data": records}) if body is ... else body
+
+
+def responses_frame(spark, answers) -> DataFrame:
+    return small_frame(spark, [(number, *row) for number, row in enumerate(answers)], schemas.API_RESPONSES)
+
+
+def land(warehouse, run_date: str, *lines: dict | str) -> None:
+    """Land records, or lines as they are, under a run date."""
+    rows = [(day(run_date), line if isinstance(line, str) else json.dumps(line)) for line in lines]
+    warehouse.landing.write(small_frame(warehouse.spark, rows, "dt date, line string"))

@@ -39,8 +39,8 @@ def symbol_profiles(closes: DataFrame, min_returns: int = 20) -> DataFrame:
 def with_segments(profiles: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Add each profile's `segment`, by k-means on its `TRAITS` scaled to unit variance."""
     profiles = materialize(profiles)
-    count, *deviations = profiles.selectExpr("count(*)", *(f"stddev_pop({trait})" for trait in TRAITS)).first()
-    if count == 0:
+    deviations = profiles.selectExpr(*(f"stddev_pop({trait})" for trait in TRAITS)).first()
+    if not any(deviations):
         return profiles.withColumn("segment", F.lit(0))
     scaled = F.array(*(F.expr(trait) / (deviation or 1.0) for trait, deviation in zip(TRAITS, deviations)))
     points = profiles.withColumn("features", array_to_vector(scaled))

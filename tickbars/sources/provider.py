@@ -87,7 +87,7 @@ def fetch_responses(symbols: DataFrame, provider: Provider, run_date: date, atte
         .repartition(provider.max_connections)
         .mapInArrow(partial(_ask, provider), "request_symbol string, status int, body string")
         .select(
-            F.monotonically_increasing_id().alias("response_id"),
+            F.xxhash64(F.lit(run_date), F.lit(attempt), F.monotonically_increasing_id()).alias("response_id"),
             F.lit(run_date).alias("run_date"),
             F.lit(attempt).alias("attempt"),
             "*",

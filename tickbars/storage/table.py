@@ -34,8 +34,8 @@ class Version:
     notes: dict[str, Any] = field(default_factory=dict)
 
 
-class Table:
-    """A table at `root`. With `history`, a new table starts as that Parquet data, read in place."""
+class VersionedTable:
+    """The table at `root`. With `history`, a new table starts as that Parquet data, read in place."""
 
     def __init__(self, spark: SparkSession, root: str, schema: str, history: str | None = None):
         self.spark = configure(spark)
@@ -101,6 +101,10 @@ class Table:
         """Swap the whole content for `rows`."""
         self.commit(self.write(rows), replace=True, **notes)
 
+
+class Table(VersionedTable):
+    """A table with one part per append."""
+
     def append(self, rows: DataFrame, name: str | None = None, **notes: Any) -> DataFrame:
         """Add rows and return them as stored. Appending twice under one name adds them once."""
         name = name or uuid4().hex
@@ -109,7 +113,7 @@ class Table:
         return self.read({name: self._known.parts[name]})
 
 
-class DatedTable(Table):
+class DatedTable(VersionedTable):
     """A table with one part per week or month of `day`, so that updates rewrite only a few parts."""
 
     def __init__(self, spark: SparkSession, root: str, schema: str, day: Column, period: Literal["week", "month"]):
