@@ -1,11 +1,13 @@
 """How landed lines are read. All lines here are made up, and most are broken on purpose."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import at, day, rows_of
 from tickbars import schemas
 from tickbars.operators.frames import small_frame
 from tickbars.quality.loads import schema_drift
+from tickbars.sources.dataset import read_table
 from tickbars.sources.records import parse_lines
 
 VALID = [
@@ -31,6 +33,9 @@ VALID = [
     ('{"timestamp": "2025-03-09 02:30:00.000123"}', "timestamp", at("03-09 02:30:00.000123")),
     ('{"timestamp": 1735828200}', "timestamp", at("01-02 14:30")),
     ('{"timestamp": "1735828200.25"}', "timestamp", at("01-02 14:30:00.25")),
+    ('{"open": 1,"open":2.5}', "open", 2.5),
+    ('{"volume": 7, "volume": null}', "volume", None),
+    ('{"timestamp": "soon", "timestamp": -60}', "timestamp", at("01-02 14:30").replace(1969, 12, 31, 23, 59)),
 ]
 
 INVALID = [
@@ -41,6 +46,8 @@ INVALID = [
     ('{"symbol": "A",}', "not_object", None),
     ("{'symbol': 'A'}", "not_object", None),
     ('{"open": NaN}', "not_object", None),
+    ('{"open": 01.5}', "not_object", None),
+    ('{"symbol": "A\tB"}', "not_object", None),
     ('[{"symbol": "A"}]', "not_object", None),
     ('"{}"', "not_object", None),
     ("null", "not_object", None),
@@ -85,6 +92,13 @@ def test_invalid_line(parsed, line, reason, field):
     assert (parsed[line]["reason"], parsed[line]["field"]) == (reason, field)
 
 
+def test_plain_lines_are_read_like_any_other(spark, data_dir):
+    lines = read_table(spark, data_dir, "landing_lines")
+    # Leading space keeps a line's meaning, but sends it down the strict path.
+    padded = lines.withColumn("line", F.concat(F.lit(" "), "line"))
+    assert rows_of(parse_lines(lines).drop("line")) == rows_of(parse_lines(padded).drop("line"))
+
+
 def test_blank_lines_are_skipped(parsed):
     assert not set(BLANK) & set(parsed)
 

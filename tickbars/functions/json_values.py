@@ -8,6 +8,7 @@ each value is typed by the functions here, which give null for whatever does not
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickbars.operators.frames import once
 from tickbars.session import configure
 
 _NUMBER = r"r'\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z'"
@@ -21,16 +22,27 @@ _DATE_TIME = rf"r'\A({_MINUTE})({_SECONDS})?({_ZONE})?\z'"
 _EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 
 
-def with_parsed_json(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the variant column `name`, which is null unless `text` is exactly one JSON value."""
+def key_path(key: str) -> str:
+    """The path to the value under a key of an object."""
+    return f'["{key}"]'
+
+
+def with_json_values(rows: DataFrame, text: str, **values: tuple[str, str]) -> DataFrame:
+    """Add one column per keyword, which gives a path below the root of `text` and the type to read there.
+
+    A column is null where its value is missing or does not fit, and all are null unless `text` is
+    exactly one JSON value.
+    """
     configure(rows.sparkSession)
     # The parser stops after the first value. Closing the text in an array with its own hash shows
-    # whether it got to the end. The generator keeps later filters from repeating the parse.
-    sealed = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
-    complete = f"try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64({text})"
+    # whether it got to the end.
+    sealed = F.expr(f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))")
+    complete = F.expr(f"try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64({text})")
+    columns = {name: F.try_variant_get("_sealed", f"$[0]{path}", kind) for name, (path, kind) in values.items()}
     return (
-        rows.selectExpr("*", f"explode(array({sealed})) AS _sealed")
-        .withColumn(name, F.expr(f"if({complete}, variant_get(_sealed, '$[0]'), NULL)"))
+        rows.withColumn("_sealed", once(sealed))
+        .withColumn("_sealed", F.when(complete, F.col("_sealed")))
+        .withColumns(columns)
         .drop("_sealed")
     )
 
@@ -47,15 +59,9 @@ def json_type(variant: str) -> Column:
         END""")
 
 
-def object_fields(variant: str) -> Column:
-    """The values of a JSON object as text, by key; null for anything but an object."""
-    return F.expr(f"try_cast({variant} AS map<string, string>)")
-
-
-def string_field(variant: str, key: str) -> Column:
-    """The value under a key of a JSON object if it is a string, and not merely printable as one."""
-    value = f"try_variant_get({variant}, '$[\"{key}\"]', 'variant')"
-    return F.expr(f"if(schema_of_variant({value}) = 'STRING', string({value}), NULL)")
+def as_string(variant: str) -> Column:
+    """The value if it is a JSON string, and not merely printable as one."""
+    return F.expr(f"if(schema_of_variant({variant}) = 'STRING', string({variant}), NULL)")
 
 
 def as_number(text: str) -> Column:
@@ -91,3 +97,8 @@ def as_date_time(text: str) -> Column:
             WHEN {text} RLIKE {_FULL_DATE_TIME} THEN try_cast({text} AS timestamp)
             WHEN {text} RLIKE {_DATE_TIME} THEN try_cast({completed} AS timestamp)
         END""")
+
+
+def as_time(text: str, units_per_second: int = 1) -> Column:
+    """The instant that the text gives, as a date and time or else as a count since the epoch."""
+    return F.coalesce(as_date_time(text), as_epoch_time(text, units_per_second))

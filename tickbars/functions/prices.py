@@ -30,7 +30,10 @@ def checked_price(column: str) -> Column:
 
 def as_decimal(column: str) -> Column:
     """A rounded price in the type that results and stored tables use."""
-    return F.expr(f"cast({column} AS {PRICE})")
+    # A cast goes through decimal text. Below a million, a double holds the billionths exactly.
+    from_billionths = f"cast(bigint(rint({column} * 1e9)) * 0.000000001 AS {PRICE})"
+    is_quick = f"typeof({column}) = 'double' AND abs({column}) < 1e6"
+    return F.expr(f"if({is_quick}, {from_billionths}, cast({column} AS {PRICE}))")
 
 
 def exact(column: str) -> str:

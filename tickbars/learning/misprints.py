@@ -29,20 +29,26 @@ def tick_labels(reviews: DataFrame) -> DataFrame:
     return reviews.where("is_bad IS NOT NULL").groupBy(*TICK_KEY).agg(F.max_by("is_bad", "review_id").alias("label"))
 
 
-def tick_features(ticks: DataFrame, reach: int = 3) -> DataFrame:
-    """The key and the `DISTANCES` of every tick. One that cannot be measured counts as zero."""
-    levels = ticks.selectExpr(*TICK_KEY, "high_price", "low_price", "ln(close_price) AS level")
+def _with_surroundings(ticks: DataFrame, reach: int = 3) -> DataFrame:
+    """Each tick's log close as `level`, and the levels `before` and `after` it."""
+    levels = ticks.selectExpr(*TICK_KEY, "label", "high_price", "low_price", "ln(close_price) AS level")
+    return with_neighbours(levels, "level", reach, same_day=False)
+
+
+def _features(surrounded: DataFrame) -> DataFrame:
+    """The key, label and `DISTANCES` of each tick. One that cannot be measured counts as zero."""
+    features = (f"log1p(coalesce({distance}, 0) / {NOISE}d) AS {name}" for name, distance in DISTANCES.items())
     return (
-        with_neighbours(levels, "level", reach, same_day=False)
-        .withColumn("around", F.expr("sort_array(array_compact(concat(before, after)))"))
+        surrounded.withColumn("around", F.expr("sort_array(array_compact(concat(before, after)))"))
         .withColumn("median", array_median("around"))
-        .selectExpr(*TICK_KEY, *(f"log1p(coalesce({distance}, 0) / {NOISE}d) AS {name}" for name, distance in DISTANCES.items()))
+        .selectExpr(*TICK_KEY, "label", *features)
     )
 
 
 def score_misprints(ticks: DataFrame, reviews: DataFrame, cutoff: datetime) -> DataFrame:
     """A `score` from 0 to 1 for every tick from `cutoff` on, by a model of the labels before it."""
-    labelled = materialize(tick_features(ticks).join(tick_labels(reviews), list(TICK_KEY), "left"))
     is_earlier = F.col("tick_at") < cutoff
-    model = fit_classifier(labelled.where(is_earlier).where("label IS NOT NULL"), list(DISTANCES), "label")
-    return labelled.where(~is_earlier).select(*TICK_KEY, "label", model.probability().alias("score"))
+    surrounded = _with_surroundings(ticks.join(tick_labels(reviews), list(TICK_KEY), "left"))
+    examples = materialize(_features(surrounded.where(~is_earlier | F.col("label").isNotNull())))
+    model = fit_classifier(examples.where(is_earlier), list(DISTANCES), "label")
+    return examples.where(~is_earlier).select(*TICK_KEY, "label", model.probability().alias("score"))

@@ -5,6 +5,7 @@ All later models take either form.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickbars.functions.prices import as_decimal, checked_price
 from tickbars.functions.text import clean_symbol
@@ -61,6 +62,11 @@ def with_decimal_prices(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: as_decimal(name) for name in PRICES if name in rows.columns})
 
 
+def with_double_prices(rows: DataFrame) -> DataFrame:
+    """Stored rows with their prices as the rounded doubles that they were made from."""
+    return rows.withColumns({name: F.col(name).cast("double") for name in PRICES})
+
+
 def staged_ticks(raw: DataFrame) -> DataFrame:
     """The staging model as readers see it."""
     return with_decimal_prices(current_ticks(raw))

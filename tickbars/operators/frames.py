@@ -28,6 +28,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
 
 
+def once(value: Column) -> Column:
+    """A costly value as a column of its own, which no later filter or projection computes again."""
+    return F.explode(F.array(value))
+
+
 def unpivot_structs(rows: DataFrame, keep: Sequence[str], structs: Sequence[Column]) -> DataFrame:
     """Turn each row into one row per struct, with the struct's fields after the `keep` columns."""
     return rows.select(*keep, F.inline(F.array(*structs)))

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.functions.times import interval_start, utc_date
@@ -11,38 +11,36 @@ from tickbars.functions.times import interval_start, utc_date
 CHUNK = timedelta(minutes=30)
 
 
-def _window(group: str) -> str:
-    return f"OVER (PARTITION BY symbol, {group} ORDER BY tick_at)"
-
-
-def _nearest(function: str, value: str, reach: int, group: str) -> str:
-    return f"array({', '.join(f'{function}({value}, {step}) {_window(group)}' for step in range(1, reach + 1))})"
-
-
 def with_neighbours(
     ticks: DataFrame, value: str, reach: int, *, same_day: bool = True, chunk: timedelta = CHUNK
 ) -> DataFrame:
     """Add `before` and `after`: the values of the symbol's `reach` nearest ticks on either side.
 
-    Both arrays start with the nearest tick, and hold null where there are no more ticks. Ticks
-    inside a chunk of time find their neighbours there. Only those at a chunk's rim, at most
-    `2 * reach` per chunk, meet in a second window that spans the chunks.
+    Both arrays start with the nearest tick, and hold null where there are no more ticks. Ticks deep
+    inside a chunk of time find their neighbours in that chunk's own lane. The others share one lane
+    that spans the chunks, to which no chunk adds more than `4 * reach` ticks.
     """
-    chunked = ticks.withColumn("_chunk", interval_start("tick_at", chunk)).selectExpr(
-        "*",
-        f"{_nearest('lag', value, reach, '_chunk')} AS before",
-        f"{_nearest('lead', value, reach, '_chunk')} AS after",
-        f"lag(tick_at, {reach}) {_window('_chunk')} IS NULL AS _at_start",
-        f"lead(tick_at, {reach}) {_window('_chunk')} IS NULL AS _at_end",
-    )
-    inner = chunked.where("NOT (_at_start OR _at_end)").select(*ticks.columns, "before", "after")
-    rim = (
-        chunked.where("_at_start OR _at_end")
-        .withColumn("_span", utc_date("tick_at") if same_day else F.lit(0))
-        .selectExpr(
-            *ticks.columns,
-            f"if(_at_start, {_nearest('lag', value, reach, '_span')}, before) AS before",
-            f"if(_at_end, {_nearest('lead', value, reach, '_span')}, after) AS after",
-        )
+    in_chunk = Window.partitionBy("symbol", "_chunk").orderBy("tick_at")
+    whole_chunk = in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    lanes = F.expr(f"""
+        CASE
+            WHEN _size <= {2 * reach} THEN array(timestamp(NULL))
+            WHEN _depth < {2 * reach} THEN array(_chunk, NULL)
+            ELSE array(_chunk)
+        END""")
+    day = utc_date("tick_at") if same_day else F.lit(0)
+    in_lane = Window.partitionBy("symbol", "_day", "_lane").orderBy("tick_at")
+    steps = range(1, reach + 1)
+    return (
+        ticks.withColumn("_chunk", interval_start("tick_at", chunk))
+        .withColumns({"_place": F.row_number().over(in_chunk), "_size": F.count("*").over(whole_chunk)})
+        .withColumn("_depth", F.expr("least(_place - 1, _size - _place)"))
+        .withColumn("_lane", F.explode(lanes))
+        .withColumns({"_day": day, "_at_home": F.expr(f"(_depth < {reach}) = (_lane IS NULL)")})
+        .withColumns({
+            "before": F.array(*(F.lag(value, step).over(in_lane) for step in steps)),
+            "after": F.array(*(F.lead(value, step).over(in_lane) for step in steps)),
+        })
+        .where("_at_home")
+        .select(*ticks.columns, "before", "after")
     )
-    return inner.unionByName(rim)

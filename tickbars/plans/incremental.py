@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from tickbars.functions.times import midnight, on_days, utc_date
 from tickbars.models.bars import daily_ohlc
 from tickbars.models.daily_prices import AVERAGE_DAYS, average_close, trailing_days
-from tickbars.models.ticks import clean_rows, latest_versions, with_decimal_prices, with_trade_date
+from tickbars.models.ticks import clean_rows, latest_versions, with_decimal_prices, with_double_prices, with_trade_date
 from tickbars.operators.frames import union_all
 from tickbars.operators.latest import prefer_new
 from tickbars.schemas import BAR_KEY
 from tickbars.storage.scratch import materialize
-from tickbars.storage.table import DatedTable
+from tickbars.storage.table import FEW_PERIODS, DatedTable, Version
 
 
 def merge_ticks(table: DatedTable, raw_rows: DataFrame, **notes) -> None:
@@ -23,7 +23,11 @@ def merge_ticks(table: DatedTable, raw_rows: DataFrame, **notes) -> None:
     The stored version of a tick competes with the new ones by the usual order, so batches may come
     in any order and more than once.
     """
-    table.merge(with_decimal_prices(clean_rows(raw_rows)), latest_versions, **notes)
+
+    def winners(stored: DataFrame, versions: DataFrame) -> DataFrame:
+        return with_decimal_prices(latest_versions(with_double_prices(stored).unionByName(versions)))
+
+    table.merge(clean_rows(raw_rows), winners, **notes)
 
 
 def merge_new_loads(table: DatedTable, raw: DataFrame) -> list[date]:
@@ -71,13 +75,25 @@ def refresh_daily_prices(table: DatedTable, raw: DataFrame, new_rows: DataFrame)
         .where(table.period_start.isin(list(rewritten)))
         .select(*stored.columns)
     )
-    table.commit(table.write(refreshed))
+    table.commit(table.write(refreshed, few_periods=len(rewritten) <= FEW_PERIODS))
+
 
+def changes_since(table: DatedTable, before: Version, key: Sequence[str], compared: Sequence[str]) -> DataFrame:
+    """The table's rows, each with whether it is 'inserted', 'updated' in a `compared` column, or 'unchanged'.
+
+    Only the periods that have been rewritten since `before` need comparing.
+    """
+    now, old = table.version().parts, before.parts
+    kept = {name: folder for name, folder in now.items() if old.get(name) == folder}
+    added = {name: folder for name, folder in now.items() if name not in old}
+    rewritten = now.keys() - kept.keys() - added.keys()
 
-def with_change_kind(now: DataFrame, before: DataFrame, key: Sequence[str], compared: Sequence[str]) -> DataFrame:
-    """Add whether each row is 'inserted', 'updated' in a `compared` column, or 'unchanged'."""
     values = f"struct({', '.join(compared)})"
-    kind = f"CASE WHEN old IS NULL THEN 'inserted' WHEN old = {values} THEN 'unchanged' ELSE 'updated' END"
-    return now.join(before.selectExpr(*key, f"{values} AS old"), list(key), "left").selectExpr(
-        *now.columns, f"{kind} AS change_kind"
-    )
+    old_values = table.read({name: old[name] for name in rewritten}).selectExpr(*key, f"{values} AS old")
+    kind = F.expr(f"CASE WHEN old IS NULL THEN 'inserted' WHEN old = {values} THEN 'unchanged' ELSE 'updated' END")
+    joined = table.read({name: now[name] for name in rewritten}).join(old_values, list(key), "left")
+    return union_all([
+        table.read(kept).withColumn("change_kind", F.lit("unchanged")),
+        table.read(added).withColumn("change_kind", F.lit("inserted")),
+        joined.withColumn("change_kind", kind).drop("old"),
+    ])

@@ -225,9 +225,9 @@ def upsert_staged_ticks(
     """Store the ticks loaded before `start`, merge later loads month by month, and mark what changed."""
     raw, table = read_raw(spark, data_dir), Warehouse.in_scratch(spark).staged_ticks
     incremental.merge_ticks(table, raw.where(_loaded_before(start)), merged_until=micros(start - EPOCH) - 1)
-    before = table.read()
+    before = table.version()
     incremental.merge_new_loads(table, raw)
-    return incremental.with_change_kind(table.read(), before, TICK_KEY, TICK_VALUES)
+    return incremental.changes_since(table, before, TICK_KEY, TICK_VALUES)
 
 
 def incremental_daily_prices(
@@ -236,7 +236,7 @@ def incremental_daily_prices(
     """Store the fact table as of `start`, correct it for the later loads, and mark what changed."""
     raw, table = read_raw(spark, data_dir), Warehouse.in_scratch(spark).daily_prices
     table.replace(daily_prices(raw.where(_loaded_before(start))))
-    before = table.read()
+    before = table.version()
     incremental.refresh_daily_prices(table, raw, raw.where(F.col("_ingested_at") >= start))
-    values = [name for name in before.columns if name not in BAR_KEY]
-    return incremental.with_change_kind(table.read(), before, BAR_KEY, values)
+    values = [name for name in table.read().columns if name not in BAR_KEY]
+    return incremental.changes_since(table, before, BAR_KEY, values)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickbars.functions.prices import as_decimal, exact
 from tickbars.functions.times import interval_start, utc_date
 from tickbars.models.ticks import with_trade_date
-from tickbars.operators.frames import unpivot_structs
+from tickbars.operators.frames import once, unpivot_structs
 from tickbars.operators.medians import array_median, middle_values
 from tickbars.operators.neighbours import CHUNK, with_neighbours
 from tickbars.schemas import TICK_KEY
@@ -91,13 +91,23 @@ def price_spikes(
 ) -> DataFrame:
     """The ticks whose positive close is more than `percent` off the median of those around it that day."""
     lower, upper = map(exact, middle_values("around"))
-    # Doubles rule out nearly every tick, and decimals decide the few that come close.
-    roughly = f"abs(close_price - median_close) * 100 > median_close * {percent} * 0.999d"
+    # The median lies within the neighbours' range, so that range rules out nearly every tick. Doubles
+    # rule out most of the rest, and decimals decide the few that come close.
+    least, greatest, margin = "array_min(around)", "array_max(around)", f"{percent * 0.999 / 100}d"
+    in_doubt = f"close_price > {least} * (1 + {margin}) OR close_price < {greatest} * (1 - {margin})"
+    roughly = f"abs(close_price - median_close) > median_close * {margin}"
     exactly = f"abs({exact('close_price')} * 2 - {lower} - {upper}) * 100 > ({lower} + {upper}) * {percent}"
     return (
         with_neighbours(closes.where("close_price > 0"), "close_price", reach, chunk=chunk)
-        .selectExpr("*", "explode(array(sort_array(array_compact(concat(before, after))))) AS around")
+        .withColumn("around", F.concat("before", "after"))
+        .where(in_doubt)
+        .withColumn("around", once(F.sort_array(F.array_compact("around"))))
         .withColumn("median_close", array_median("around"))
         .where(f"size(around) >= {min_neighbours} AND if({roughly}, {exactly}, false)")
-        .select(*TICK_KEY, as_decimal("close_price").alias("close_price"), "median_close", F.size("around").alias("neighbours"))
+        .select(
+            *TICK_KEY,
+            as_decimal("close_price").alias("close_price"),
+            "median_close",
+            F.size("around").alias("neighbours"),
+        )
     )

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickbars.functions.json_values import json_type
+from tickbars.functions.json_values import json_type, with_json_values
 from tickbars.functions.text import has_text
 from tickbars.functions.times import (
     DAY,
@@ -20,11 +20,10 @@ from tickbars.functions.times import (
     utc_date,
 )
 from tickbars.models.ticks import clean_rows, with_trade_date
-from tickbars.operators.frames import small_frame, spread, union_all
+from tickbars.operators.frames import once, small_frame, spread, union_all
 from tickbars.operators.totals import with_running_total
 from tickbars.schemas import LINEAGE, RAW_COLUMNS, TICK_KEY
 from tickbars.sources.landing import source_file
-from tickbars.sources.records import with_record
 from tickbars.storage.scratch import materialize
 
 # The daily check runs at 06:00 UTC. One late load is a warning, and a missed day an error.
@@ -128,11 +127,8 @@ def reconcile(lines: DataFrame, raw: DataFrame) -> DataFrame:
 
 def schema_drift(lines: DataFrame) -> DataFrame:
     """How often each field came with each JSON type on each run date, and when it first did."""
-    objects = (
-        with_record(spread(lines))
-        .selectExpr("dt", "explode(array(try_cast(record AS map<string, variant>))) AS fields")
-        .where("fields IS NOT NULL")
-    )
+    parsed = with_json_values(spread(lines), "line", fields=("", "map<string, variant>"))
+    objects = parsed.select("dt", once(F.col("fields")).alias("fields")).where("fields IS NOT NULL")
     # A line is counted once, through its first field or, if it has none, through a row of nulls.
     counts = materialize(
         objects.select("dt", F.posexplode_outer("fields").alias("position", "field", "value"))

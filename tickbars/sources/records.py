@@ -8,21 +8,46 @@ from pyspark.sql import functions as F
 from tickbars.functions import json_values
 from tickbars.functions.text import has_text
 from tickbars.functions.times import after_midnight
+from tickbars.operators.frames import once
 from tickbars.schemas import RAW_COLUMNS, RAW_PRICES, TICK_FIELDS
 from tickbars.sources.landing import source_file
 
 # The job for a run date is due at 06:00 UTC on the next day.
 SCHEDULED_DELAY = timedelta(hours=30)
 
+# A plain line holds only tick fields, with values that Spark's JSON reader is sure to type correctly.
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_INTEGER = r"-?(?:0|[1-9]\d{0,17})"
+_PLAIN_VALUES = {
+    "symbol": _PLAIN_STRING,
+    "timestamp": f"{_PLAIN_STRING}|{_PLAIN_INTEGER}",
+    "|".join(RAW_PRICES): rf"{_PLAIN_INTEGER}(?:\.\d{{1,20}})?",
+    "volume": _PLAIN_INTEGER,
+}
+_PLAIN_FIELD = "|".join(f'"(?:{keys})": ?(?:{value}|null)' for keys, value in _PLAIN_VALUES.items())
+_PLAIN_LINE = rf"\A\{{(?:{_PLAIN_FIELD})(?:, ?(?:{_PLAIN_FIELD})){{0,6}}\}}\z"
+_PLAIN_TYPES = "symbol string, timestamp string, open double, high double, low double, close double, volume bigint"
+
 
 def scheduled_load_time(delay: timedelta = SCHEDULED_DELAY) -> Column:
     """A load time that follows from the run date, so that a late load never beats a newer revision."""
     return after_midnight("dt", delay)
 
 
-def with_record(lines: DataFrame) -> DataFrame:
-    """The lines that are not blank, with their parsed `record`; null if it is not one JSON value."""
-    return json_values.with_parsed_json(lines.where(has_text("line")), "line", "record")
+def _with_strict_reading(lines: DataFrame, text: str) -> DataFrame:
+    """Add the `fields` of `text` by key, its first `unknown` key, and the struct `strict` of tick fields."""
+    known = ", ".join(f"'{name}'" for name in RAW_COLUMNS)
+    strict = F.struct(
+        json_values.as_string("symbol_value").alias("symbol"),
+        F.col("fields").getItem("timestamp").alias("timestamp"),
+        *(json_values.as_number(f"fields['{name}']").alias(name) for name in RAW_PRICES),
+        json_values.as_whole_number("fields['volume']").alias("volume"),
+    )
+    values = {"fields": ("", "map<string, string>"), "symbol_value": (json_values.key_path("symbol"), "variant")}
+    return json_values.with_json_values(lines, text, **values).withColumns({
+        "strict": F.when(F.col("fields").isNotNull(), strict),
+        "unknown": F.expr(f"array_min(array_except(map_keys(fields), array({known})))"),
+    })
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -30,29 +55,25 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     `reason` is null for a valid line, else 'not_object', 'unknown_field' or 'bad_value', and
     `field` is the first key to blame. Missing and null values are valid, as are quoted numbers.
+    Nearly all lines are plain, and for them Spark's JSON reader takes the place of the strict reading.
     """
-    time = "fields['timestamp']"
-    typed = {
-        "symbol": json_values.string_field("record", "symbol"),
-        "timestamp": F.coalesce(json_values.as_date_time(time), json_values.as_epoch_time(time)),
-        **{name: json_values.as_number(f"fields['{name}']") for name in RAW_PRICES},
-        "volume": json_values.as_whole_number("fields['volume']"),
-    }
-    known = ", ".join(f"'{name}'" for name in RAW_COLUMNS)
-    misfits = " ".join(
-        f"WHEN {name} IS NULL AND fields['{name}'] IS NOT NULL THEN '{name}'" for name in sorted(TICK_FIELDS)
-    )
+    sorted_lines = lines.where(has_text("line")).withColumn("is_plain", F.col("line").rlike(_PLAIN_LINE))
+    plain = F.from_json(F.expr("if(is_plain, line, NULL)"), _PLAIN_TYPES)
+    typed = {name: F.col(f"tick.{name}") for name in TICK_FIELDS} | {"timestamp": json_values.as_time("tick.timestamp")}
+    texts = {name: f"fields['{name}']" for name in TICK_FIELDS} | {"timestamp": "tick.timestamp"}
+    misfits = " ".join(f"WHEN {name} IS NULL AND {texts[name]} IS NOT NULL THEN '{name}'" for name in sorted(texts))
     reason = """
         CASE
-            WHEN fields IS NULL THEN 'not_object'
+            WHEN tick IS NULL THEN 'not_object'
             WHEN unknown IS NOT NULL THEN 'unknown_field'
             WHEN misfit IS NOT NULL THEN 'bad_value'
         END"""
     return (
-        with_record(lines)
-        .withColumn("fields", json_values.object_fields("record"))
+        _with_strict_reading(sorted_lines, "if(is_plain, NULL, line)")
+        .withColumn("plain", once(plain))
+        .withColumn("tick", F.coalesce("plain", "strict"))
         .withColumns(typed)
-        .selectExpr("*", f"array_min(array_except(map_keys(fields), array({known}))) AS unknown", f"CASE {misfits} END AS misfit")
+        .withColumn("misfit", F.expr(f"CASE {misfits} END"))
         .selectExpr(*lines.columns, *TICK_FIELDS, f"{reason} AS reason", "coalesce(unknown, misfit) AS field")
     )
 
@@ -63,10 +84,11 @@ def with_lineage(parsed: DataFrame, loaded_at: Column) -> DataFrame:
 
 
 def describe_records(lines: DataFrame) -> DataFrame:
-    """Each landed `record` with the `symbol` that it carries and its number of top-level fields."""
-    return with_record(lines).select(
+    """Each `record` that the extract landed, with the `symbol` that it carries and its number of fields."""
+    symbol = F.try_variant_get(F.try_parse_json("line"), "$.symbol", "variant")
+    return lines.withColumn("symbol", symbol).select(
         "dt",
-        json_values.string_field("record", "symbol").alias("symbol"),
-        F.expr("array_size(map_keys(try_cast(record AS map<string, variant>))) AS field_count"),
+        json_values.as_string("symbol").alias("symbol"),
+        F.array_size(F.json_object_keys("line")).alias("field_count"),
         F.col("line").alias("record"),
     )

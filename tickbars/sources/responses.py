@@ -1,13 +1,13 @@
 """Judging the provider's responses and unpacking the records in them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.functions import json_values
 from tickbars.functions.text import trimmed
-from tickbars.operators.frames import spread
+from tickbars.operators.frames import once, spread, unpivot_structs
 from tickbars.operators.totals import with_group_total
 from tickbars.schemas import RAW_PRICES
 from tickbars.sources.layouts import COMPACT_LAYOUT, STANDARD_LAYOUT, Layout
@@ -16,49 +16,49 @@ from tickbars.storage.scratch import materialize
 MAX_ATTEMPTS = 3
 
 
-def _with_envelope(responses: DataFrame) -> DataFrame:
-    """Add `envelope`, the body's top-level values by key; null unless it is one JSON object."""
-    parsed = json_values.with_parsed_json(spread(responses), "body", "envelope")
-    return parsed.withColumn("envelope", F.expr("try_cast(envelope AS map<string, variant>)"))
-
-
-def _array_under(key: str) -> Column:
-    return F.try_element_at("envelope", F.lit(key)).try_cast("array<variant>")
-
-
 def judge_responses(responses: DataFrame, envelope_key: str = "data") -> DataFrame:
-    """Add each response's `verdict` and, if that is 'good', its array of `records`.
+    """Add each response's `verdict` and, if that is 'good', its array of `records` and their `record_count`.
 
     The other verdicts are 'no_answer', 'http_error' and 'bad_body'. An envelope without the key is
     good and has no records; one that holds anything but an array there, even null, is bad.
     """
-    verdict = F.expr("""
-        CASE
-            WHEN status IS NULL THEN 'no_answer'
-            WHEN status >= 400 THEN 'http_error'
-            WHEN envelope IS NULL OR (has_key AND records IS NULL) THEN 'bad_body'
-            ELSE 'good'
-        END""")
-    return (
-        _with_envelope(responses)
-        .withColumns({"records": _array_under(envelope_key), "has_key": F.map_contains_key("envelope", envelope_key)})
-        .withColumn("verdict", verdict)
-        .withColumn("records", F.expr("if(verdict = 'good', records, NULL)"))
-        .drop("body", "envelope", "has_key")
+    path = json_values.key_path(envelope_key)
+    # Reading values as booleans shows their shape without copying their content.
+    parsed = json_values.with_json_values(
+        spread(responses),
+        "body",
+        envelope=("", "map<string, boolean>"),
+        slots=(path, "array<boolean>"),
+        records=(path, "array<variant>"),
     )
+    verdict = (
+        F.when(F.expr("status IS NULL"), "no_answer")
+        .when(F.expr("status >= 400"), "http_error")
+        .when(F.isnull("envelope") | (F.map_contains_key("envelope", envelope_key) & F.isnull("slots")), "bad_body")
+        .otherwise("good")
+    )
+    return parsed.withColumn("verdict", verdict).selectExpr(
+        *(name for name in responses.columns if name != "body"),
+        "verdict",
+        "if(verdict = 'good', records, NULL) AS records",
+        "if(verdict = 'good', array_size(slots), NULL) AS record_count",
+    )
+
+
+def _record_total() -> Column:
+    return F.expr("coalesce(sum(record_count), 0) AS records")
 
 
-def _record_count() -> Column:
-    return F.expr("coalesce(sum(array_size(records)), 0) AS records")
+def _one_row_per_record(rows: DataFrame, *keep: str) -> DataFrame:
+    # A plain explode makes Spark filter out empty arrays first, which would read every body twice.
+    records = F.posexplode_outer("records").alias("record_index", "record")
+    return rows.select(*keep, records).where("record_index IS NOT NULL")
 
 
 def unnest_records(judged: DataFrame) -> DataFrame:
     """One row per record of the good responses, with the record as one `line` of JSON."""
-    kept = [name for name in judged.columns if name not in ("records", "verdict")]
-    return (
-        judged.select(*kept, F.posexplode("records").alias("record_index", "record"))
-        .select(*kept, "record_index", F.to_json("record").alias("line"))
-    )
+    kept = [name for name in judged.columns if name not in ("verdict", "records", "record_count")]
+    return _one_row_per_record(judged, *kept).select(*kept, "record_index", F.to_json("record").alias("line"))
 
 
 def summarize_attempts(judged: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def summarize_attempts(judged: DataFrame) -> DataFrame:
         F.expr("count_if(verdict = 'http_error') AS http_errors"),
         F.expr("count_if(verdict = 'bad_body') AS bad_bodies"),
         F.expr("count_if(verdict = 'good') AS good_responses"),
-        _record_count(),
+        _record_total(),
     )
     outcome = F.expr(
         "CASE WHEN no_answers + http_errors + bad_bodies > 0 THEN 'failed' WHEN records = 0 THEN 'empty' ELSE 'ok' END"
@@ -92,7 +92,7 @@ def explain_attempts(judged: DataFrame, calendar: DataFrame) -> DataFrame:
 def count_by_symbol(judged: DataFrame) -> DataFrame:
     """Requests, failures and records for each requested symbol of each attempt, zeros included."""
     return judged.groupBy("run_date", "attempt", trimmed("request_symbol").alias("symbol")).agg(
-        F.count("*").alias("requests"), F.expr("count_if(verdict <> 'good') AS failed_requests"), _record_count()
+        F.count("*").alias("requests"), F.expr("count_if(verdict <> 'good') AS failed_requests"), _record_total()
     )
 
 
@@ -102,23 +102,21 @@ def with_attempt_totals(symbol_counts: DataFrame) -> DataFrame:
     return with_group_total(materialize(symbol_counts), ["run_date", "attempt"], total)
 
 
-def _tick_of(layout: Layout) -> Column:
-    """The seven tick fields, read from `record` and its `fields` as the layout names them."""
-
-    def text(name: str) -> str:
-        return f"fields['{name}']"
-
-    epoch = json_values.as_epoch_time(text(layout.timestamp), layout.epoch_units_per_second)
-    timestamp = F.coalesce(json_values.as_date_time(text(layout.timestamp)), epoch) if layout.iso_times else epoch
-    symbol = json_values.string_field("record", layout.symbol) if layout.symbol else trimmed("request_symbol")
+def _texts_of(layout: Layout) -> Column:
+    """A `record` under the common names: its symbol, and its other `fields` as text."""
+    own_symbol = f"try_variant_get(record, '${json_values.key_path(layout.symbol)}', 'variant')"
+    keys = {"timestamp": layout.timestamp, **dict(zip(RAW_PRICES, layout.prices)), "volume": layout.volume}
     return F.struct(
-        symbol.alias("symbol"),
-        timestamp.alias("timestamp"),
-        *(json_values.as_number(text(theirs)).alias(ours) for ours, theirs in zip(RAW_PRICES, layout.prices)),
-        json_values.as_whole_number(text(layout.volume)).alias("volume"),
+        (json_values.as_string(own_symbol) if layout.symbol else trimmed("request_symbol")).alias("symbol"),
+        *(F.col("fields").getItem(theirs).alias(ours) for ours, theirs in keys.items()),
     )
 
 
+def _time_of(layout: Layout) -> Column:
+    as_time = json_values.as_time if layout.iso_times else json_values.as_epoch_time
+    return as_time("texts.timestamp", layout.epoch_units_per_second)
+
+
 def ticks_by_layout(
     responses: DataFrame,
     layouts: Sequence[Layout] = (STANDARD_LAYOUT, COMPACT_LAYOUT),
@@ -128,13 +126,33 @@ def ticks_by_layout(
 
     This is a lenient reading for inspection: a value that does not fit gives null.
     """
-    arrays = [F.struct(F.lit(each.envelope_key).alias("layout"), _array_under(each.envelope_key).alias("records")) for each in layouts]
-    tick = F.coalesce(*(F.when(F.col("layout") == each.envelope_key, _tick_of(each)) for each in layouts))
+    arrays = {f"array_{number}": layout for number, layout in enumerate(layouts)}
+    parsed = json_values.with_json_values(
+        spread(responses.where("status < 400")),
+        "body",
+        **{name: (json_values.key_path(layout.envelope_key), "array<variant>") for name, layout in arrays.items()},
+    )
+    labelled = [
+        F.struct(F.lit(layout.envelope_key).alias("layout"), F.col(name).alias("records"))
+        for name, layout in arrays.items()
+    ]
+    asked = ["response_id", "request_symbol"]
+
+    def by_layout(value: Callable[[Layout], Column]) -> Column:
+        return F.coalesce(*(F.when(F.col("layout") == layout.envelope_key, value(layout)) for layout in layouts))
+
     return (
-        _with_envelope(responses.where("status < 400"))
-        .select("response_id", "request_symbol", F.inline(F.array(*arrays)))
-        .select("response_id", "request_symbol", "layout", F.posexplode("records").alias("record_index", "record"))
-        .withColumn("fields", F.explode(F.array(json_values.object_fields("record"))))
+        _one_row_per_record(unpivot_structs(parsed, asked, labelled), *asked, "layout")
+        .withColumn("fields", once(F.col("record").try_cast("map<string, string>")))
         .where("fields IS NOT NULL")
-        .select(*keep, "layout", "record_index", F.inline(F.array(tick)))
+        .withColumn("texts", once(by_layout(_texts_of)))
+        .select(
+            *keep,
+            "layout",
+            "record_index",
+            "texts.symbol",
+            by_layout(_time_of).alias("timestamp"),
+            *(json_values.as_number(f"texts.{name}").alias(name) for name in RAW_PRICES),
+            json_values.as_whole_number("texts.volume").alias("volume"),
+        )
     )

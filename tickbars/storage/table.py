@@ -24,6 +24,9 @@ from tickbars.storage.files import Folder
 Parts = dict[str, str]
 Transform = Callable[[DataFrame], DataFrame]
 
+# A task's rows still make files of a good size when they are spread over this many periods.
+FEW_PERIODS = 12
+
 
 @dataclass(frozen=True)
 class Version:
@@ -127,18 +130,21 @@ class DatedTable(VersionedTable):
         near = (date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal())
         return {day - timedelta(day.weekday() if self.period == "week" else day.day - 1) for day in near}
 
-    def write(self, rows: DataFrame) -> Parts:
-        """Store rows by period, in files of even size however large a period is."""
-        balanced = rows.withColumn("period", self.period_start).hint("rebalance", "period")
-        return self.write_split(balanced, "period")
+    def write(self, rows: DataFrame, *, few_periods: bool = False) -> Parts:
+        """Store rows by period, in files of even size however large a period is.
+
+        That takes a shuffle. With `few_periods` it is left out, and each task writes a file per period.
+        """
+        dated = rows.withColumn("period", self.period_start)
+        return self.write_split(dated if few_periods else dated.hint("rebalance", "period"), "period")
 
     def read_periods(self, starts: Iterable[date]) -> DataFrame:
         """The rows of the periods that start on the given days."""
         wanted = {str(start) for start in starts}
         return self.read({name: path for name, path in self.version().parts.items() if name in wanted})
 
-    def merge(self, changes: DataFrame, combine: Transform, **notes: Any) -> None:
-        """Rewrite the periods that `changes` touch as `combine` of their old and new rows."""
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **notes: Any) -> None:
+        """Rewrite the periods that `changes` touch as `combine` of their stored rows and the changes."""
         touched = [start for (start,) in changes.select(self.period_start).distinct().collect()]
-        merged = combine(self.read_periods(touched).unionByName(changes))
-        self.commit(self.write(merged) if touched else {}, **notes)
+        merged = combine(self.read_periods(touched), changes)
+        self.commit(self.write(merged, few_periods=len(touched) <= FEW_PERIODS) if touched else {}, **notes)

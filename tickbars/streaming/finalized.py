@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars import schemas
@@ -15,11 +15,16 @@ from tickbars.streaming.job import StreamJob
 ALLOWED_LATENESS = timedelta(hours=72)
 
 
+def _before(day: date) -> Column:
+    return F.col("timestamp") < instant(midnight(day))
+
+
 class FinalizedBars(StreamJob):
     """Closes each day `lateness` after its end, and sets the rows that come later aside in `late`.
 
     The clock is the newest load time seen, so raw rows should arrive in the order of their load.
     Spark's watermark would not do: it drops late rows silently, and by batch rather than by row.
+    Only the rows of open days are kept, so the state does not grow with the age of the stream.
     """
 
     input_schema = schemas.RAW_TICKS
@@ -27,36 +32,44 @@ class FinalizedBars(StreamJob):
     def __init__(self, spark: SparkSession, root: str, lateness: timedelta = ALLOWED_LATENESS):
         super().__init__(spark, root)
         self.lateness = lateness
-        self.accepted = Table(spark, f"{self.root}/accepted", schemas.RAW_TICKS)
+        self.pending = Table(spark, f"{self.root}/pending", schemas.RAW_TICKS)
         self.late = Table(spark, f"{self.root}/late", schemas.RAW_TICKS)
         self.bars = Table(spark, f"{self.root}/bars", schemas.DAILY_BARS)
 
     def first_open_day(self) -> date:
         """All days before this one are closed."""
-        return date.fromisoformat(self.bars.version().notes.get("first_open_day", str(date.min)))
+        return date.fromisoformat(self.pending.version().notes.get("first_open_day", str(date.min)))
 
     def apply(self, batch: DataFrame, name: str) -> None:
+        # `pending` is committed last, so until then a repeated batch finds the state that it found before.
+        if self.pending.version().notes.get("last_batch") == name:
+            return
         dated = batch.withColumn("day", utc_date("timestamp"))
         overdue = F.col("_ingested_at") > after_midnight("day", DAY + self.lateness)
-        is_late = F.coalesce(overdue | (F.col("timestamp") < instant(midnight(self.first_open_day()))), F.lit(False))
+        is_late = F.coalesce(overdue | _before(self.first_open_day()), F.lit(False))
         self.late.append(dated.where(is_late).drop("day"), name)
-        self.accepted.append(dated.where(~is_late).drop("day"), name)
 
+        on_time = dated.where(~is_late).drop("day")
         clock = batch.select(F.max("_ingested_at").alias("now"))
         horizon = clock.select(shifted("now", -self.lateness - MICROSECOND).alias("horizon"))
         (day,) = horizon.select(utc_date("horizon")).first()
-        if day:
-            self.close_days_before(day)
+        if day and day > self.first_open_day():
+            self._close(self.pending.read().unionByName(on_time), day, last_batch=name)
+        else:
+            self.pending.append(on_time, last_batch=name)
+
+    def _close(self, rows: DataFrame, day: date, **notes: str) -> None:
+        """Write the bars of the rows before `day`, and keep only the other rows pending."""
+        self.bars.append(with_decimal_prices(day_bars(current_ticks(rows.where(_before(day))))), f"before-{day}")
+        self.pending.replace(rows.where(~_before(day)), first_open_day=str(day), **notes)
 
     def close_days_before(self, day: date = date.max) -> None:
-        """Write the bars of the open days before `day`; by default of all, for when the stream has ended."""
-        first = self.first_open_day()
-        if day <= first:
-            return
-        rows = self.accepted.read().where((F.col("timestamp") >= instant(midnight(first))) & (F.col("timestamp") < instant(midnight(day))))
-        self.bars.append(with_decimal_prices(day_bars(current_ticks(rows))), first_open_day=str(day))
+        """Close the open days before `day`; by default all, for when the stream has ended."""
+        if day > self.first_open_day():
+            self._close(self.pending.read(), day)
 
     def bars_with_late_rows(self) -> DataFrame:
         """The closed bars, each with the number of `late_rows` that it has missed so far."""
-        missed = with_trade_date(clean_rows(self.late.read())).groupBy(*schemas.BAR_KEY).agg(F.count("*").alias("late_rows"))
+        late = with_trade_date(clean_rows(self.late.read()))
+        missed = late.groupBy(*schemas.BAR_KEY).agg(F.count("*").alias("late_rows"))
         return self.bars.read().join(missed, list(schemas.BAR_KEY), "left").fillna({"late_rows": 0})

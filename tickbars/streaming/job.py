@@ -10,6 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tickbars.session import configure
 
+# Small row groups let every core take part in a delivery that consists of few files.
+INBOX_ROW_GROUP_BYTES = 2 << 20
+
 
 class StreamJob(ABC):
     """A job that keeps its tables and its checkpoint below `root`, so they cannot get out of step."""
@@ -50,11 +53,14 @@ Job = TypeVar("Job", bound=StreamJob)
 
 
 def in_arrival_order(rows: DataFrame, arrival: str, deliveries: int = 2) -> list[DataFrame]:
-    """Cut stored rows into deliveries of about equal size by the number `arrival`, nulls first."""
+    """Cut stored rows into deliveries of about equal size by the column `arrival`, nulls first."""
     shares = [step / deliveries for step in range(1, deliveries)]
-    cuts = rows.select(F.percentile_approx(F.expr(arrival), shares, 100)).first()[0] or []
-    delivery = F.expr(" + ".join(["0", *(f"if({arrival} > {cut}, 1, 0)" for cut in cuts)]))
-    return [rows.where(delivery == number) for number in range(len(cuts) + 1)]
+    cuts = rows.select(F.percentile_approx(arrival, shares, 100)).first()[0] or []
+    parts = []
+    for cut in cuts:
+        parts.append(rows.where(F.isnull(arrival) | (F.col(arrival) <= cut)))
+        rows = rows.where(F.col(arrival) > cut)
+    return [*parts, rows]
 
 
 def feed(job_type: type[Job], root: str, deliveries: Sequence[DataFrame]) -> Job:
@@ -64,7 +70,7 @@ def feed(job_type: type[Job], root: str, deliveries: Sequence[DataFrame]) -> Job
     in which the job knows only what it finds below `root`.
     """
     for rows in deliveries:
-        rows.write.mode("append").parquet(f"{root}/inbox")
+        rows.write.mode("append").option("parquet.block.size", INBOX_ROW_GROUP_BYTES).parquet(f"{root}/inbox")
         job = job_type(rows.sparkSession, root)
         job.catch_up(f"{root}/inbox")
     return job

@@ -65,7 +65,7 @@ class PriceAlerts(StreamJob):
         alerts = windows.where(f"is_new AND if(high_close > low_close * {1 + self.percent / 101}d, {wide}, false)").select(
             "symbol", "window_start", *(as_decimal(close).alias(close) for close in ("low_close", "high_close"))
         )
-        self.stored.merge(materialize(alerts), lambda rows: _extremes_by(rows, "window_start"))
+        self.stored.merge(materialize(alerts), lambda old, new: _extremes_by(old.unionByName(new), "window_start"))
 
     def alerts(self) -> DataFrame:
         """One row per symbol and window that has triggered, with the size of the `move`."""

@@ -15,13 +15,13 @@ from tickbars.streaming.tables import DailyPrices, RawLoader, StagedTicks
 
 
 def _fed_with_raw(job_type: type[Job], spark: SparkSession, data_dir: str) -> Job:
-    deliveries = in_arrival_order(read_raw(spark, data_dir), "unix_micros(_ingested_at)")
+    deliveries = in_arrival_order(read_raw(spark, data_dir), "_ingested_at")
     return feed(job_type, scratch_folder(spark, "stream"), deliveries)
 
 
 def stream_landing_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table that results from loading every valid landed line exactly once."""
-    deliveries = in_arrival_order(read_table(spark, data_dir, "landing_lines"), "unix_date(dt)")
+    deliveries = in_arrival_order(read_table(spark, data_dir, "landing_lines"), "dt")
     return feed(RawLoader, scratch_folder(spark, "stream"), deliveries).raw.read()
 
 
