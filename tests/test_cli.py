@@ -1,7 +1,9 @@
 import pytest
 
-from tests.support import answer, record, responses_frame, rows_of
+from tests.support import answer, raw_frame, record, responses_frame, rows_of, tick
+from tickbars import reports
 from tickbars.cli import main
+from tickbars.streaming.tables import StagedTicks
 
 
 @pytest.fixture
@@ -38,6 +40,26 @@ def test_backfill_replay_and_freshness(run, recorded, warehouse):
     assert warehouse.raw.read().count() == 3
 
 
+def test_incremental_runs_and_compaction(run, recorded, warehouse):
+    assert [run(f"run --date 2025-01-02 --incremental {recorded}") for _ in range(3)] == [0, 0, 0]
+    assert (run("compact"), run("resume --incremental")) == (0, 0)
+    assert (len(warehouse.raw.version().parts), warehouse.raw.read().count()) == (2, 3)
+    assert rows_of(warehouse.daily_prices.read(), "symbol", "tick_count") == [("A", 1)]
+
+
+def test_a_stream_catches_up_on_its_inbox(spark, run, warehouse, tmp_path):
+    raw_frame(spark, [tick("a", "01-02 10:00")] * 2).write.parquet(str(tmp_path / "inbox"))
+    assert run(f"stream staged-ticks --inbox {tmp_path / 'inbox'} --files-per-batch 1") == 0
+    assert rows_of(StagedTicks(spark, f"{warehouse.root}/streams/staged-ticks").ticks.read(), "symbol") == [("A",)]
+
+
+def test_reports_are_listed_and_stored(spark, data_dir, tmp_path, capsys):
+    reports.main([])
+    assert "analytics.top_movers" in capsys.readouterr().out
+    reports.main(["quality.data_test_report", "--dataset", data_dir, "--output", str(tmp_path / "report")])
+    assert spark.read.parquet(str(tmp_path / "report")).count() == 11
+
+
 def test_live_symbols_need_a_provider(run):
     with pytest.raises(SystemExit):
         run("extract --symbols A,B")

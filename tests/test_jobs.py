@@ -155,6 +155,37 @@ def test_a_stopped_run_shows_nothing_half_done_and_resumes(spark, warehouse, sto
     assert (restarted.raw.read().count(), closes(restarted)) == (3, [(day("01-02"), 10, 10), (day("01-03"), 12, 11)])
 
 
+def test_a_stopped_rerun_resumes_although_raw_holds_its_date(spark, warehouse):
+    def stop(task):
+        raise KeyboardInterrupt
+
+    daily.run_daily(warehouse, responses_frame(spark, [answer("01-02", GOOD)]))
+    with pytest.raises(KeyboardInterrupt):
+        daily.run_daily(warehouse, responses_frame(spark, [answer("01-02", GOOD, REPAIRED)]), progress=stop)
+    for _ in range(2):
+        daily.resume_daily(Warehouse(spark, warehouse.root))
+        assert (warehouse.raw.read().count(), len(closes(warehouse))) == (3, 2)
+
+
+def test_incremental_runs_match_full_ones_through_a_refusal_and_its_repair(spark, warehouse, tmp_path):
+    full = Warehouse(spark, str(tmp_path / "full"))
+    days = [
+        ("01-02", GOOD, record("B", "03-10 10:00", 5)),
+        ("01-03", INVERTED, record("A", "01-03 09:00", 0, high=1)),
+        ("01-04", record("A", "01-03 09:00", 11)),
+        ("01-05", {}),
+    ]
+    published = []
+    for run_date, *records in days:
+        responses = responses_frame(spark, [answer(run_date, *records)])
+        report = daily.run_daily(Warehouse(spark, warehouse.root), responses, incremental=True)
+        assert report == daily.run_daily(full, responses)
+        assert rows_of(warehouse.daily_prices.read()) == rows_of(full.daily_prices.read())
+        published.append((report.published, warehouse.daily_prices.version().parts["2025-03-01"]))
+    untouched_month = published[0][1]
+    assert published == [(passed, untouched_month) for passed in (True, False, True, True)]
+
+
 def test_a_backfill_keeps_to_its_range_and_loses_to_later_revisions(spark, warehouse):
     land(warehouse, "01-09", REPAIRED)
     load.load_day(warehouse, day("01-09"))

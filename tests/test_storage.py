@@ -54,6 +54,15 @@ def test_a_named_append_happens_once(spark, table):
     assert ids(table.read()) == [0, 0]
 
 
+def test_compaction_merges_each_part_once_and_spares_the_newest(spark, table):
+    for number in range(4):
+        table.append(spark.range(number, number + 1), f"batch-{number}")
+    before = table.read()
+    assert (table.compact(), table.compact(), len(table.version().parts)) == (3, 0, 2)
+    table.append(spark.range(3, 4), "batch-3")
+    assert ids(table.read()) == ids(before) == [0, 1, 2, 3]
+
+
 def test_history_is_read_in_place_and_remembered(spark, tmp_path):
     spark.range(2).write.parquet(str(tmp_path / "old"))
     Table(spark, str(tmp_path / "table"), "id bigint", history=str(tmp_path / "old")).append(spark.range(7, 8))

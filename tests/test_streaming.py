@@ -42,6 +42,18 @@ def test_any_order_and_a_crash_give_the_batch_result(spark, messy_dir, tmp_path,
     assert_matches_sql(result(feed(job_type, str(tmp_path), [third])), messy_dir, statement)
 
 
+def test_compaction_between_batches_changes_no_result(spark, messy_dir, tmp_path):
+    class Tidy(PriceAlerts):
+        batches_per_compaction = 3
+
+    *earlier, last = read_raw(spark, messy_dir).randomSplit([1.0] * 4, seed=3)
+    feed(Tidy, str(tmp_path), earlier)
+    crash_after_next_batch(Tidy, spark, str(tmp_path), last)
+    job = feed(Tidy, str(tmp_path), [last.limit(0)])
+    assert not {"batch-0", "batch-1"} & job.extremes.version().parts.keys()
+    assert_matches_sql(job.alerts(), messy_dir, "price_alerts")
+
+
 def test_every_valid_line_of_the_dataset_is_loaded_once(spark, data_dir):
     raw = queries.stream_landing_to_raw(spark, data_dir)
     columns = ("line_id", *schemas.TICK_FIELDS)

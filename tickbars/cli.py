@@ -16,11 +16,23 @@ from tickbars.quality.data_tests import DataTestsFailed
 from tickbars.quality.loads import ERROR_AFTER, WARN_AFTER, freshness_at
 from tickbars.session import build_session
 from tickbars.sources.provider import TOKEN_VARIABLE, Provider
+from tickbars.streaming.finalized import FinalizedBars
+from tickbars.streaming.monitors import LoadMonitor, PriceAlerts
+from tickbars.streaming.tables import DailyPrices, RawLoader, StagedTicks
 
 log = logging.getLogger("tickbars")
 
 Options = argparse.Namespace
 
+STREAMS = {
+    "raw": RawLoader,
+    "staged-ticks": StagedTicks,
+    "daily-prices": DailyPrices,
+    "finalized-bars": FinalizedBars,
+    "price-alerts": PriceAlerts,
+    "load-monitor": LoadMonitor,
+}
+
 
 def _moment(text: str) -> datetime:
     if text == "now":
@@ -49,12 +61,14 @@ def _responses(warehouse: Warehouse, options: Options) -> DataFrame:
 def _run(warehouse: Warehouse, options: Options) -> bool:
     """Extract, load, model and test one run date."""
     responses = _responses(warehouse, options)
-    return _report(daily.run_daily(warehouse, responses, [options.date], gate=not options.no_gate))
+    return _report(
+        daily.run_daily(warehouse, responses, [options.date], gate=not options.no_gate, incremental=options.incremental)
+    )
 
 
 def _resume(warehouse: Warehouse, options: Options) -> bool:
     """Finish a run that stopped after its extract, without asking the provider."""
-    return _report(daily.resume_daily(warehouse, gate=not options.no_gate))
+    return _report(daily.resume_daily(warehouse, gate=not options.no_gate, incremental=options.incremental))
 
 
 def _report(report: daily.RunReport) -> bool:
@@ -116,6 +130,19 @@ def _freshness(warehouse: Warehouse, options: Options) -> bool:
     return check.status != "error"
 
 
+def _compact(warehouse: Warehouse, options: Options) -> bool:
+    """Merge the small parts of the raw table into large files."""
+    log.info("Merged %d parts", warehouse.raw.compact())
+    return True
+
+
+def _stream(warehouse: Warehouse, options: Options) -> bool:
+    """Run a stream on the Parquet files that reach a folder. Its tables lie in streams/NAME of the warehouse."""
+    job = STREAMS[options.name](warehouse.spark, f"{warehouse.root}/streams/{options.name}")
+    job.follow(options.inbox, options.every_seconds, options.files_per_batch)
+    return True
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickbars", description=__doc__)
     parser.add_argument("--warehouse", required=True, help="root folder of the landing zone and the tables")
@@ -133,7 +160,8 @@ def _parser() -> argparse.ArgumentParser:
     command("test", _test)
     command("catch-up", _catch_up)
     backfill, replay = command("backfill", _backfill), command("replay", _replay)
-    freshness = command("freshness", _freshness)
+    freshness, stream = command("freshness", _freshness), command("stream", _stream)
+    command("compact", _compact)
 
     for each in (run, land, append):
         each.add_argument("--date", type=date.fromisoformat, default=today(), help="run date; today in UTC by default")
@@ -146,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("--max-connections", type=int, default=Provider.max_connections)
     for each in (run, resume):
         each.add_argument("--no-gate", action="store_true", help="publish the fact table even if a test fails")
+        each.add_argument("--incremental", action="store_true", help="rebuild only the bars that new loads touch")
     land.add_argument("--counts", help="Parquet table to which the records per symbol are added")
     append.add_argument("--loaded-at", type=_moment, help="load time or 'now'; by default the run date plus 30 hours")
     backfill.add_argument("--responses", required=True, help="Parquet table of recorded responses")
@@ -157,6 +186,10 @@ def _parser() -> argparse.ArgumentParser:
     freshness.add_argument("--as-of", type=_moment, default="now")
     freshness.add_argument("--warn-after", type=_hours, default=WARN_AFTER, metavar="HOURS")
     freshness.add_argument("--error-after", type=_hours, default=ERROR_AFTER, metavar="HOURS")
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--inbox", required=True, help="folder in which landed lines or raw rows arrive")
+    stream.add_argument("--every-seconds", type=int, help="keep running at this pace; by default, stop when caught up")
+    stream.add_argument("--files-per-batch", type=int)
     return parser
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickbars.functions.times import interval_start, utc_date
 
 # The most of one symbol's time that a task sorts at once. It must divide a day.
-CHUNK = timedelta(minutes=30)
+CHUNK = timedelta(minutes=5)
 
 
 def with_neighbours(

@@ -9,6 +9,9 @@ from tickbars.storage.scratch import materialize
 
 ROWS_PER_TASK = 500_000
 
+# How often a key of that size turns up in the sample that looks for such keys.
+EXPECTED_HITS = 200
+
 
 def rank_descending(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], rows_per_task: int = ROWS_PER_TASK
@@ -17,10 +20,13 @@ def rank_descending(
 
     Returns the key and order columns, `rank`, and the order columns of the rows ranked just above
     and below as the structs `above` and `below`. Identical rows take consecutive ranks. Keys with
-    more than `rows_per_task` rows are sorted across tasks; all others use a plain window.
+    more than about `rows_per_task` rows are sorted across tasks, and all others in a plain window.
+    A sample decides which way a key goes; both ways rank every row, and give the same result.
     """
     rows = rows.select(*key, F.struct(*order).alias("_row"))
-    crowded = materialize(rows.groupBy(*key).count().where(f"count > {rows_per_task}").select(*key))
+    share = min(EXPECTED_HITS / rows_per_task, 1.0)
+    hits = rows.select(*key).sample(share, seed=0).groupBy(*key).count()
+    crowded = materialize(hits.where(f"count > {rows_per_task * share}").select(*key))
     if crowded.isEmpty():
         ranked = _rank_in_window(rows, key)
     else:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from tickbars.models.daily_prices import daily_prices, with_average_close
 from tickbars.models.ticks import current_ticks
+from tickbars.plans.incremental import refresh_daily_prices
 from tickbars.plans.warehouse import Warehouse
 from tickbars.quality import data_tests
 from tickbars.quality.data_tests import Verdict
@@ -42,12 +43,28 @@ def run_data_tests(warehouse: Warehouse) -> list[Verdict]:
     return verdicts
 
 
-def build_candidate(warehouse: Warehouse) -> Candidate:
-    """Store a new fact table and run all tests, reading raw just once."""
-    table = warehouse.daily_prices
-    parts = table.write(with_average_close(data_tests.audited_bars(current_ticks(warehouse.raw.read()))))
-    stored = table.read(parts, extra_columns=data_tests.audit_columns())
-    candidate = Candidate(parts, stored.count(), data_tests.collect_verdicts(data_tests.audit_report(stored)))
+def _update_audited_prices(warehouse: Warehouse, incremental: bool) -> None:
+    """Bring the audited fact table up to raw, and note which of raw's folders it now reflects."""
+    table, loads = warehouse.audited_prices, warehouse.raw.version().parts
+    raw, folders = warehouse.raw.read(loads), list(loads.values())
+    if incremental and table.version().number:
+        reflected = set(table.version().notes["raw_folders"])
+        new_rows = warehouse.raw.read({name: folder for name, folder in loads.items() if folder not in reflected})
+        refresh_daily_prices(table, raw, new_rows, data_tests.audited_bars, raw_folders=folders)
+    else:
+        table.replace(with_average_close(data_tests.audited_bars(current_ticks(raw))), raw_folders=folders)
+
+
+def build_candidate(warehouse: Warehouse, *, incremental: bool = False) -> Candidate:
+    """Store a new fact table and run all tests, reading raw just once.
+
+    With `incremental`, only the bars touched by loads since the last candidate are built again,
+    whether or not that one was published. Table and verdicts equal those of a full build.
+    """
+    _update_audited_prices(warehouse, incremental)
+    stored = warehouse.audited_prices.read()
+    verdicts = data_tests.collect_verdicts(data_tests.audit_report(stored))
+    candidate = Candidate(warehouse.audited_prices.version().parts, stored.count(), verdicts)
     log.info("Built %d bars, with %d test failures", candidate.bars, candidate.failures)
     return candidate
 

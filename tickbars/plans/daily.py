@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from tickbars.functions.times import days_between
 from tickbars.plans.build import build_candidate, publish, run_models
 from tickbars.plans.extract import Extraction, extract_dates
-from tickbars.plans.load import FileLoad, LoadReport, commit_load, load_dates, pending_dates, prepare_loads
+from tickbars.plans.load import (
+    FileLoad,
+    LoadReport,
+    await_loads,
+    awaited_dates,
+    commit_load,
+    load_dates,
+    prepare_loads,
+)
 from tickbars.plans.warehouse import Warehouse
 from tickbars.quality.data_tests import Verdict
 
@@ -65,21 +73,25 @@ def _outcomes(extractions: Iterable[Extraction], files: Iterable[FileLoad]) -> l
     return sorted(unlanded + landed, key=lambda outcome: outcome.run_date)
 
 
-def _load_and_build(
-    warehouse: Warehouse, extractions: Sequence[Extraction], run_dates: Sequence[date], gate: bool, progress: Progress
-) -> RunReport:
+def _load(warehouse: Warehouse, run_dates: Sequence[date], progress: Progress) -> list[FileLoad]:
     files = prepare_loads(warehouse, run_dates)
     for file in files:
         commit_load(warehouse, file)
         if not file.problem:
             progress("load")
-    candidate = build_candidate(warehouse)
+    return files
+
+
+def _build(
+    warehouse: Warehouse, dates: list[DateOutcome], gate: bool, incremental: bool, progress: Progress
+) -> RunReport:
+    candidate = build_candidate(warehouse, incremental=incremental)
     progress("build")
     published = not (gate and candidate.failures)
     if published:
         publish(warehouse, candidate)
     warehouse.publish_views()
-    return RunReport(_outcomes(extractions, files), candidate.verdicts, published)
+    return RunReport(dates, candidate.verdicts, published)
 
 
 def run_daily(
@@ -88,21 +100,28 @@ def run_daily(
     run_dates: Iterable[date] | None = None,
     *,
     gate: bool = True,
+    incremental: bool = False,
     progress: Progress = lambda task: None,
 ) -> RunReport:
     """Extract, load, model and test. A date that fails adds nothing and does not stop the others.
 
-    With `gate`, the fact table is replaced only if every test passes. Running a date again grows
-    raw and leaves the fact table as it was.
+    With `gate`, the fact table is replaced only if every test passes. With `incremental`, the work
+    follows the size of the new loads and not that of the history. Running a date again grows raw
+    and leaves the fact table as it was.
     """
     extracted = extract_dates(warehouse.landing, responses, run_dates)
+    await_loads(warehouse, extracted.landed)
     progress("extract")
-    return _load_and_build(warehouse, extracted.dates, extracted.landed, gate, progress)
+    files = _load(warehouse, extracted.landed, progress)
+    return _build(warehouse, _outcomes(extracted.dates, files), gate, incremental, progress)
 
 
-def resume_daily(warehouse: Warehouse, *, gate: bool = True, progress: Progress = lambda task: None) -> RunReport:
+def resume_daily(
+    warehouse: Warehouse, *, gate: bool = True, incremental: bool = False, progress: Progress = lambda task: None
+) -> RunReport:
     """Finish a run that stopped after its extract, from storage alone and without the provider."""
-    return _load_and_build(warehouse, [], pending_dates(warehouse), gate, progress)
+    files = _load(warehouse, awaited_dates(warehouse), progress)
+    return _build(warehouse, _outcomes([], files), gate, incremental, progress)
 
 
 def run_day_by_day(warehouse: Warehouse, responses: DataFrame) -> Iterator[Publication]:

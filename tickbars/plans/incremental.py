@@ -14,7 +14,7 @@ from tickbars.operators.frames import union_all
 from tickbars.operators.latest import prefer_new
 from tickbars.schemas import BAR_KEY
 from tickbars.storage.scratch import materialize
-from tickbars.storage.table import FEW_PERIODS, DatedTable, Version
+from tickbars.storage.table import FEW_PERIODS, DatedTable, Transform, Version
 
 
 def merge_ticks(table: DatedTable, raw_rows: DataFrame, **notes) -> None:
@@ -45,24 +45,27 @@ def merge_new_loads(table: DatedTable, raw: DataFrame) -> list[date]:
         merge_ticks(table, raw.where("_ingested_at IS NULL"))
     months = sorted(start for start in batches if start)
     for start in months:
-        batch = raw.where(F.col("_ingested_at") >= midnight(start)).where(f"_ingested_at <= timestamp_micros({batches[start]})")
+        batch = raw.where(F.col("_ingested_at").between(midnight(start), F.timestamp_micros(F.lit(batches[start]))))
         merge_ticks(table, batch, merged_until=batches[start])
     return months
 
 
-def refresh_daily_prices(table: DatedTable, raw: DataFrame, new_rows: DataFrame) -> None:
+def refresh_daily_prices(
+    table: DatedTable, raw: DataFrame, new_rows: DataFrame, bars_of: Transform = daily_ohlc, **notes
+) -> None:
     """Correct the fact table for `new_rows`, which `raw` must already hold. Repeating it changes nothing.
 
     A revision can lower a high, so the touched bars are built again from their own rows of raw.
     Averages are refreshed for those bars and the six days after them, and only the months that
-    hold such days are rewritten.
+    hold such days are rewritten. `bars_of` makes the table's bars from ticks.
     """
     touched = materialize(with_trade_date(clean_rows(new_rows)).select(*BAR_KEY).distinct())
     days = [day for (day,) in touched.select("trade_date").distinct().collect()]
     if not days:
         return
-    own_rows = with_trade_date(clean_rows(raw.where(on_days("timestamp", days)))).join(touched, list(BAR_KEY), "semi")
-    rebuilt = daily_ohlc(latest_versions(own_rows))
+    of_those_days = with_trade_date(clean_rows(raw.where(on_days("timestamp", days))))
+    own_rows = of_those_days.join(touched, list(BAR_KEY), "semi")
+    rebuilt = bars_of(latest_versions(own_rows))
 
     reach = AVERAGE_DAYS - 1
     rewritten = table.periods_of(days, ahead=reach)
@@ -75,7 +78,7 @@ def refresh_daily_prices(table: DatedTable, raw: DataFrame, new_rows: DataFrame)
         .where(table.period_start.isin(list(rewritten)))
         .select(*stored.columns)
     )
-    table.commit(table.write(refreshed, few_periods=len(rewritten) <= FEW_PERIODS))
+    table.commit(table.write(refreshed, few_periods=len(rewritten) <= FEW_PERIODS), **notes)
 
 
 def changes_since(table: DatedTable, before: Version, key: Sequence[str], compared: Sequence[str]) -> DataFrame:

@@ -51,7 +51,8 @@ def prepare_loads(warehouse: Warehouse, run_dates: Iterable[date], loaded_at: Co
     landed = set(warehouse.landing.dates())
     parsed = parse_lines(warehouse.landing.read(day for day in run_dates if day in landed))
     stamped = with_lineage(parsed, scheduled_load_time() if loaded_at is None else loaded_at)
-    parts = raw.write_split(stamped.selectExpr(*RAW_COLUMNS, "dt", "reason || coalesce(' in ' || field, '') AS fault"), "dt")
+    judged = stamped.selectExpr(*RAW_COLUMNS, "dt", "reason || coalesce(' in ' || field, '') AS fault")
+    parts = raw.write_split(judged, "dt")
     tallies = (
         raw.read(parts, extra_columns="fault string")
         .groupBy("_source_file")
@@ -70,11 +71,22 @@ def prepare_loads(warehouse: Warehouse, run_dates: Iterable[date], loaded_at: Co
     return [judge(day) for day in run_dates]
 
 
+def awaited_dates(warehouse: Warehouse) -> list[date]:
+    """The dates that a daily run has landed and not loaded since."""
+    return [date.fromisoformat(day) for day in warehouse.raw.version().notes.get("awaited", [])]
+
+
+def await_loads(warehouse: Warehouse, run_dates: Iterable[date]) -> None:
+    """Note that the dates have just landed. Raw alone cannot show that if it holds an earlier load of them."""
+    warehouse.raw.commit({}, awaited=[str(day) for day in sorted({*awaited_dates(warehouse), *run_dates})])
+
+
 def commit_load(warehouse: Warehouse, *files: FileLoad) -> None:
     """Show the accepted ones among prepared files in raw, all in the same instant."""
     parts = {name: folder for file in files for name, folder in file.parts.items()}
-    if parts:
-        warehouse.raw.commit(parts)
+    loaded = {file.run_date for file in files if not file.problem}
+    if loaded:
+        warehouse.raw.commit(parts, awaited=[str(day) for day in awaited_dates(warehouse) if day not in loaded])
     for file in files:
         if file.problem:
             log.warning("Nothing loaded for %s: %s", file.run_date, file.problem)
@@ -123,13 +135,16 @@ def catch_up(warehouse: Warehouse) -> list[FileLoad]:
     return [loads.get(day, FileLoad(day, "skipped")) for day in warehouse.landing.dates()]
 
 
-def load_valid_lines(raw: Table, quarantine: Table, lines: DataFrame, loaded_at: Column, name: str | None = None) -> None:
+def load_valid_lines(
+    raw: Table, quarantine: Table, lines: DataFrame, loaded_at: Column, name: str | None = None
+) -> None:
     """Append the valid lines to `raw` and the others to `quarantine`, parsing each once.
 
     Calling it again under the same `name` completes a call that was stopped, and repeats nothing.
     """
     name = name or uuid4().hex
-    missing = {valid: table for valid, table in (("true", raw), ("false", quarantine)) if name not in table.version().parts}
+    tables = {"true": raw, "false": quarantine}
+    missing = {valid: table for valid, table in tables.items() if name not in table.version().parts}
     if not missing:
         return
     judged = with_lineage(parse_lines(lines), loaded_at).withColumns({

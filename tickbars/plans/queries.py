@@ -68,6 +68,14 @@ def first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.raw.read()
 
 
+def compact_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed files one part per date, merge those parts into large files, and return the same rows."""
+    warehouse = _with_landed_files(spark, data_dir, with_history=False)
+    load.catch_up(warehouse)
+    warehouse.raw.compact()
+    return warehouse.raw.read()
+
+
 def all_received_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of raw and of the valid landed files together, with repeats, marked by `origin`."""
     batches = {"raw": read_raw(spark, data_dir), "landing": first_load(spark, data_dir)}
@@ -145,6 +153,14 @@ def daily_elt(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.daily_prices.read().withColumn("tests_passed", F.lit(report.tests_passed))
 
 
+def incremental_daily_elt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`daily_elt` on a warehouse that has been built before, redoing only the bars that the new loads touch."""
+    warehouse = Warehouse.in_scratch(spark, data_dir)
+    build.build_candidate(warehouse)
+    report = daily.run_daily(warehouse, _responses(spark, data_dir), gate=False, incremental=True)
+    return warehouse.daily_prices.read().withColumn("tests_passed", F.lit(report.tests_passed))
+
+
 class _Stopped(Exception):
     """Ends a run in mid-flight during the restart drill."""
 

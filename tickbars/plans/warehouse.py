@@ -7,6 +7,7 @@ from tickbars import schemas
 from tickbars.functions.times import utc_date
 from tickbars.models.bars import daily_ohlc
 from tickbars.models.ticks import current_ticks, staged_ticks
+from tickbars.quality.data_tests import audit_columns
 from tickbars.sources.dataset import table_path
 from tickbars.sources.landing import Landing
 from tickbars.storage.scratch import scratch_folder
@@ -18,16 +19,23 @@ FACT_VIEW = "daily_prices"
 
 
 class Warehouse:
-    """The landing zone and tables at `root`. A new raw table starts as the Parquet data at `history`."""
+    """The landing zone and tables at `root`. A new raw table starts as the Parquet data at `history`.
+
+    `audited_prices` is the newest fact table that was built, with each bar's test failures. Readers
+    use `daily_prices`, which takes over its files when it is published.
+    """
 
     def __init__(self, spark: SparkSession, root: str, history: str | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.landing = Landing(spark, f"{self.root}/landing")
-        self.raw = Table(spark, f"{self.root}/raw_ticks", schemas.RAW_TICKS, history)
-        self.quarantine = Table(spark, f"{self.root}/quarantine", schemas.QUARANTINE)
-        self.staged_ticks = DatedTable(spark, f"{self.root}/staged_ticks", schemas.STAGED_TICKS, utc_date("tick_at"), "week")
-        self.daily_prices = DatedTable(spark, f"{self.root}/daily_prices", schemas.DAILY_PRICES, F.col("trade_date"), "month")
+        self.root = root = root.rstrip("/")
+        self.landing = Landing(spark, f"{root}/landing")
+        self.raw = Table(spark, f"{root}/raw_ticks", schemas.RAW_TICKS, history)
+        self.quarantine = Table(spark, f"{root}/quarantine", schemas.QUARANTINE)
+        tick_day, bar_day = utc_date("tick_at"), F.col("trade_date")
+        audited = f"{schemas.DAILY_PRICES}, {audit_columns()}"
+        self.staged_ticks = DatedTable(spark, f"{root}/staged_ticks", schemas.STAGED_TICKS, tick_day, "week")
+        self.audited_prices = DatedTable(spark, f"{root}/audited_prices", audited, bar_day, "month")
+        self.daily_prices = DatedTable(spark, f"{root}/daily_prices", schemas.DAILY_PRICES, bar_day, "month")
 
     @classmethod
     def in_scratch(cls, spark: SparkSession, data_dir: str | None = None) -> "Warehouse":

@@ -38,7 +38,7 @@ def daily_expectations(
     )
 
 
-def frozen_runs(ticks: DataFrame, min_ticks: int = 5, chunk: timedelta = CHUNK) -> DataFrame:
+def frozen_runs(ticks: DataFrame, min_ticks: int = 5, chunk: timedelta = timedelta(minutes=30)) -> DataFrame:
     """The runs of a symbol's consecutive ticks within a day that have one price and no range.
 
     Runs are first found within chunks of time. Only the two pieces at a chunk's ends can go on in

@@ -27,6 +27,9 @@ Transform = Callable[[DataFrame], DataFrame]
 # A task's rows still make files of a good size when they are spread over this many periods.
 FEW_PERIODS = 12
 
+# How the names of parts begin that were not appended.
+HISTORY, COMPACTED = "history", "compacted"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -47,7 +50,7 @@ class VersionedTable:
         self._commits = Folder(spark, f"{self.root}/commits")
         self._views: dict[str, Transform] = {}
         newest = max((name for name in self._commits.names() if name.endswith(".json")), default=None)
-        first = Version(parts={"history": history} if history else {})
+        first = Version(parts={HISTORY: history} if history else {})
         self._known = self._read_commit(newest) if newest else first
 
     def _read_commit(self, name: str) -> Version:
@@ -115,6 +118,20 @@ class Table(VersionedTable):
             self.commit({name: self.write(rows)["all"]}, **notes)
         return self.read({name: self._known.parts[name]})
 
+    def compact(self) -> int:
+        """Merge the parts appended since the last call into few large files, and return how many they were.
+
+        The newest part stays as it is, so that repeating its append still adds nothing.
+        """
+        version = self.version()
+        names = [name for name in version.parts if not name.startswith((HISTORY, COMPACTED))][:-1]
+        if len(names) < 2:
+            return 0
+        merged = self.write(self.read({name: version.parts[name] for name in names}).hint("rebalance"))
+        kept = {name: folder for name, folder in version.parts.items() if name not in names}
+        self.commit({f"{COMPACTED}-{version.number}": merged["all"]} | kept, replace=True)
+        return len(names)
+
 
 class DatedTable(VersionedTable):
     """A table with one part per week or month of `day`, so that updates rewrite only a few parts."""

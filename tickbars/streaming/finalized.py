@@ -36,6 +36,9 @@ class FinalizedBars(StreamJob):
         self.late = Table(spark, f"{self.root}/late", schemas.RAW_TICKS)
         self.bars = Table(spark, f"{self.root}/bars", schemas.DAILY_BARS)
 
+    def growing_tables(self) -> list[Table]:
+        return [self.pending, self.late, self.bars]
+
     def first_open_day(self) -> date:
         """All days before this one are closed."""
         return date.fromisoformat(self.pending.version().notes.get("first_open_day", str(date.min)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickbars.session import configure
+from tickbars.storage.table import Table
 
 # Small row groups let every core take part in a delivery that consists of few files.
 INBOX_ROW_GROUP_BYTES = 2 << 20
@@ -19,6 +20,7 @@ class StreamJob(ABC):
 
     input_schema: str
     output_mode = "append"
+    batches_per_compaction = 100
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
@@ -32,21 +34,35 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, name: str) -> None:
         """Bring the tables up to date. After a stop, the same batch comes again under the same name."""
 
+    def growing_tables(self) -> Sequence[Table]:
+        """The tables that gain a part with every batch, and so need compacting now and then."""
+        return ()
+
+    def _on_batch(self, batch: DataFrame, number: int) -> None:
+        self.apply(batch, f"batch-{number}")
+        if (number + 1) % self.batches_per_compaction == 0:
+            for table in self.growing_tables():
+                table.compact()
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job on any streaming source, ready for a trigger and `start()`."""
         return (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.root}/checkpoint")
-            .foreachBatch(lambda batch, number: self.apply(batch, f"batch-{number}"))
+            .foreachBatch(self._on_batch)
         )
 
-    def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
-        """Process the Parquet files that have reached `inbox` since the last run, then stop."""
+    def follow(self, inbox: str, every_seconds: int | None = None, files_per_batch: int | None = None) -> None:
+        """Process the Parquet files that have reached `inbox` since the last run.
+
+        With `every_seconds` it then keeps looking for more at that pace; without, it stops.
+        """
         reader = self.spark.readStream.schema(self.input_schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        self.writer(reader.parquet(inbox)).trigger(availableNow=True).start().awaitTermination()
+        trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
+        self.writer(reader.parquet(inbox)).trigger(**trigger).start().awaitTermination()
 
 
 Job = TypeVar("Job", bound=StreamJob)
@@ -72,5 +88,5 @@ def feed(job_type: type[Job], root: str, deliveries: Sequence[DataFrame]) -> Job
     for rows in deliveries:
         rows.write.mode("append").option("parquet.block.size", INBOX_ROW_GROUP_BYTES).parquet(f"{root}/inbox")
         job = job_type(rows.sparkSession, root)
-        job.catch_up(f"{root}/inbox")
+        job.follow(f"{root}/inbox")
     return job

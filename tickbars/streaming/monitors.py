@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars import schemas
@@ -22,8 +22,9 @@ _METRICS = (
 )
 
 
-def _extremes_by(rows: DataFrame, start: str, *extra) -> DataFrame:
-    return rows.groupBy("symbol", start).agg(F.min("low_close").alias("low_close"), F.max("high_close").alias("high_close"), *extra)
+def _extremes_by(rows: DataFrame, start: str, *extra: Column) -> DataFrame:
+    extremes = F.min("low_close").alias("low_close"), F.max("high_close").alias("high_close")
+    return rows.groupBy("symbol", start).agg(*extremes, *extra)
 
 
 class PriceAlerts(StreamJob):
@@ -52,18 +53,27 @@ class PriceAlerts(StreamJob):
         )
         return closes.where("low_close > 0 AND low_close < double('inf')").selectExpr("*", "low_close AS high_close")
 
-    def apply(self, batch: DataFrame, name: str) -> None:
-        fresh = self.extremes.append(_extremes_by(batch, "slice_start"), name)
+    def growing_tables(self) -> list[Table]:
+        return [self.extremes]
+
+    def _touched_windows(self, fresh: DataFrame, earlier: DataFrame) -> DataFrame:
+        """The extremes of every window that holds one of the `fresh` steps."""
         days = [day for (day,) in fresh.select(utc_date("slice_start")).distinct().collect()]
-        others = {part: folder for part, folder in self.extremes.version().parts.items() if part != name}
-        nearby = self.extremes.read(others).where(on_days("slice_start", days, margin=self.step * self.slices))
+        nearby = earlier.where(on_days("slice_start", days, margin=self.step * self.slices))
         slices = fresh.withColumn("is_new", F.lit(True)).unionByName(nearby.withColumn("is_new", F.lit(False)))
-
         starts = F.array(*(shifted("slice_start", -self.step * back) for back in range(self.slices)))
-        windows = _extremes_by(slices.withColumn("window_start", F.explode(starts)), "window_start", F.max("is_new").alias("is_new"))
-        wide = f"{exact('high_close')} * 100 >= {exact('low_close')} * {100 + self.percent}"
-        alerts = windows.where(f"is_new AND if(high_close > low_close * {1 + self.percent / 101}d, {wide}, false)").select(
-            "symbol", "window_start", *(as_decimal(close).alias(close) for close in ("low_close", "high_close"))
+        placed = slices.withColumn("window_start", F.explode(starts))
+        return _extremes_by(placed, "window_start", F.max("is_new").alias("is_new")).where("is_new")
+
+    def apply(self, batch: DataFrame, name: str) -> None:
+        fresh = self.extremes.append(_extremes_by(batch, "slice_start"), name)
+        others = {part: folder for part, folder in self.extremes.version().parts.items() if part != name}
+        roughly = f"high_close > low_close * {1 + self.percent / 101}d"
+        exactly = f"{exact('high_close')} * 100 >= {exact('low_close')} * {100 + self.percent}"
+        alerts = (
+            self._touched_windows(fresh, self.extremes.read(others))
+            .where(f"if({roughly}, {exactly}, false)")
+            .select("symbol", "window_start", *(as_decimal(end).alias(end) for end in ("low_close", "high_close")))
         )
         self.stored.merge(materialize(alerts), lambda old, new: _extremes_by(old.unionByName(new), "window_start"))
 

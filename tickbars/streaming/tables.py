@@ -21,6 +21,9 @@ class RawLoader(StreamJob):
         self.raw = Table(spark, f"{self.root}/raw_ticks", f"line_id bigint, {schemas.RAW_TICKS}")
         self.quarantine = Table(spark, f"{self.root}/quarantine", schemas.QUARANTINE)
 
+    def growing_tables(self) -> list[Table]:
+        return [self.raw, self.quarantine]
+
     def apply(self, batch: DataFrame, name: str) -> None:
         load_valid_lines(self.raw, self.quarantine, batch, F.current_timestamp(), name)
 
@@ -48,6 +51,9 @@ class DailyPrices(StreamJob):
         warehouse = Warehouse(spark, root)
         self.raw, self.prices = warehouse.raw, warehouse.daily_prices
 
+    def growing_tables(self) -> list[Table]:
+        return [self.raw]
+
     def apply(self, batch: DataFrame, name: str) -> None:
         new_rows = self.raw.append(batch, name)
         refresh_daily_prices(self.prices, self.raw.read(), new_rows)
