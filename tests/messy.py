@@ -29,7 +29,8 @@ def _raw_rows(draw: random.Random) -> list[tuple]:
         rows = []
         for _ in range(draw.choice([1, 1, 1, 2, 3])):
             hours = draw.choice([30, 30, 30, 36, 37, 96, 97, 700, 5])
-            prices = [close] * 4 if flat else [sometimes(draw.choice([close, close + 1]), None, 0, -close) for _ in range(4)]
+            varied = (sometimes(draw.choice([close, close + 1]), None, 0, -close) for _ in range(4))
+            prices = [close] * 4 if flat else list(varied)
             run_date = (midnight(time.date()) + timedelta(hours=hours - 30)).date()
             rows.append((
                 sometimes(symbol, f" {symbol.lower()}\n", f" {symbol}\xa0", None),

@@ -31,7 +31,8 @@ def tick(symbol, time, close=1.0, *, volume=1, loaded=None, file=None, **prices)
     """A raw row. Its open, high and low equal the close unless given."""
     open_, high, low = (prices.get(name, close) for name in ("open", "high", "low"))
     time, loaded = (at(value) if isinstance(value, str) else value for value in (time, loaded))
-    return symbol, time, *(None if value is None else float(value) for value in (open_, high, low, close)), volume, loaded, file
+    doubles = (None if value is None else float(value) for value in (open_, high, low, close))
+    return symbol, time, *doubles, volume, loaded, file
 
 
 def raw_frame(spark, rows) -> DataFrame:

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, day, expected_rows, raw_frame, rows_of, tick
-from tickbars.analytics import indicators, market, peers, queries, returns, similarity, sketches
+from tickbars import schemas
+from tickbars.analytics import indicators, market, peers, queries, renames, returns, similarity, sketches
 from tickbars.operators.frames import small_frame
 
 
@@ -22,7 +23,9 @@ def closes_frame(spark, **series):
 
 def returns_frame(spark, matrix: np.ndarray):
     """One symbol per row of the matrix; NaN is a day without a return."""
-    rows = [(f"S{row:04}", nth_day(column), value) for (row, column), value in np.ndenumerate(matrix) if not np.isnan(value)]
+    rows = [
+        (f"S{row:04}", nth_day(column), value) for (row, column), value in np.ndenumerate(matrix) if not np.isnan(value)
+    ]
     return small_frame(spark, rows, "symbol string, trade_date date, daily_return double")
 
 
@@ -60,14 +63,17 @@ def test_equal_averages_are_no_crossing(spark):
 def test_strength_is_null_until_the_price_moves(spark):
     averages = indicators.exponential_averages(closes_frame(spark, A=[5, 5, 18], B=[2]))
     assert_same_rows(
-        rows_of(averages, "symbol", "ema_12", "rsi_14"), [("A", 5, None), ("A", 5, None), ("A", 7.0, 100), ("B", 2, None)]
+        rows_of(averages, "symbol", "ema_12", "rsi_14"),
+        [("A", 5, None), ("A", 5, None), ("A", 7.0, 100), ("B", 2, None)],
     )
 
 
 @pytest.mark.parametrize(("benchmark", "expected"), [("S0000", (0.0, 0.1, None)), ("S0001", (None, None, None))])
 def test_betas_of_constant_returns(spark, benchmark, expected):
     matrix = np.array([np.linspace(-0.1, 0.1, 20), np.full(20, 0.1)])
-    assert_same_rows(rows_of(market.betas(returns_frame(spark, matrix), benchmark), "beta", "alpha", "correlation"), [expected])
+    assert_same_rows(
+        rows_of(market.betas(returns_frame(spark, matrix), benchmark), "beta", "alpha", "correlation"), [expected]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -75,7 +81,9 @@ def peer_group(spark):
     """Forty peers with gaps: a chain in which only neighbours are alike, noise, and constant stretches."""
     random = np.random.default_rng(3)
     steps = random.normal(0, 0.01, (30, 90))
-    matrix = np.vstack([[steps[first : first + 5].sum(axis=0) for first in range(24)], random.normal(0, 0.01, (16, 90))])
+    matrix = np.vstack(
+        [[steps[first : first + 5].sum(axis=0) for first in range(24)], random.normal(0, 0.01, (16, 90))]
+    )
     matrix[random.random(matrix.shape) < 0.15] = np.nan
     matrix[-1], matrix[-2, :40], matrix[-3, 40:], matrix[-4, 33:] = 0.1, 0.3, np.nan, np.nan
     matrix = random.permutation(matrix)
@@ -85,7 +93,9 @@ def peer_group(spark):
         if len(x) >= 30:
             correlation = np.corrcoef(x, y)[0, 1] if np.ptp(x) and np.ptp(y) else None
             expected.append((f"S{a:04}", f"S{b:04}", "G", len(x), correlation))
-    listings = small_frame(spark, [(f"S{row:04}", "G") for row in range(len(matrix))], "symbol string, peer_group string")
+    listings = small_frame(
+        spark, [(f"S{row:04}", "G") for row in range(len(matrix))], "symbol string, peer_group string"
+    )
     return returns_frame(spark, matrix), listings, expected
 
 
@@ -123,7 +133,9 @@ def assert_finds_similar(found: list[tuple], daily_returns: list[tuple]) -> None
 
 
 def test_similar_symbols_of_the_dataset(spark, data_dir):
-    assert_finds_similar(rows_of(queries.approx_similar_symbols(spark, data_dir)), expected_rows(data_dir, "close_returns"))
+    assert_finds_similar(
+        rows_of(queries.approx_similar_symbols(spark, data_dir)), expected_rows(data_dir, "close_returns")
+    )
 
 
 def test_similar_symbols_near_the_threshold_and_in_a_crowd_of_twins(spark, monkeypatch):
@@ -171,4 +183,14 @@ def test_merged_sketches_are_within_five_percent(spark, data_dir):
 
 def test_sketches_count_the_blank_symbol(spark):
     raw = raw_frame(spark, [tick(symbol, "01-02 10:00") for symbol in ("", " ", "a", "A")])
-    assert set(rows_of(sketches.distinct_counts(sketches.daily_sketches(raw)), "approx_symbols", "approx_ticks")) == {(2, 2)}
+    estimates = sketches.distinct_counts(sketches.daily_sketches(raw))
+    assert set(rows_of(estimates, "approx_symbols", "approx_ticks")) == {(2, 2)}
+
+
+def test_a_split_under_the_new_ticker_adjusts_the_old_tickers_closes(spark):
+    closes = closes_frame(spark, OLD=[30, 32, 99], NEW=[0, 0, 17, 18]).where("close_price > 0")
+    actions = [(1, "OLD", "rename", nth_day(2), None, "NEW"), (2, "NEW", "split", nth_day(2), 2.0, None)]
+    history = renames.continuous_histories(closes, small_frame(spark, actions, schemas.CORPORATE_ACTIONS))
+    assert rows_of(history, "symbol", "adj_close", "traded_as") == [
+        ("NEW", 15, "OLD"), ("NEW", 16, "OLD"), ("NEW", 17, "NEW"), ("NEW", 18, "NEW")
+    ]

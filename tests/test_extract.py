@@ -44,12 +44,16 @@ def test_verdicts(spark):
 
 
 def test_records_land_whole_and_on_one_line_each(spark, warehouse):
-    records = [{"symbol": "a\n", "x": {"y": [1, None]}, "z": None}, {"symbol": 5}, {}, "text", '{"a": 1}', [1], None, 1.5]
+    records = [
+        {"symbol": "a\n", "x": {"y": [1, None]}, "z": None}, {"symbol": 5}, {}, "text", '{"a": 1}', [1], None, 1.5
+    ]
     body = json.dumps({"data": records}, indent=2)
     extract_dates(warehouse.landing, responses_frame(spark, [answer("01-02", body=body)] * 2))
     landed = Counter(
         (symbol, fields, json.dumps(json.loads(line), sort_keys=True))
-        for symbol, fields, line in rows_of(describe_records(warehouse.landing.read()), "symbol", "field_count", "record")
+        for symbol, fields, line in rows_of(
+            describe_records(warehouse.landing.read()), "symbol", "field_count", "record"
+        )
     )
     described = [("a\n", 3), (None, 1), (None, 0)] + [(None, None)] * 5
     assert landed == {(*about, json.dumps(value, sort_keys=True)): 2 for about, value in zip(described, records)}

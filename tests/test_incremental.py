@@ -34,7 +34,11 @@ def test_a_refresh_equals_a_rebuild_and_leaves_other_months_alone(spark, warehou
 
 def test_a_stopped_merge_resumes_with_the_month_that_it_missed(spark, warehouse):
     loads = [None, "01-31 23:59:59.999999", "02-01 00:00", "03-05 06:00"]
-    rows = [tick(symbol, "01-02 10:00", number, loaded=loaded) for number, loaded in enumerate(loads) for symbol in "A" + "BCDE"[number]]
+    rows = [
+        tick(symbol, "01-02 10:00", number, loaded=loaded)
+        for number, loaded in enumerate(loads)
+        for symbol in "A" + "BCDE"[number]
+    ]
     broken = tick("A", "01-02 10:00", float("nan"), loaded="03-01 06:00")
     with pytest.raises(Exception, match="not a usable price"):
         incremental.merge_new_loads(warehouse.staged_ticks, raw_frame(spark, [*rows, broken]))

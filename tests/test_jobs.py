@@ -28,10 +28,13 @@ def test_one_invalid_line_rejects_its_file_and_no_other(warehouse):
     land(warehouse, "01-03", GOOD, {"volume": 1.5})
     land(warehouse, "01-04", " ")
     report = load.load_dates(warehouse, [day(f"01-0{number}") for number in (2, 3, 4, 5)])
-    assert [(file.action, file.rows) for file in report.files] == [("loaded", 2), ("rejected", 0), ("loaded", 0), ("missing", 0)]
+    assert [(file.action, file.rows) for file in report.files] == [
+        ("loaded", 2), ("rejected", 0), ("loaded", 0), ("missing", 0)
+    ]
     assert report.files[1].problem == "1 of 2 lines are invalid, such as bad_value in volume"
     assert report.table_rows == 2
-    assert rows_of(warehouse.raw.read(), *schemas.LINEAGE) == [(at("01-03 06:00"), "dt=2025-01-02/ticks_2025-01-02.jsonl")] * 2
+    lineage = at("01-03 06:00"), "dt=2025-01-02/ticks_2025-01-02.jsonl"
+    assert rows_of(warehouse.raw.read(), *schemas.LINEAGE) == [lineage] * 2
 
 
 def test_a_file_landed_by_another_tool_loads(warehouse):
@@ -119,7 +122,9 @@ def test_failed_dates_are_reported_with_their_task(spark, warehouse):
 
 
 def test_the_gate_keeps_bad_data_from_readers_until_it_is_repaired(spark, warehouse):
-    answers = [answer("01-02", GOOD), answer("01-03", INVERTED), answer("01-04"), answer("01-05", 1), answer("01-06", REPAIRED)]
+    answers = [
+        answer("01-02", GOOD), answer("01-03", INVERTED), answer("01-04"), answer("01-05", 1), answer("01-06", REPAIRED)
+    ]
     seen = []
     for publication in daily.run_day_by_day(warehouse, responses_frame(spark, answers)):
         seen.append(astuple(publication)[1:])
@@ -199,7 +204,8 @@ def test_a_backfill_keeps_to_its_range_and_loses_to_later_revisions(spark, wareh
 
 def test_a_replay_beats_earlier_loads_and_the_later_file_wins(spark, warehouse):
     warehouse.raw.append(raw_frame(spark, [tick("A", "01-03 10:00", 99, loaded="02-01 06:00")]))
-    for run_date, line in (("01-02", GOOD), ("01-03", record("A", "01-03 10:00", 50)), ("01-04", REPAIRED), ("01-05", "[")):
+    files = {"01-02": GOOD, "01-03": record("A", "01-03 10:00", 50), "01-04": REPAIRED, "01-05": "["}
+    for run_date, line in files.items():
         land(warehouse, run_date, line)
     report = daily.replay(warehouse, first=day("01-03"), loaded_at=at("06-01 00:00"))
     assert [file.action for file in report.files] == ["loaded", "loaded", "rejected"]

@@ -45,7 +45,9 @@ def test_no_grid_point_fits_volatility_better(spark, request, dataset):
     for symbol, _, value in expected_rows(folder, "close_returns"):
         series[symbol].append(value)
     fits = rows_of(queries.fit_volatility_models(spark, folder))
-    assert [fit[:2] for fit in fits] == [(symbol, len(each)) for symbol, each in series.items() if len(each) >= 40 and any(each)]
+    assert [fit[:2] for fit in fits] == [
+        (symbol, len(each)) for symbol, each in series.items() if len(each) >= 40 and any(each)
+    ]
     for symbol, _, base, alpha, beta, volatility in fits:
         best = min(garch(series[symbol], i / 20, j / 20)[0] for i in range(20) for j in range(20 - i))
         assert min(alpha, beta) >= 0 and alpha + beta <= 0.95
@@ -65,7 +67,12 @@ def test_a_volume_forecast_sees_neither_its_own_day_nor_later_ones(spark, data_d
     volumes, changed_from = daily_volumes(read_ticks(spark, data_dir)), day("04-10")
     inflated = F.col("total_volume") * F.when(F.col("trade_date") >= changed_from, 1000).otherwise(1)
     before, after = (
-        rows_of(forecasts.forecast_volumes(each, CUTOFF).where(F.col("trade_date") <= changed_from), "symbol", "trade_date", "predicted_volume")
+        rows_of(
+            forecasts.forecast_volumes(each, CUTOFF).where(F.col("trade_date") <= changed_from),
+            "symbol",
+            "trade_date",
+            "predicted_volume",
+        )
         for each in (volumes, volumes.withColumn("total_volume", inflated))
     )
     assert_same_rows(after, before)
@@ -79,7 +86,10 @@ def test_forecasts_without_anything_to_learn_from(spark):
 
 def test_directions_are_learned_where_prices_revert(spark):
     noise = np.random.default_rng(1).normal(100, 2, (12, 120)).round(2)
-    rows = [tick(f"S{row}", at("01-01 15:00") + timedelta(int(number)), close) for (row, number), close in np.ndenumerate(noise)]
+    rows = [
+        tick(f"S{row}", at("01-01 15:00") + timedelta(int(number)), close)
+        for (row, number), close in np.ndenumerate(noise)
+    ]
     rows += [tick("S0", "04-05 16:00", None), tick("S1", "04-05 16:00", 0), tick("NEW", "04-07 10:00", 3, open=None)]
     predictions = forecasts.predict_directions(daily_prices(raw_frame(spark, rows)), CUTOFF)
     score = forecasts.score_directions(predictions).first()
@@ -114,7 +124,9 @@ def test_profiles_of_messy_rows(spark, messy_dir):
         moves[symbol].append(abs(value))
     for symbol, count in expected_rows(messy_dir, "bars", "symbol", "tick_count"):
         ticks[symbol] += count
-    expected = [(each, np.median(closes[each]), ticks[each], np.median(moves[each])) for each in moves if len(moves[each]) >= 20]
+    expected = [
+        (each, np.median(closes[each]), ticks[each], np.median(moves[each])) for each in moves if len(moves[each]) >= 20
+    ]
     assert_same_rows(rows_of(queries.segment_symbols(spark, messy_dir).drop("segment")), expected)
 
 
@@ -139,7 +151,8 @@ def test_later_verdicts_do_not_reach_the_model(spark, data_dir):
     ticks, reviews, cutoff = read_ticks(spark, data_dir), read_table(spark, data_dir, "tick_reviews"), at("04-01 00:00")
     flipped = reviews.withColumn("is_bad", F.col("is_bad") != (F.col("tick_at") >= cutoff))
     before, after = (
-        rows_of(misprints.score_misprints(ticks, each, cutoff), "symbol", "tick_at", "score") for each in (reviews, flipped)
+        rows_of(misprints.score_misprints(ticks, each, cutoff), "symbol", "tick_at", "score")
+        for each in (reviews, flipped)
     )
     assert np.allclose([row[2] for row in before], [row[2] for row in after], atol=1e-3)
 

@@ -49,14 +49,18 @@ def test_union_keeps_duplicates_and_fills_missing_columns(spark):
 
 
 def test_first_values_keep_nulls_and_short_groups(spark):
-    rows = small_frame(spark, [("a", 3, 30), ("a", 1, None), ("a", 2, 20), ("b", 1, 5)], "key string, at int, value int")
+    rows = small_frame(
+        spark, [("a", 3, 30), ("a", 1, None), ("a", 2, 20), ("b", 1, 5)], "key string, at int, value int"
+    )
     assert rows_of(first_values(rows, ["key"], ["at"], "value", 2)) == [("a", (None, 20)), ("b", (5,))]
 
 
 @pytest.mark.parametrize("rows_per_task", [7, 10_000])
 def test_ranks_and_neighbours_within_hot_keys(spark, draw, many_partitions, rows_per_task):
     rows = [("copies", 1, 1)] * 60 + [("copies", None, None)] * 9 + [("single", 1, None)]
-    rows += [(draw.choice(["hot", "hot", "warm"]), draw.choice([None, *range(9)]), draw.randrange(9)) for _ in range(300)]
+    rows += [
+        (draw.choice(["hot", "hot", "warm"]), draw.choice([None, *range(9)]), draw.randrange(9)) for _ in range(300)
+    ]
     expected = []
     for key, values in grouped(rows).items():
         chain = [(None, None), *sorted(values, key=nulls_least, reverse=True), (None, None)]
@@ -72,7 +76,9 @@ def test_ranks_and_neighbours_within_hot_keys(spark, draw, many_partitions, rows
 @pytest.mark.parametrize("same_day", [True, False])
 def test_neighbours_across_chunks_of_any_size(spark, draw, same_day):
     seconds = {"dense": draw.sample(range(7200), 400), "sparse": draw.sample(range(200_000), 40), "alone": [5]}
-    rows = [(symbol, at("01-02 23:00") + timedelta(seconds=each), each) for symbol in seconds for each in seconds[symbol]]
+    rows = [
+        (symbol, at("01-02 23:00") + timedelta(seconds=each), each) for symbol in seconds for each in seconds[symbol]
+    ]
     expected = []
     for (symbol, _), ticks in grouped(((row[0], same_day and row[1].date()), row[2]) for row in rows).items():
         padded = [None] * 3 + sorted(value for (value,) in ticks) + [None] * 3
@@ -92,7 +98,8 @@ def test_prevailing_quotes(spark, draw, max_age):
     times = [start + timedelta(seconds=draw.randrange(-500, 21_000)) for _ in range(200)]
     times += [time + offset for time, _ in quotes for offset in (-tiny, tiny * 0, tiny * 0, max_age, max_age + tiny)]
     expected = [
-        (time, *max((quote for quote in quotes if time - max_age <= quote[0] <= time), default=(None, None))) for time in times
+        (time, *max((quote for quote in quotes if time - max_age <= quote[0] <= time), default=(None, None)))
+        for time in times
     ]
     ticks = small_frame(spark, [(time,) for time in times], "tick_at timestamp")
     joined = with_prevailing_quote(ticks, small_frame(spark, quotes, "quote_at timestamp, quote double"), max_age)
@@ -115,14 +122,19 @@ def test_totals_treat_null_as_a_key(spark, draw):
     frame = small_frame(spark, rows, "key string, position int, value int")
     running = with_running_total(frame, "running", "value", ["position"], F.expr("floor(position / 7)"), key=["key"])
     expected = [
-        (*row, sum(each[2] for each in rows[: index + 1] if each[0] == row[0]), sum(each[2] for each in rows if each[0] == row[0]))
+        (
+            *row,
+            sum(each[2] for each in rows[: index + 1] if each[0] == row[0]),
+            sum(each[2] for each in rows if each[0] == row[0]),
+        )
         for index, row in enumerate(rows)
     ]
     assert_same_rows(rows_of(with_group_total(running, ["key"], F.sum("value").alias("total"))), expected)
 
 
 def test_long_chains_and_circles(spark):
-    successors = {node: node + 1 for node in range(40)} | {100: 101, 101: 102, 102: 100, 103: 100, 200: 201, 201: 200, 300: 20}
+    circles = {100: 101, 101: 102, 102: 100, 103: 100, 200: 201, 201: 200}
+    successors = {node: node + 1 for node in range(40)} | circles | {300: 20}
     ends = chain_ends(small_frame(spark, list(successors.items()), "node int, successor int"))
     circling = [(node, None, None) for node in (100, 101, 102, 103, 200, 201)]
     assert rows_of(ends) == [(node, 40, 40 - node) for node in range(40)] + circling + [(300, 40, 21)]

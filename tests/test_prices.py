@@ -37,7 +37,9 @@ def test_a_rounded_double_stands_for_the_rounded_decimal(spark, values):
 @FEW_RUNS
 @given(st.lists(st.tuples(prices(10**5) | prices(10**15), prices(10**5)), min_size=40, max_size=80))
 @example([(Decimal("10.25"), Decimal("10.24")), (Decimal("-10.25"), Decimal("-10.24")), (Decimal(4), Decimal(3))])
-@example([(Decimal("2000.000001001"), Decimal("2000.000000001")), (Decimal(10**12), BILLIONTH), (Decimal(1), Decimal(0))])
+@example(
+    [(Decimal("2000.000001001"), Decimal("2000.000000001")), (Decimal(10**12), BILLIONTH), (Decimal(1), Decimal(0))]
+)
 @example([(Decimal("10.23"), Decimal("10.24")), (Decimal("-10.23"), Decimal("10.24")), (Decimal(5), Decimal(5))])
 def test_returns_are_rounded_once_and_halves_away_from_zero(spark, pairs):
     rows = [(number, *pair) for number, pair in enumerate(pairs)]

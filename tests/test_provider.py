@@ -71,7 +71,9 @@ def test_requests_are_trimmed_limited_and_timed(spark):
 def test_a_retry_asks_for_all_symbols_again_and_nothing_else_does(spark, tmp_path):
     ticks = fetch_ticks(symbols_frame(spark, "A", "B"), flaky_provider(tmp_path, failures=1), retry_delay=NO_DELAY)
     for _ in range(2):
-        assert rows_of(ticks, "symbol", "timestamp", "volume") == [("A", at("01-02 14:30"), 2), ("B", at("01-02 14:30"), 2)]
+        assert rows_of(ticks, "symbol", "timestamp", "volume") == [
+            ("A", at("01-02 14:30"), 2), ("B", at("01-02 14:30"), 2)
+        ]
     assert (tmp_path / "A").read_text() == "xx"
 
 

@@ -3,12 +3,12 @@ from datetime import timedelta
 
 import pytest
 
-from tests.support import assert_matches_sql, at, expected_rows, raw_frame, rows_of, tick
+from tests.support import assert_matches_sql, at, day, expected_rows, raw_frame, rows_of, tick
 from tickbars import schemas
 from tickbars.models.daily_prices import daily_prices
 from tickbars.models.ticks import current_closes, current_ticks
 from tickbars.operators.frames import small_frame
-from tickbars.quality import anomalies, checks, data_tests, loads, profile, queries
+from tickbars.quality import anomalies, checks, corporate, data_tests, loads, profile, queries
 from tickbars.sources.dataset import read_raw
 from tickbars.storage.table import Table
 
@@ -33,7 +33,8 @@ def test_conditions_let_nulls_pass(spark, condition, offenders):
 def test_the_rule_and_the_key_are_parameters(spark, messy_dir):
     assert queries.check_expression(spark, messy_dir, rule="tick_count > 0").isEmpty()
     by_symbol = queries.check_unique_key(spark, messy_dir, key=("symbol",))
-    assert sum(count for (count,) in rows_of(by_symbol, "occurrences")) == len(expected_rows(messy_dir, "clean_rows", "symbol"))
+    occurrences = sum(count for (count,) in rows_of(by_symbol, "occurrences"))
+    assert occurrences == len(expected_rows(messy_dir, "clean_rows", "symbol"))
 
 
 def test_an_empty_table_passes_all_eleven_tests(spark):
@@ -53,7 +54,9 @@ def test_an_empty_table_passes_all_eleven_tests(spark):
     ],
 )
 def test_freshness_limits_are_exclusive(spark, as_of, age, status):
-    raw = raw_frame(spark, [tick(None, None, loaded="01-02 06:00"), tick("A", None), tick("A", None, loaded="01-09 06:00")])
+    raw = raw_frame(
+        spark, [tick(None, None, loaded="01-02 06:00"), tick("A", None), tick("A", None, loaded="01-09 06:00")]
+    )
     assert rows_of(loads.freshness_at(raw, at(as_of)), "as_of", "age_seconds", "status") == [(at(as_of), age, status)]
 
 
@@ -96,3 +99,23 @@ def test_a_spike_is_strictly_more_than_a_tenth_away(spark, close, flagged):
     closes = [0.69, 0.69, close, 0.71, 0.71]
     raw = raw_frame(spark, [tick("A", f"01-02 10:0{minute}", price) for minute, price in enumerate(closes)])
     assert rows_of(anomalies.price_spikes(current_closes(raw)), "tick_at") == [(at("01-02 10:02"),)] * flagged
+
+
+def test_only_lasting_jumps_that_the_records_do_not_explain_are_discrepancies(spark):
+    halved = [80, 80, 80, 40, 40, 40, 40]
+    series = {"RECORDED": halved, "MISSED": halved, "WRONG": halved, "MISPRINT": [80, 80, 80, 8, 80, 80, 80]}
+    rows = [(symbol, day(f"01-0{n}"), float(close)) for symbol in series for n, close in enumerate(series[symbol], 1)]
+    closes = small_frame(spark, rows, "symbol string, trade_date date, close_price double")
+    splits = [(1, "RECORDED", "split", day("01-04"), 2.0, None), (2, "WRONG", "split", day("01-04"), 4.0, None)]
+    actions = small_frame(spark, splits, schemas.CORPORATE_ACTIONS)
+    listings = small_frame(spark, [("WRONG",)], "symbol string")
+    assert rows_of(corporate.split_discrepancies(closes, actions, listings)) == [
+        ("MISSED", day("01-04"), "unrecorded", 1, 2, False),
+        ("WRONG", day("01-04"), "misrecorded", 4, 2, True),
+    ]
+
+
+def test_a_misprint_sets_neither_the_high_nor_the_close(spark):
+    raw = raw_frame(spark, [tick("A", f"01-02 10:0{n}", close) for n, close in enumerate([10, 10, 10, 10, 10.5, 105])])
+    bars = anomalies.bars_without(current_ticks(raw), anomalies.price_spikes(current_closes(raw)))
+    assert rows_of(bars, "high_price", "close_price", "tick_count", "misprints") == [(10.5, 10.5, 5, 1)]

@@ -73,7 +73,9 @@ BLANK = ["", " \t", "\xa0"]
 
 
 def lines_frame(spark, lines):
-    return small_frame(spark, [(number, day("01-02"), line) for number, line in enumerate(lines)], schemas.LANDING_LINES)
+    return small_frame(
+        spark, [(number, day("01-02"), line) for number, line in enumerate(lines)], schemas.LANDING_LINES
+    )
 
 
 @pytest.fixture(scope="module")
@@ -104,7 +106,9 @@ def test_blank_lines_are_skipped(parsed):
 
 
 def test_drift_counts_each_key_once_with_its_last_type(spark):
-    lines = ['{"a": 1, "a": "1", "open": null}', "{}", "[1]", '{"a": 1e999, "b": [], "c": {}, "d": false}', '{"a": "x"}']
+    lines = [
+        '{"a": 1, "a": "1", "open": null}', "{}", "[1]", '{"a": 1e999, "b": [], "c": {}, "d": false}', '{"a": "x"}'
+    ]
     assert rows_of(schema_drift(lines_frame(spark, lines)), "field", "json_type", "line_count", "share", "known") == [
         ("a", "number", 1, 0.25, False),
         ("a", "string", 2, 0.5, False),

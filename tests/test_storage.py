@@ -87,7 +87,9 @@ def test_a_merge_rewrites_only_the_periods_that_it_touches(spark, tmp_path):
     table = DatedTable(spark, str(tmp_path), "day date", F.col("day"), "week")
     table.replace(small_frame(spark, [(day("01-05"),), (day("01-06"),)], table.schema))
     before = table.version().parts
-    table.merge(small_frame(spark, [(day("01-06"),), (day("01-12"),)], table.schema), lambda old, new: old.union(new).distinct())
+    table.merge(
+        small_frame(spark, [(day("01-06"),), (day("01-12"),)], table.schema), lambda old, new: old.union(new).distinct()
+    )
     after = table.version().parts
     assert rows_of(table.read()) == [(day("01-05"),), (day("01-06"),), (day("01-12"),)]
     assert {name: after[name] == before[name] for name in after} == {"2024-12-30": True, "2025-01-06": False}
@@ -101,5 +103,7 @@ def test_periods_around_days(spark, tmp_path):
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     shared = scratch_folder(spark, "probe").rpartition("/")[0].removeprefix("file:")
-    assert shared in (spark.conf.get("spark.checkpoint.dir", None), spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    assert shared in (
+        spark.conf.get("spark.checkpoint.dir", None), spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    )
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())

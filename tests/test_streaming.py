@@ -67,7 +67,9 @@ def test_a_crash_neither_loses_nor_repeats_a_line(spark, tmp_path):
 
     crash_after_next_batch(RawLoader, spark, str(tmp_path), lines((1, "{}"), (2, "{}"), (3, "{")))
     job = feed(RawLoader, str(tmp_path), [lines((4, "{}"), (5, ""))])
-    assert rows_of(job.raw.read(), "line_id", "_source_file") == [(n, "dt=2025-01-02/ticks_2025-01-02.jsonl") for n in (1, 2, 4)]
+    assert rows_of(job.raw.read(), "line_id", "_source_file") == [
+        (n, "dt=2025-01-02/ticks_2025-01-02.jsonl") for n in (1, 2, 4)
+    ]
     assert rows_of(job.quarantine.read(), "line_id", "reason") == [(3, "not_object")]
 
 
@@ -76,7 +78,9 @@ def test_a_bar_closes_once_its_last_moment_has_passed(spark, tmp_path):
         return feed(FinalizedBars, str(tmp_path), [raw_frame(spark, rows)])
 
     assert deliver(tick("A", "01-02 10:00", 1), tick("B", "01-05 10:00", loaded="01-06 00:00")).bars.read().isEmpty()
-    revisions = [tick("A", "01-02 10:00", 2, loaded="01-06 00:00"), tick("a", "01-02 10:00", 3, loaded="01-06 00:00:00.000001")]
+    revisions = [
+        tick("A", "01-02 10:00", 2, loaded="01-06 00:00"), tick("a", "01-02 10:00", 3, loaded="01-06 00:00:00.000001")
+    ]
     crash_after_next_batch(FinalizedBars, spark, str(tmp_path), raw_frame(spark, revisions))
     job = deliver(tick("A", "01-02 11:00", 4, loaded="01-03 06:00"), tick(None, "01-02 11:00", loaded="01-07 06:00"))
     assert rows_of(job.bars_with_late_rows(), "symbol", "close_price", "late_rows") == [("A", 2, 2)]

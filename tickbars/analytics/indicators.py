@@ -43,6 +43,9 @@ def average_crossovers(closes: DataFrame, short_days: int = 7, long_days: int =
 def price_bands(closes: DataFrame, length: int = 20, deviations: float = 2) -> DataFrame:
     """Volatility bands and the price channel over the last `length` closes, and breakouts from it."""
     recent, earlier = by_date().rowsBetween(1 - length, 0), by_date().rowsBetween(1 - length, -1)
+    breakout = F.expr(
+        "CASE WHEN close_price > earlier_high THEN 'high' WHEN close_price < earlier_low THEN 'low' ELSE 'none' END"
+    )
     return (
         closes.withColumns({
             "position": F.row_number().over(by_date()),
@@ -60,9 +63,7 @@ def price_bands(closes: DataFrame, length: int = 20, deviations: float = 2) -> D
             F.expr(f"mean_close - {deviations} * deviation AS lower_band"),
             as_decimal("greatest(close_price, earlier_high)").alias("highest_close"),
             as_decimal("least(close_price, earlier_low)").alias("lowest_close"),
-            F.expr(
-                "CASE WHEN close_price > earlier_high THEN 'high' WHEN close_price < earlier_low THEN 'low' ELSE 'none' END"
-            ).alias("breakout"),
+            breakout.alias("breakout"),
         )
     )
 
@@ -116,7 +117,8 @@ def trend_swings(closes: DataFrame, percent: int = 10) -> DataFrame:
                         NOT trend.rising AS rising,
                         day AS extreme,
                         array_append(trend.turns, cast(struct(
-                            trend.extreme.trade_date, if(trend.rising, 'peak', 'trough'), trend.extreme.price, day.trade_date
+                            trend.extreme.trade_date, if(trend.rising, 'peak', 'trough'),
+                            trend.extreme.price, day.trade_date
                         ) AS {turn})) AS turns)
                 ELSE trend
             END,

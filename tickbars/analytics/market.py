@@ -46,7 +46,9 @@ def quote_board(closes: DataFrame, listings: DataFrame, stale_after: timedelta =
 def top_movers(bars: DataFrame, places: int = 10) -> DataFrame:
     """Each day's boards of 'gainers', 'losers' and the most 'active', from rows of the daily model."""
     scores = {"gainers": "intraday_return_pct", "losers": "-intraday_return_pct", "active": "total_volume"}
-    boards = [F.expr(f"struct('{board}' AS board, cast({score} AS {PRICE}) AS score)") for board, score in scores.items()]
+    boards = [
+        F.expr(f"struct('{board}' AS board, cast({score} AS {PRICE}) AS score)") for board, score in scores.items()
+    ]
     shown = ["symbol", "intraday_return_pct", "total_volume"]
     entries = unpivot_structs(bars.where("open_price > 0 AND close_price > 0"), ["trade_date", *shown], boards)
     ranked = top_rows(entries.where("score > 0"), ["trade_date", "board"], [F.desc("score"), "symbol"], places)
@@ -80,6 +82,7 @@ def betas(returns: DataFrame, benchmark: str = BENCHMARK, min_pairs: int = 20) -
     is_benchmark = F.col("symbol") == benchmark
     # One symbol has one return per date, which bounds the broadcast.
     market = F.broadcast(returns.where(is_benchmark).selectExpr("trade_date", "daily_return AS market_return"))
+    deviations = F.stddev_pop("daily_return") * F.stddev_pop("market_return")
     return (
         returns.where(~is_benchmark)
         .join(market, "trade_date")
@@ -88,9 +91,7 @@ def betas(returns: DataFrame, benchmark: str = BENCHMARK, min_pairs: int = 20) -
             F.expr("count(*) AS pair_count"),
             F.expr("regr_slope(daily_return, market_return) AS beta"),
             F.expr("regr_intercept(daily_return, market_return) AS alpha"),
-            F.expr(
-                "try_divide(covar_pop(daily_return, market_return), stddev_pop(daily_return) * stddev_pop(market_return))"
-            ).alias("correlation"),
+            F.try_divide(F.covar_pop("daily_return", "market_return"), deviations).alias("correlation"),
         )
         .where(f"pair_count >= {min_pairs}")
     )
@@ -102,7 +103,8 @@ def with_benchmark_price(
     """Every other symbol's ticks with the benchmark's latest positive close, if that is recent enough."""
     closes = materialize(closes)
     is_benchmark = F.col("symbol") == benchmark
-    quotes = closes.where(is_benchmark).where("close_price > 0").selectExpr("tick_at AS quote_at", "close_price AS quote")
+    priced = closes.where(is_benchmark).where("close_price > 0")
+    quotes = priced.selectExpr("tick_at AS quote_at", "close_price AS quote")
     return with_prevailing_quote(closes.where(~is_benchmark), quotes, max_age).select(
         *TICK_KEY,
         as_decimal("close_price").alias("close_price"),

@@ -122,6 +122,12 @@ def resolve_symbol_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     return renames.resolve_renames(read_raw(spark, data_dir), read_table(spark, data_dir, "corporate_actions"))
 
 
+def continuous_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One unbroken series of closes per company, across its renames and splits."""
+    actions = read_table(spark, data_dir, "corporate_actions")
+    return renames.continuous_histories(read_daily_closes(spark, data_dir), actions)
+
+
 def approx_tick_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and upper quantiles of tick volume, per symbol and for the whole market."""
     return sketches.volume_quantiles(read_ticks(spark, data_dir))

@@ -3,31 +3,41 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.models.ticks import clean_rows, with_trade_date
+from tickbars.models.splits import with_split_factor
+from tickbars.models.ticks import clean_rows, with_decimal_prices, with_trade_date
 from tickbars.operators.frames import union_all
 from tickbars.operators.graphs import chain_ends
 from tickbars.operators.latest import keep_greatest
+from tickbars.schemas import BAR_KEY
 from tickbars.storage.scratch import materialize
 
 
+def _renames(actions: DataFrame) -> DataFrame:
+    return actions.where("kind = 'rename' AND new_symbol <> symbol")
+
+
+def _current_tickers(actions: DataFrame) -> DataFrame:
+    """The `chain_ends` of the renamed symbols. One that was renamed several times follows its latest rename."""
+    successors = keep_greatest(_renames(actions), ["symbol"], ["ex_date", "action_id", "new_symbol"])
+    return chain_ends(successors.selectExpr("symbol AS node", "new_symbol AS successor"))
+
+
 def resolve_renames(raw: DataFrame, actions: DataFrame) -> DataFrame:
     """Each symbol's `current_symbol`, the `hops` to it, and the days of history that they share.
 
-    A symbol that was renamed several times follows its latest rename. All three columns are null
-    for a symbol whose renames run in a circle.
+    All three columns are null for a symbol whose renames run in a circle.
     """
-    renames = actions.where("kind = 'rename' AND new_symbol <> symbol")
-    successors = keep_greatest(renames, ["symbol"], ["ex_date", "action_id", "new_symbol"])
-    ends = chain_ends(successors.selectExpr("symbol AS node", "new_symbol AS successor"))
     mentions = union_all([
         with_trade_date(clean_rows(raw)).select("symbol", "trade_date"),
-        renames.selectExpr("explode(array(symbol, new_symbol)) AS symbol"),
+        _renames(actions).selectExpr("explode(array(symbol, new_symbol)) AS symbol"),
     ])
     symbols = materialize(
         mentions.groupBy("symbol")
         .agg(F.collect_set("trade_date").alias("days"))
-        .join(ends, F.expr("symbol = node"), "left")
-        .selectExpr("symbol", "if(node IS NULL, symbol, end) AS current_symbol", "if(node IS NULL, 0, hops) AS hops", "days")
+        .join(_current_tickers(actions), F.expr("symbol = node"), "left")
+        .selectExpr(
+            "symbol", "if(node IS NULL, symbol, end) AS current_symbol", "if(node IS NULL, 0, hops) AS hops", "days"
+        )
     )
     histories = (
         symbols.where("current_symbol IS NOT NULL")
@@ -36,3 +46,25 @@ def resolve_renames(raw: DataFrame, actions: DataFrame) -> DataFrame:
         .agg(F.count_distinct("day").alias("history_days"))
     )
     return symbols.join(histories, "current_symbol", "left").select("symbol", "current_symbol", "hops", "history_days")
+
+
+def continuous_histories(closes: DataFrame, actions: DataFrame) -> DataFrame:
+    """One series of daily closes per company: under its current ticker, and adjusted for all its splits.
+
+    If several of its tickers closed on one day, the one with the fewest renames still ahead counts.
+    A symbol whose renames run in a circle stays by itself.
+    """
+    tickers = _current_tickers(actions)
+
+    def under_current_ticker(rows: DataFrame) -> DataFrame:
+        return rows.join(tickers, F.expr("symbol = node"), "left").withColumns({
+            "traded_as": F.col("symbol"),
+            "symbol": F.coalesce("end", "symbol"),
+            "recency": F.expr("-coalesce(hops, 0)"),
+        })
+
+    joined_up = keep_greatest(under_current_ticker(closes), BAR_KEY, ["recency", "traded_as", "close_price"])
+    adjusted = with_split_factor(joined_up, under_current_ticker(actions))
+    return with_decimal_prices(
+        adjusted.selectExpr(*BAR_KEY, "traded_as", "close_price", "factor", "double(close_price) / factor AS adj_close")
+    )

@@ -9,13 +9,15 @@ from tickbars.functions.prices import exact, growth
 from tickbars.functions.times import interval_start, utc_date
 from tickbars.models.calendar import open_days
 from tickbars.models.closes import by_date, with_daily_return
+from tickbars.models.splits import with_split_factor
 from tickbars.models.ticks import with_decimal_prices
 from tickbars.schemas import BAR_KEY, RAW_PRICES
 
 
 def trailing_returns(closes: DataFrame) -> DataFrame:
     """Each close's return on the one before, on the latest at least 30 days old, and on the first."""
-    month_ago = Window.partitionBy("symbol").orderBy(F.unix_date("trade_date")).rangeBetween(Window.unboundedPreceding, -30)
+    by_day_number = Window.partitionBy("symbol").orderBy(F.unix_date("trade_date"))
+    month_ago = by_day_number.rangeBetween(Window.unboundedPreceding, -30)
     bases = with_daily_return(closes).withColumns({
         "previous_date": F.lag("trade_date").over(by_date()),
         "month_ago_close": F.last("close_price").over(month_ago),
@@ -40,12 +42,13 @@ def filled_closes(closes: DataFrame, calendar: DataFrame) -> DataFrame:
     first_day = F.greatest("price_date", sessions.select(F.min("trade_date")).scalar())
     last_day = F.least("valid_until", sessions.select(F.max("trade_date")).scalar())
     valid_until = F.coalesce(F.date_sub(F.lead("trade_date").over(by_date()), 1), "trade_date")
+    offsets = F.expr("if(first_day <= last_day, sequence(0, datediff(last_day, first_day)), NULL)")
     return (
         with_decimal_prices(closes)
         .withColumn("valid_until", valid_until)
         .withColumnRenamed("trade_date", "price_date")
         .withColumns({"first_day": first_day, "last_day": last_day})
-        .withColumn("offset", F.expr("explode(if(first_day <= last_day, sequence(0, datediff(last_day, first_day)), NULL))"))
+        .withColumn("offset", F.explode(offsets))
         .withColumn("trade_date", F.date_add("first_day", "offset"))
         .join(F.broadcast(sessions), "trade_date", "semi")
         .selectExpr(*BAR_KEY, "close_price", "price_date", "price_date < trade_date AS is_filled")
@@ -53,27 +56,12 @@ def filled_closes(closes: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def split_adjusted(bars: DataFrame, actions: DataFrame) -> DataFrame:
-    """Daily bars in today's shares: prices divided, and volumes multiplied, by all later splits.
-
-    Of the usable entries for one symbol and date, the last one entered counts.
-    """
-    splits = (
-        actions.where("kind = 'split' AND ratio > 0 AND ratio < double('inf')")
-        .groupBy("symbol", "ex_date")
-        .agg(F.max_by("ratio", "action_id").alias("ratio"))
-        .groupBy("symbol")
-        .agg(F.expr("sort_array(collect_list(struct(ex_date, ratio))) AS splits"))
-    )
-    factor = "aggregate(splits, 1d, (product, split) -> if(split.ex_date > trade_date, product * split.ratio, product))"
-    return (
-        bars.join(splits, "symbol", "left")
-        .withColumn("factor", F.expr(f"coalesce({factor}, 1d)"))
-        .selectExpr(
-            *BAR_KEY,
-            "factor",
-            *(f"double({name}_price) / factor AS adj_{name}" for name in RAW_PRICES),
-            "total_volume * factor AS adj_volume",
-        )
+    """Daily bars in today's shares: prices divided, and volumes multiplied, by all later splits."""
+    return with_split_factor(bars, actions).selectExpr(
+        *BAR_KEY,
+        "factor",
+        *(f"double({name}_price) / factor AS adj_{name}" for name in RAW_PRICES),
+        "total_volume * factor AS adj_volume",
     )
 
 
@@ -108,18 +96,21 @@ def max_drawdown(closes: DataFrame) -> DataFrame:
     level = f"""struct(
         coalesce({scaled} div {peak}, bigint(close_price / peak * 1e18)) AS whole,
         coalesce(double({scaled} % {peak}) / double({peak}), 0) AS rest)"""
+    best = f"max(struct(close_price AS peak, -unix_date(trade_date) AS earliness)) {so_far}"
+    candidate = f"if(contends, struct({level} AS level, trade_date, peak, peak_date, fall), NULL)"
+    recovered = "trade_date > trough.trade_date AND close_price >= trough.peak"
     return (
-        closes.selectExpr("*", f"max(struct(close_price AS peak, -unix_date(trade_date) AS earliness)) {so_far} AS best")
+        closes.selectExpr("*", f"{best} AS best")
         .selectExpr("*", "best.peak", "date_from_unix_date(-best.earliness) AS peak_date")
         .withColumn("fall", -growth("close_price", "peak"))
         .selectExpr("*", "fall > 0 AND fall >= max(fall) OVER (PARTITION BY symbol) - 1e-12 AS contends")
-        .selectExpr("*", f"if(contends, struct({level} AS level, trade_date, peak, peak_date, fall), NULL) AS candidate")
+        .selectExpr("*", f"{candidate} AS candidate")
         .selectExpr("*", "min(candidate) OVER (PARTITION BY symbol) AS trough")
         .groupBy("symbol")
         .agg(
             F.expr("coalesce(max(trough.fall), 0) AS max_drawdown"),
             F.expr("max(trough.peak_date) AS peak_date"),
             F.expr("max(trough.trade_date) AS trough_date"),
-            F.expr("min(trade_date) FILTER (WHERE trade_date > trough.trade_date AND close_price >= trough.peak) AS recovery_date"),
+            F.expr(f"min(trade_date) FILTER (WHERE {recovered}) AS recovery_date"),
         )
     )

@@ -89,4 +89,5 @@ def similar_symbols(
         .drop("buckets")
     )
     schema = "symbol_a string, symbol_b string, similarity double"
-    return compare_in_tiles(members, ["band", "bucket"], partial(_similar_rows, threshold=threshold), schema, block_size)
+    compare = partial(_similar_rows, threshold=threshold)
+    return compare_in_tiles(members, ["band", "bucket"], compare, schema, block_size)

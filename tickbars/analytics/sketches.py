@@ -20,7 +20,8 @@ def volume_quantiles(ticks: DataFrame, percentiles: Sequence[int] = (50, 90, 99)
     Each is a volume that occurs, with a rank at most `1 / accuracy` of the group off the true one.
     """
     volumes = F.percentile_approx("volume", [percent / 100 for percent in percentiles], accuracy)
-    groups = ticks.where("volume IS NOT NULL").rollup("symbol").agg(F.count("*").alias("tick_count"), volumes.alias("volumes"))
+    known = ticks.where("volume IS NOT NULL")
+    groups = known.rollup("symbol").agg(F.count("*").alias("tick_count"), volumes.alias("volumes"))
     rows = [
         F.expr(f"struct({percent} AS percentile, tick_count, volumes[{position}] AS volume)")
         for position, percent in enumerate(percentiles)

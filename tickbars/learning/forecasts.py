@@ -68,7 +68,9 @@ def predict_directions(prices: DataFrame, cutoff: date, clip: float = 0.1) -> Da
         prices.where("close_price > 0")
         .selectExpr("*", "double(close_price) AS close")
         .withColumn("close_price_7d_avg", F.expr("nullif(close_price_7d_avg, 0)"))
-        .selectExpr(*BAR_KEY, f"lead(trade_date) {window} AS next_date", f"lead(close) {window} > close AS went_up", *features)
+        .selectExpr(
+            *BAR_KEY, f"lead(trade_date) {window} AS next_date", f"lead(close) {window} > close AS went_up", *features
+        )
     )
     model = fit_classifier(days.where(F.col("next_date") < cutoff), list(DIRECTION_FEATURES), "went_up")
     return (

@@ -74,5 +74,7 @@ def volatility_models(returns: DataFrame, min_returns: int = 40) -> DataFrame:
     of the grid with the greatest Gaussian likelihood, which has too many local peaks for a climb.
     """
     series = as_series(returns, "daily_return", min_returns).where("exists(values, value -> value <> 0)")
-    schema = "symbol string, return_count bigint, base_variance double, alpha double, beta double, next_volatility double"
+    schema = (
+        "symbol string, return_count bigint, base_variance double, alpha double, beta double, next_volatility double"
+    )
     return map_series(series, _fit_garch, schema)

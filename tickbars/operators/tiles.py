@@ -53,7 +53,9 @@ def compare_in_tiles(
         .withColumn("blocks", F.expr(f"ceil(members / {block_size})"))
         .withColumn("block", F.expr("pmod(xxhash64(symbol), blocks)"))
         .withColumn("partner", F.expr("explode(sequence(0, blocks - 1))"))
-        .selectExpr(*series.columns, "block", "least(block, partner) AS low_block", "greatest(block, partner) AS high_block")
+        .selectExpr(
+            *series.columns, "block", "least(block, partner) AS low_block", "greatest(block, partner) AS high_block"
+        )
         .groupBy(*group, "low_block", "high_block")
         .applyInArrow(on_tile, schema)
     )

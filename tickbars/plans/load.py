@@ -48,6 +48,8 @@ def prepare_loads(warehouse: Warehouse, run_dates: Iterable[date], loaded_at: Co
     Each row is stored with its verdict, so judging the files afterwards reads just that column.
     """
     run_dates, raw = sorted(set(run_dates)), warehouse.raw
+    if not run_dates:
+        return []
     landed = set(warehouse.landing.dates())
     parsed = parse_lines(warehouse.landing.read(day for day in run_dates if day in landed))
     stamped = with_lineage(parsed, scheduled_load_time() if loaded_at is None else loaded_at)

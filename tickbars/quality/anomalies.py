@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from tickbars.functions.prices import as_decimal, exact
 from tickbars.functions.times import interval_start, utc_date
-from tickbars.models.ticks import with_trade_date
+from tickbars.models.bars import day_bars
+from tickbars.models.ticks import with_decimal_prices, with_trade_date
 from tickbars.operators.frames import once, unpivot_structs
 from tickbars.operators.medians import array_median, middle_values
 from tickbars.operators.neighbours import CHUNK, with_neighbours
-from tickbars.schemas import TICK_KEY
+from tickbars.schemas import BAR_KEY, TICK_KEY
+from tickbars.storage.scratch import materialize
 
 # Each rule must be null whenever one of its inputs is, which `a AND b` alone would not ensure.
 EXPECTATIONS = {
@@ -111,3 +113,14 @@ def price_spikes(
             F.size("around").alias("neighbours"),
         )
     )
+
+
+def bars_without(ticks: DataFrame, misprints: DataFrame) -> DataFrame:
+    """Daily bars of the ticks whose key is not among `misprints`, with how many of those each has lost.
+
+    A day that loses all its ticks has no bar.
+    """
+    misprints = materialize(misprints.select(*TICK_KEY))
+    lost = with_trade_date(misprints).groupBy(*BAR_KEY).agg(F.count("*").alias("misprints"))
+    bars = day_bars(ticks.join(misprints, list(TICK_KEY), "anti"))
+    return with_decimal_prices(bars.join(lost, list(BAR_KEY), "left").fillna({"misprints": 0}))

@@ -27,6 +27,7 @@ def session_sizes(raw: DataFrame, calendar: DataFrame, lookback: int = 10) -> Da
     )
     ticking = "if(ticks IS NULL, NULL, trade_date)"
     earlier = Window.orderBy("trade_date").rowsBetween(-lookback, -1)
+    status = F.expr("CASE WHEN ticks = 0 THEN 'missing' WHEN ticks * 2 < usual_ticks THEN 'partial' ELSE 'ok' END")
     return (
         days.join(open_days(calendar).withColumn("is_session", F.lit(True)), "trade_date", "full")
         .withColumn("covered", F.expr(f"trade_date BETWEEN min({ticking}) OVER () AND max({ticking}) OVER ()"))
@@ -34,9 +35,7 @@ def session_sizes(raw: DataFrame, calendar: DataFrame, lookback: int = 10) -> Da
         .fillna(0, ["ticks", "symbols"])
         .withColumn("recent", F.sort_array(F.collect_list("ticks").over(earlier)))
         .select("trade_date", "ticks", "symbols", array_median("recent").alias("usual_ticks"))
-        .selectExpr(
-            "*", "CASE WHEN ticks = 0 THEN 'missing' WHEN ticks * 2 < usual_ticks THEN 'partial' ELSE 'ok' END AS status"
-        )
+        .withColumn("status", status)
     )
 
 
@@ -58,7 +57,9 @@ def missing_sessions(raw: DataFrame, listings: DataFrame, calendar: DataFrame) -
         .join(F.broadcast(numbered), "trade_date")
         .withColumn("run", F.expr("session - row_number() OVER (PARTITION BY symbol ORDER BY session)"))
         .groupBy("symbol", "run")
-        .agg(F.min("trade_date").alias("gap_start"), F.max("trade_date").alias("gap_end"), F.count("*").alias("sessions"))
+        .agg(
+            F.min("trade_date").alias("gap_start"), F.max("trade_date").alias("gap_end"), F.count("*").alias("sessions")
+        )
         .drop("run")
     )
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickbars import schemas
 from tickbars.models.bars import day_bars
-from tickbars.models.queries import read_tick_closes, read_ticks
+from tickbars.models.queries import read_daily_closes, read_tick_closes, read_ticks
 from tickbars.models.ticks import clean_rows, with_decimal_prices
-from tickbars.quality import anomalies, checks, coverage, data_tests, loads, profile
+from tickbars.quality import anomalies, checks, corporate, coverage, data_tests, loads, profile
 from tickbars.sources.dataset import read_raw, read_table
 from tickbars.storage.scratch import scratch_folder
 from tickbars.storage.table import Table
@@ -123,3 +123,19 @@ def frozen_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_spike_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely misprints: closes more than 10% off the median of the ticks around them."""
     return anomalies.price_spikes(read_tick_closes(spark, data_dir))
+
+
+def bars_without_misprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily bars that leave out the likely misprints, so that one bad tick cannot set a high or a close."""
+    return anomalies.bars_without(read_ticks(spark, data_dir), price_spike_ticks(spark, data_dir))
+
+
+def listing_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The symbols that ticked while they were not listed, with when and how much."""
+    return corporate.listing_violations(read_raw(spark, data_dir), read_table(spark, data_dir, "listings"))
+
+
+def split_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lasting price jumps that the recorded splits do not explain, as a work list for correcting the records."""
+    actions, listings = (read_table(spark, data_dir, name) for name in ("corporate_actions", "listings"))
+    return corporate.split_discrepancies(read_daily_closes(spark, data_dir), actions, listings)

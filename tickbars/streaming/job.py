@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tickbars.operators.frames import spread
 from tickbars.session import configure
 from tickbars.storage.table import Table
 
@@ -86,7 +87,7 @@ def feed(job_type: type[Job], root: str, deliveries: Sequence[DataFrame]) -> Job
     in which the job knows only what it finds below `root`.
     """
     for rows in deliveries:
-        rows.write.mode("append").option("parquet.block.size", INBOX_ROW_GROUP_BYTES).parquet(f"{root}/inbox")
+        spread(rows).write.mode("append").option("parquet.block.size", INBOX_ROW_GROUP_BYTES).parquet(f"{root}/inbox")
         job = job_type(rows.sparkSession, root)
         job.follow(f"{root}/inbox")
     return job
