@@ -172,6 +172,12 @@ def test_a_stopped_rerun_resumes_although_raw_holds_its_date(spark, warehouse):
         assert (warehouse.raw.read().count(), len(closes(warehouse))) == (3, 2)
 
 
+def test_a_run_that_died_right_after_landing_resumes(warehouse):
+    land(warehouse, "01-02", GOOD)
+    assert daily.resume_daily(warehouse).succeeded
+    assert closes(warehouse) == [(day("01-02"), 10, 10)]
+
+
 def test_incremental_runs_match_full_ones_through_a_refusal_and_its_repair(spark, warehouse, tmp_path):
     full = Warehouse(spark, str(tmp_path / "full"))
     days = [

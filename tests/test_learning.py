@@ -99,7 +99,7 @@ def test_directions_are_learned_where_prices_revert(spark):
 
 
 def test_directions_of_the_dataset_are_calibrated(spark, data_dir):
-    score = forecasts.score_directions(queries.predict_next_direction(spark, data_dir)).first()
+    score = queries.direction_scores(spark, data_dir).first()
     assert score.predictions > 200 and score.brier_score < 0.26
 
 

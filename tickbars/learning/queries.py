@@ -40,6 +40,11 @@ def predict_next_direction(spark: SparkSession, data_dir: str, cutoff: date = TR
     return forecasts.predict_directions(current_daily_prices(spark, data_dir), cutoff)
 
 
+def direction_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well `predict_next_direction` did on the days that it had not seen, against the simplest guess."""
+    return forecasts.score_directions(predict_next_direction(spark, data_dir))
+
+
 def segment_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols in five segments of similar price level, activity and volatility."""
     return segments.with_segments(segments.symbol_profiles(read_tick_closes(spark, data_dir)))

@@ -17,6 +17,7 @@ from tickbars.plans.load import (
     awaited_dates,
     commit_load,
     load_dates,
+    pending_dates,
     prepare_loads,
 )
 from tickbars.plans.warehouse import Warehouse
@@ -120,7 +121,7 @@ def resume_daily(
     warehouse: Warehouse, *, gate: bool = True, incremental: bool = False, progress: Progress = lambda task: None
 ) -> RunReport:
     """Finish a run that stopped after its extract, from storage alone and without the provider."""
-    files = _load(warehouse, awaited_dates(warehouse), progress)
+    files = _load(warehouse, [*awaited_dates(warehouse), *pending_dates(warehouse)], progress)
     return _build(warehouse, _outcomes([], files), gate, incremental, progress)
 
 

@@ -57,7 +57,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     `field` is the first key to blame. Missing and null values are valid, as are quoted numbers.
     Nearly all lines are plain, and for them Spark's JSON reader takes the place of the strict reading.
     """
-    sorted_lines = lines.where(has_text("line")).withColumn("is_plain", F.col("line").rlike(_PLAIN_LINE))
+    marked = lines.where(has_text("line")).withColumn("is_plain", F.col("line").rlike(_PLAIN_LINE))
     plain = F.from_json(F.expr("if(is_plain, line, NULL)"), _PLAIN_TYPES)
     typed = {name: F.col(f"tick.{name}") for name in TICK_FIELDS} | {"timestamp": json_values.as_time("tick.timestamp")}
     texts = {name: f"fields['{name}']" for name in TICK_FIELDS} | {"timestamp": "tick.timestamp"}
@@ -69,7 +69,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             WHEN misfit IS NOT NULL THEN 'bad_value'
         END"""
     return (
-        _with_strict_reading(sorted_lines, "if(is_plain, NULL, line)")
+        _with_strict_reading(marked, "if(is_plain, NULL, line)")
         .withColumn("plain", once(plain))
         .withColumn("tick", F.coalesce("plain", "strict"))
         .withColumns(typed)

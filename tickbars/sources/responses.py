@@ -104,12 +104,12 @@ def with_attempt_totals(symbol_counts: DataFrame) -> DataFrame:
 
 def _texts_of(layout: Layout) -> Column:
     """A `record` under the common names: its symbol, and its other `fields` as text."""
-    own_symbol = f"try_variant_get(record, '${json_values.key_path(layout.symbol)}', 'variant')"
+    if layout.symbol:
+        symbol = json_values.as_string(f"try_variant_get(record, '${json_values.key_path(layout.symbol)}', 'variant')")
+    else:
+        symbol = trimmed("request_symbol")
     keys = {"timestamp": layout.timestamp, **dict(zip(RAW_PRICES, layout.prices)), "volume": layout.volume}
-    return F.struct(
-        (json_values.as_string(own_symbol) if layout.symbol else trimmed("request_symbol")).alias("symbol"),
-        *(F.col("fields").getItem(theirs).alias(ours) for ours, theirs in keys.items()),
-    )
+    return F.struct(symbol.alias("symbol"), *(F.col("fields")[theirs].alias(ours) for ours, theirs in keys.items()))
 
 
 def _time_of(layout: Layout) -> Column:
