@@ -1,11 +1,14 @@
 """The shape of the physical plans, which decides how they behave on a cluster."""
 
+from datetime import date, timedelta
+
 import pytest
 
 from tests.support import day
 from tickbars.analytics import queries as analytics
-from tickbars.functions.times import on_days
+from tickbars.functions.times import DAY, MICROSECOND, midnight, on_days
 from tickbars.models import queries as models
+from tickbars.operators.frames import small_frame
 from tickbars.quality import queries as quality
 from tickbars.sources.dataset import read_raw, read_table
 from tickbars.sources.records import parse_lines
@@ -56,6 +59,17 @@ def test_day_ranges_reach_the_scan(spark, data_dir, capsys):
     assert plan.split("PushedFilters")[1].count("GreaterThanOrEqual(timestamp") == 2
 
 
+def test_scattered_days_make_a_short_filter_that_keeps_them_all(spark):
+    days = [day("01-02") + timedelta(number * 9) for number in range(-2000, 2000)] + [day("01-03"), date.min]
+    times = [(midnight(each) + offset,) for each in days for offset in (timedelta(0), DAY - MICROSECOND)]
+    in_the_widest_gap = (midnight(date(1000, 1, 1)),)
+    frame = small_frame(spark, [*times, in_the_widest_gap], "at timestamp")
+    condition = on_days("at", days)
+    assert str(condition).count(">=") == 32
+    assert frame.where(condition).count() == len(times)
+    assert frame.where(on_days("at", [])).isEmpty()
+
+
 def test_a_line_is_parsed_once_even_under_a_filter(spark, data_dir, capsys):
     plan = plan_of(parse_lines(read_table(spark, data_dir, "landing_lines")).where("reason IS NULL"), capsys)
     assert plan.count("parseJson") == 1

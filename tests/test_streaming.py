@@ -1,3 +1,5 @@
+import time
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
 import pytest
@@ -100,3 +102,24 @@ def test_an_alert_is_written_when_it_triggers_and_widens_later(spark, tmp_path):
     assert alerts_after(tick("A", "01-31 23:50", 0.2), tick("A", "01-31 23:51", 0.209999999), *unusable) == []
     assert alerts_after(tick("A", "02-01 00:04", 0.21)) == [(at("01-31 23:50"), Decimal("0.2"), Decimal("0.21"))]
     assert alerts_after(tick("A", "02-01 00:00", 0.215)) == [(at("01-31 23:50"), Decimal("0.2"), Decimal("0.215"))]
+
+
+def test_a_running_stream_picks_up_files_that_arrive_later(spark, tmp_path):
+    def deliver_and_wait(total: int) -> None:
+        raw_frame(spark, [tick("A", "01-02 10:00")]).write.mode("append").parquet(str(inbox))
+        deadline = time.monotonic() + 60
+        while rows_of(LoadMonitor(spark, root).metrics.read(), "row_count") != [(total,)]:
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    root, inbox = str(tmp_path / "job"), tmp_path / "inbox"
+    inbox.mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(LoadMonitor(spark, root).follow, str(inbox), every_seconds=1)
+        try:
+            deliver_and_wait(1)
+            deliver_and_wait(2)
+            assert not running.done()
+        finally:
+            for stream in spark.streams.active:
+                stream.stop()

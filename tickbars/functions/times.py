@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from datetime import UTC, date, datetime, time, timedelta
+from itertools import batched, pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -67,21 +68,21 @@ def micros_between(start: str, end: str) -> Column:
     return F.expr(f"unix_micros({end}) - unix_micros({start})")
 
 
-def on_days(column: str, days: Iterable[date], margin: timedelta = timedelta(0)) -> Column:
-    """Whether an instant lies on one of the UTC days, or within `margin` of one.
+def on_days(column: str, days: Iterable[date], margin: timedelta = timedelta(0), max_ranges: int = 32) -> Column:
+    """Whether an instant lies on one of the UTC days, or within `margin` of one, or possibly between them.
 
-    Days at most a week apart are covered by one range, gap included. The result is thus a
-    superset, and a short list of plain comparisons that Parquet statistics can answer.
+    The days are covered by at most `max_ranges` ranges, cut at the widest gaps of over a week. The
+    result is thus a superset, and a short list of plain comparisons that Parquet statistics can answer.
     """
-    ranges: list[list[int]] = []
-    for day in sorted(days):
-        start = micros(midnight(day) - EPOCH)
-        if not ranges or start - ranges[-1][1] > 7 * micros(DAY):
-            ranges.append([start, start])
-        ranges[-1][1] = start + micros(DAY)
+    starts = sorted({midnight(day) - EPOCH for day in days})
+    if not starts:
+        return F.lit(False)
+    gaps = sorted(pairwise(starts), key=lambda gap: gap[0] - gap[1])[: max_ranges - 1]
+    cuts = sorted(day for gap in gaps if gap[1] - gap[0] > 7 * DAY for day in gap)
+    bounds = [starts[0], *cuts, starts[-1]]
     tests = (
-        f"({column} >= timestamp_micros({start - micros(margin)}L)"
-        f" AND {column} < timestamp_micros({end + micros(margin)}L))"
-        for start, end in ranges
+        f"({column} >= timestamp_micros({micros(first - margin)}L)"
+        f" AND {column} < timestamp_micros({micros(last + DAY + margin)}L))"
+        for first, last in batched(bounds, 2)
     )
-    return F.expr(" OR ".join(tests) or "false")
+    return F.expr(" OR ".join(tests))
