@@ -27,6 +27,8 @@ Answer = tuple[int | None, str | None]
 
 def token_from_environment() -> str:
     """Read the token on the executor, which keeps it out of plans, logs and shipped code."""
+    if TOKEN_VARIABLE not in os.environ:
+        raise RuntimeError(f"Set {TOKEN_VARIABLE} in the environment of the executors.")
     return os.environ[TOKEN_VARIABLE]
 
 
