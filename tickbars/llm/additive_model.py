@@ -70,7 +70,7 @@ def fit_additive_model(examples: np.ndarray, labels: np.ndarray, pairs: int = PA
 
     candidates = [Term.over(examples, pair, PAIR_BINS) for pair in combinations(features, 2)]
     slopes = _slopes(labels, odds)
-    gains = [_tree(*_histograms(term, term.cells(examples), slopes), TREE_DEPTH)[1] for term in candidates]
+    gains = [_tree(*_histograms(term, term.cells(examples), slopes))[1] for term in candidates]
     chosen = [candidates[index] for index in np.argsort(gains, kind="stable")[::-1][:pairs]]
     _boost(chosen, examples, labels, odds, PAIR_CYCLES)
     return AdditiveModel(intercept, singles + chosen)
@@ -102,25 +102,45 @@ def _boost(terms: Sequence[Term], examples: np.ndarray, labels: np.ndarray, odds
     located = [(term, term.cells(examples)) for term in terms]
     for _ in range(cycles):
         for term, cells in located:
-            step = LEARNING_RATE * _tree(*_histograms(term, cells, _slopes(labels, odds)), TREE_DEPTH)[0]
+            step = LEARNING_RATE * _tree(*_histograms(term, cells, _slopes(labels, odds)))[0]
             term.table += step
             odds += step.ravel()[cells]
 
 
-def _tree(gradients: np.ndarray, curvatures: np.ndarray, depth: int) -> tuple[np.ndarray, float]:
-    """The Newton step of a greedy tree over the cells, and the gain of its leaves."""
+def _tree(gradients: np.ndarray, curvatures: np.ndarray) -> tuple[np.ndarray, float]:
+    """The Newton step of a shallow tree over a table's cells, and the gain of its leaves."""
+    return _intervals(gradients, curvatures, TREE_DEPTH) if gradients.ndim == 1 else _quadrants(gradients, curvatures)
+
+
+def _gain(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    return gradient**2 / (curvature + SHRINKAGE)
+
+
+def _intervals(gradients: np.ndarray, curvatures: np.ndarray, depth: int) -> tuple[np.ndarray, float]:
+    """Split the bins greedily. A cut within a run of empty bins goes to its middle."""
     gradient, curvature = gradients.sum(), curvatures.sum()
-    best_gain, best_cut = gradient**2 / (curvature + SHRINKAGE), None
-    for axis in range(gradients.ndim if depth else 0):
-        others = tuple(other for other in range(gradients.ndim) if other != axis)
-        left, left_curvature = (np.cumsum(values.sum(axis=others))[:-1] for values in (gradients, curvatures))
-        gains = left**2 / (left_curvature + SHRINKAGE) + (gradient - left) ** 2 / (curvature - left_curvature + SHRINKAGE)
-        if len(gains) and gains.max() > best_gain:
-            tied = np.flatnonzero(gains == gains.max())
-            best_gain, best_cut = gains.max(), (axis, tied[len(tied) // 2] + 1)
-    if best_cut is None:
-        return np.full(gradients.shape, gradient / (curvature + SHRINKAGE)), best_gain
-    axis, cut = best_cut
-    halves = zip(np.split(gradients, [cut], axis), np.split(curvatures, [cut], axis), strict=True)
-    steps, gains = zip(*(_tree(*half, depth - 1) for half in halves), strict=True)
-    return np.concatenate(steps, axis), sum(gains)
+    left, left_curvature = np.cumsum(gradients)[:-1], np.cumsum(curvatures)[:-1]
+    gains = _gain(left, left_curvature) + _gain(gradient - left, curvature - left_curvature)
+    if not depth or not (gains > _gain(gradient, curvature)).any():
+        return np.full(len(gradients), gradient / (curvature + SHRINKAGE)), _gain(gradient, curvature)
+    tied = np.flatnonzero(gains == gains.max())
+    cut = [tied[len(tied) // 2] + 1]
+    halves = zip(np.split(gradients, cut), np.split(curvatures, cut), strict=True)
+    steps, gains = zip(*(_intervals(*half, depth - 1) for half in halves), strict=True)
+    return np.concatenate(steps), sum(gains)
+
+
+def _quadrants(gradients: np.ndarray, curvatures: np.ndarray) -> tuple[np.ndarray, float]:
+    """Try all pairs of cuts, since in a pure interaction neither cut gains anything by itself."""
+
+    def sums(values: np.ndarray) -> np.ndarray:
+        corner = values.cumsum(axis=0).cumsum(axis=1)
+        top, left = corner[:, -1:], corner[-1:, :]
+        return np.stack([corner, top - corner, left - corner, corner[-1, -1] - top - left + corner])
+
+    gradient, curvature = sums(gradients), sums(curvatures)
+    gains = _gain(gradient, curvature).sum(axis=0)
+    row, column = np.unravel_index(gains.argmax(), gains.shape)
+    rows, columns = np.indices(gains.shape)
+    steps = gradient[:, row, column] / (curvature[:, row, column] + SHRINKAGE)
+    return steps[2 * (rows > row) + (columns > column)], gains.max()
