@@ -2,7 +2,7 @@
 
 import random
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 
 import pytest
@@ -91,6 +91,17 @@ def test_neighbours_across_chunks_of_any_size(spark, draw, same_day):
     assert_same_rows(rows_of(found, "symbol", "value", "before", "after"), expected)
 
 
+def test_five_busy_minutes_of_one_symbol_spread_over_the_tasks(spark):
+    ticks = spark.range(60_000).selectExpr("'HOT' AS symbol", "timestamp_micros(id * 5000) AS tick_at", "id AS value")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = with_neighbours(ticks, "value", 2).selectExpr("spark_partition_id() AS task", "value", "before").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert all(row.before == [row.value - 1, row.value - 2] for row in found if row.value > 1)
+    assert len(found) == 60_000 and max(Counter(row.task for row in found).values()) < 15_000
+
+
 @pytest.mark.parametrize("max_age", [timedelta(minutes=15), timedelta(seconds=90)])
 def test_prevailing_quotes(spark, draw, max_age):
     start, tiny = at("01-02 23:00"), timedelta(microseconds=1)

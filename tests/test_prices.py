@@ -7,13 +7,20 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import raw_frame, rows_of, tick
+from tests.support import day, raw_frame, rows_of, tick
+from tickbars.analytics import indicators, returns, sketches
 from tickbars.functions.prices import as_decimal, checked_price, growth, rounded_return
-from tickbars.models.ticks import staged_ticks
+from tickbars.models.closes import daily_closes
+from tickbars.models.daily_prices import daily_prices
+from tickbars.models.ticks import current_closes, current_ticks, staged_ticks
 from tickbars.operators.frames import small_frame
+from tickbars.quality.anomalies import price_spikes
+from tickbars.streaming.job import feed
+from tickbars.streaming.monitors import PriceAlerts
 
 BILLIONTH = Decimal("1e-9")
 FEW_RUNS = settings(max_examples=8, deadline=None, database=None, derandomize=True)
+HUGE_PAIRS = [("1e22", "10.01"), ("9e28", "1.3"), ("10.01", "1e22"), ("-7e27", "9e28"), ("2.0000000010e25", "2e25")]
 
 
 def to_nine(value: Decimal) -> Decimal:
@@ -41,6 +48,7 @@ def test_a_rounded_double_stands_for_the_rounded_decimal(spark, values):
     [(Decimal("2000.000001001"), Decimal("2000.000000001")), (Decimal(10**12), BILLIONTH), (Decimal(1), Decimal(0))]
 )
 @example([(Decimal("10.23"), Decimal("10.24")), (Decimal("-10.23"), Decimal("10.24")), (Decimal(5), Decimal(5))])
+@example([(Decimal(close), Decimal(open_)) for close, open_ in HUGE_PAIRS])
 def test_returns_are_rounded_once_and_halves_away_from_zero(spark, pairs):
     rows = [(number, *pair) for number, pair in enumerate(pairs)]
     frame = small_frame(spark, rows, "id int, close decimal(38,9), open decimal(38,9)")
@@ -69,3 +77,25 @@ def test_an_impossible_price_fails_staging_even_in_a_losing_version(spark, price
 def test_the_largest_prices_are_staged(spark):
     staged = staged_ticks(raw_frame(spark, [tick("A", "01-02 10:00", 9e28)]))
     assert rows_of(staged.select(F.col("close_price"))) == [(Decimal("9e28"),)]
+
+
+@pytest.mark.parametrize("misprint", [1e22, 9e28])
+def test_a_huge_misprint_passes_through_models_and_analyses(spark, tmp_path, misprint):
+    rows = [tick("A", f"01-{number:02} 10:0{minute}", 10 - number / 10) for number in range(1, 26) for minute in range(5)]
+    raw, huge = raw_frame(spark, [*rows, tick("A", "01-12 10:05", misprint, open=9)]), Decimal(repr(misprint))
+    bar = daily_prices(raw).where("trade_date = '2025-01-12'").first()
+    with localcontext(prec=80):
+        assert (bar.close_price, bar.intraday_return_pct) == (huge, to_nine(huge / Decimal("8.8") - 1))
+    assert float(bar.close_price_7d_avg) == pytest.approx(misprint / 7)
+
+    closes = daily_closes(raw)
+    assert rows_of(indicators.average_crossovers(closes), "trade_date", "signal") == [(day("01-12"), "up"), (day("01-19"), "down")]
+    assert (day("01-12"), "peak", huge) in rows_of(indicators.trend_swings(closes), "turn_date", "kind", "close_price")
+    assert rows_of(returns.max_drawdown(closes), "peak_date", "trough_date") == [(day("01-12"), day("01-25"))]
+    assert rows_of(price_spikes(current_closes(raw)), "close_price") == [(huge,)]
+    assert set(rows_of(feed(PriceAlerts, str(tmp_path), [raw]).alerts(), "high_close")) == {(huge,)}
+
+
+def test_a_volume_beyond_the_doubles_comes_back_exactly(spark):
+    ticks = current_ticks(raw_frame(spark, [tick("A", "01-02 10:00", volume=2**53 + 1)]))
+    assert set(rows_of(sketches.volume_quantiles(ticks), "volume")) == {(2**53 + 1,)}

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.functions.prices import as_decimal, exact
+from tickbars.functions.prices import as_decimal, as_decimal_sql, fraction_part, sign_of_parts, sign_of_sum, whole_part
 from tickbars.models.closes import by_date
 from tickbars.models.daily_prices import trailing_days
 from tickbars.operators.series import SeriesBatch, as_series, map_series, ship_with_tasks
@@ -20,23 +20,22 @@ def average_crossovers(closes: DataFrame, short_days: int = 7, long_days: int =
     Days on which they are equal are passed over. Sums and counts are compared crosswise, in
     decimals, so that no rounding can make or hide a crossing.
     """
-    price = F.expr(exact("close_price"))
-    totals = {}
+    parts = {"whole": "decimal(33,0)", "fraction": "bigint"}
+    split = closes.selectExpr("*", f"{whole_part('close_price')} AS whole", f"{fraction_part('close_price')} AS fraction")
+    totals, averages = {}, []
     for name, days in (("short", short_days), ("long", long_days)):
-        totals[f"{name}_sum"] = F.sum(price).over(trailing_days(days)).cast("decimal(32,9)")
-        totals[f"{name}_count"] = F.count("*").over(trailing_days(days)).cast("decimal(5,0)")
+        totals |= {f"{name}_{part}": F.sum(part).over(trailing_days(days)).cast(kind) for part, kind in parts.items()}
+        totals[f"{name}_count"] = F.count("*").over(trailing_days(days))
+        averages.append(f"(double({name}_whole) + {name}_fraction / 1e9) / {name}_count AS {name}_avg")
+    side = sign_of_parts(*(f"short_{part} * long_count - long_{part} * short_count" for part in parts))
     return (
-        closes.withColumns(totals)
-        .where("short_sum * long_count <> long_sum * short_count")
-        .withColumn("signal", F.expr("if(short_sum * long_count > long_sum * short_count, 'up', 'down')"))
+        split.withColumns(totals)
+        .withColumn("side", F.expr(side))
+        .where("side <> 0")
+        .withColumn("signal", F.expr("if(side > 0, 'up', 'down')"))
         .withColumn("previous_signal", F.lag("signal").over(by_date()))
         .where("signal <> previous_signal")
-        .selectExpr(
-            *BAR_KEY,
-            "signal",
-            "double(short_sum) / double(short_count) AS short_avg",
-            "double(long_sum) / double(long_count) AS long_avg",
-        )
+        .selectExpr(*BAR_KEY, "signal", *averages)
     )
 
 
@@ -105,6 +104,9 @@ def trend_swings(closes: DataFrame, percent: int = 10) -> DataFrame:
     starts a rising one, and the last extreme stays unconfirmed.
     """
     turn = f"struct<turn_date date, kind string, close_price {PRICE}, confirmed_on date>"
+    fell, rose = (
+        sign_of_sum((100, "day.price"), (-share, "trend.extreme.price")) for share in (100 - percent, 100 + percent)
+    )
     swings = f"""
         aggregate(
             days,
@@ -112,7 +114,7 @@ def trend_swings(closes: DataFrame, percent: int = 10) -> DataFrame:
             (trend, day) -> CASE
                 WHEN if(trend.rising, day.price > trend.extreme.price, day.price < trend.extreme.price)
                     THEN struct(trend.rising AS rising, day AS extreme, trend.turns AS turns)
-                WHEN abs(day.price - trend.extreme.price) * 100 >= trend.extreme.price * {percent}
+                WHEN if(trend.rising, {fell} <= 0, {rose} >= 0)
                     THEN struct(
                         NOT trend.rising AS rising,
                         day AS extreme,
@@ -123,5 +125,5 @@ def trend_swings(closes: DataFrame, percent: int = 10) -> DataFrame:
                 ELSE trend
             END,
             trend -> trend.turns)"""
-    days = F.expr(f"sort_array(collect_list(struct(trade_date, {exact('close_price')} AS price))) AS days")
+    days = F.expr(f"sort_array(collect_list(struct(trade_date, {as_decimal_sql('close_price')} AS price))) AS days")
     return closes.groupBy("symbol").agg(days).selectExpr("symbol", f"inline({swings})")

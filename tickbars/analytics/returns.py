@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickbars.functions.prices import exact, growth
+from tickbars.functions.prices import billionths, growth
 from tickbars.functions.times import interval_start, utc_date
 from tickbars.models.calendar import open_days
 from tickbars.models.closes import by_date, with_daily_return
@@ -86,16 +86,25 @@ def realized_volatility(closes: DataFrame, step: timedelta = timedelta(minutes=5
     )
 
 
+def _ratio_digits(part: str, whole: str) -> str:
+    """SQL for a value that sorts like `part / whole`: the ratio's exponent, and its first 36 digits.
+
+    Two falls can agree in every digit of a double. Staged prices have at most 17 significant digits,
+    so two ratios of them that differ at all do so within these.
+    """
+    top, bottom = (f"cast(rpad({billionths(price)}, 18, '0') AS decimal(19,0))" for price in (part, whole))
+    carry = f"int({top} < {bottom})"
+    scaled = f"({top} * if({top} < {bottom}, 10, 1) * 100000000000000000)"
+    return f"""struct(
+        length({billionths(part)}) - length({billionths(whole)}) - {carry} AS exponent,
+        {scaled} div {bottom} AS first_digits,
+        {scaled} % {bottom} * 1000000000000000000 div {bottom} AS next_digits)"""
+
+
 def max_drawdown(closes: DataFrame) -> DataFrame:
     """Each symbol's deepest fall from a peak close, with the dates of peak, trough and recovery."""
     so_far = "OVER (PARTITION BY symbol ORDER BY trade_date)"
-    # Two falls can agree in every digit of a double. Scaled by 10^18, the whole part and the rest of
-    # close / peak order them exactly. Prices too large to scale fall back on the double.
-    scaled = f"try_cast({exact('close_price')} * 1000000000 AS decimal(20,0)) * 1000000000000000000"
-    peak = f"cast({exact('peak')} * 1000000000 AS decimal(30,0))"
-    level = f"""struct(
-        coalesce({scaled} div {peak}, bigint(close_price / peak * 1e18)) AS whole,
-        coalesce(double({scaled} % {peak}) / double({peak}), 0) AS rest)"""
+    level = _ratio_digits("close_price", "peak")
     best = f"max(struct(close_price AS peak, -unix_date(trade_date) AS earliness)) {so_far}"
     candidate = f"if(contends, struct({level} AS level, trade_date, peak, peak_date, fall), NULL)"
     recovered = "trade_date > trough.trade_date AND close_price >= trough.peak"

@@ -13,13 +13,17 @@ DAILY_SKETCHES = "trade_date date, row_count bigint, symbols binary, ticks binar
 # 2^14 registers give a standard error of 0.8%, in at most 16 KB.
 REGISTER_BITS = 14
 
+# A KLL sketch of this size is off by less than 0.04% in rank 99 times in 100, and takes at most 200 KB.
+QUANTILE_SKETCH_SIZE = 8000
 
-def volume_quantiles(ticks: DataFrame, percentiles: Sequence[int] = (50, 90, 99), accuracy: int = 2000) -> DataFrame:
+
+def volume_quantiles(ticks: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Tick volumes at the percentiles, per symbol and, under a null symbol, for the whole market.
 
-    Each is a volume that occurs, with a rank at most `1 / accuracy` of the group off the true one.
+    Each is a volume that occurs: the sketch holds 64-bit numbers, where a sketch of doubles would round large ones.
     """
-    volumes = F.percentile_approx("volume", [percent / 100 for percent in percentiles], accuracy)
+    ranks = F.array(*(F.lit(percent / 100) for percent in percentiles))
+    volumes = F.kll_sketch_get_quantile_bigint(F.kll_sketch_agg_bigint("volume", QUANTILE_SKETCH_SIZE), ranks)
     known = ticks.where("volume IS NOT NULL")
     groups = known.rollup("symbol").agg(F.count("*").alias("tick_count"), volumes.alias("volumes"))
     rows = [

@@ -21,28 +21,61 @@ def nine_decimals(column: str) -> Column:
     return F.expr(_nine_decimals(column))
 
 
-def checked_price(column: str) -> Column:
-    """Like `nine_decimals`, but a value that no stored price can hold fails the job."""
+def checked_price_sql(column: str) -> str:
+    """`checked_price` as SQL."""
     # Spark sorts NaN above every number, so one comparison catches it too.
     problem = f"raise_error(concat('{column} is not a usable price: ', {column}))"
-    return F.expr(f"if(abs({column}) >= 1e29, {problem}, {_nine_decimals(column)})")
+    return f"if(abs({column}) >= 1e29, {problem}, {_nine_decimals(column)})"
 
 
-def as_decimal(column: str) -> Column:
-    """A rounded price in the type that results and stored tables use."""
+def checked_price(column: str) -> Column:
+    """Like `nine_decimals`, but a value that no stored price can hold fails the job."""
+    return F.expr(checked_price_sql(column))
+
+
+def as_decimal_sql(column: str) -> str:
+    """`as_decimal` as SQL."""
     # A cast goes through decimal text. Below a million, a double holds the billionths exactly.
     from_billionths = f"cast(bigint(rint({column} * 1e9)) * 0.000000001 AS {PRICE})"
     is_quick = f"typeof({column}) = 'double' AND abs({column}) < 1e6"
-    return F.expr(f"if({is_quick}, {from_billionths}, cast({column} AS {PRICE}))")
+    return f"if({is_quick}, {from_billionths}, cast({column} AS {PRICE}))"
 
 
-def exact(column: str) -> str:
-    """SQL for a price as a decimal with room to add and scale it without losing a digit.
+def as_decimal(column: str) -> Column:
+    """A rounded price in the type that results and stored tables use."""
+    return F.expr(as_decimal_sql(column))
+
+
+def whole_part(column: str) -> str:
+    """SQL for a price rounded down to a whole number.
 
     Spark gives up decimals whenever a result could need more than 38 digits, which is true of any
-    arithmetic on the stored type. This one holds prices below 10^21.
+    arithmetic on the stored type. Whole numbers lose nothing, so exact work takes a price apart.
     """
-    return f"cast({column} AS decimal(30,9))"
+    return f"floor(cast({column} AS {PRICE}))"
+
+
+def fraction_part(column: str) -> str:
+    """SQL for the billionths by which a price exceeds its `whole_part`."""
+    return f"bigint(pmod(cast({column} AS {PRICE}), 1) * 1000000000)"
+
+
+def billionths(column: str) -> str:
+    """SQL for a price as a whole number of billionths."""
+    return f"({whole_part(column)} * 1000000000 + {fraction_part(column)})"
+
+
+def sign_of_parts(whole: str, fraction: str) -> str:
+    """SQL for the sign of `whole` plus `fraction` billionths, where those make less than a billion."""
+    return f"sign(bigint(least(greatest({whole}, -1000000000), 1000000000)) * 1000000000 + {fraction})"
+
+
+def sign_of_sum(*terms: tuple[int, str]) -> str:
+    """SQL for the exact sign of a sum of small multiples of prices, each given as (factor, price)."""
+    whole, fraction = (
+        " + ".join(f"{factor} * {part(price)}" for factor, price in terms) for part in (whole_part, fraction_part)
+    )
+    return sign_of_parts(whole, fraction)
 
 
 def growth(new: str, old: str) -> Column:
@@ -50,23 +83,36 @@ def growth(new: str, old: str) -> Column:
     return F.expr(f"(rint({new} * 1e9) - rint({old} * 1e9)) / rint({old} * 1e9)")
 
 
-def rounded_return(close: str, open_: str) -> Column:
-    """`(close - open) / open` rounded once to nine decimals, halves away from zero.
+def _on(value: str, name: str, body: str) -> str:
+    """SQL for `body` with `name` standing for `value`, which is thus spelled and computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
-    Null if the open is zero or either price is null. Doubles settle nearly every case; long
-    division takes over where they come too close to a half or the quotient is too large to trust.
-    """
+
+def rounded_return_sql(close: str, open_: str) -> str:
+    """`rounded_return` as SQL."""
     estimate = f"((double({close}) - double({open_})) / double({open_}) * 1e9)"
-    change, base = f"abs({exact(close)} - {exact(open_)})", f"abs({exact(open_)})"
-    rest = f"({change} % {base})"
-    whole = f"cast(({change} - {rest}) / {base} AS decimal(28,0))"
-    billionths = f"cast((({rest} * 2000000000) div {base} + 1) div 2 AS decimal(10,0))"
-    size = f"({whole} + {billionths} * 0.000000001)"
-    return F.expr(f"""
+    # Beside an open of 10^20, a fraction of the close lies far below the ninth decimal of the return.
+    new, old = (f"if(abs({open_}) < 1e20, {billionths(price)}, {whole_part(price)})" for price in (close, open_))
+    rest = "(pair.change % pair.base)"
+    scaled = f"({rest} * 1000000000)"
+    whole = f"try_cast(try_divide(pair.change - {rest}, pair.base) AS decimal(29,0))"
+    ninths = f"{scaled} div pair.base + int({scaled} % pair.base * 2 >= pair.base)"
+    digits = "concat(size.whole + size.ninths div 1000000000, '.', lpad(size.ninths % 1000000000, 9, '0'))"
+    sign = f"if(({close} < {open_}) = ({open_} > 0), '-', '')"
+    spelled = _on(f"struct({whole} AS whole, {ninths} AS ninths)", "size", f"try_cast({sign} || {digits} AS {PRICE})")
+    return f"""
         CASE
             WHEN {open_} = 0 THEN NULL
             WHEN abs({estimate}) < 1e11 AND abs({estimate} - rint({estimate})) < 0.499d
                 THEN cast(bigint(rint({estimate})) * 0.000000001 AS {PRICE})
-            WHEN ({close} < {open_}) = ({open_} > 0) THEN -{size}
-            ELSE {size}
-        END""")
+            ELSE {_on(f"struct(abs({new} - {old}) AS change, abs({old}) AS base)", "pair", spelled)}
+        END"""
+
+
+def rounded_return(close: str, open_: str) -> Column:
+    """`(close - open) / open` rounded once to nine decimals, halves away from zero.
+
+    Null if the open is zero, either price is null, or the return is too large for a price. Doubles settle nearly
+    every case; long division takes over where they come too close to a half or the quotient is too large to trust.
+    """
+    return F.expr(rounded_return_sql(close, open_))

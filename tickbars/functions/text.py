@@ -15,9 +15,15 @@ def trimmed(column: str) -> Column:
     return F.btrim(column, F.lit(WHITE_SPACE))
 
 
+def clean_symbol_sql(column: str = "symbol") -> str:
+    """`clean_symbol` as SQL."""
+    escaped = "".join(f"\\u{ord(character):04x}" for character in WHITE_SPACE)
+    return f"upper(btrim({column}, '{escaped}'))"
+
+
 def clean_symbol(column: str = "symbol") -> Column:
     """The one spelling of a ticker: trimmed and in upper case. A blank ticker becomes ''."""
-    return F.upper(trimmed(column))
+    return F.expr(clean_symbol_sql(column))
 
 
 def has_text(column: str) -> Column:

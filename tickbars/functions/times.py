@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 DAY = timedelta(days=1)
 HOUR = timedelta(hours=1)
 MINUTE = timedelta(minutes=1)
+SECOND = timedelta(seconds=1)
 MICROSECOND = timedelta(microseconds=1)
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -48,9 +49,14 @@ def interval_start(column: str, length: timedelta) -> Column:
     return F.expr(f"timestamp_micros({_floor_micros(column, length)})")
 
 
+def utc_date_sql(column: str) -> str:
+    """`utc_date` as SQL."""
+    return f"date_from_unix_date(int({_floor_micros(column, DAY)} div {micros(DAY)}L))"
+
+
 def utc_date(column: str) -> Column:
     """The UTC calendar day of an instant."""
-    return F.expr(f"date_from_unix_date(int({_floor_micros(column, DAY)} div {micros(DAY)}L))")
+    return F.expr(utc_date_sql(column))
 
 
 def after_midnight(column: str, offset: timedelta = timedelta(0)) -> Column:

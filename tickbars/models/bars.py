@@ -14,20 +14,22 @@ from tickbars.operators.latest import first_values
 from tickbars.schemas import BAR_KEY, BAR_VALUES, PRICE
 
 
-def _price_measures(time: str) -> list[Column]:
+def price_measures_sql(time: str) -> list[str]:
     """The first open and last close count even when null; the high and low ignore nulls."""
     return [
-        F.expr(f"min_by(open_price, {time}) AS open_price"),
-        F.expr("max(high_price) AS high_price"),
-        F.expr("min(low_price) AS low_price"),
-        F.expr(f"max_by(close_price, {time}) AS close_price"),
+        f"min_by(open_price, {time}) AS open_price",
+        "max(high_price) AS high_price",
+        "min(low_price) AS low_price",
+        f"max_by(close_price, {time}) AS close_price",
     ]
 
 
+BAR_MEASURES = (*price_measures_sql("tick_at"), "sum(volume) AS total_volume", "count(*) AS tick_count")
+
+
 def roll_up(ticks: DataFrame, key: Sequence[str], *extra: Column) -> DataFrame:
     """One bar per key, with any `extra` aggregates. Prices keep the type that the ticks have."""
-    sizes = F.expr("sum(volume) AS total_volume"), F.expr("count(*) AS tick_count")
-    return ticks.groupBy(*key).agg(*_price_measures("tick_at"), *sizes, *extra)
+    return ticks.groupBy(*key).agg(*map(F.expr, BAR_MEASURES), *extra)
 
 
 def day_bars(ticks: DataFrame, *extra: Column) -> DataFrame:
@@ -62,7 +64,7 @@ def period_bars(daily: DataFrame, periods: Sequence[str] = ("week", "month")) ->
         unpivot_structs(daily, [*BAR_KEY, *BAR_VALUES], starts)
         .groupBy("symbol", "period", "period_start")
         .agg(
-            *_price_measures("trade_date"),
+            *map(F.expr, price_measures_sql("trade_date")),
             F.sum("total_volume").alias("total_volume"),
             F.sum("tick_count").alias("tick_count"),
             F.count("*").alias("trading_days"),

@@ -16,8 +16,12 @@ def trailing_days(days: int = AVERAGE_DAYS) -> WindowSpec:
 
 
 def average_close() -> Column:
-    """The mean of the non-null decimal closes of the trailing week."""
-    return F.avg("close_price").over(trailing_days()).cast(PRICE)
+    """The mean of the non-null decimal closes of the trailing week.
+
+    Spark's exact mean ends at 10^25. From there on, a double has all the digits that the prices came with.
+    """
+    exact, rough = F.try_avg("close_price"), F.avg(F.col("close_price").cast("double"))
+    return F.coalesce(*(mean.over(trailing_days()).cast(PRICE) for mean in (exact, rough)))
 
 
 def with_average_close(bars: DataFrame) -> DataFrame:

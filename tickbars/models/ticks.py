@@ -67,6 +67,11 @@ def with_double_prices(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.col(name).cast("double") for name in PRICES})
 
 
+def resolve_staged(versions: DataFrame) -> DataFrame:
+    """The winner among the staged versions of each tick."""
+    return with_decimal_prices(latest_versions(with_double_prices(versions)))
+
+
 def staged_ticks(raw: DataFrame) -> DataFrame:
     """The staging model as readers see it."""
     return with_decimal_prices(current_ticks(raw))

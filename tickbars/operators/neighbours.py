@@ -5,10 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickbars.functions.times import interval_start, utc_date
+from tickbars.functions.times import DAY, SECOND, interval_start, micros, utc_date
 
-# The most of one symbol's time that a task sorts at once. It must divide a day.
-CHUNK = timedelta(minutes=5)
+# The most of one symbol's time that a task sorts at once. It must divide a day. Ticks differ by a microsecond at
+# least, so a second has at most a million of them however busy it is, and a day has at most 86,400 such chunks.
+CHUNK = SECOND
 
 
 def with_neighbours(
@@ -18,25 +19,15 @@ def with_neighbours(
 
     Both arrays start with the nearest tick, and hold null where there are no more ticks. Ticks deep
     inside a chunk of time find their neighbours in that chunk's own lane. The others share one lane
-    that spans the chunks, to which no chunk adds more than `4 * reach` ticks.
+    for the day, to which no chunk adds more than `4 * reach` ticks. Across days, the same is done again.
     """
-    in_chunk = Window.partitionBy("symbol", "_chunk").orderBy("tick_at")
-    whole_chunk = in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    lanes = F.expr(f"""
-        CASE
-            WHEN _size <= {2 * reach} THEN array(timestamp(NULL))
-            WHEN _depth < {2 * reach} THEN array(_chunk, NULL)
-            ELSE array(_chunk)
-        END""")
-    day = utc_date("tick_at") if same_day else F.lit(0)
+    lanes = ticks.withColumns({"_lane": F.lit(None).cast("struct<span: long, start: timestamp>"), "_at_home": F.lit(True)})
+    for span in [chunk] if same_day else [chunk, DAY]:
+        lanes = _branch_off(lanes, span, reach)
     in_lane = Window.partitionBy("symbol", "_day", "_lane").orderBy("tick_at")
     steps = range(1, reach + 1)
     return (
-        ticks.withColumn("_chunk", interval_start("tick_at", chunk))
-        .withColumns({"_place": F.row_number().over(in_chunk), "_size": F.count("*").over(whole_chunk)})
-        .withColumn("_depth", F.expr("least(_place - 1, _size - _place)"))
-        .withColumn("_lane", F.explode(lanes))
-        .withColumns({"_day": day, "_at_home": F.expr(f"(_depth < {reach}) = (_lane IS NULL)")})
+        lanes.withColumn("_day", utc_date("tick_at") if same_day else F.lit(0))
         .withColumns({
             "before": F.array(*(F.lag(value, step).over(in_lane) for step in steps)),
             "after": F.array(*(F.lead(value, step).over(in_lane) for step in steps)),
@@ -44,3 +35,25 @@ def with_neighbours(
         .where("_at_home")
         .select(*ticks.columns, "before", "after")
     )
+
+
+def _branch_off(lanes: DataFrame, span: timedelta, reach: int) -> DataFrame:
+    """Give each long chunk of the shared lane its own. Ticks near its ends are in both, but at home in only one."""
+    in_chunk = Window.partitionBy("symbol", "_lane", "_chunk").orderBy("tick_at")
+    whole_chunk = in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    own = f"struct({micros(span)}L AS span, _chunk AS start)"
+    next_lanes = F.expr(f"""
+        CASE
+            WHEN _lane IS NOT NULL OR _size <= {2 * reach} THEN array(_lane)
+            WHEN _depth < {2 * reach} THEN array({own}, NULL)
+            ELSE array({own})
+        END""")
+    at_home = F.expr(f"_at_home AND (_lane IS NOT NULL OR (_depth < {reach}) = (_next IS NULL))")
+    return (
+        lanes.withColumn("_chunk", interval_start("tick_at", span))
+        .withColumns({"_place": F.row_number().over(in_chunk), "_size": F.count("*").over(whole_chunk)})
+        .withColumn("_depth", F.expr("least(_place - 1, _size - _place)"))
+        .withColumn("_next", F.explode(next_lanes))
+        .withColumns({"_lane": F.col("_next"), "_at_home": at_home})
+        .select(*lanes.columns)
+    )

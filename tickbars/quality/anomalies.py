@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickbars.functions.prices import as_decimal, exact
+from tickbars.functions.prices import as_decimal, sign_of_sum
 from tickbars.functions.times import interval_start, utc_date
 from tickbars.models.bars import day_bars
 from tickbars.models.ticks import with_decimal_prices, with_trade_date
@@ -40,11 +40,11 @@ def daily_expectations(
     )
 
 
-def frozen_runs(ticks: DataFrame, min_ticks: int = 5, chunk: timedelta = timedelta(minutes=30)) -> DataFrame:
+def frozen_runs(ticks: DataFrame, min_ticks: int = 5, chunk: timedelta = CHUNK) -> DataFrame:
     """The runs of a symbol's consecutive ticks within a day that have one price and no range.
 
     Runs are first found within chunks of time. Only the two pieces at a chunk's ends can go on in
-    another chunk, so only they meet in a window over the day.
+    another chunk, so only they meet in a window over the day. Both windows have the bounds of `CHUNK`.
     """
     is_flat = "open_price = high_price AND high_price = low_price AND low_price = close_price"
     in_chunk = "OVER (PARTITION BY symbol, chunk ORDER BY tick_at)"
@@ -92,13 +92,17 @@ def price_spikes(
     closes: DataFrame, percent: int = 10, reach: int = 5, min_neighbours: int = 4, chunk: timedelta = CHUNK
 ) -> DataFrame:
     """The ticks whose positive close is more than `percent` off the median of those around it that day."""
-    lower, upper = map(exact, middle_values("around"))
+    middle = middle_values("around")
     # The median lies within the neighbours' range, so that range rules out nearly every tick. Doubles
     # rule out most of the rest, and decimals decide the few that come close.
     least, greatest, margin = "array_min(around)", "array_max(around)", f"{percent * 0.999 / 100}d"
     in_doubt = f"close_price > {least} * (1 + {margin}) OR close_price < {greatest} * (1 - {margin})"
     roughly = f"abs(close_price - median_close) > median_close * {margin}"
-    exactly = f"abs({exact('close_price')} * 2 - {lower} - {upper}) * 100 > ({lower} + {upper}) * {percent}"
+    above, below = (
+        sign_of_sum((200, "close_price"), *((-share, value) for value in middle))
+        for share in (100 + percent, 100 - percent)
+    )
+    exactly = f"{above} > 0 OR {below} < 0"
     return (
         with_neighbours(closes.where("close_price > 0"), "close_price", reach, chunk=chunk)
         .withColumn("around", F.concat("before", "after"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars import schemas
-from tickbars.functions.prices import as_decimal, exact, growth, nine_decimals
+from tickbars.functions.prices import as_decimal, growth, sign_of_sum, nine_decimals
 from tickbars.functions.text import clean_symbol
 from tickbars.functions.times import interval_start, on_days, shifted, utc_date
 from tickbars.models.ticks import with_keys
@@ -69,7 +69,7 @@ class PriceAlerts(StreamJob):
         fresh = self.extremes.append(_extremes_by(batch, "slice_start"), name)
         others = {part: folder for part, folder in self.extremes.version().parts.items() if part != name}
         roughly = f"high_close > low_close * {1 + self.percent / 101}d"
-        exactly = f"{exact('high_close')} * 100 >= {exact('low_close')} * {100 + self.percent}"
+        exactly = sign_of_sum((100, "high_close"), (-100 - self.percent, "low_close")) + " >= 0"
         alerts = (
             self._touched_windows(fresh, self.extremes.read(others))
             .where(f"if({roughly}, {exactly}, false)")
