@@ -1,8 +1,9 @@
 """Finding look-alike symbols across the whole market without comparing each with each.
 
 Every return vector is hashed by the sides of random hyperplanes that it lies on (Charikar,
-"Similarity Estimation Techniques from Rounding Algorithms", 2002). Only vectors that share a
-bucket in some band are compared, and those exactly: a pair can be missed, but never be wrong.
+"Similarity Estimation Techniques from Rounding Algorithms", 2002). Symbols that share a
+bucket in some band are compared by short signatures of the same kind, so no band shuffles a series.
+The few pairs left are compared exactly: a pair can be missed, but never be wrong.
 """
 
 import math
@@ -24,6 +25,11 @@ BUCKET_SIZE = 250
 MIN_BITS = 4
 SEED = 7
 
+SIGNATURE_BITS = 1024
+
+# A signature rules a pair out if it differs in this many standard deviations more bits than one at the threshold.
+SIGNATURE_DEVIATIONS = 4
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -43,26 +49,36 @@ class Banding:
 def _with_buckets(batch: SeriesBatch, banding: Banding) -> dict:
     days, vectors = batch.matrix(0.0)
     # Seeding by day gives every task the same hyperplanes, whichever days its series happen to have.
-    count = banding.bands * banding.bits
+    count = SIGNATURE_BITS + banding.bands * banding.bits
     planes = np.stack([np.random.default_rng([SEED, day % 2**32]).standard_normal(count) for day in days.tolist()])
-    buckets = np.column_stack(
-        [(vectors @ band > 0) @ (1 << np.arange(banding.bits)) for band in np.hsplit(planes, banding.bands)]
-    )
+    bands = np.hsplit(planes[:, SIGNATURE_BITS:], banding.bands)
+    buckets = np.column_stack([(vectors @ band > 0) @ (1 << np.arange(banding.bits)) for band in bands])
     offsets = np.arange(len(buckets) + 1, dtype=np.int32) * banding.bands
-    return {**batch.columns, "buckets": pa.ListArray.from_arrays(offsets, buckets.ravel())}
+    signatures = np.packbits(vectors @ planes[:, :SIGNATURE_BITS] > 0, axis=1)
+    return {
+        "symbol": batch.symbols,
+        "signature": pa.array(map(bytes, signatures), pa.binary()),
+        "buckets": pa.ListArray.from_arrays(offsets, buckets.ravel()),
+    }
 
 
-def _similar_rows(tile: Tile, threshold: float) -> dict:
-    _, vectors = tile.series.matrix(0.0)
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    cosines = vectors @ vectors.T
-    a, b = np.nonzero(tile.pairs & (cosines >= threshold))
-    # Only the first band in which two symbols meet reports them, so no repeats need removing.
-    earlier = tile.rows["earlier_buckets"].combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
-    for band in earlier.T:
-        first_meeting = band[a] != band[b]
-        a, b = a[first_meeting], b[first_meeting]
-    return {"symbol_a": tile.symbols(a), "symbol_b": tile.symbols(b), "similarity": np.minimum(cosines[a, b], 1)}
+def _likely_pairs(tile: Tile, threshold: float) -> dict:
+    bits = np.unpackbits(np.frombuffer(b"".join(tile.rows["signature"].to_pylist()), np.uint8))
+    signs = bits.reshape(-1, SIGNATURE_BITS).astype(np.float32) * 2 - 1
+    chance = math.acos(threshold) / math.pi
+    limit = SIGNATURE_BITS * chance + SIGNATURE_DEVIATIONS * math.sqrt(SIGNATURE_BITS * chance * (1 - chance))
+    a, b = np.nonzero(tile.pairs & ((SIGNATURE_BITS - signs @ signs.T) / 2 <= limit))
+    return {"symbol_a": tile.symbols(a), "symbol_b": tile.symbols(b)}
+
+
+def _with_cosines(pairs: DataFrame, series: DataFrame) -> DataFrame:
+    length = "sqrt(aggregate(values, 0d, (total, value) -> total + value * value))"
+    vectors = series.selectExpr("symbol", "map_from_arrays(days, values) AS vector", f"{length} AS length")
+    for side in "ab":
+        pairs = pairs.join(vectors.toDF(*(f"{name}_{side}" for name in vectors.columns)), f"symbol_{side}")
+    products = "map_values(map_zip_with(vector_a, vector_b, (day, a, b) -> coalesce(a * b, 0)))"
+    cosine = f"aggregate({products}, 0d, (total, product) -> total + product) / (length_a * length_b)"
+    return pairs.selectExpr("symbol_a", "symbol_b", f"least({cosine}, 1) AS similarity")
 
 
 def similar_symbols(
@@ -78,16 +94,9 @@ def similar_symbols(
     series = materialize(as_series(returns, clipped, min_returns).where("exists(values, value -> value <> 0)"))
     banding = Banding.for_search(series.count(), threshold, miss_rate)
     hashed = map_series(
-        series,
-        partial(_with_buckets, banding=banding),
-        "symbol string, days array<int>, values array<double>, buckets array<bigint>",
-    )
-    members = (
-        materialize(hashed)
-        .select("*", F.posexplode("buckets").alias("band", "bucket"))
-        .withColumn("earlier_buckets", F.expr("slice(buckets, 1, band)"))
-        .drop("buckets")
+        series, partial(_with_buckets, banding=banding), "symbol string, signature binary, buckets array<bigint>"
     )
-    schema = "symbol_a string, symbol_b string, similarity double"
-    compare = partial(_similar_rows, threshold=threshold)
-    return compare_in_tiles(members, ["band", "bucket"], compare, schema, block_size)
+    members = materialize(hashed).select("symbol", "signature", F.posexplode("buckets").alias("band", "bucket"))
+    compare = partial(_likely_pairs, threshold=threshold)
+    likely = compare_in_tiles(members, ["band", "bucket"], compare, "symbol_a string, symbol_b string", block_size)
+    return _with_cosines(likely.distinct(), series).where(F.col("similarity") >= threshold)

@@ -24,15 +24,19 @@ class Tile:
 
     def __init__(self, rows: pa.Table):
         self.rows = rows.sort_by("symbol")
-        self.series = SeriesBatch(self.rows)
         blocks = self.rows["block"].to_numpy()
         within_block = self.rows["low_block"][0] == self.rows["high_block"][0]
         # Marks the pairs (i, j), i < j, that are this tile's to report and no other's.
         self.pairs = np.triu((blocks[:, None] != blocks[None, :]) | within_block, 1)
 
+    @property
+    def series(self) -> SeriesBatch:
+        """The rows as series, if they are such."""
+        return SeriesBatch(self.rows)
+
     def symbols(self, positions: np.ndarray) -> pa.ChunkedArray:
         """The symbols of the rows at the given positions."""
-        return self.series.symbols.take(positions)
+        return self.rows["symbol"].take(positions)
 
 
 def compare_in_tiles(
