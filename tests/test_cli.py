@@ -1,8 +1,11 @@
+import json
+
 import pytest
 
-from tests.support import answer, raw_frame, record, responses_frame, rows_of, tick
+from tests.support import answer, land, raw_frame, record, responses_frame, rows_of, tick
 from tickbars import reports
 from tickbars.cli import main
+from tickbars.functions.times import today
 from tickbars.streaming.tables import StagedTicks
 
 
@@ -40,6 +43,18 @@ def test_backfill_replay_and_freshness(run, recorded, warehouse):
     assert warehouse.raw.read().count() == 3
 
 
+def test_corrections_win_on_the_same_day_and_the_load_is_fresh(spark, run, warehouse, tmp_path):
+    for close in (1000, 100):
+        bars = json.dumps({"bars": [record("A", "01-02 10:00", close)]})
+        responses_frame(spark, [(today(), 1, "A", 200, bars)]).write.parquet(str(tmp_path / str(close)))
+        assert run(f'run --responses {tmp_path / str(close)} --layout {{"envelope_key":"bars"}}') == 0
+        assert rows_of(warehouse.daily_prices.read(), "close_price") == [(close,)]
+    assert run("freshness") == 0
+    land(warehouse, "01-02", record("A", "01-02 10:00", 5))
+    assert run("replay --last 2025-01-02") == 0
+    assert rows_of(warehouse.daily_prices.read(), "close_price") == [(5,)]
+
+
 def test_incremental_runs_and_compaction(run, recorded, warehouse):
     assert [run(f"run --date 2025-01-02 --incremental {recorded}") for _ in range(3)] == [0, 0, 0]
     assert (run("compact"), run("resume --incremental")) == (0, 0)

@@ -2,8 +2,11 @@
 
 import json
 from collections import Counter
+from pathlib import Path
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -11,7 +14,9 @@ from tests.support import answer, at, day, expected_rows, land, record, response
 from tickbars.functions.times import today
 from tickbars.plans.extract import ExtractFailed, extract_dates, extract_day
 from tickbars.plans.queries import extract_to_landing
-from tickbars.sources.layouts import Layout
+from tickbars.plans.warehouse import Warehouse
+from tickbars.sources.envelopes import open_envelope
+from tickbars.sources.layouts import COMPACT_LAYOUT, STANDARD_LAYOUT, Layout
 from tickbars.sources.queries import response_records
 from tickbars.sources.records import describe_records
 from tickbars.sources.responses import judge_responses, ticks_by_layout
@@ -29,6 +34,12 @@ VERDICTS = [
     (200, '{"data": {}}', "bad_body", None),
     (200, '{"data": [1]} trailing', "bad_body", None),
     (200, '{"data": [1', "bad_body", None),
+    (200, '{"data": [1,]}', "bad_body", None),
+    (200, '{"data": [NaN]}', "bad_body", None),
+    (200, '{"data": [1], }', "bad_body", None),
+    (200, '{1: 2}', "bad_body", None),
+    (200, ' {\n"d\\u0061ta" : [ [] , {} ] } ', "good", 2),
+    (200, '{"' + "k" * 60_000 + '": ' + "[" * 1500 + "]" * 1500 + ', "data": [1]}', "good", 1),
     (200, "[]", "bad_body", None),
     (200, "<html></html>", "bad_body", None),
     (200, None, "bad_body", None),
@@ -39,7 +50,7 @@ VERDICTS = [
 
 def test_verdicts(spark):
     responses = responses_frame(spark, [answer("01-02", status=status, body=body) for status, body, *_ in VERDICTS])
-    judged = judge_responses(responses).select("response_id", "verdict", F.array_size("records"))
+    judged = judge_responses(responses).select("response_id", "verdict", "record_count")
     assert rows_of(judged) == [(number, *case[2:]) for number, case in enumerate(VERDICTS)]
 
 
@@ -59,6 +70,65 @@ def test_records_land_whole_and_on_one_line_each(spark, warehouse):
     assert landed == {(*about, json.dumps(value, sort_keys=True)): 2 for about, value in zip(described, records)}
 
 
+@settings(max_examples=2000, deadline=None)
+@given(st.lists(st.sampled_from(['"data"', '"x"', *"{{}}[[]],,::1 \n", "null", "-0.5e3", '"]"']), max_size=9), st.integers(0, 3))
+def test_the_scanner_agrees_with_a_whole_parse(pieces, frame):
+    body = ["%s", '{"data":%s}', '{"data":[%s]}', '{"x":1,%s}'][frame] % "".join(pieces)
+    try:
+        whole = json.loads(body)
+    except ValueError:
+        whole = None
+    found = open_envelope(body.encode(), {"data"})
+    assert (found is None) == (not isinstance(whole, dict))
+    if found and isinstance(whole["data"], list):
+        assert [json.loads(line) for _, lines in found["data"].chunks(2) for line in lines] == whole["data"]
+    elif found is not None:
+        assert found == ({"data": None} if "data" in whole else {})
+
+
+def test_extreme_values_land_as_they_were_sent(spark, warehouse):
+    records = ['{"close": 1e400}', '{"volume": ' + "7" * 42 + "}", '{"symbol": "\\ud800"}', "1.10"]
+    extract_dates(warehouse.landing, responses_frame(spark, [answer("01-02", body=f'{{"data": [{",".join(records)}]}}')]))
+    assert rows_of(warehouse.landing.read(), "line") == sorted((line,) for line in records)
+
+
+def test_a_body_of_300_megabytes_lands_whole_through_several_tasks(spark, warehouse):
+    line = json.dumps(TICK | {"note": "x" * 2900})
+    body = F.concat(F.lit('{"data": ['), F.expr(f"repeat('{line},', int(id) + 99999)"), F.lit(f"{line}]}}"))
+    responses = spark.range(0, 1, 1, 1).select(
+        *map(F.expr, ["id AS response_id", "DATE'2025-01-02' AS run_date", "1 AS attempt", "'A' AS request_symbol"]),
+        F.lit(200).alias("status"),
+        body.alias("body"),
+    )
+    assert [each.records for each in extract_dates(warehouse.landing, responses).dates] == [100_000]
+    assert rows_of(warehouse.landing.read().groupBy("line").count()) == [(line, 100_000)]
+    assert len(warehouse.landing.read().inputFiles()) > 1
+    assert ticks_by_layout(responses).where("symbol = 'A'").count() == 100_000
+
+
+def test_another_layout_lands_under_the_common_names(spark, warehouse):
+    body = '{"data": [5], "results": [{"t": 1735828200500, "c": "4.5", "v": 1.5, "extra": 1}, 7]}'
+    answers = [answer("01-02", symbol=" q", body=body), answer("01-03", body='{"results": [7]}')]
+    answers += [answer("01-04", body='{"data": [5], "results": null}')]
+    report = extract_dates(warehouse.landing, responses_frame(spark, answers), layouts=[STANDARD_LAYOUT, COMPACT_LAYOUT])
+    assert [each.records for each in report.dates] == [2, 0, 0]
+    blank = dict.fromkeys(["open", "high", "low", "volume"])
+    assert [json.loads(line) for (line,) in rows_of(warehouse.landing.read(), "line")] == [
+        5, {"symbol": "q", "timestamp": "2025-01-02T14:30:00.500000Z", "close": 4.5, **blank}
+    ]
+
+
+def test_a_date_is_not_landed_before_its_commit_and_foreign_folders_are(spark, warehouse, monkeypatch):
+    land(warehouse, "01-02", "1")
+    monkeypatch.setattr(warehouse.landing.versions, "commit", lambda parts: None)
+    land(warehouse, "01-02", "half")
+    land(warehouse, "01-03", "half")
+    foreign = Path(warehouse.landing.root, "dt=2025-01-04")
+    foreign.mkdir()
+    (foreign / "ticks_2025-01-04.jsonl").write_text("2\n")
+    assert rows_of(Warehouse(spark, warehouse.root).landing.read()) == [(day("01-02"), "1"), (day("01-04"), "2")]
+
+
 def test_the_first_wholly_good_attempt_lands(spark, warehouse):
     answers = [
         answer("01-02", TICK, attempt=1),

@@ -5,6 +5,7 @@ from tickbars.models.daily_prices import daily_prices
 from tickbars.models.ticks import staged_ticks
 from tickbars.plans import incremental
 from tickbars.plans.warehouse import Warehouse
+from tickbars.storage import table as tables
 
 HISTORY = [
     tick(symbol, f"{date} 10:00", number + 1, high=50, loaded="01-01 06:00")
@@ -49,3 +50,39 @@ def test_a_stopped_merge_resumes_with_the_month_that_it_missed(spark, warehouse)
     assert incremental.merge_new_loads(table, raw_frame(spark, rows)) == []
     incremental.merge_ticks(table, raw_frame(spark, rows[:4]))
     assert rows_of(table.read()) == rows_of(staged_ticks(raw_frame(spark, rows)))
+
+
+def test_loads_are_merged_whatever_their_load_times(spark, warehouse):
+    rows, table = [], warehouse.staged_ticks
+    for number, loaded in enumerate(["01-04 06:00", "01-03 06:00", None, "01-04 06:00", None, "01-01 06:00"]):
+        rows += [tick(symbol, "01-02 10:00", number, loaded=loaded) for symbol in ("A", f"S{number}")]
+        assert len(incremental.merge_new_loads(table, raw_frame(spark, rows))) == 1
+        assert rows_of(table.read()) == rows_of(staged_ticks(raw_frame(spark, rows)))
+
+
+def test_late_ticks_rewrite_nothing_until_their_layers_have_grown(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LAYERS", 3)
+
+    def versions(ticks: int, number: int):
+        return spark.range(ticks).selectExpr(
+            "'A' AS symbol",
+            "timestamp_seconds(1735776000 + id) AS timestamp",
+            *(f"round(rand({number}) * 100, 2) AS {name}" for name in ("open", "high", "low", "close")),
+            "id AS volume",
+            f"timestamp_seconds({number}) AS _ingested_at",
+            "'file' AS _source_file",
+        )
+
+    table, raw = warehouse.staged_ticks, versions(40_000, 0)
+    incremental.merge_ticks(table, raw)
+    base = table.version().parts
+    for number, layers in enumerate([1, 2, 1, 2], 1):
+        before = table.past_folders()
+        incremental.merge_ticks(table, versions(1, number))
+        assert spark.read.parquet(*table.past_folders() - before).count() <= 2
+        assert base.items() < table.version().parts.items() and len(table.version().parts) == 1 + layers
+        raw = raw.union(versions(1, number))
+        assert table.read().exceptAll(staged_ticks(raw)).isEmpty() and table.read().count() == 40_000
+    incremental.merge_ticks(table, versions(20_000, 9))
+    assert table.version().parts.keys() == base.keys()
+    assert rows_of(table.read()) == rows_of(staged_ticks(raw.union(versions(20_000, 9))))

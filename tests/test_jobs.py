@@ -6,11 +6,23 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import answer, at, day, land, raw_frame, record, responses_frame, rows_of, tick
+from tests.support import (
+    answer,
+    assert_matches_sql,
+    at,
+    day,
+    expected_rows,
+    land,
+    raw_frame,
+    record,
+    responses_frame,
+    rows_of,
+    tick,
+)
 from tickbars import schemas
 from tickbars.operators.frames import small_frame, union_all
-from tickbars.plans import build, daily, load
-from tickbars.plans.warehouse import DAILY_VIEW, FACT_VIEW, STAGING_VIEW, Warehouse
+from tickbars.plans import build, daily, load, queries
+from tickbars.plans.warehouse import DAILY_VIEW, FACT_VIEW, STAGING_VIEW, ViewNames, Warehouse
 from tickbars.quality.data_tests import DataTestsFailed
 from tickbars.sources.records import scheduled_load_time
 
@@ -81,6 +93,53 @@ def test_views_follow_later_loads_and_rebuilds(spark, warehouse):
     assert spark.sql(f"SELECT close_price_7d_avg FROM {FACT_VIEW}").first()[0] == 10
 
 
+@pytest.mark.parametrize("to_catalog", [False, True])
+def test_views_show_every_finished_load_of_any_writer(spark, warehouse, to_catalog):
+    names, reader = ViewNames("some_ticks", "some_bars", "some_facts"), spark.newSession()
+    Warehouse(spark.newSession(), warehouse.root).publish_views(names, to_catalog=to_catalog)
+    if not to_catalog:
+        Warehouse(reader, warehouse.root).attach_views()
+
+    def counts() -> list[int]:
+        return [reader.table(name).count() for name in names]
+
+    assert counts() == [0, 0, 0]
+    for run_date in ("01-02", "01-03", "01-04", "01-05"):
+        land(warehouse, run_date, record("A", f"{run_date} 10:00"), record("A", f"{run_date} 11:00"))
+    *finished, unfinished = load.prepare_loads(warehouse, warehouse.landing.dates())
+    load.commit_load(warehouse, *finished)
+    assert warehouse.raw.compact() == 2
+    assert counts() == [6, 3, 0]
+    load.commit_load(warehouse, unfinished)
+    assert counts() == [8, 4, 0]
+    assert names.staging in str(reader.table(names.daily)._jdf.queryExecution().analyzed())
+
+
+def test_a_later_session_finds_new_views_beside_the_older_fact_table(spark, data_dir):
+    seen = queries.publish_sql_models(spark, data_dir)
+    bars = seen.select("symbol", "trade_date", "staged_ticks", "view_close", "view_volume")
+    assert_matches_sql(bars, data_dir, "view_bars_after_load")
+    facts = rows_of(seen.where("in_fact"), "symbol", "trade_date", "fact_close", "fact_volume")
+    assert facts == expected_rows(data_dir, "bars", "symbol", "trade_date", "close_price", "total_volume")
+
+
+def test_superseded_folders_are_those_that_no_table_needs(spark, warehouse):
+    responses = responses_frame(spark, [answer("01-02", GOOD)])
+    daily.run_daily(warehouse, responses)
+    assert warehouse.superseded_folders() == []
+    before = {*warehouse.daily_prices.version().parts.values(), *warehouse.landing.versions.version().parts.values()}
+    daily.run_daily(warehouse, responses)
+    assert warehouse.superseded_folders() == sorted(before)
+
+
+def test_compaction_gives_an_incremental_build_nothing_to_do(spark, warehouse):
+    for number in range(2, 5):
+        warehouse.raw.append(raw_frame(spark, [tick("A", f"01-0{number} 10:00")]))
+    built = build.build_candidate(warehouse).parts
+    assert warehouse.raw.compact() == 2
+    assert build.build_candidate(warehouse, incremental=True).parts == built
+
+
 def test_a_failed_rebuild_leaves_the_previous_table(spark, warehouse):
     warehouse.raw.append(raw_frame(spark, [tick("A", "01-02 10:00", 10)]))
     build.run_models(warehouse)
@@ -118,6 +177,7 @@ def test_failed_dates_are_reported_with_their_task(spark, warehouse):
     answers = [answer("01-02", GOOD, status=500), answer("01-03", {"new": 1}), answer("01-04", GOOD)]
     report = daily.run_daily(warehouse, responses_frame(spark, answers))
     assert [(each.failed_task, each.rows) for each in report.dates] == [("extract", 0), ("load", 0), (None, 1)]
+    assert [each.raw_rows for each in report.dates] == [None, 0, 1]
     assert report.tests_passed and not report.succeeded
 
 

@@ -4,13 +4,16 @@ import io
 import json
 from datetime import timedelta
 from urllib.error import HTTPError, URLError
+from urllib.response import addinfourl
 
 import pytest
 
 from tests.support import at, day, rows_of
 from tickbars.operators.frames import small_frame
+from tickbars.plans.daily import run_live
 from tickbars.plans.extract import ExtractFailed, fetch_attempts, fetch_ticks
 from tickbars.sources import provider as provider_module
+from tickbars.sources.layouts import COMPACT_LAYOUT
 from tickbars.sources.provider import TOKEN_VARIABLE, Provider, fetch_responses, http_get
 
 BASE = "https://provider.invalid/v1/"
@@ -61,6 +64,35 @@ def test_transport_failures_become_answers(monkeypatch, error, expected):
     assert http_get(Provider(BASE, token=str).request("A"), 30) == (expected, None)
 
 
+@pytest.mark.parametrize(("sent", "body"), [('{"name": "Ä"}'.encode(), '{"name": "Ä"}'), (b'"\xff"', None)])
+def test_a_body_is_read_as_utf_8_or_not_at_all(monkeypatch, sent, body):
+    def succeed(request, timeout):
+        assert (request.get_method(), timeout) == ("GET", 30)
+        return addinfourl(io.BytesIO(sent), {}, request.full_url, 200)
+
+    monkeypatch.setattr(provider_module, "urlopen", succeed)
+    assert http_get(Provider(BASE, token=str).request("A"), 30) == (200, body)
+
+
+def test_a_connection_stops_at_its_first_failure(spark):
+    provider = Provider(BASE, max_connections=2, token=str, transport=lambda request, timeout: (None, None))
+    assert fetch_responses(symbols_frame(spark, *map(str, range(50))), provider, day("01-02")).count() == 2
+
+
+def test_a_live_run_is_adapted_by_the_providers_settings(spark, warehouse):
+    def transport(request, timeout):
+        assert request.full_url == f"{BASE}bars/A?interval=1min&key=made-up" and request.get_header("Venue") == "X"
+        return 200, '{"results": [{"t": 1735828200000, "c": 4, "h": 4}]}'
+
+    provider = Provider(
+        BASE, "/bars/{symbol}", layouts=[COMPACT_LAYOUT], token_parameter="key", token=lambda: "made-up", transport=transport
+    )
+    report = run_live(warehouse, symbols_frame(spark, "A").selectExpr("*", "map('Venue', 'X') AS headers"), provider)
+    assert report.succeeded and report.raw_rows == 1
+    assert rows_of(report.symbol_counts, "symbol", "records") == [("A", 1)]
+    assert rows_of(warehouse.daily_prices.read(), "symbol", "close_price") == [("A", 4)]
+
+
 def test_requests_are_trimmed_limited_and_timed(spark):
     provider = Provider(BASE, max_connections=3, token=str, transport=lambda request, timeout: (200, str(timeout)))
     responses = fetch_responses(symbols_frame(spark, " A\t", "A", "B", " ", None), provider, day("01-02"))

@@ -1,6 +1,7 @@
 """The command line: one command per job. The exit status is 1 if the job failed, for a scheduler to act on."""
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
@@ -15,6 +16,7 @@ from tickbars.plans.warehouse import Warehouse
 from tickbars.quality.data_tests import DataTestsFailed
 from tickbars.quality.loads import ERROR_AFTER, WARN_AFTER, freshness_at
 from tickbars.session import build_session
+from tickbars.sources.layouts import STANDARD_LAYOUT, Layout
 from tickbars.sources.provider import TOKEN_VARIABLE, Provider
 from tickbars.streaming.finalized import FinalizedBars
 from tickbars.streaming.monitors import LoadMonitor, PriceAlerts
@@ -45,6 +47,20 @@ def _hours(text: str) -> timedelta:
     return timedelta(hours=float(text))
 
 
+def _layout(text: str) -> Layout:
+    settings = json.loads(text)
+    return Layout(**settings | {"prices": tuple(settings.get("prices", STANDARD_LAYOUT.prices))})
+
+
+def _layouts(options: Options) -> Sequence[Layout]:
+    return options.layout or [STANDARD_LAYOUT]
+
+
+def _load_time(options: Options) -> datetime | None:
+    """The time as the load begins, unless another is given; None stands for the time at which the job was due."""
+    return None if options.loaded_at == "due" else _moment(options.loaded_at)
+
+
 def _responses(warehouse: Warehouse, options: Options) -> DataFrame:
     """The recorded responses if there are any, else those of the live provider for the run date."""
     spark = warehouse.spark
@@ -54,24 +70,40 @@ def _responses(warehouse: Warehouse, options: Options) -> DataFrame:
         symbols = spark.read.schema(schemas.LISTINGS).parquet(options.listings)
     else:
         symbols = small_frame(spark, [(symbol,) for symbol in options.symbols.split(",")], "symbol string")
-    provider = Provider(options.base_url, max_connections=options.max_connections)
+    provider = Provider(
+        options.base_url,
+        path=options.path,
+        layouts=_layouts(options),
+        token_parameter=options.token_parameter,
+        max_connections=options.max_connections,
+    )
     return extract.fetch_attempts(symbols, provider, options.date)
 
 
 def _run(warehouse: Warehouse, options: Options) -> bool:
     """Extract, load, model and test one run date."""
     responses = _responses(warehouse, options)
-    return _report(
-        daily.run_daily(warehouse, responses, [options.date], gate=not options.no_gate, incremental=options.incremental)
-    )
+    report = daily.run_daily(warehouse, responses, [options.date], layouts=_layouts(options), **_run_options(options))
+    _store_counts(report.symbol_counts, options)
+    return _report(warehouse, report)
 
 
 def _resume(warehouse: Warehouse, options: Options) -> bool:
     """Finish a run that stopped after its extract, without asking the provider."""
-    return _report(daily.resume_daily(warehouse, gate=not options.no_gate, incremental=options.incremental))
+    return _report(warehouse, daily.resume_daily(warehouse, **_run_options(options)))
+
+
+def _run_options(options: Options) -> dict:
+    return {"loaded_at": _load_time(options), "gate": not options.no_gate, "incremental": options.incremental}
 
 
-def _report(report: daily.RunReport) -> bool:
+def _store_counts(counts: DataFrame, options: Options) -> None:
+    if options.counts:
+        counts.write.mode("append").parquet(options.counts)
+
+
+def _report(warehouse: Warehouse, report: daily.RunReport) -> bool:
+    warehouse.publish_views()
     for verdict in report.verdicts:
         log.log(logging.ERROR if verdict.failures else logging.INFO, "%s", verdict)
     log.info("The new fact table was %s", "published" if report.published else "refused")
@@ -80,15 +112,15 @@ def _report(report: daily.RunReport) -> bool:
 
 def _extract(warehouse: Warehouse, options: Options) -> bool:
     """Land one run date."""
-    report = extract.extract_day(warehouse.landing, _responses(warehouse, options), options.date)
-    if options.counts:
-        report.symbol_counts.write.mode("append").parquet(options.counts)
+    report = extract.extract_day(warehouse.landing, _responses(warehouse, options), options.date, _layouts(options))
+    _store_counts(report.symbol_counts, options)
     return True
 
 
 def _load(warehouse: Warehouse, options: Options) -> bool:
     """Append one landed run date to raw."""
-    load.load_day(warehouse, options.date, instant(options.loaded_at) if options.loaded_at else None)
+    loaded_at = _load_time(options)
+    load.load_day(warehouse, options.date, instant(loaded_at) if loaded_at else None)
     return True
 
 
@@ -99,7 +131,7 @@ def _catch_up(warehouse: Warehouse, options: Options) -> bool:
 
 def _backfill(warehouse: Warehouse, options: Options) -> bool:
     """Extract and load a range of run dates from recorded responses."""
-    outcomes = daily.backfill(warehouse, _responses(warehouse, options), options.first, options.last)
+    outcomes = daily.backfill(warehouse, _responses(warehouse, options), options.first, options.last, _layouts(options))
     return not any(outcome.failed_task for outcome in outcomes)
 
 
@@ -112,6 +144,7 @@ def _replay(warehouse: Warehouse, options: Options) -> bool:
 def _models(warehouse: Warehouse, options: Options) -> bool:
     """Rebuild the fact table from all of raw, without testing it."""
     build.run_models(warehouse)
+    warehouse.publish_views()
     return True
 
 
@@ -130,6 +163,19 @@ def _freshness(warehouse: Warehouse, options: Options) -> bool:
     return check.status != "error"
 
 
+def _publish(warehouse: Warehouse, options: Options) -> bool:
+    """Put the staging and daily views and the fact table into the session's catalog, for other SQL readers."""
+    warehouse.publish_views(to_catalog=True)
+    return True
+
+
+def _superseded(warehouse: Warehouse, options: Options) -> bool:
+    """List the folders that only old versions use. They can be removed once no reader is that old."""
+    for folder in warehouse.superseded_folders():
+        print(folder)
+    return True
+
+
 def _compact(warehouse: Warehouse, options: Options) -> bool:
     """Merge the small parts of the raw table into large files."""
     log.info("Merged %d parts", warehouse.raw.compact())
@@ -161,7 +207,9 @@ def _parser() -> argparse.ArgumentParser:
     command("catch-up", _catch_up)
     backfill, replay = command("backfill", _backfill), command("replay", _replay)
     freshness, stream = command("freshness", _freshness), command("stream", _stream)
+    command("publish", _publish)
     command("compact", _compact)
+    command("superseded", _superseded)
 
     for each in (run, land, append):
         each.add_argument("--date", type=date.fromisoformat, default=today(), help="run date; today in UTC by default")
@@ -171,12 +219,17 @@ def _parser() -> argparse.ArgumentParser:
         source.add_argument("--listings", help="Parquet table of the symbols to request")
         source.add_argument("--responses", help="Parquet table of recorded responses, in place of the provider")
         each.add_argument("--base-url", help=f"the provider; executors read its token from {TOKEN_VARIABLE}")
+        each.add_argument("--path", default=Provider.path, help="the request's path, with {symbol} in it")
+        each.add_argument("--token-parameter", help="send the token as this query parameter, not as a bearer header")
         each.add_argument("--max-connections", type=int, default=Provider.max_connections)
+        each.add_argument("--counts", help="Parquet table to which the records per symbol are added")
+    for each in (run, land, backfill):
+        each.add_argument("--layout", type=_layout, action="append", help="a Layout's fields as JSON; may be repeated")
+    for each in (run, resume, append):
+        each.add_argument("--loaded-at", default="now", help="a time, 'now', or 'due' for the run date plus 30 hours")
     for each in (run, resume):
         each.add_argument("--no-gate", action="store_true", help="publish the fact table even if a test fails")
         each.add_argument("--incremental", action="store_true", help="rebuild only the bars that new loads touch")
-    land.add_argument("--counts", help="Parquet table to which the records per symbol are added")
-    append.add_argument("--loaded-at", type=_moment, help="load time or 'now'; by default the run date plus 30 hours")
     backfill.add_argument("--responses", required=True, help="Parquet table of recorded responses")
     backfill.add_argument("--first", type=date.fromisoformat, required=True)
     backfill.add_argument("--last", type=date.fromisoformat, required=True)

@@ -31,7 +31,6 @@ class Candidate:
 def run_models(warehouse: Warehouse) -> None:
     """Rebuild the fact table from all of raw, untested. If this fails, the previous table stays."""
     warehouse.daily_prices.replace(daily_prices(warehouse.raw.read()))
-    warehouse.publish_views()
 
 
 def run_data_tests(warehouse: Warehouse) -> list[Verdict]:
@@ -48,8 +47,7 @@ def _update_audited_prices(warehouse: Warehouse, incremental: bool) -> None:
     table, loads = warehouse.audited_prices, warehouse.raw.version().parts
     raw, folders = warehouse.raw.read(loads), list(loads.values())
     if incremental and table.version().number:
-        reflected = set(table.version().notes["raw_folders"])
-        new_rows = warehouse.raw.read({name: folder for name, folder in loads.items() if folder not in reflected})
+        new_rows = warehouse.raw.read(warehouse.raw.parts_beyond(table.version().notes["raw_folders"]))
         refresh_daily_prices(table, raw, new_rows, data_tests.audited_bars, raw_folders=folders)
     else:
         table.replace(with_average_close(data_tests.audited_bars(current_ticks(raw))), raw_folders=folders)

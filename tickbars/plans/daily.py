@@ -1,15 +1,15 @@
 """The daily job, and its variations for restarts, past dates and replays."""
 
+import logging
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tickbars.functions.times import days_between
+from tickbars.functions.times import days_between, instant, today
 from tickbars.plans.build import build_candidate, publish, run_models
-from tickbars.plans.extract import Extraction, extract_dates
+from tickbars.plans.extract import Extraction, extract_dates, fetch_attempts
 from tickbars.plans.load import (
     FileLoad,
     LoadReport,
@@ -22,6 +22,10 @@ from tickbars.plans.load import (
 )
 from tickbars.plans.warehouse import Warehouse
 from tickbars.quality.data_tests import Verdict
+from tickbars.sources.layouts import STANDARD_LAYOUT, Layout
+from tickbars.sources.provider import Provider
+
+log = logging.getLogger(__name__)
 
 # Called with 'extract', with 'load' after every date, and with 'build' just before publication.
 Progress = Callable[[str], None]
@@ -29,21 +33,24 @@ Progress = Callable[[str], None]
 
 @dataclass(frozen=True)
 class DateOutcome:
-    """How far one run date got: the rows that it added to raw, or the task that failed and why."""
+    """How far one run date got: the rows that it added and raw's size then, or the task that failed and why."""
 
     run_date: date
     rows: int = 0
     failed_task: str | None = None
     problem: str | None = None
+    raw_rows: int | None = None
 
 
 @dataclass(frozen=True)
 class RunReport:
-    """The result of a daily run."""
+    """The result of a daily run. One that extracted also has the landed records per run date and symbol."""
 
     dates: list[DateOutcome]
     verdicts: list[Verdict]
     published: bool
+    raw_rows: int
+    symbol_counts: DataFrame | None = field(default=None, compare=False)
 
     @property
     def tests_passed(self) -> bool:
@@ -68,14 +75,21 @@ class Publication:
     published_bars: int
 
 
-def _outcomes(extractions: Iterable[Extraction], files: Iterable[FileLoad]) -> list[DateOutcome]:
-    unlanded = [DateOutcome(each.run_date, 0, "extract", each.problem) for each in extractions if each.problem]
-    landed = [DateOutcome(file.run_date, file.rows, "load" if file.problem else None, file.problem) for file in files]
-    return sorted(unlanded + landed, key=lambda outcome: outcome.run_date)
+def _outcomes(extractions: Iterable[Extraction], files: Sequence[FileLoad], raw_rows: int) -> list[DateOutcome]:
+    """The outcome of each date, given the size of raw after all the `files`."""
+    outcomes = [DateOutcome(each.run_date, 0, "extract", each.problem) for each in extractions if each.problem]
+    size = raw_rows - sum(file.rows for file in files)
+    for file in files:
+        size += file.rows
+        outcomes.append(DateOutcome(file.run_date, file.rows, "load" if file.problem else None, file.problem, size))
+        log.info("The raw table has %d rows after %s", size, file.run_date)
+    return sorted(outcomes, key=lambda outcome: outcome.run_date)
 
 
-def _load(warehouse: Warehouse, run_dates: Sequence[date], progress: Progress) -> list[FileLoad]:
-    files = prepare_loads(warehouse, run_dates)
+def _load(
+    warehouse: Warehouse, run_dates: Sequence[date], loaded_at: datetime | None, progress: Progress
+) -> list[FileLoad]:
+    files = prepare_loads(warehouse, run_dates, instant(loaded_at) if loaded_at else None)
     for file in files:
         commit_load(warehouse, file)
         if not file.problem:
@@ -83,16 +97,13 @@ def _load(warehouse: Warehouse, run_dates: Sequence[date], progress: Progress) -
     return files
 
 
-def _build(
-    warehouse: Warehouse, dates: list[DateOutcome], gate: bool, incremental: bool, progress: Progress
-) -> RunReport:
+def _build(warehouse: Warehouse, gate: bool, incremental: bool, progress: Progress) -> tuple[list[Verdict], bool]:
     candidate = build_candidate(warehouse, incremental=incremental)
     progress("build")
     published = not (gate and candidate.failures)
     if published:
         publish(warehouse, candidate)
-    warehouse.publish_views()
-    return RunReport(dates, candidate.verdicts, published)
+    return candidate.verdicts, published
 
 
 def run_daily(
@@ -100,29 +111,53 @@ def run_daily(
     responses: DataFrame,
     run_dates: Iterable[date] | None = None,
     *,
+    layouts: Sequence[Layout] = (STANDARD_LAYOUT,),
+    loaded_at: datetime | None = None,
     gate: bool = True,
     incremental: bool = False,
     progress: Progress = lambda task: None,
 ) -> RunReport:
     """Extract, load, model and test. A date that fails adds nothing and does not stop the others.
 
-    With `gate`, the fact table is replaced only if every test passes. With `incremental`, the work
-    follows the size of the new loads and not that of the history. Running a date again grows raw
-    and leaves the fact table as it was.
+    `layouts` say where the provider puts its records and what it calls their fields. A live run passes the
+    time as `loaded_at`, so that a rerun's corrections win; without it, each date is stamped with the time at
+    which its job was due. With `gate`, the fact table is replaced only if every test passes. With
+    `incremental`, the work follows the size of the new loads and not that of the history. Running a date again
+    with the same records grows raw and leaves the fact table as it was.
     """
-    extracted = extract_dates(warehouse.landing, responses, run_dates)
+    extracted = extract_dates(warehouse.landing, responses, run_dates, layouts)
     await_loads(warehouse, extracted.landed)
     progress("extract")
-    files = _load(warehouse, extracted.landed, progress)
-    return _build(warehouse, _outcomes(extracted.dates, files), gate, incremental, progress)
+    files = _load(warehouse, extracted.landed, loaded_at, progress)
+    raw_rows = warehouse.raw.read().count()
+    dates = _outcomes(extracted.dates, files, raw_rows)
+    return RunReport(dates, *_build(warehouse, gate, incremental, progress), raw_rows, extracted.symbol_counts)
+
+
+def run_live(warehouse: Warehouse, symbols: DataFrame, provider: Provider, **options) -> RunReport:
+    """`run_daily` for today, on what a provider answers for the `symbols`, and stamped with the real time."""
+    run_date = today()
+    responses = fetch_attempts(symbols, provider, run_date)
+    return run_daily(warehouse, responses, [run_date], layouts=provider.layouts, loaded_at=datetime.now(UTC), **options)
 
 
 def resume_daily(
-    warehouse: Warehouse, *, gate: bool = True, incremental: bool = False, progress: Progress = lambda task: None
+    warehouse: Warehouse,
+    *,
+    loaded_at: datetime | None = None,
+    gate: bool = True,
+    incremental: bool = False,
+    progress: Progress = lambda task: None,
 ) -> RunReport:
-    """Finish a run that stopped after its extract, from storage alone and without the provider."""
-    files = _load(warehouse, [*awaited_dates(warehouse), *pending_dates(warehouse)], progress)
-    return _build(warehouse, _outcomes([], files), gate, incremental, progress)
+    """Finish a run that stopped after its extract, from storage alone and without the provider.
+
+    `loaded_at` stamps that run's dates. Older ones that raw lacks get their due time, to beat no later revision.
+    """
+    awaited = awaited_dates(warehouse)
+    older = [day for day in pending_dates(warehouse) if day not in awaited]
+    files = _load(warehouse, older, None, progress) + _load(warehouse, awaited, loaded_at, progress)
+    raw_rows = warehouse.raw.read().count()
+    return RunReport(_outcomes([], files, raw_rows), *_build(warehouse, gate, incremental, progress), raw_rows)
 
 
 def run_day_by_day(warehouse: Warehouse, responses: DataFrame) -> Iterator[Publication]:
@@ -142,7 +177,7 @@ def run_day_by_day(warehouse: Warehouse, responses: DataFrame) -> Iterator[Publi
             if files[day].problem:
                 outcome = "load_failed"
             else:
-                candidate = build_candidate(warehouse)
+                candidate = build_candidate(warehouse, incremental=True)
                 outcome = "tests_failed" if candidate.failures else "published"
         if outcome == "published":
             publish(warehouse, candidate, run_date=str(day), bars=candidate.bars)
@@ -157,12 +192,14 @@ def run_day_by_day(warehouse: Warehouse, responses: DataFrame) -> Iterator[Publi
         )
 
 
-def backfill(warehouse: Warehouse, responses: DataFrame, first: date, last: date) -> list[DateOutcome]:
+def backfill(
+    warehouse: Warehouse, responses: DataFrame, first: date, last: date, layouts: Sequence[Layout] = (STANDARD_LAYOUT,)
+) -> list[DateOutcome]:
     """Extract and load a range of past run dates, both ends included, without running the models."""
-    extracted = extract_dates(warehouse.landing, responses, days_between(first, last))
+    extracted = extract_dates(warehouse.landing, responses, days_between(first, last), layouts)
     files = prepare_loads(warehouse, extracted.landed)
     commit_load(warehouse, *files)
-    return _outcomes(extracted.dates, files)
+    return _outcomes(extracted.dates, files, warehouse.raw.read().count())
 
 
 def replay(
@@ -174,6 +211,6 @@ def replay(
     default: ending it sooner can bring back ticks that a later file has revised.
     """
     run_dates = [day for day in warehouse.landing.dates() if first <= day <= last]
-    report = load_dates(warehouse, run_dates, F.lit(loaded_at or datetime.now(UTC)))
+    report = load_dates(warehouse, run_dates, instant(loaded_at or datetime.now(UTC)))
     run_models(warehouse)
     return report

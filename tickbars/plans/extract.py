@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -13,6 +13,7 @@ from tickbars.functions.times import today
 from tickbars.operators.frames import union_all
 from tickbars.schemas import TICK_FIELDS
 from tickbars.sources.landing import Landing
+from tickbars.sources.layouts import STANDARD_LAYOUT, Layout
 from tickbars.sources.provider import Provider, fetch_responses
 from tickbars.sources.responses import (
     MAX_ATTEMPTS,
@@ -45,7 +46,7 @@ class Extraction:
 
 @dataclass(frozen=True)
 class ExtractReport:
-    """The outcome of each run date, and a lazy table of the landed records per requested symbol."""
+    """The outcome of each run date, and a table of the landed records per requested symbol."""
 
     dates: list[Extraction]
     symbol_counts: DataFrame
@@ -83,7 +84,7 @@ def _fetch_until_good(
         if attempts:
             time.sleep(retry_delay.total_seconds())
         attempts.append(materialize(fetch_responses(symbols, provider, run_date, number)))
-        summaries += summarize_attempts(judge_responses(attempts[-1], provider.layout.envelope_key)).collect()
+        summaries += summarize_attempts(judge_responses(attempts[-1], provider.layouts)).collect()
         outcome = _outcome(run_date, summaries)
         if not outcome.problem:
             break
@@ -113,11 +114,14 @@ def fetch_ticks(
     if outcome.problem:
         raise ExtractFailed(f"{run_date}: {outcome.problem}")
     batch = responses.where(F.col("attempt") == outcome.attempt)
-    return ticks_by_layout(batch, [provider.layout], keep=["request_symbol"]).select("request_symbol", *TICK_FIELDS)
+    return ticks_by_layout(batch, provider.layouts, keep=["request_symbol"]).select("request_symbol", *TICK_FIELDS)
 
 
 def extract_dates(
-    landing: Landing, responses: DataFrame, run_dates: Iterable[date] | None = None, envelope_key: str = "data"
+    landing: Landing,
+    responses: DataFrame,
+    run_dates: Iterable[date] | None = None,
+    layouts: Sequence[Layout] = (STANDARD_LAYOUT,),
 ) -> ExtractReport:
     """Land the first wholly good attempt of each run date; by default, of all that `responses` has.
 
@@ -127,27 +131,31 @@ def extract_dates(
     if run_dates is not None:
         run_dates = sorted(set(run_dates))
         responses = responses.where(F.col("run_date").isin(run_dates))
-    attempts = summarize_attempts(judge_responses(responses, envelope_key)).collect()
+    judged = materialize(judge_responses(responses, layouts))
+    attempts = summarize_attempts(judged).collect()
     if run_dates is None:
         run_dates = sorted({attempt.run_date for attempt in attempts})
     outcomes = [_outcome(run_date, attempts) for run_date in run_dates]
 
-    chosen = [f"(DATE'{each.run_date}', {each.attempt})" for each in outcomes if not each.problem]
-    is_chosen = f"(run_date, attempt) IN ({', '.join(chosen)})" if chosen else "false"
-    batch = judge_responses(responses.where(is_chosen), envelope_key)
-    if chosen:
-        landing.write(unnest_records(batch).withColumnRenamed("run_date", "dt"))
+    is_chosen = F.lit(False)
+    for attempt in sorted({each.attempt for each in outcomes if not each.problem}):
+        days = [each.run_date for each in outcomes if each.attempt == attempt]
+        is_chosen |= (F.col("attempt") == attempt) & F.col("run_date").isin(days)
+    if any(not each.problem for each in outcomes):
+        landing.write(unnest_records(responses.where(is_chosen), layouts).withColumnRenamed("run_date", "dt"))
     for each in outcomes:
         if each.problem:
             log.warning("Nothing landed for %s: %s", each.run_date, each.problem)
         else:
             log.info("Landed %d records for %s from attempt %d", each.records, each.run_date, each.attempt)
-    return ExtractReport(outcomes, count_by_symbol(batch))
+    return ExtractReport(outcomes, count_by_symbol(judged.where(is_chosen)))
 
 
-def extract_day(landing: Landing, responses: DataFrame, run_date: date | None = None) -> ExtractReport:
+def extract_day(
+    landing: Landing, responses: DataFrame, run_date: date | None = None, layouts: Sequence[Layout] = (STANDARD_LAYOUT,)
+) -> ExtractReport:
     """Land one run date, by default today in UTC. Raises `ExtractFailed` if nothing lands."""
-    report = extract_dates(landing, responses, [run_date or today()])
+    report = extract_dates(landing, responses, [run_date or today()], layouts)
     (outcome,) = report.dates
     if outcome.problem:
         raise ExtractFailed(f"{outcome.run_date}: {outcome.problem}")

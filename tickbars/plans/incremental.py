@@ -1,52 +1,53 @@
 """Keeping stored tables current at a cost that follows the new rows, not the whole history."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.functions.times import midnight, on_days, utc_date
+from tickbars.functions.times import on_days, utc_date
 from tickbars.models.bars import daily_ohlc
 from tickbars.models.daily_prices import AVERAGE_DAYS, average_close, trailing_days
-from tickbars.models.ticks import clean_rows, latest_versions, with_decimal_prices, with_double_prices, with_trade_date
+from tickbars.models.ticks import clean_rows, latest_versions, staged_ticks, with_trade_date
 from tickbars.operators.frames import union_all
 from tickbars.operators.latest import prefer_new
 from tickbars.schemas import BAR_KEY
 from tickbars.storage.scratch import materialize
-from tickbars.storage.table import FEW_PERIODS, DatedTable, Transform, Version
+from tickbars.storage.table import FEW_PERIODS, DatedTable, LayeredTable, Parts, Transform, Version, by_period
 
 
-def merge_ticks(table: DatedTable, raw_rows: DataFrame, **notes) -> None:
-    """Merge raw rows into a table of staged ticks, rewriting only the weeks that they fall in.
+def merge_ticks(table: LayeredTable, raw_rows: DataFrame, **notes) -> None:
+    """Merge raw rows into a table of staged ticks, at a cost that follows their number.
 
     The stored version of a tick competes with the new ones by the usual order, so batches may come
     in any order and more than once.
     """
+    table.add(staged_ticks(raw_rows), **notes)
 
-    def winners(stored: DataFrame, versions: DataFrame) -> DataFrame:
-        return with_decimal_prices(latest_versions(with_double_prices(stored).unionByName(versions)))
 
-    table.merge(clean_rows(raw_rows), winners, **notes)
-
-
-def merge_new_loads(table: DatedTable, raw: DataFrame) -> list[date]:
+def merge_new_loads(table: LayeredTable, raw: DataFrame, *, by_month: bool = True) -> list[date | None]:
     """Merge the loads that the table has not seen, one commit per UTC month, and return the months.
 
-    Each commit notes the newest load time in it, so a job that was stopped goes on from there.
-    Loads must reach raw in the order of their load times; pass others to `merge_ticks`.
+    Each commit notes how many rows of each day of loading it has merged. Raw only grows, so a day with
+    more rows than that has new loads, whatever their load times, and a job that was stopped goes on from
+    there. Rows without a load time come first, as the month None; without `by_month`, so do all others.
     """
-    merged_until = table.version().notes.get("merged_until")
-    if merged_until is not None:
-        raw = raw.where(f"_ingested_at > timestamp_micros({merged_until})")
-    month = F.trunc(utc_date("_ingested_at"), "month")
-    batches = dict(raw.groupBy(month).agg(F.max(F.unix_micros("_ingested_at"))).collect())
-    if not table.version().number and None in batches:
-        merge_ticks(table, raw.where("_ingested_at IS NULL"))
-    months = sorted(start for start in batches if start)
-    for start in months:
-        batch = raw.where(F.col("_ingested_at").between(midnight(start), F.timestamp_micros(F.lit(batches[start]))))
-        merge_ticks(table, batch, merged_until=batches[start])
+    merged = table.version().notes.get("merged_rows", {})
+    load_day = utc_date("_ingested_at")
+    batches = defaultdict(dict)
+    for day, rows in raw.groupBy(load_day).count().collect():
+        if merged.get(str(day)) != rows:
+            batches[day.replace(day=1) if day and by_month else None][day] = rows
+    months = sorted(batches, key=lambda month: (month is not None, month))
+    for month in months:
+        days = [day for day in batches[month] if day]
+        is_new = on_days("_ingested_at", days) & load_day.isin(days)
+        if None in batches[month]:
+            is_new |= F.isnull("_ingested_at")
+        merged = merged | {str(day): rows for day, rows in batches[month].items()}
+        merge_ticks(table, raw.where(is_new), merged_rows=merged)
     return months
 
 
@@ -86,17 +87,19 @@ def changes_since(table: DatedTable, before: Version, key: Sequence[str], compar
 
     Only the periods that have been rewritten since `before` need comparing.
     """
-    now, old = table.version().parts, before.parts
-    kept = {name: folder for name, folder in now.items() if old.get(name) == folder}
-    added = {name: folder for name, folder in now.items() if name not in old}
-    rewritten = now.keys() - kept.keys() - added.keys()
+    now, old = by_period(table.version().parts), by_period(before.parts)
+    kept = {start for start in now if old.get(start) == now[start]}
+    added = now.keys() - old.keys()
+    rewritten = now.keys() - kept - added
+
+    def read(periods: dict[str, Parts], starts: set[str]) -> DataFrame:
+        return table.read({name: folder for start in sorted(starts) for name, folder in periods[start].items()})
 
     values = f"struct({', '.join(compared)})"
-    old_values = table.read({name: old[name] for name in rewritten}).selectExpr(*key, f"{values} AS old")
+    old_values = read(old, rewritten).selectExpr(*key, f"{values} AS old")
     kind = F.expr(f"CASE WHEN old IS NULL THEN 'inserted' WHEN old = {values} THEN 'unchanged' ELSE 'updated' END")
-    joined = table.read({name: now[name] for name in rewritten}).join(old_values, list(key), "left")
     return union_all([
-        table.read(kept).withColumn("change_kind", F.lit("unchanged")),
-        table.read(added).withColumn("change_kind", F.lit("inserted")),
-        joined.withColumn("change_kind", kind).drop("old"),
+        read(now, kept).withColumn("change_kind", F.lit("unchanged")),
+        read(now, added).withColumn("change_kind", F.lit("inserted")),
+        read(now, rewritten).join(old_values, list(key), "left").withColumn("change_kind", kind).drop("old"),
     ])

@@ -12,16 +12,18 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.functions.times import EPOCH, HOUR, micros
+from tickbars.functions.times import HOUR
 from tickbars.models.daily_prices import daily_prices
 from tickbars.models.ticks import clean_rows, with_trade_date
 from tickbars.operators.frames import small_frame, spread, union_all
 from tickbars.plans import build, daily, extract, incremental, load
-from tickbars.plans.warehouse import DAILY_VIEW, FACT_VIEW, STAGING_VIEW, Warehouse
+from tickbars.plans.warehouse import DAILY_VIEW, STAGING_VIEW, ViewNames, Warehouse
 from tickbars.quality.data_tests import DataTestsFailed
 from tickbars.schemas import BAR_KEY, TICK_KEY, TICK_VALUES
 from tickbars.sources.dataset import read_raw, read_table
+from tickbars.sources.layouts import COMPACT_LAYOUT, STANDARD_LAYOUT
 from tickbars.sources.records import SCHEDULED_DELAY, describe_records, scheduled_load_time
+from tickbars.storage.table import DatedTable
 
 REPLAY_TIME = datetime(2025, 6, 1, tzinfo=UTC)
 
@@ -102,28 +104,49 @@ def catch_up_missing_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staging view over raw, and read it."""
-    Warehouse.in_scratch(spark, data_dir).publish_model_views()
+    Warehouse.in_scratch(spark, data_dir).publish_views()
     return spark.table(STAGING_VIEW)
 
 
 def daily_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view of daily bars over staging, and read it."""
-    Warehouse.in_scratch(spark, data_dir).publish_model_views()
+    Warehouse.in_scratch(spark, data_dir).publish_views()
     return spark.table(DAILY_VIEW)
 
 
 def daily_view_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the views first and load the landed files afterwards; the daily view includes them."""
     warehouse = _with_landed_files(spark, data_dir, with_history=True)
-    warehouse.publish_model_views()
+    warehouse.publish_views()
     load.load_dates(warehouse, warehouse.landing.dates())
     return spark.table(DAILY_VIEW)
 
 
 def build_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the three models, store the fact table and read it back."""
-    build.run_models(Warehouse.in_scratch(spark, data_dir))
-    return spark.table(FACT_VIEW)
+    warehouse = Warehouse.in_scratch(spark, data_dir)
+    build.run_models(warehouse)
+    return warehouse.daily_prices.read()
+
+
+def publish_sql_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the models, let another writer load the landed files, and compare views and fact table in a new session."""
+    names = ViewNames("stg_stock_ticks", "int_daily_ohlc", "fct_stock_prices_daily")
+    publisher = _with_landed_files(spark, data_dir, with_history=True)
+    build.run_models(publisher)
+    publisher.publish_views(names)
+
+    writer = Warehouse(spark.newSession(), publisher.root)
+    load.load_dates(writer, writer.landing.dates())
+
+    reader = spark.newSession()
+    Warehouse(reader, publisher.root).attach_views()
+    ticks = with_trade_date(reader.table(names.staging)).groupBy(*BAR_KEY).agg(F.count("*").alias("staged_ticks"))
+    bars = reader.table(names.daily).selectExpr(*BAR_KEY, "close_price AS view_close", "total_volume AS view_volume")
+    facts = reader.table(names.fact).selectExpr(
+        *BAR_KEY, "true AS in_fact", "close_price AS fact_close", "total_volume AS fact_volume"
+    )
+    return ticks.join(bars, list(BAR_KEY)).join(facts, list(BAR_KEY), "left").fillna({"in_fact": False})
 
 
 def fact_table_after_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,6 +176,15 @@ def daily_elt(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.daily_prices.read().withColumn("tests_passed", F.lit(report.tests_passed))
 
 
+def adapted_provider_elt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`daily_elt` from an empty raw table, set up for both of the provider's layouts, with raw's final size."""
+    warehouse = Warehouse.in_scratch(spark)
+    layouts = (STANDARD_LAYOUT, COMPACT_LAYOUT)
+    report = daily.run_daily(warehouse, _responses(spark, data_dir), layouts=layouts, gate=False)
+    counts = {"tests_passed": F.lit(report.tests_passed), "raw_rows": F.lit(report.raw_rows).cast("long")}
+    return warehouse.daily_prices.read().withColumns(counts)
+
+
 def incremental_daily_elt(spark: SparkSession, data_dir: str) -> DataFrame:
     """`daily_elt` on a warehouse that has been built before, redoing only the bars that the new loads touch."""
     warehouse = Warehouse.in_scratch(spark, data_dir)
@@ -173,18 +205,32 @@ def _stop_after(stop: str) -> daily.Progress:
     return progress
 
 
+def _stop_while_writing(table: DatedTable) -> None:
+    """Make the table's next write end when the bars of only some symbols are in its files."""
+    write = table.write
+
+    def write_some(rows: DataFrame, **options) -> None:
+        write(rows.where("hash(symbol) < 0"), **options)
+        raise _Stopped("write")
+
+    table.write = write_some
+
+
 def daily_elt_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill, whose fact table must equal that of an undisturbed run.
 
-    The job is stopped once landing is written, once the first date is loaded, and once the new fact
-    table is stored but not published. Each restart has nothing but the warehouse's folder.
+    The job is stopped once landing is written, once the first date is loaded, and in the middle of
+    writing the new fact table. Each restart has nothing but the warehouse's folder.
     """
     warehouse = Warehouse.in_scratch(spark)
     with suppress(_Stopped):
         daily.run_daily(warehouse, _responses(spark, data_dir), gate=False, progress=_stop_after("extract"))
-    for stop in ("load", "build"):
-        with suppress(_Stopped):
-            daily.resume_daily(Warehouse(spark, warehouse.root), gate=False, progress=_stop_after(stop))
+    with suppress(_Stopped):
+        daily.resume_daily(Warehouse(spark, warehouse.root), gate=False, progress=_stop_after("load"))
+    with suppress(_Stopped):
+        doomed = Warehouse(spark, warehouse.root)
+        _stop_while_writing(doomed.audited_prices)
+        daily.resume_daily(doomed, gate=False)
     restarted = Warehouse(spark, warehouse.root)
     daily.resume_daily(restarted, gate=False)
     return restarted.daily_prices.read()
@@ -240,7 +286,7 @@ def upsert_staged_ticks(
 ) -> DataFrame:
     """Store the ticks loaded before `start`, merge later loads month by month, and mark what changed."""
     raw, table = read_raw(spark, data_dir), Warehouse.in_scratch(spark).staged_ticks
-    incremental.merge_ticks(table, raw.where(_loaded_before(start)), merged_until=micros(start - EPOCH) - 1)
+    incremental.merge_new_loads(table, raw.where(_loaded_before(start)), by_month=False)
     before = table.version()
     incremental.merge_new_loads(table, raw)
     return incremental.changes_since(table, before, TICK_KEY, TICK_VALUES)

@@ -1,23 +1,33 @@
 """Everything that the jobs store, below one root folder."""
 
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tickbars import schemas
 from tickbars.functions.times import utc_date
-from tickbars.models.bars import daily_ohlc
-from tickbars.models.ticks import current_ticks, staged_ticks
+from tickbars.models.ticks import resolve_staged
+from tickbars.models.views import daily_ohlc_sql, staged_ticks_sql
 from tickbars.quality.data_tests import audit_columns
 from tickbars.sources.dataset import table_path
 from tickbars.sources.landing import Landing
 from tickbars.storage.scratch import scratch_folder
-from tickbars.storage.table import DatedTable, Table
+from tickbars.storage.table import DatedTable, LayeredTable, Table, VersionedTable
 
 STAGING_VIEW = "staged_ticks"
 DAILY_VIEW = "daily_ohlc"
 FACT_VIEW = "daily_prices"
 
 
+class ViewNames(NamedTuple):
+    """The names under which SQL readers find the three models."""
+
+    staging: str = STAGING_VIEW
+    daily: str = DAILY_VIEW
+    fact: str = FACT_VIEW
+
+
 class Warehouse:
     """The landing zone and tables at `root`. A new raw table starts as the Parquet data at `history`.
 
@@ -33,21 +43,53 @@ class Warehouse:
         self.quarantine = Table(spark, f"{root}/quarantine", schemas.QUARANTINE)
         tick_day, bar_day = utc_date("tick_at"), F.col("trade_date")
         audited = f"{schemas.DAILY_PRICES}, {audit_columns()}"
-        self.staged_ticks = DatedTable(spark, f"{root}/staged_ticks", schemas.STAGED_TICKS, tick_day, "week")
+        self.staged_ticks = LayeredTable(
+            spark, f"{root}/staged_ticks", schemas.STAGED_TICKS, tick_day, "week", resolve_staged
+        )
         self.audited_prices = DatedTable(spark, f"{root}/audited_prices", audited, bar_day, "month")
         self.daily_prices = DatedTable(spark, f"{root}/daily_prices", schemas.DAILY_PRICES, bar_day, "month")
+        self._definitions = VersionedTable(spark, f"{root}/views", schema="")
 
     @classmethod
     def in_scratch(cls, spark: SparkSession, data_dir: str | None = None) -> "Warehouse":
         """A new warehouse for a trial run. Its raw table starts as the dataset's, or else empty."""
         return cls(spark, scratch_folder(spark, "warehouse"), data_dir and table_path(data_dir, "raw_ticks"))
 
-    def publish_model_views(self) -> None:
-        """Publish staging and the daily bars as views of raw, which follow every later load."""
-        self.raw.publish_view(STAGING_VIEW, staged_ticks)
-        self.raw.publish_view(DAILY_VIEW, lambda raw: daily_ohlc(current_ticks(raw)))
+    def publish_views(self, names: ViewNames | None = None, *, to_catalog: bool = False) -> None:
+        """Store the definitions of the views, under new `names` or those they had, and attach them."""
+        stored = self._definitions.version().notes
+        names = names or ViewNames(*stored.get("names", ()))
+        views = {names.staging: staged_ticks_sql(self.raw.live_sql()), names.daily: daily_ohlc_sql(names.staging)}
+        if stored != {"names": list(names), "views": views}:
+            self._definitions.commit({}, names=list(names), views=views)
+        self.attach_views(to_catalog=to_catalog)
+
+    def attach_views(self, *, to_catalog: bool = False) -> None:
+        """Make the published models known to this session, or with `to_catalog` to all that share its catalog.
+
+        Staging and the daily bars store no rows and show every finished load, by whichever process. The fact
+        table is attached as it is published now, and follows what is published through this warehouse later.
+        """
+        stored = self._definitions.version().notes
+        if not stored:
+            raise FileNotFoundError(f"No views have been published in {self.root}")
+
+        def define(name: str, query: str) -> None:
+            if to_catalog:
+                # A view in the catalog must not come to depend on a temporary one of the same name.
+                self.spark.catalog.dropTempView(name)
+            self.spark.sql(f"CREATE OR REPLACE {'' if to_catalog else 'TEMPORARY'} VIEW {name} AS {query}")
+
+        def define_fact() -> None:
+            define(ViewNames(*stored["names"]).fact, self.daily_prices.snapshot_sql())
+
+        for name, query in stored["views"].items():
+            define(name, query)
+        define_fact()
+        self.daily_prices.on_commit = define_fact
 
-    def publish_views(self) -> None:
-        """Publish the model views and the stored fact table under their names, for SQL."""
-        self.publish_model_views()
-        self.daily_prices.publish_view(FACT_VIEW)
+    def superseded_folders(self) -> list[str]:
+        """The folders that some version of a table used, and that no current one does."""
+        tables = [self.landing.versions, self.raw, self.quarantine, self.staged_ticks, self.audited_prices, self.daily_prices]
+        current = {folder for table in tables for folder in table.version().parts.values()}
+        return sorted(set().union(*(table.past_folders() for table in tables)) - current)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickbars.operators.frames import small_frame
 from tickbars.storage.files import Folder
+from tickbars.storage.table import VersionedTable
 
 # The name under which a run date's landed records are known, however many part files hold them.
 FILE_NAME = "dt={0}/ticks_{0}.jsonl"
@@ -22,32 +23,38 @@ def source_file(column: str = "dt") -> Column:
 
 
 class Landing:
-    """The landing zone at `root`."""
+    """The landing zone at `root`.
+
+    A date is written to a fresh folder and then shown by a commit, like a part of a table, so that no load can
+    find half of it. Dated folders that another tool has put directly below `root` count as landed too.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.versions = VersionedTable(spark, self.root, "line string")
 
     def write(self, lines: DataFrame) -> None:
         """Land each `line` under its `dt`. Only those dates are replaced, and only if the job succeeds."""
+        folder = self.versions.fresh_folder()
         # JSON treats a carriage return like a line feed, and only the latter would split the line.
         one_line = F.replace("line", F.lit("\n"), F.lit("\r"))
-        (
-            lines.select("dt", one_line)
-            .write.mode("overwrite")
-            .options(partitionOverwriteMode="dynamic", lineSep="\n")
-            .partitionBy("dt")
-            .text(self.root)
-        )
+        lines.select("dt", one_line).write.option("lineSep", "\n").partitionBy("dt").text(folder)
+        self.versions.commit(Folder(self.spark, folder).partitions("dt"))
+
+    def _folders(self) -> dict[str, str]:
+        return Folder(self.spark, self.root).partitions("dt") | self.versions.version().parts
 
     def dates(self) -> list[date]:
         """The landed run dates, in order."""
-        return [date.fromisoformat(day) for day in Folder(self.spark, self.root).partitions("dt")]
+        return sorted(map(date.fromisoformat, self._folders()))
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The `dt` and `line` of the given landed dates, or of all."""
-        folders = [f"{self.root}/dt={day}" for day in (self.dates() if dates is None else dates)]
+        landed = self._folders()
+        folders = list(landed.values()) if dates is None else [landed[str(day)] for day in dates]
         if not folders:
             return small_frame(self.spark, [], "dt date, line string")
-        reader = self.spark.read.schema("line string, dt date").options(basePath=self.root, lineSep="\n")
-        return reader.text(folders).select("dt", "line")
+        lines = self.spark.read.options(lineSep="\n", recursiveFileLookup="true").text(folders)
+        run_date = F.expr("date(left(substring_index(_metadata.file_path, '/dt=', -1), 10))")
+        return lines.select(run_date.alias("dt"), F.col("value").alias("line"))

@@ -1,6 +1,6 @@
 """The shapes in which providers answer."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from tickbars.operators.series import ship_with_tasks
 from tickbars.schemas import RAW_PRICES
@@ -23,6 +23,11 @@ class Layout:
     epoch_units_per_second: int = 1
     iso_times: bool = True
 
+    @property
+    def has_common_fields(self) -> bool:
+        """Whether the records can land as they are, because only the envelope may differ from the standard."""
+        return self == replace(Layout(), envelope_key=self.envelope_key)
+
 
 STANDARD_LAYOUT = Layout()
 COMPACT_LAYOUT = Layout("results", None, "t", ("o", "h", "l", "c"), "v", 1000, iso_times=False)

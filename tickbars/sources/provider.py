@@ -1,7 +1,7 @@
 """Asking the provider's REST service for ticks, from the executors."""
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
@@ -33,10 +33,12 @@ def token_from_environment() -> str:
 
 
 def http_get(request: Request, timeout: float) -> Answer:
-    """The status and body of the answer; both are None if none came."""
+    """The status and body of the answer; both are None if none came, and the body is if it is not UTF-8."""
     try:
         with urlopen(request, timeout=timeout) as response:
-            return response.status, response.read().decode(errors="replace")
+            return response.status, response.read().decode()
+    except UnicodeDecodeError:
+        return response.status, None
     except HTTPError as refusal:
         return refusal.code, None
     except (OSError, HTTPException):
@@ -50,18 +52,19 @@ class Provider:
     base_url: str
     path: str = "/stocks/{symbol}/ticks"
     parameters: dict[str, str] = field(default_factory=lambda: {"interval": "1min"})
-    layout: Layout = STANDARD_LAYOUT
+    layouts: Sequence[Layout] = (STANDARD_LAYOUT,)
     token_parameter: str | None = None
     timeout_seconds: float = 30
     max_connections: int = 8
     token: Callable[[], str] = token_from_environment
     transport: Callable[[Request, float], Answer] = http_get
 
-    def request(self, symbol: str) -> Request:
-        """The request for one symbol's latest ticks."""
+    def request(self, symbol: str, headers: Iterable[tuple[str, str]] = ()) -> Request:
+        """The request for one symbol's latest ticks, with any further headers."""
         in_query = {self.token_parameter: self.token()} if self.token_parameter else {}
         path = self.path.format(symbol=quote(symbol, safe=""))
-        request = Request(f"{self.base_url.rstrip('/')}{path}?{urlencode(self.parameters | in_query)}")
+        url = f"{self.base_url.rstrip('/')}{path}?{urlencode(self.parameters | in_query)}"
+        request = Request(url, headers=dict(headers))
         if not in_query:
             # A redirect to another host must not carry the token along.
             request.add_unredirected_header("Authorization", f"Bearer {self.token()}")
@@ -69,22 +72,29 @@ class Provider:
 
 
 def _ask(provider: Provider, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hand each answer on as it comes, so that a task never holds more than one body."""
+    """Hand each answer on as it comes, so that a task never holds more than one body.
+
+    A failed request loses the whole attempt, so the task stops there and spends no further timeouts.
+    """
     schema = pa.schema({"request_symbol": pa.string(), "status": pa.int32(), "body": pa.string()})
     for batch in batches:
-        for symbol in batch["request_symbol"].to_pylist():
-            status, body = provider.transport(provider.request(symbol), provider.timeout_seconds)
+        for symbol, headers in zip(batch["request_symbol"].to_pylist(), batch["headers"].to_pylist(), strict=True):
+            status, body = provider.transport(provider.request(symbol, headers or ()), provider.timeout_seconds)
             yield pa.record_batch([[symbol], [status], [body]], schema=schema)
+            if status is None or status >= 400:
+                return
 
 
 def fetch_responses(symbols: DataFrame, provider: Provider, run_date: date, attempt: int = 1) -> DataFrame:
     """Request every `symbol` once, over at most `provider.max_connections` connections.
 
-    Failures are rows, not errors, so that the whole attempt can be judged and explained. Every
-    action on the result asks the provider again: store it before using it.
+    A map column `headers`, if there is one, adds to each symbol's request. Failures are rows, not errors, so
+    that the attempt can be explained; a connection asks for nothing after its first. Every action on the
+    result asks the provider again: store it before using it.
     """
+    headers = F.col("headers") if "headers" in symbols.columns else F.lit(None).cast("map<string, string>")
     return (
-        symbols.select(trimmed("symbol").alias("request_symbol"))
+        symbols.select(trimmed("symbol").alias("request_symbol"), headers.alias("headers"))
         .where("request_symbol <> ''")
         .repartition(provider.max_connections)
         .mapInArrow(partial(_ask, provider), "request_symbol string, status int, body string")

@@ -34,7 +34,8 @@ def refused_empty_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every good response, as the line of JSON that would land."""
-    return responses.unnest_records(_judged(spark, data_dir)).select("response_id", "record_index", "line")
+    unnested = responses.unnest_records(read_table(spark, data_dir, "api_responses"))
+    return unnested.select("response_id", "record_index", "line")
 
 
 def map_provider_fields(spark: SparkSession, data_dir: str) -> DataFrame:

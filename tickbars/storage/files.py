@@ -34,6 +34,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(path))
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def partitions(self, column: str) -> dict[str, str]:
         """The paths of the `column=value` folders that Spark wrote here, by value."""
         prefix = f"{column}="

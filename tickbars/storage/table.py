@@ -8,6 +8,7 @@ Each table expects one writer at a time.
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import date, timedelta
@@ -16,6 +17,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickbars.operators.frames import small_frame
 from tickbars.session import configure
@@ -30,6 +32,12 @@ FEW_PERIODS = 12
 # How the names of parts begin that were not appended.
 HISTORY, COMPACTED = "history", "compacted"
 
+# A layer is named by its period, this mark and a number.
+LAYER = "+"
+
+# Layers are folded into their period at this share of its bytes, and into each other at this number.
+FOLD_SHARE, MAX_LAYERS = 0.25, 16
+
 
 @dataclass(frozen=True)
 class Version:
@@ -48,7 +56,7 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.schema = schema
         self._commits = Folder(spark, f"{self.root}/commits")
-        self._views: dict[str, Transform] = {}
+        self.on_commit: Callable[[], None] = lambda: None
         newest = max((name for name in self._commits.names() if name.endswith(".json")), default=None)
         first = Version(parts={HISTORY: history} if history else {})
         self._known = self._read_commit(newest) if newest else first
@@ -73,23 +81,41 @@ class VersionedTable:
             return small_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def publish_view(self, name: str, transform: Transform = lambda rows: rows) -> None:
-        """Publish a session view over the table, which follows every commit made through it."""
-        self._views[name] = transform
-        transform(self.read()).createOrReplaceTempView(name)
+    def _typed_columns(self, value: str = "`{}`") -> str:
+        fields = StructType.fromDDL(self.schema)
+        return ", ".join(f"cast({value.format(each.name)} AS {each.dataType.simpleString()}) AS `{each.name}`" for each in fields)
 
-    def _fresh_folder(self) -> str:
+    def snapshot_sql(self, parts: Parts | None = None) -> str:
+        """`read` as a query, for a view."""
+        folders = (self.version().parts if parts is None else parts).values()
+        if not folders:
+            return f"SELECT {self._typed_columns('NULL')} WHERE false"
+        # One glob over folders with a common parent takes one look at the files' schema, however many they are.
+        names_by_parent = defaultdict(list)
+        for folder in folders:
+            parent, _, name = folder.rstrip("/").rpartition("/")
+            names_by_parent[parent].append(name)
+        paths = (f"{parent}/{{{','.join(names)}}}" for parent, names in names_by_parent.items())
+        return " UNION ALL ".join(f"SELECT {self._typed_columns()} FROM parquet.`{path}`" for path in paths)
+
+    def past_folders(self) -> set[str]:
+        """The folders of all versions, the current one included."""
+        commits = (name for name in self._commits.names() if name.endswith(".json"))
+        return {folder for name in commits for folder in self._read_commit(name).parts.values()}
+
+    def fresh_folder(self) -> str:
+        """A path for new data, where readers do not look before it is committed."""
         return f"{self.root}/data/{uuid4().hex}"
 
     def write(self, rows: DataFrame) -> Parts:
         """Store rows where readers do not look yet."""
-        folder = self._fresh_folder()
+        folder = self.fresh_folder()
         rows.write.parquet(folder)
         return {"all": folder}
 
     def write_split(self, rows: DataFrame, column: str) -> Parts:
         """Like `write`, with one part for each value of `column`, named by that value."""
-        folder = self._fresh_folder()
+        folder = self.fresh_folder()
         rows.write.partitionBy(column).parquet(folder)
         return Folder(self.spark, folder).partitions(column)
 
@@ -100,8 +126,7 @@ class VersionedTable:
         version = Version(current.number + 1, kept | parts, current.notes | notes)
         self._commits.add_text(self._next_commit(), json.dumps(asdict(version)))
         self._known = version
-        for name, transform in self._views.items():
-            self.publish_view(name, transform)
+        self.on_commit()
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Swap the whole content for `rows`."""
@@ -129,9 +154,39 @@ class Table(VersionedTable):
             return 0
         merged = self.write(self.read({name: version.parts[name] for name in names}).hint("rebalance"))
         kept = {name: folder for name, folder in version.parts.items() if name not in names}
-        self.commit({f"{COMPACTED}-{version.number}": merged["all"]} | kept, replace=True)
+        origins = version.notes.get("origins", {}) | {merged["all"]: [version.parts[name] for name in names]}
+        self.commit({f"{COMPACTED}-{version.number}": merged["all"]} | kept, replace=True, origins=origins)
         return len(names)
 
+    def parts_beyond(self, folders: Iterable[str]) -> Parts:
+        """The current parts with rows that none of the `folders` had, whether or not those were compacted since."""
+        version, known = self.version(), set(folders)
+        known |= {merged for merged, origins in version.notes.get("origins", {}).items() if known.issuperset(origins)}
+        return {name: folder for name, folder in version.parts.items() if folder not in known}
+
+    def live_sql(self) -> str:
+        """A query that looks up the newest commit whenever it is analysed, so that a view of it follows all writers.
+
+        Commits are listed before data, and therefore every file of a commit is found.
+        """
+        if not Folder(self.spark, self.root).holds("data"):
+            # Spark takes the columns from a file, so there must be one.
+            self.write(self.read({}))
+        if not self.version().number:
+            self.commit({})
+        appended = f"""
+            SELECT {self._typed_columns()}
+            FROM (
+                SELECT DISTINCT substring_index(folder, '/data/', -1) AS part
+                FROM (SELECT max_by(value, _metadata.file_name) AS newest FROM text.`{self.root}/commits`)
+                LATERAL VIEW explode(from_json(newest, 'parts map<string, string>').parts) AS name, folder
+            ) JOIN (
+                SELECT *, replace(substring_index(_metadata.file_path, '/data/', -1), '/' || _metadata.file_name) AS part
+                FROM parquet.`{self.root}/data` WITH ('recursiveFileLookup' = 'true')
+            ) USING (part)"""
+        history = {name: folder for name, folder in self.version().parts.items() if name == HISTORY}
+        return f"{appended} UNION ALL {self.snapshot_sql(history)}" if history else appended
+
 
 class DatedTable(VersionedTable):
     """A table with one part per week or month of `day`, so that updates rewrite only a few parts."""
@@ -165,3 +220,56 @@ class DatedTable(VersionedTable):
         touched = [start for (start,) in changes.select(self.period_start).distinct().collect()]
         merged = combine(self.read_periods(touched), changes)
         self.commit(self.write(merged, few_periods=len(touched) <= FEW_PERIODS) if touched else {}, **notes)
+
+
+class LayeredTable(DatedTable):
+    """A dated table whose changes are stored as layers, at a cost that follows the changes and not the periods.
+
+    `resolve` turns any number of versions of the rows into one. Reading applies it to the periods that have
+    layers, and a period is folded into one part once its layers have grown to a share of it. However changes
+    trickle in, the rows rewritten therefore stay within a small multiple of the rows added.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, schema: str, day: Column, period: Literal["week", "month"], resolve: Transform
+    ):
+        super().__init__(spark, root, schema, day, period)
+        self.resolve = resolve
+
+    def read(self, parts: Parts | None = None, extra_columns: str = "") -> DataFrame:
+        """The current rows, or those of the given parts, with layers resolved."""
+        periods = by_period(self.version().parts if parts is None else parts).values()
+        plain = {name: folder for own in periods if len(own) == 1 for name, folder in own.items()}
+        layered = {name: folder for own in periods if len(own) > 1 for name, folder in own.items()}
+        rows = super().read(plain, extra_columns)
+        return rows.unionByName(self.resolve(super().read(layered, extra_columns))) if layered else rows
+
+    def add(self, resolved: DataFrame, **notes: Any) -> None:
+        """Lay rows that are resolved among themselves over the table, and fold the periods that are due."""
+        version = self.version()
+        written = self.write(resolved)
+        names = {start: f"{start}{LAYER}{version.number}" if start in version.parts else start for start in written}
+        self.commit({names[start]: folder for start, folder in written.items()}, **notes)
+        self._fold(written)
+
+    def _fold(self, starts: Iterable[str]) -> None:
+        parts = self.version().parts
+        periods, merged, targets = by_period(parts), {}, {}
+        for start in starts:
+            layers = {name: folder for name, folder in periods[start].items() if name != start}
+            layer_bytes = sum(Folder(self.spark, folder).size() for folder in layers.values())
+            if layers and layer_bytes >= FOLD_SHARE * Folder(self.spark, parts[start]).size():
+                merged, targets[start] = merged | periods[start], start
+            elif len(layers) >= MAX_LAYERS:
+                merged, targets[start] = merged | layers, next(iter(layers))
+        if merged:
+            folded = {targets[start]: folder for start, folder in self.write(self.read(merged)).items()}
+            self.commit({name: folder for name, folder in parts.items() if name not in merged} | folded, replace=True)
+
+
+def by_period(parts: Parts) -> dict[str, Parts]:
+    """The parts of a dated table, layers included, by the first day of their period."""
+    periods = defaultdict(dict)
+    for name, folder in parts.items():
+        periods[name.partition(LAYER)[0]][name] = folder
+    return dict(periods)
