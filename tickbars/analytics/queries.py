@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickbars.analytics import indicators, liquidity, market, peers, renames, returns, similarity, sketches
+from tickbars.analytics import backtest, indicators, liquidity, market, peers, renames, returns, similarity, sketches
 from tickbars.models.bars import daily_ohlc, day_bars
 from tickbars.models.closes import daily_volumes
 from tickbars.models.queries import read_daily_closes, read_daily_returns, read_tick_closes, read_ticks
@@ -128,6 +128,14 @@ def continuous_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return renames.continuous_histories(read_daily_closes(spark, data_dir), actions)
 
 
+def backtest_trend_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The value, after costs, of holding every listed company whose price is above its seven-day average."""
+    listed = continuous_histories(spark, data_dir).join(read_table(spark, data_dir, "listings"), "symbol", "semi")
+    prices = listed.withColumnRenamed("adj_close", "price")
+    positions = backtest.trend_positions(prices, read_table(spark, data_dir, "market_calendar"))
+    return backtest.equal_weight_portfolio(positions)
+
+
 def approx_tick_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and upper quantiles of tick volume, per symbol and for the whole market."""
     return sketches.volume_quantiles(read_ticks(spark, data_dir))
