@@ -19,6 +19,7 @@ from tickbars.models.queries import read_ticks
 from tickbars.models.ticks import current_ticks
 from tickbars.operators.frames import small_frame
 from tickbars.sources.dataset import read_table
+from tickbars.sources.dataset import read_raw
 
 CUTOFF = queries.TRAINING_CUTOFF
 
@@ -103,6 +104,15 @@ def test_directions_of_the_dataset_are_calibrated(spark, data_dir):
     assert score.predictions > 200 and score.brier_score < 0.26
 
 
+def test_noise_planted_in_the_dataset_is_predicted_better_than_by_any_constant(spark, data_dir):
+    # Made-up noise on every close, which the next close undoes.
+    noise = "1 + pmod(xxhash64(symbol, timestamp), 1000) / 5000"
+    raw = read_raw(spark, data_dir).withColumn("close", F.expr(f"round(close * ({noise}), 2)"))
+    score = forecasts.score_directions(forecasts.predict_directions(daily_prices(raw), CUTOFF)).first()
+    assert score.accuracy > score.majority_accuracy + 0.05
+    assert score.brier_score < 0.9 * score.majority_accuracy * (1 - score.majority_accuracy)
+
+
 @pytest.mark.parametrize("dataset", ["data_dir", "large_dir"])
 def test_segments_are_tight_and_settled(spark, request, dataset):
     rows = rows_of(queries.segment_symbols(spark, request.getfixturevalue(dataset)))
