@@ -11,8 +11,9 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, in_any_order, odd_rows, prose, text_of, with_clashing_columns
+from tickbars.llm.encoding import Encoder
 from tickbars.llm.seekable import FrameReader
-from tickbars.llm.token_files import Encoder, read_token_files, write_token_files
+from tickbars.llm.token_files import read_token_files, write_token_files
 
 END_ID = 1
 
@@ -34,7 +35,7 @@ def written(spark, tmp_path_factory):
     return folder
 
 
-PIECES = [*" \t\n\v\f\r\x00\x1c\x85\xa0 ́̈ΣςİẞeA9'.é漢😀", "'s", "'ll", "<|endoftext|>", "<|", "word"]
+PIECES = [*" \t\n\v\f\r\x00\x01\x1c\x85\xa0 ́̈ΣςİẞeA9'.é漢😀", "'s", "'ll", "<|endoftext|>", "<|", "word", " Word", " J", ",", "\u030c"]
 
 
 @settings(max_examples=400, deadline=None)

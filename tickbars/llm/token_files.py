@@ -4,10 +4,9 @@ The documents are range-sorted by id, and each task tokenizes its range into fil
 `seekable`. A manifest lists the files in order, with their ranges of ids and where their tokens start.
 """
 
-import json
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain, pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -15,9 +14,9 @@ import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tickbars.llm.arrays import BATCH_BYTES, Words, bounds_of, buffers_of, small_batches
+from tickbars.llm.arrays import BATCH_BYTES, small_batches
+from tickbars.llm.encoding import Encoder
 from tickbars.llm.files import MANIFEST, create_file, fresh_name, open_file, qualified
 from tickbars.llm.frames import stored
 from tickbars.llm.seekable import FrameReader, FrameWriter
@@ -25,92 +24,10 @@ from tickbars.llm.shipping import ship
 
 FILE_BYTES = 256 << 20
 
-# Each worker remembers the ids of this many words of ordinary length.
-CACHED_WORDS, CACHED_WORD_BYTES = 600_000, 64
-
-# Normalizers whose effect on a word does not depend on what lies beyond the white space around it.
-WORDWISE_NORMALIZERS = (
-    {"type": "NFC"},
-    {"type": "Lowercase"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-)
-
-# Pre-tokenizers that drop all white space and keep no piece across it.
-WORDWISE_SPLITTERS = (
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
-    },
-)
-
 FILES = "name string, task int, serial int, first_id long, last_id long, n_tokens long, id_bytes int"
 DOCUMENTS = "doc_id long, start long, n_tokens long, id_bytes int, ids binary"
 
 
-class Encoder:
-    """Turns texts into little-endian ids with a tokenizer of the `tokenizers` library.
-
-    If the tokenizer provably treats each word by itself, distinct words are encoded once and remembered,
-    which gives the same ids many times faster. Any other tokenizer gets whole texts.
-    """
-
-    def __init__(self, definition: str, end_id: int):
-        self._definition = definition
-        self._tokenizer: Tokenizer | None = None
-        self._known: dict[bytes, bytes] = {}
-        self.wordwise = _is_wordwise(json.loads(definition))
-        greatest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-        self.dtype = np.dtype("<u2" if greatest < 1 << 16 else "<u4")
-        self._end = np.array([end_id], self.dtype).tobytes()
-
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        """The ids of each text, followed by the end id. Null counts as empty."""
-        if not self.wordwise:
-            return [ids + self._end for ids in self._encode_each(texts.fill_null("").cast(pa.binary()).to_pylist())]
-        words = Words.of(texts)
-        vocabulary = self._encode_words(words.vocabulary.to_numpy(zero_copy_only=False))
-        data, bounds = buffers_of(pa.array(vocabulary, pa.large_binary()).take(words.codes))
-        return [data[start:stop].tobytes() + self._end for start, stop in pairwise(bounds[words.bounds].tolist())]
-
-    def _encode_words(self, words: np.ndarray) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        missing = [index for index, ids in enumerate(encoded) if ids is None]
-        for index, ids in zip(missing, self._encode_each(words[missing]), strict=True):
-            encoded[index] = ids
-            if len(self._known) < CACHED_WORDS and len(words[index]) <= CACHED_WORD_BYTES:
-                self._known[words[index]] = ids
-        return encoded
-
-    def _encode_each(self, texts: Iterable[bytes]) -> list[bytes]:
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        decoded = [text.decode(errors="replace") for text in texts]
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
-        data = np.fromiter(chain.from_iterable(ids), self.dtype).tobytes()
-        bounds = bounds_of(np.fromiter(map(len, ids), np.int64, len(ids))) * self.dtype.itemsize
-        return [data[start:stop] for start, stop in pairwise(bounds.tolist())]
-
-
-def _is_wordwise(definition: dict) -> bool:
-    """Whether a text's ids are those of its words, one after another."""
-    normalizer, splitter = definition.get("normalizer"), definition.get("pre_tokenizer") or {}
-    normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
-    first, *others = splitter.get("pretokenizers") or [splitter]
-    return (
-        first in WORDWISE_SPLITTERS
-        and all(step in WORDWISE_NORMALIZERS for step in normalizers)
-        and all(step["type"] == "ByteLevel" for step in others)
-        and all(token["content"].split() == [token["content"]] for token in definition.get("added_tokens", []))
-        and not definition["model"].get("dropout")
-    )
-
-
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, file_bytes: int = FILE_BYTES) -> None:
     """Encode every text, append `end_id`, and write the ids in ascending order of `doc_id` to a new folder.
 
