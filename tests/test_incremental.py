@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import day, raw_frame, rows_of, tick
 from tickbars.models.daily_prices import daily_prices
@@ -6,6 +7,7 @@ from tickbars.models.ticks import staged_ticks
 from tickbars.plans import incremental
 from tickbars.plans.warehouse import Warehouse
 from tickbars.storage import table as tables
+from tickbars.storage.cells import CELL, in_cells, with_cell
 
 HISTORY = [
     tick(symbol, f"{date} 10:00", number + 1, high=50, loaded="01-01 06:00")
@@ -86,3 +88,16 @@ def test_late_ticks_rewrite_nothing_until_their_layers_have_grown(spark, warehou
     incremental.merge_ticks(table, versions(20_000, 9))
     assert table.version().parts.keys() == base.keys()
     assert rows_of(table.read()) == rows_of(staged_ticks(raw.union(versions(20_000, 9))))
+
+
+def test_a_late_tick_has_one_page_of_its_day_read(spark, tmp_path):
+    raw = tables.CellTable(spark, str(tmp_path))
+    rows = spark.range(0, 300_000, 1, 1).select(
+        F.expr("'s' || id % 1000 AS symbol"), F.expr("timestamp_seconds(1735776000 + id div 1000) AS timestamp")
+    )
+    raw.append(rows)
+    late = with_cell(raw_frame(spark, [tick(" S7", "01-02 10:00")])).first()[CELL]
+    found = raw.read().where(in_cells([late])).select("symbol")
+    assert [row.symbol for row in found.collect()].count("s7") == 300
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 40_000

@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tickbars.models.ticks import clean_rows, latest_versions, staged_ticks, wit
 from tickbars.operators.frames import union_all
 from tickbars.operators.latest import prefer_new
 from tickbars.schemas import BAR_KEY
+from tickbars.storage.cells import CELL, cell_of, in_cells
 from tickbars.storage.scratch import materialize
 from tickbars.storage.table import FEW_PERIODS, DatedTable, LayeredTable, Parts, Transform, Version, by_period
 
@@ -56,16 +58,18 @@ def refresh_daily_prices(
 ) -> None:
     """Correct the fact table for `new_rows`, which `raw` must already hold. Repeating it changes nothing.
 
-    A revision can lower a high, so the touched bars are built again from their own rows of raw.
+    A revision can lower a high, so the touched bars are built again from their own rows of raw,
+    which are looked for in their cells if raw has such, and else on their days.
     Averages are refreshed for those bars and the six days after them, and only the months that
     hold such days are rewritten. `bars_of` makes the table's bars from ticks.
     """
     touched = materialize(with_trade_date(clean_rows(new_rows)).select(*BAR_KEY).distinct())
-    days = [day for (day,) in touched.select("trade_date").distinct().collect()]
+    cells_by_day = touched.groupBy("trade_date").agg(F.collect_set(cell_of(*map(F.col, BAR_KEY))))
+    days = dict(cells_by_day.collect())
     if not days:
         return
-    of_those_days = with_trade_date(clean_rows(raw.where(on_days("timestamp", days))))
-    own_rows = of_those_days.join(touched, list(BAR_KEY), "semi")
+    nearby = in_cells(chain(*days.values())) if CELL in raw.columns else on_days("timestamp", days)
+    own_rows = with_trade_date(clean_rows(raw.where(nearby))).join(touched, list(BAR_KEY), "semi")
     rebuilt = bars_of(latest_versions(own_rows))
 
     reach = AVERAGE_DAYS - 1

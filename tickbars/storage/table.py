@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickbars.operators.frames import small_frame
+from tickbars.schemas import RAW_TICKS
 from tickbars.session import configure
+from tickbars.storage.cells import CELL, with_cell
 from tickbars.storage.files import Folder
 
 Parts = dict[str, str]
@@ -82,8 +84,8 @@ class VersionedTable:
         return self.spark.read.schema(schema).parquet(*folders)
 
     def _typed_columns(self, value: str = "`{}`") -> str:
-        fields = StructType.fromDDL(self.schema)
-        return ", ".join(f"cast({value.format(each.name)} AS {each.dataType.simpleString()}) AS `{each.name}`" for each in fields)
+        types = {each.name: each.dataType.simpleString() for each in StructType.fromDDL(self.schema)}
+        return ", ".join(f"cast({value.format(name)} AS {kind}) AS `{name}`" for name, kind in types.items())
 
     def snapshot_sql(self, parts: Parts | None = None) -> str:
         """`read` as a query, for a view."""
@@ -181,13 +183,25 @@ class Table(VersionedTable):
                 FROM (SELECT max_by(value, _metadata.file_name) AS newest FROM text.`{self.root}/commits`)
                 LATERAL VIEW explode(from_json(newest, 'parts map<string, string>').parts) AS name, folder
             ) JOIN (
-                SELECT *, replace(substring_index(_metadata.file_path, '/data/', -1), '/' || _metadata.file_name) AS part
+                SELECT *,
+                    replace(substring_index(_metadata.file_path, '/data/', -1), '/' || _metadata.file_name) AS part
                 FROM parquet.`{self.root}/data` WITH ('recursiveFileLookup' = 'true')
             ) USING (part)"""
         history = {name: folder for name, folder in self.version().parts.items() if name == HISTORY}
         return f"{appended} UNION ALL {self.snapshot_sql(history)}" if history else appended
 
 
+class CellTable(Table):
+    """A table of raw rows whose files are sorted by cell, compacted ones too."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, f"{RAW_TICKS}, {CELL} bigint")
+
+    def write(self, rows: DataFrame) -> Parts:
+        """Store rows with their cells. Each task sorts its own, so this takes no shuffle."""
+        return super().write(with_cell(rows).sortWithinPartitions(CELL))
+
+
 class DatedTable(VersionedTable):
     """A table with one part per week or month of `day`, so that updates rewrite only a few parts."""
 
@@ -231,7 +245,9 @@ class LayeredTable(DatedTable):
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: str, day: Column, period: Literal["week", "month"], resolve: Transform
+        self, spark: SparkSession, root: str, schema: str, day: Column, period: Literal[
+            "week", "month"
+        ], resolve: Transform
     ):
         super().__init__(spark, root, schema, day, period)
         self.resolve = resolve

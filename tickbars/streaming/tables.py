@@ -7,7 +7,7 @@ from tickbars import schemas
 from tickbars.plans.incremental import merge_ticks, refresh_daily_prices
 from tickbars.plans.load import load_valid_lines
 from tickbars.plans.warehouse import Warehouse
-from tickbars.storage.table import Table
+from tickbars.storage.table import CellTable, Table
 from tickbars.streaming.job import StreamJob
 
 
@@ -42,14 +42,16 @@ class StagedTicks(StreamJob):
 
 
 class DailyPrices(StreamJob):
-    """Keeps the fact table `prices` equal to a full rebuild, as late and revised ticks come in."""
+    """Keeps the fact table `prices` equal to a full rebuild, as late and revised ticks come in.
+
+    The rows received are kept by cell, so a late tick has only its own day and bucket of symbols read again.
+    """
 
     input_schema = schemas.RAW_TICKS
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        warehouse = Warehouse(spark, root)
-        self.raw, self.prices = warehouse.raw, warehouse.daily_prices
+        self.raw, self.prices = CellTable(spark, f"{self.root}/raw_cells"), Warehouse(spark, root).daily_prices
 
     def growing_tables(self) -> list[Table]:
         return [self.raw]
