@@ -71,7 +71,10 @@ def test_records_land_whole_and_on_one_line_each(spark, warehouse):
 
 
 @settings(max_examples=2000, deadline=None)
-@given(st.lists(st.sampled_from(['"data"', '"x"', *"{{}}[[]],,::1 \n", "null", "-0.5e3", '"]"']), max_size=9), st.integers(0, 3))
+@given(
+    st.lists(st.sampled_from(['"data"', '"x"', *"{{}}[[]],,::1 \n", "null", "-0.5e3", '"]"']), max_size=9),
+    st.integers(0, 3),
+)
 def test_the_scanner_agrees_with_a_whole_parse(pieces, frame):
     body = ["%s", '{"data":%s}', '{"data":[%s]}', '{"x":1,%s}'][frame] % "".join(pieces)
     try:
@@ -88,7 +91,9 @@ def test_the_scanner_agrees_with_a_whole_parse(pieces, frame):
 
 def test_extreme_values_land_as_they_were_sent(spark, warehouse):
     records = ['{"close": 1e400}', '{"volume": ' + "7" * 42 + "}", '{"symbol": "\\ud800"}', "1.10"]
-    extract_dates(warehouse.landing, responses_frame(spark, [answer("01-02", body=f'{{"data": [{",".join(records)}]}}')]))
+    extract_dates(
+        warehouse.landing, responses_frame(spark, [answer("01-02", body=f'{{"data": [{",".join(records)}]}}')])
+    )
     assert rows_of(warehouse.landing.read(), "line") == sorted((line,) for line in records)
 
 
@@ -110,7 +115,9 @@ def test_another_layout_lands_under_the_common_names(spark, warehouse):
     body = '{"data": [5], "results": [{"t": 1735828200500, "c": "4.5", "v": 1.5, "extra": 1}, 7]}'
     answers = [answer("01-02", symbol=" q", body=body), answer("01-03", body='{"results": [7]}')]
     answers += [answer("01-04", body='{"data": [5], "results": null}')]
-    report = extract_dates(warehouse.landing, responses_frame(spark, answers), layouts=[STANDARD_LAYOUT, COMPACT_LAYOUT])
+    report = extract_dates(
+        warehouse.landing, responses_frame(spark, answers), layouts=[STANDARD_LAYOUT, COMPACT_LAYOUT]
+    )
     assert [each.records for each in report.dates] == [2, 0, 0]
     blank = dict.fromkeys(["open", "high", "low", "volume"])
     assert [json.loads(line) for (line,) in rows_of(warehouse.landing.read(), "line")] == [

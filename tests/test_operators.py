@@ -95,7 +95,11 @@ def test_five_busy_minutes_of_one_symbol_spread_over_the_tasks(spark):
     ticks = spark.range(60_000).selectExpr("'HOT' AS symbol", "timestamp_micros(id * 5000) AS tick_at", "id AS value")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        found = with_neighbours(ticks, "value", 2).selectExpr("spark_partition_id() AS task", "value", "before").collect()
+        found = (
+            with_neighbours(ticks, "value", 2)
+            .selectExpr("spark_partition_id() AS task", "value", "before")
+            .collect()
+        )
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert all(row.before == [row.value - 1, row.value - 2] for row in found if row.value > 1)

@@ -81,7 +81,9 @@ def test_the_largest_prices_are_staged(spark):
 
 @pytest.mark.parametrize("misprint", [1e22, 9e28])
 def test_a_huge_misprint_passes_through_models_and_analyses(spark, tmp_path, misprint):
-    rows = [tick("A", f"01-{number:02} 10:0{minute}", 10 - number / 10) for number in range(1, 26) for minute in range(5)]
+    rows = [
+        tick("A", f"01-{number:02} 10:0{minute}", 10 - number / 10) for number in range(1, 26) for minute in range(5)
+    ]
     raw, huge = raw_frame(spark, [*rows, tick("A", "01-12 10:05", misprint, open=9)]), Decimal(repr(misprint))
     bar = daily_prices(raw).where("trade_date = '2025-01-12'").first()
     with localcontext(prec=80):
@@ -89,7 +91,9 @@ def test_a_huge_misprint_passes_through_models_and_analyses(spark, tmp_path, mis
     assert float(bar.close_price_7d_avg) == pytest.approx(misprint / 7)
 
     closes = daily_closes(raw)
-    assert rows_of(indicators.average_crossovers(closes), "trade_date", "signal") == [(day("01-12"), "up"), (day("01-19"), "down")]
+    assert rows_of(indicators.average_crossovers(closes), "trade_date", "signal") == [
+        (day("01-12"), "up"), (day("01-19"), "down")
+    ]
     assert (day("01-12"), "peak", huge) in rows_of(indicators.trend_swings(closes), "turn_date", "kind", "close_price")
     assert rows_of(returns.max_drawdown(closes), "peak_date", "trough_date") == [(day("01-12"), day("01-25"))]
     assert rows_of(price_spikes(current_closes(raw)), "close_price") == [(huge,)]

@@ -85,7 +85,9 @@ def test_a_live_run_is_adapted_by_the_providers_settings(spark, warehouse):
         return 200, '{"results": [{"t": 1735828200000, "c": 4, "h": 4}]}'
 
     provider = Provider(
-        BASE, "/bars/{symbol}", layouts=[COMPACT_LAYOUT], token_parameter="key", token=lambda: "made-up", transport=transport
+        BASE, "/bars/{symbol}", layouts=[
+            COMPACT_LAYOUT
+        ], token_parameter="key", token=lambda: "made-up", transport=transport
     )
     report = run_live(warehouse, symbols_frame(spark, "A").selectExpr("*", "map('Venue', 'X') AS headers"), provider)
     assert report.succeeded and report.raw_rows == 1

@@ -21,7 +21,9 @@ def average_crossovers(closes: DataFrame, short_days: int = 7, long_days: int =
     decimals, so that no rounding can make or hide a crossing.
     """
     parts = {"whole": "decimal(33,0)", "fraction": "bigint"}
-    split = closes.selectExpr("*", f"{whole_part('close_price')} AS whole", f"{fraction_part('close_price')} AS fraction")
+    split = closes.selectExpr(
+        "*", f"{whole_part('close_price')} AS whole", f"{fraction_part('close_price')} AS fraction"
+    )
     totals, averages = {}, []
     for name, days in (("short", short_days), ("long", long_days)):
         totals |= {f"{name}_{part}": F.sum(part).over(trailing_days(days)).cast(kind) for part, kind in parts.items()}

@@ -21,7 +21,9 @@ def with_neighbours(
     inside a chunk of time find their neighbours in that chunk's own lane. The others share one lane
     for the day, to which no chunk adds more than `4 * reach` ticks. Across days, the same is done again.
     """
-    lanes = ticks.withColumns({"_lane": F.lit(None).cast("struct<span: long, start: timestamp>"), "_at_home": F.lit(True)})
+    lanes = ticks.withColumns(
+        {"_lane": F.lit(None).cast("struct<span: long, start: timestamp>"), "_at_home": F.lit(True)}
+    )
     for span in [chunk] if same_day else [chunk, DAY]:
         lanes = _branch_off(lanes, span, reach)
     in_lane = Window.partitionBy("symbol", "_day", "_lane").orderBy("tick_at")

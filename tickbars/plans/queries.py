@@ -130,7 +130,7 @@ def build_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_sql_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the models, let another writer load the landed files, and compare views and fact table in a new session."""
+    """Publish the models, let another writer load the landed files, and read all three in a new session."""
     names = ViewNames("stg_stock_ticks", "int_daily_ohlc", "fct_stock_prices_daily")
     publisher = _with_landed_files(spark, data_dir, with_history=True)
     build.run_models(publisher)

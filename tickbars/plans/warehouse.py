@@ -90,6 +90,8 @@ class Warehouse:
 
     def superseded_folders(self) -> list[str]:
         """The folders that some version of a table used, and that no current one does."""
-        tables = [self.landing.versions, self.raw, self.quarantine, self.staged_ticks, self.audited_prices, self.daily_prices]
+        tables = [
+            self.landing.versions, self.raw, self.quarantine, self.staged_ticks, self.audited_prices, self.daily_prices
+        ]
         current = {folder for table in tables for folder in table.version().parts.values()}
         return sorted(set().union(*(table.past_folders() for table in tables)) - current)
