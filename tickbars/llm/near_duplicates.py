@@ -18,10 +18,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.llm.arrays import Words, lists_of, small_batches
+from tickbars.llm.arrays import Words, group, lists_of, small_batches
 from tickbars.llm.bag_minhash import bag_signatures, link_similar, shingle_bags
 from tickbars.llm.frames import row_fingerprint, stored, unpack_row, whole_row
 from tickbars.operators.graphs import connected_components
@@ -32,6 +33,9 @@ BLOCK_WORDS, NODE_WORDS = 128_000, 250
 # The chance that a similar pair shares too few slots to stay in the last step.
 SLOT_MISS = 1e-6
 
+# One task looks for lone points among this many. A point with several holders has this in place of a node.
+PART_POINTS, SHARED = 2_000_000, -1
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -165,10 +169,35 @@ def _open_buckets(members: DataFrame) -> DataFrame:
 
 def _hopeful(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes that share enough slots with the others, taken together, to be similar to one of them."""
-    slots = stored(nodes.select("node", "signature")).select("node", F.explode("signature").alias("point"))
-    alone = slots.groupBy("point").agg(F.min("node").alias("node"), F.count("*").alias("holders")).where("holders = 1")
-    hopeless = alone.groupBy("node").count().where(F.col("count") > similarity.slots - similarity.least_shared_slots)
-    return nodes.select("node").join(hopeless, "node", "anti")
+    signatures = stored(nodes.select("node", "signature"))
+    parts = math.ceil(signatures.count() * similarity.slots / PART_POINTS)
+    dealt = signatures.mapInArrow(partial(_deal_points, parts=parts), "part long, points array<long>, holders array<long>")
+    lone = dealt.groupBy("part").applyInArrow(_count_lone_points, "node long, points long")
+    hopeless = lone.groupBy("node").agg(F.sum("points").alias("points"))
+    hopeless = hopeless.where(F.col("points") > similarity.slots - similarity.least_shared_slots)
+    return signatures.select("node").join(hopeless, "node", "anti")
+
+
+def _lone_holders(points: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct points, each with its only holder or else `SHARED`."""
+    firsts, groups = group(points)
+    return points[firsts], np.where(np.bincount(groups) == 1, holders[firsts], SHARED)
+
+
+def _deal_points(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """One row for each batch and part. A point that the batch has many times is sent once."""
+    for batch in batches:
+        points = batch["signature"].flatten().to_numpy()
+        points, holders = _lone_holders(points, np.repeat(batch["node"].to_numpy(), len(points) // len(batch)))
+        order = np.argsort(points % parts)
+        filled, starts = np.unique(points[order] % parts, return_index=True)
+        columns = (lists_of(pa.array(values[order]), np.append(starts, len(order))) for values in (points, holders))
+        yield pa.record_batch([filled, *columns], ["part", "points", "holders"])
+
+
+def _count_lone_points(part: pa.Table) -> pa.Table:
+    holders = _lone_holders(*(pc.list_flatten(part[name]).to_numpy() for name in ("points", "holders")))[1]
+    return pa.table(list(np.unique(holders[holders != SHARED], return_counts=True)), ["node", "points"])
 
 
 def _tiles(members: DataFrame, block_words: int) -> DataFrame:
