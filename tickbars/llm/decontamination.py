@@ -1,7 +1,7 @@
 """Finding benchmark passages in a corpus with Wu-Manber search.
 
 The benchmark's windows become patterns that every task holds, so the corpus is scanned where it lies and
-never shuffled. A benchmark too large to broadcast is searched part by part, with the same result.
+not shuffled. A benchmark too large to broadcast takes a scan for each part and one join, with the same result.
 """
 
 import math
@@ -20,6 +20,7 @@ from tickbars.llm.arrays import Words, bounds_of, covered, expand, lists_of, sma
 from tickbars.llm.frames import stored, unpack_row, whole_row, with_running_sum
 from tickbars.llm.shipping import ship
 from tickbars.llm.wu_manber import PatternSet
+from tickbars.operators.frames import union_all
 
 WINDOW_WORDS = 13
 
@@ -67,7 +68,9 @@ class BenchmarkIndex:
         return hit, lists_of(self.item_ids.take(items), np.searchsorted(texts, np.arange(len(words.bounds))))
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, part_bytes: int = PART_BYTES) -> DataFrame:
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, part_bytes: int = PART_BYTES
+) -> DataFrame:
     """Add `n_words`, `n_hit`, the `hit_spans` in words, the sorted `item_ids` found, and `contaminated`.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. A window is
@@ -78,7 +81,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     null and repeated ids do not matter. An item with a null id hits words but is not listed, and a repeated
     item id is listed once. An empty benchmark hits nothing, and an empty table gives no rows.
     """
-    return unpack_row(_search(docs, benchmark, window, part_bytes), [*StructType.fromDDL(FINDINGS).names, "contaminated"])
+    return unpack_row(
+        _search(docs, benchmark, window, part_bytes), [*StructType.fromDDL(FINDINGS).names, "contaminated"]
+    )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -87,12 +92,24 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
 
 
 def _search(docs: DataFrame, benchmark: DataFrame, window: int, part_bytes: int) -> DataFrame:
-    rows = docs.select(whole_row(docs))
-    schema = StructType([*rows.schema, *StructType.fromDDL(FINDINGS)])
-    for number, part in enumerate(_parts(benchmark, part_bytes)):
+    def scanned(rows: DataFrame, part: DataFrame) -> DataFrame:
         index = ship(docs.sparkSession, BenchmarkIndex(part.toArrow(), window))
-        rows = (stored(rows) if number else rows).mapInArrow(partial(_scan, index=index), schema)
-    return rows.withColumns({
+        return rows.mapInArrow(
+            partial(_scan, index=index), StructType([rows.schema["row"], *StructType.fromDDL(FINDINGS)])
+        )
+
+    *earlier, last = _parts(benchmark, part_bytes)
+    rows = docs.select(whole_row(docs))
+    if earlier:
+        # Only the findings of each part are stored, once per distinct text, and the last scan adds them up.
+        texts, digest = docs.select(F.struct("text").alias("row")), F.sha2("row.text", 256).alias("digest")
+        lists = ("hit_spans", "item_ids")
+        found = union_all(
+            [stored(scanned(texts, part).where("n_hit > 0").select(digest, *lists).distinct()) for part in earlier]
+        )
+        merged = found.groupBy("digest").agg(*(F.flatten(F.collect_list(name)).alias(name) for name in lists))
+        rows = rows.select("row", digest).join(stored(merged), "digest", "left")
+    return scanned(rows, last).withColumns({
         "item_ids": F.sort_array(F.array_distinct(F.array_compact("item_ids"))),
         "contaminated": (F.col("n_hit") > 0) & (WORDS_PER_HIT * F.col("n_hit") >= F.col("n_words")),
     })
@@ -117,10 +134,12 @@ def _scan(batches: Iterator[pa.RecordBatch], index: Broadcast) -> Iterator[pa.Re
         hit, item_ids = index.value.search(words)
         if "hit_spans" in batch.schema.names:
             spans = batch["hit_spans"].flatten()
-            offsets = np.repeat(words.bounds[:-1], pc.list_value_length(batch["hit_spans"]).to_numpy())
-            hit |= covered(len(hit), offsets + spans.field("start").to_numpy(), offsets + spans.field("stop").to_numpy())
+            offsets = np.repeat(words.bounds[:-1], pc.list_value_length(batch["hit_spans"]).fill_null(0).to_numpy())
+            hit |= covered(
+                len(hit), offsets + spans.field("start").to_numpy(), offsets + spans.field("stop").to_numpy()
+            )
             both = zip(batch["item_ids"].to_pylist(), item_ids.to_pylist(), strict=True)
-            item_ids = pa.array([earlier + now for earlier, now in both], item_ids.type)
+            item_ids = pa.array([(earlier or []) + now for earlier, now in both], item_ids.type)
         yield pa.record_batch(
             [batch["row"], words.counts, words.per_text(hit), words.spans(hit), item_ids],
             ["row", "n_words", "n_hit", "hit_spans", "item_ids"],
