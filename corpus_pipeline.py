@@ -4,6 +4,8 @@ Each stage takes what its predecessor kept, and is stored before the next one re
 a part of one stage at most. What nulls, repeated rows and empty tables give is stated by each stage's operator.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickbars.llm.decontamination import drop_contaminated
@@ -12,7 +14,8 @@ from tickbars.llm.mixing import cyclic_weights, mix_documents
 from tickbars.llm.near_duplicates import drop_near_duplicates
 from tickbars.llm.quality_classifier import drop_low_quality
 from tickbars.llm.queries import MIX, SHARDS, SOURCE_WEIGHTS, quality_model, read_corpus_table
-from tickbars.llm.sharding import assign_shards
+from tickbars.llm.sharding import assign_shards, write_shards
+from tickbars.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +58,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline on a dataset and write its shards."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("dataset", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    options = parser.parse_args(arguments)
+    write_shards(run(build_session(), options.dataset), options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -40,7 +40,9 @@ def test_every_stage_takes_effect(spark, data_dir):
     assert all(rows.schema == docs.schema for name, rows in results.items() if name != "sharding")
     assert set(docs.collect()) > set(good) > set(distinct) > set(clean) >= set(mixed)
     assert len(clean) > 0.6 * docs.count() and len({row.text for row in distinct}) == len(distinct)
-    contaminated = {row.doc_id for row in queries.benchmark_contamination(spark, data_dir).where("contaminated").collect()}
+    contaminated = {
+        row.doc_id for row in queries.benchmark_contamination(spark, data_dir).where("contaminated").collect()
+    }
     assert {row.doc_id for row in clean} == {row.doc_id for row in distinct} - contaminated
     assert max(Counter(mixed).values()) == 2
     assert in_any_order(row[:-3] for row in sharded) == in_any_order(mixed)
@@ -49,7 +51,9 @@ def test_every_stage_takes_effect(spark, data_dir):
 
 def test_odd_rows_pass_through_all_stages(spark, tmp_path):
     documents(spark, []).selectExpr("doc_id", "1 AS quality").write.parquet(f"{tmp_path}/labels.parquet")
-    documents(spark, [(1, "two words")]).toDF("item_id", "text", "source").write.parquet(f"{tmp_path}/benchmark.parquet")
+    documents(spark, [(1, "two words")]).toDF("item_id", "text", "source").write.parquet(
+        f"{tmp_path}/benchmark.parquet"
+    )
     docs = with_clashing_columns(documents(spark, odd_rows()))
     results = stage_results(spark, docs, str(tmp_path))
     assert [rows.count() for rows in results.values()][:3] == [12, 9, 8]
@@ -58,6 +62,9 @@ def test_odd_rows_pass_through_all_stages(spark, tmp_path):
 
 
 def test_an_empty_corpus_gives_no_shards(spark, tmp_path):
-    for name, columns in {"documents": "doc_id text source", "labels": "doc_id quality x", "benchmark": "item_id text x"}.items():
+    for name, columns in {
+        "documents": "doc_id text source", "labels": "doc_id quality x", "benchmark": "item_id text x"
+    }.items():
         documents(spark, []).toDF(*columns.split()).write.parquet(f"{tmp_path}/{name}.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    corpus_pipeline.main([str(tmp_path), f"{tmp_path}/shards"])
+    assert spark.read.schema("doc_id long").parquet(f"{tmp_path}/shards").collect() == []
