@@ -41,13 +41,18 @@ def test_pages_are_described_from_the_archive(spark, archive):
     expected = []
     for page_id, html, _ in PAGES:
         payload, original = (html or "").encode(), refers_to.get((page_id, html))
-        expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), "revisit" if original else "response", original))
-    assert in_any_order(archived_pages(read_archive(spark, archive)).drop("url", "record_id").collect()) == in_any_order(expected)
+        expected.append(
+            (page_id, len(payload), hashlib.sha1(payload).hexdigest(), "revisit" if original else "response", original)
+        )
+    described = archived_pages(read_archive(spark, archive)).drop("url", "record_id")
+    assert in_any_order(described.collect()) == in_any_order(expected)
 
 
 def test_each_payload_is_stored_once_and_records_come_back_exactly(spark, archive):
     assert spark.read.parquet(f"{archive}/payloads").count() == len({html or "" for _, html, _ in PAGES})
-    assert in_any_order(read_archive(spark, archive).collect()) == in_any_order(page_records(pages(spark, PAGES)).collect())
+    assert in_any_order(read_archive(spark, archive).collect()) == in_any_order(
+        page_records(pages(spark, PAGES)).collect()
+    )
     for (record,) in read_archive(spark, archive).select(record_bytes()).collect():
         header, rest = record.split(b"\r\n\r\n", 1)
         assert header.startswith(b"WARC/1.1\r\n") and header.count(b"\nWARC-Type") == 1
@@ -57,7 +62,8 @@ def test_each_payload_is_stored_once_and_records_come_back_exactly(spark, archiv
 def test_warc_files_survive_the_round_trip(spark, archive, tmp_path):
     records = read_archive(spark, archive)
     write_warc_files(records, str(tmp_path / "warc"))
-    assert in_any_order(read_warc_files(written_warc_files(spark, str(tmp_path / "warc"))).collect()) == in_any_order(records.collect())
+    parsed = read_warc_files(written_warc_files(spark, str(tmp_path / "warc")))
+    assert in_any_order(parsed.collect()) == in_any_order(records.collect())
 
     # A plain file, cut off on purpose.
     (tmp_path / "cut.warc").write_bytes(gzip.decompress(next(tmp_path.glob("warc/*.gz")).read_bytes())[:-9])

@@ -64,7 +64,9 @@ def test_findings_match_brute_force_in_one_part_or_many(spark, part_bytes):
         (6, text_of(long[7:14])),
         *odd_rows(),
     ]
-    found = find_contamination(with_clashing_columns(documents(spark, rows, 1)), benchmark(spark, items), part_bytes=part_bytes)
+    found = find_contamination(
+        with_clashing_columns(documents(spark, rows, 1)), benchmark(spark, items), part_bytes=part_bytes
+    )
     columns = found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated")
     assert in_any_order(columns.collect()) == in_any_order(brute_force(rows, items))
 

@@ -52,9 +52,13 @@ def test_scattered_shingles_are_no_notice_and_shared_ids_share_matches(spark):
     scattered = text_of(["released under the"], prose(1, 99), ["under the mit"], prose(2, 99), ["the mit license"])
     docs = documents(spark, [(1, scattered), (None, "All rights reserved"), (None, None)])
     scanned = scan_licenses(docs, standard_notices(spark)).collect()
-    assert sorted((row.doc_id or 0, row.license) for row in scanned) == [(0, "Proprietary"), (0, "Proprietary"), (1, None)]
+    assert sorted((row.doc_id or 0, row.license) for row in scanned) == [
+        (0, "Proprietary"), (0, "Proprietary"), (1, None)
+    ]
 
 
 def test_empty_tables(spark):
     assert scan_licenses(documents(spark, []), standard_notices(spark)).collect() == []
-    assert [row.matches for row in scan_licenses(documents(spark, [(1, "a b c")]), templates(spark, [])).collect()] == [[]]
+    assert [
+        row.matches for row in scan_licenses(documents(spark, [(1, "a b c")]), templates(spark, [])).collect()
+    ] == [[]]

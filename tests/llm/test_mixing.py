@@ -14,7 +14,11 @@ def water_filled(sizes, weights, mix):
     targets, rest = {}, mix.budget * sum(sizes.values())
     while open_ := [source for source in sizes if source not in targets]:
         level = rest / sum(weights[source] for source in open_)
-        full = {source: mix.epochs * sizes[source] for source in open_ if level * weights[source] > mix.epochs * sizes[source]}
+        full = {
+            source: mix.epochs * sizes[source]
+            for source in open_
+            if level * weights[source] > mix.epochs * sizes[source]
+        }
         targets |= full or {source: level * weights[source] for source in open_}
         rest -= sum(full.values())
     return targets
@@ -54,7 +58,8 @@ def test_sources_reach_their_targets_and_every_prefix_is_fair(spark, corpus):
 
 def test_the_mix_holds_odd_rows_as_often_as_the_plan_says(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
-    weights, mix = literal_table(spark, [("a", 1), ("a", 1), ("b", 1), (None, 1), ("é", 0)], "source string, weight int"), Mix(9, 2)
+    weights = literal_table(spark, [("a", 1), ("a", 1), ("b", 1), (None, 1), ("é", 0)], "source string, weight int")
+    mix = Mix(budget=9, epochs=2)
     plan = plan_mix(docs, weights, mix).collect()
     assert in_any_order((row.doc_id, row.size, row.taken) for row in plan) == in_any_order(
         (doc_id, len(split(text)), 2 * len(split(text)) * (source != "é")) for doc_id, text, source in odd_rows()

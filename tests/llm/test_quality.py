@@ -60,13 +60,19 @@ def test_pair_tables_learn_what_no_single_feature_can():
     truth = ((examples[:, 1] > 0) ^ (examples[:, 3] > 0)).astype(float)
 
     def accuracy(pairs):
-        return ((fit_additive_model(examples[:4000], truth[:4000], pairs).predict(examples[4000:]) >= 0.5) == truth[4000:]).mean()
+        return (
+            ((fit_additive_model(examples[:4000], truth[:4000], pairs).predict(examples[4000:]) >= 0.5) == truth[4000:])
+            .mean()
+        )
 
     assert accuracy(0) < 0.6 and accuracy(2) > 0.95
 
 
 def test_the_classifier_is_right_on_held_out_documents(spark, data_dir):
-    scored = queries.quality_scores(spark, data_dir).join(queries.read_corpus_table(spark, data_dir, "labels"), "doc_id")
+    scored = (
+        queries.quality_scores(spark, data_dir)
+        .join(queries.read_corpus_table(spark, data_dir, "labels"), "doc_id")
+    )
     predicted = dict(scored.where("held_out").groupBy("quality").agg(F.avg("predicted")).collect())
     assert predicted[1] > 0.98 and predicted[0] < 0.2
 

@@ -47,7 +47,9 @@ def test_the_largest_shard_is_as_small_as_contiguous_cuts_allow(spark, monkeypat
 
 
 def test_a_group_of_most_rows_stands_alone_and_the_rest_is_balanced(spark):
-    rows = [(doc_id, "a copy " * 9) for doc_id in range(3000)] + [(doc_id, f"text {doc_id}") for doc_id in range(3000, 6000)]
+    rows = [(doc_id, "a copy " * 9) for doc_id in range(3000)] + [
+        (doc_id, f"text {doc_id}") for doc_id in range(3000, 6000)
+    ]
     *others, largest = sorted(checked_loads(assign_shards(documents(spark, rows), 16).collect(), 16).values())
     assert largest == 3000 * 64
     assert max(others) < 1.15 * sum(others) / 15

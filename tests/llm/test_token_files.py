@@ -35,7 +35,18 @@ def written(spark, tmp_path_factory):
     return folder
 
 
-PIECES = [*" \t\n\v\f\r\x00\x01\x1c\x85\xa0 ́̈ΣςİẞeA9'.é漢😀", "'s", "'ll", "<|endoftext|>", "<|", "word", " Word", " J", ",", "\u030c"]
+PIECES = [
+    *" \t\n\v\f\r\x00\x01\x1c\x85\xa0 ́̈ΣςİẞeA9'.é漢😀",
+    "'s",
+    "'ll",
+    "<|endoftext|>",
+    "<|",
+    "word",
+    " Word",
+    " J",
+    ",",
+    "\u030c",
+]
 
 
 @settings(max_examples=400, deadline=None)
@@ -50,7 +61,9 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(encoders, texts):
 @pytest.mark.parametrize(("name", "end_id"), [("word_bpe_49k.json", END_ID), ("byte_bpe_50k.json", 70_000)])
 def test_odd_rows_come_back_in_order_of_their_ids(spark, tmp_path, name, end_id):
     tokenizer, rows = Tokenizer.from_file(tokenizer_file(name)), odd_rows()
-    write_token_files(with_clashing_columns(documents(spark, rows)), str(tmp_path / "t"), tokenizer_file(name), end_id, 500)
+    write_token_files(
+        with_clashing_columns(documents(spark, rows)), str(tmp_path / "t"), tokenizer_file(name), end_id, 500
+    )
     expected, start = [], 0
     for doc_id, text, _ in sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, row[1] or "")):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id]

@@ -36,7 +36,9 @@ class Term:
 
     def cells(self, examples: np.ndarray) -> np.ndarray:
         """The flat index of each example in the table."""
-        bins = [np.searchsorted(cuts, examples[:, feature]) for feature, cuts in zip(self.features, self.edges, strict=True)]
+        bins = [
+            np.searchsorted(cuts, examples[:, feature]) for feature, cuts in zip(self.features, self.edges, strict=True)
+        ]
         return np.ravel_multi_index(bins, self.table.shape)
 
 

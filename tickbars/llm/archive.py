@@ -59,7 +59,11 @@ def archived_pages(records: DataFrame) -> DataFrame:
     content = ("payload_bytes", "payload_digest")
     responses = described.where("record_type = 'response'")
     originals = responses.select(F.col("record_id").alias("original_id"), F.col("page_id").alias("refers_to"), *content)
-    revisits = described.where("record_type = 'revisit'").drop(*content).join(stored(originals.distinct()), "original_id", "left")
+    revisits = (
+        described.where("record_type = 'revisit'")
+        .drop(*content)
+        .join(stored(originals.distinct()), "original_id", "left")
+    )
     pages = responses.unionByName(revisits, allowMissingColumns=True)
     return pages.select("page_id", *content, "record_type", "refers_to", "url", "record_id")
 

@@ -68,7 +68,9 @@ def bag_signatures(bags: Bags, size: int) -> np.ndarray:
         signatures[slots[won]] = points[won]
 
         running = np.flatnonzero(clocks < earliest.reshape(-1, size).max(axis=1)[owners])
-        seeds, owners, clocks, leaves, reached = (values[running] for values in (seeds, owners, clocks, leaves, reached))
+        seeds, owners, clocks, leaves, reached = (
+            values[running] for values in (seeds, owners, clocks, leaves, reached)
+        )
     return signatures.reshape(-1, size)
 
 

@@ -30,7 +30,10 @@ BROADCAST_ROWS = 500_000
 
 # The customary wording by which a text states each license.
 NOTICES = (
-    ("AGPL-3.0", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
+    (
+        "AGPL-3.0",
+        "under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+    ),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
@@ -163,7 +166,11 @@ def _per_document(docs: DataFrame, matched: DataFrame) -> DataFrame:
     lists = best.groupBy(F.col("doc_id").alias("matched_id")).agg(F.sort_array(F.collect_list("place")).alias("places"))
     matches = F.transform(
         F.coalesce("places", F.array()),
-        lambda item: F.struct(item["license"].alias("license"), (-item["rank"]).alias("containment"), item["first_word"].alias("first_word")),
+        lambda item: F.struct(
+            item["license"].alias("license"),
+            (-item["rank"]).alias("containment"),
+            item["first_word"].alias("first_word"),
+        ),
     )
     rows = docs.select("doc_id").join(lists, F.col("doc_id").eqNullSafe(F.col("matched_id")), "left")
     return rows.select("doc_id", F.get("places", 0)["license"].alias("license"), matches.alias("matches"))

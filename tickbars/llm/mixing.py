@@ -92,10 +92,13 @@ def _serve(docs: DataFrame, weights: DataFrame, mix: Mix) -> tuple[DataFrame, Da
         .withColumn("draw", F.xxhash64(F.lit(mix.seed), "epoch", "fingerprint.doc_id", "size"))
     )
     order = ["epoch", "draw", "fingerprint"]
-    queued = with_running_sum(shuffled, "queue_words", "size", order, key="queue").join(sources.where("weight > 0"), "queue")
+    queued = (
+        with_running_sum(shuffled, "queue_words", "size", order, key="queue")
+        .join(sources.where("weight > 0"), "queue")
+    )
     timed = stored(queued.select("entry", "queue", "size", (F.col("queue_words") / F.col("weight")).alias("finish")))
     served = with_running_sum(timed, "end", "size", ["finish", "queue"]).where(F.col("end") <= budget)
-    return rows, _with_targets(sources, budget, mix.epochs), served.select("entry", (F.col("end") - F.col("size")).alias("start"))
+    return rows, _with_targets(sources, budget, mix.epochs), served.selectExpr("entry", "`end` - size AS start")
 
 
 def _with_targets(sources: DataFrame, budget: float, epochs: int) -> DataFrame:

@@ -56,13 +56,17 @@ class Similarity:
         """How many slots a pair at the threshold shares, but for a chance of `SLOT_MISS`."""
         chance = 0.0
         for shared in range(self.slots):
-            chance += math.comb(self.slots, shared) * self.threshold**shared * (1 - self.threshold) ** (self.slots - shared)
+            chance += math.comb(self.slots, shared) * self.threshold**shared * (1 - self.threshold) ** (
+                self.slots - shared
+            )
             if chance > SLOT_MISS:
                 return shared
         return self.slots
 
 
-def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(), block_words: int = BLOCK_WORDS) -> DataFrame:
+def near_duplicate_classes(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_words: int = BLOCK_WORDS
+) -> DataFrame:
     """For each row its `doc_id`, the least id of its class as `class_id`, the `class_size`, and whether it is `kept`.
 
     Words lie between ASCII white space and are compared as they are. A text shorter than a shingle is one
@@ -105,7 +109,9 @@ def _nodes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """One numbered `node` per distinct text, with its `signature` and the `buckets` of its bands."""
     width = similarity.band_slots
     buckets = F.array(*(F.xxhash64(F.slice("signature", band * width + 1, width)) for band in range(similarity.bands)))
-    signed = texts.mapInArrow(partial(_sign, similarity=similarity), "digest binary, n_words long, signature array<long>")
+    signed = texts.mapInArrow(
+        partial(_sign, similarity=similarity), "digest binary, n_words long, signature array<long>"
+    )
     return signed.dropDuplicates(["digest"]).select(
         F.monotonically_increasing_id().alias("node"),
         "digest",
@@ -129,7 +135,10 @@ def _links(texts: DataFrame, nodes: DataFrame, similarity: Similarity, block_wor
     crowds = stored(banded.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"))
     members = stored(banded.join(crowds, "bucket"))
     homes = stored(_homes(members))
-    candidates = nodes.join(homes.select("node", "centrality"), "node").select("digest", "node", "load", "centrality", "buckets")
+    candidates = (
+        nodes.join(homes.select("node", "centrality"), "node")
+        .select("digest", "node", "load", "centrality", "buckets")
+    )
     contents = stored(texts.join(candidates, "digest").drop("digest").dropDuplicates(["node"]))
     verify = partial(_verify, contents=contents, similarity=similarity, block_words=block_words)
 
@@ -157,7 +166,11 @@ def _homes(members: DataFrame) -> DataFrame:
 def _in_blocks(nodes: DataFrame, key: list[str], block_words: int) -> DataFrame:
     """Deal the nodes of each key to as many `block`s as their words need."""
     needed = stored(nodes.groupBy(*key).agg(F.ceil(F.sum("load") / block_words).alias("blocks")))
-    return nodes.join(needed, key).withColumn("block", F.xxhash64(*key, F.pmod(F.xxhash64("node"), "blocks"))).drop("blocks")
+    return (
+        nodes.join(needed, key)
+        .withColumn("block", F.xxhash64(*key, F.pmod(F.xxhash64("node"), "blocks")))
+        .drop("blocks")
+    )
 
 
 def _open_buckets(members: DataFrame) -> DataFrame:
@@ -171,7 +184,9 @@ def _hopeful(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes that share enough slots with the others, taken together, to be similar to one of them."""
     signatures = stored(nodes.select("node", "signature"))
     parts = math.ceil(signatures.count() * similarity.slots / PART_POINTS)
-    dealt = signatures.mapInArrow(partial(_deal_points, parts=parts), "part long, points array<long>, holders array<long>")
+    dealt = signatures.mapInArrow(
+        partial(_deal_points, parts=parts), "part long, points array<long>, holders array<long>"
+    )
     lone = dealt.groupBy("part").applyInArrow(_count_lone_points, "node long, points long")
     hopeless = lone.groupBy("node").agg(F.sum("points").alias("points"))
     hopeless = hopeless.where(F.col("points") > similarity.slots - similarity.least_shared_slots)
@@ -204,11 +219,28 @@ def _tiles(members: DataFrame, block_words: int) -> DataFrame:
     """For each `tile` of two blocks, the nodes that share a bucket across it and may differ in class."""
     nodes = members.selectExpr("node", "load", "home", "label = home AS at_home").distinct()
     blocks = _in_blocks(stored(nodes), ["home", "at_home"], block_words).select("node", "block")
-    mains = members.groupBy("bucket", "label").count().groupBy("bucket").agg(F.max(F.struct("count", "label"))["label"].alias("main"))
-    sided = stored(members.join(blocks, "node").join(stored(mains), "bucket").selectExpr("bucket", "node", "label", "block", "label <> main AS outside"))
-    partners = stored(sided.groupBy("bucket", F.col("block").alias("partner")).agg(F.max("outside").alias("has_outsider")))
-    met = sided.where("outside").join(partners, "bucket").union(sided.where("NOT outside").join(partners.where("has_outsider"), "bucket"))
-    return met.select(F.xxhash64(F.least("block", "partner"), F.greatest("block", "partner")).alias("tile"), "node", "label")
+    mains = (
+        members.groupBy("bucket", "label")
+        .count()
+        .groupBy("bucket")
+        .agg(F.max(F.struct("count", "label"))["label"].alias("main"))
+    )
+    sided = stored(
+        members.join(blocks, "node")
+        .join(stored(mains), "bucket")
+        .selectExpr("bucket", "node", "label", "block", "label <> main AS outside")
+    )
+    partners = stored(
+        sided.groupBy("bucket", F.col("block").alias("partner")).agg(F.max("outside").alias("has_outsider"))
+    )
+    met = (
+        sided.where("outside")
+        .join(partners, "bucket")
+        .union(sided.where("NOT outside").join(partners.where("has_outsider"), "bucket"))
+    )
+    return met.select(
+        F.xxhash64(F.least("block", "partner"), F.greatest("block", "partner")).alias("tile"), "node", "label"
+    )
 
 
 def _verify(tiles: DataFrame, contents: DataFrame, similarity: Similarity, block_words: int) -> DataFrame:

@@ -99,7 +99,9 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = MA
     draw = [F.xxhash64("doc_id"), "doc_id"]
     chosen = stored(votes.join(docs.select("doc_id"), "doc_id", "semi").orderBy(*draw).limit(max_examples))
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("draw", draw[0])
-    described = stored(texts.select("draw", "good", "text").mapInArrow(_describe, "draw long, good boolean, features array<double>"))
+    described = stored(
+        texts.select("draw", "good", "text").mapInArrow(_describe, "draw long, good boolean, features array<double>")
+    )
     sample = described.orderBy("draw", "features").limit(max_examples).toArrow()
     examples = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     return fit_additive_model(examples, sample["good"].to_numpy().astype(np.float64))

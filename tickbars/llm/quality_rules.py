@@ -111,7 +111,9 @@ def text_signals(docs: DataFrame) -> DataFrame:
         "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": characters("#*$%&|<>"),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": F.size(F.array_distinct(F.flatten(F.transform("repeats", lambda at: F.array(at, at + 1, at + 2))))),
+        "n_repeat_words": F.size(
+            F.array_distinct(F.flatten(F.transform("repeats", lambda at: F.array(at, at + 1, at + 2))))
+        ),
         "n_lines": F.size(lines),
         "n_letters": characters(r"\p{L}\p{M}"),
         "n_lower": characters(r"\p{Ll}\p{Lm}\p{Lo}\p{M}"),
@@ -132,7 +134,9 @@ def _with_repeats(texts: DataFrame) -> DataFrame:
         return [F.get("words", at + offset) for offset in range(3)]
 
     def twinned(name: str, key) -> Column:
-        return F.filter(name, lambda item, at: (key(item) == key(F.get(name, at - 1))) | (key(item) == key(F.get(name, at + 1))))
+        return F.filter(
+            name, lambda item, at: (key(item) == key(F.get(name, at - 1))) | (key(item) == key(F.get(name, at + 1)))
+        )
 
     def suspect(number: Column) -> Column:
         at = number.bitwiseAND(0xFFFFFFFF).cast("int")
@@ -164,7 +168,9 @@ def fit_label_model(patterns: Sequence[tuple[Sequence[int], int]], rules: int) -
     return model
 
 
-def _vote_chances(patterns: Sequence[tuple[Sequence[int], float]], rules: int, prior: Sequence[float]) -> list[list[float]]:
+def _vote_chances(
+    patterns: Sequence[tuple[Sequence[int], float]], rules: int, prior: Sequence[float]
+) -> list[list[float]]:
     counts = [[PRIOR_DOCUMENTS * chance for chance in prior] for _ in range(rules)]
     for votes, count in patterns:
         for rule, vote in enumerate(votes):
@@ -172,7 +178,9 @@ def _vote_chances(patterns: Sequence[tuple[Sequence[int], float]], rules: int, p
     return [[count / sum(row) for count in row] for row in counts]
 
 
-def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5) -> tuple[DataFrame, LabelModel]:
+def judge_quality(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5
+) -> tuple[DataFrame, LabelModel]:
     """The fitted model, and for each row its `doc_id`, signals, `votes`, `p_good`, `base_failed` and `kept`.
 
     Words lie between ASCII white space. `word_chars` counts their code points, `n_symbols` the characters

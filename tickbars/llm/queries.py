@@ -57,10 +57,15 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 16 shards of nearly equal bytes, with equal texts together."""
     text = F.coalesce("text", F.lit(""))
     sized = read_corpus_table(spark, data_dir, "documents").select(
-        "doc_id", text_size().alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("content")
+        "doc_id",
+        text_size().alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.xxhash64(text).alias("content"),
     )
     sharded = assign_shards(stored(sized), SHARDS, size=F.col("size"), group=F.col("content"))
-    return sharded.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return sharded.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
 
 
 def token_file_index(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -68,7 +73,10 @@ def token_file_index(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     folder = scratch_folder(spark, "tokens")
     write_token_files(read_corpus_table(spark, data_dir, "documents"), folder, tokenizer_file, END_ID)
-    return read_token_files(spark, folder, id_bytes=4).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return (
+        read_token_files(spark, folder, id_bytes=4)
+        .select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    )
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,7 +130,12 @@ def _summarise(groups: DataFrame, shift: Column) -> list[Range]:
         groups.withColumn("shift", shift)
         .where("shift IS NOT NULL")
         .groupBy("shift", F.expr("shiftright(hash, shift)").alias("prefix"))
-        .agg(F.min("hash").alias("first"), F.sum("size").alias("size"), F.sum("rows").alias("rows"), F.count("*").alias("groups"))
+        .agg(
+            F.min("hash").alias("first"),
+            F.sum("size").alias("size"),
+            F.sum("rows").alias("rows"),
+            F.count("*").alias("groups"),
+        )
     )
     return sorted(Range(*row) for row in sums.select(*Range._fields).collect())
 

@@ -28,7 +28,9 @@ FILES = "name string, task int, serial int, first_id long, last_id long, n_token
 DOCUMENTS = "doc_id long, start long, n_tokens long, id_bytes int, ids binary"
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, file_bytes: int = FILE_BYTES) -> None:
+def write_token_files(
+    docs: DataFrame, path: str, tokenizer_file: str, end_id: int, file_bytes: int = FILE_BYTES
+) -> None:
     """Encode every text, append `end_id`, and write the ids in ascending order of `doc_id` to a new folder.
 
     Ids take two bytes, or four if the vocabulary needs them. A file is closed once it holds `file_bytes`
@@ -41,12 +43,16 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     encoder = ship(spark, Encoder(Path(tokenizer_file).read_text(encoding="utf-8"), end_id))
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    files = stored(in_order.mapInArrow(partial(_write_range, encoder=encoder, folder=folder, file_bytes=file_bytes), FILES))
+    files = stored(
+        in_order.mapInArrow(partial(_write_range, encoder=encoder, folder=folder, file_bytes=file_bytes), FILES)
+    )
     start = F.sum("n_tokens").over(Window.orderBy("task", "serial")) - F.col("n_tokens")
     files.withColumn("start", start).drop("task", "serial").write.parquet(f"{folder}/{MANIFEST}")
 
 
-def _write_range(batches: Iterator[pa.RecordBatch], encoder: Broadcast, folder: str, file_bytes: int) -> Iterator[pa.RecordBatch]:
+def _write_range(
+    batches: Iterator[pa.RecordBatch], encoder: Broadcast, folder: str, file_bytes: int
+) -> Iterator[pa.RecordBatch]:
     id_bytes = encoder.value.dtype.itemsize
     documents = (
         document
@@ -73,7 +79,9 @@ def _write_range(batches: Iterator[pa.RecordBatch], encoder: Broadcast, folder:
         })
 
 
-def read_token_files(spark: SparkSession, path: str, doc_ids: Iterable[int] | None = None, id_bytes: int | None = None) -> DataFrame:
+def read_token_files(
+    spark: SparkSession, path: str, doc_ids: Iterable[int] | None = None, id_bytes: int | None = None
+) -> DataFrame:
     """The documents of a folder: `doc_id`, the `start` of its tokens among all, `n_tokens` and the `ids`.
 
     The ids come as little-endian numbers of `id_bytes` bytes, as stored unless a greater width is asked
@@ -84,26 +92,36 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: Iterable[int] | No
     files = spark.read.parquet(f"{folder}/{MANIFEST}")
     wanted = None if doc_ids is None else np.unique(np.fromiter(doc_ids, np.int64))
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return files.repartition(tasks).mapInArrow(partial(_read_files, folder=folder, wanted=wanted, id_bytes=id_bytes), DOCUMENTS)
+    return (
+        files.repartition(tasks)
+        .mapInArrow(partial(_read_files, folder=folder, wanted=wanted, id_bytes=id_bytes), DOCUMENTS)
+    )
 
 
-def _read_files(batches: Iterator[pa.RecordBatch], folder: str, wanted: np.ndarray | None, id_bytes: int | None) -> Iterator[pa.RecordBatch]:
+def _read_files(
+    batches: Iterator[pa.RecordBatch], folder: str, wanted: np.ndarray | None, id_bytes: int | None
+) -> Iterator[pa.RecordBatch]:
     for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-        here = None
-        if wanted is not None:
-            if entry["first_id"] is None:
-                continue
-            here = set(wanted[wanted.searchsorted(entry["first_id"]) : wanted.searchsorted(entry["last_id"], "right")].tolist())
-            if not here:
-                continue
+        here = None if wanted is None else _wanted_in(entry, wanted)
+        if here is not None and not here:
+            continue
         with open_file(f"{folder}/{entry['name']}") as file:
             reader = FrameReader(file)
-            frames = np.array([frame for frame, doc_id in enumerate(reader.doc_ids) if here is None or doc_id in here], int)
+            frames = np.array(
+                [frame for frame, doc_id in enumerate(reader.doc_ids) if here is None or doc_id in here], int
+            )
             steps = np.flatnonzero(np.diff(reader.content_offsets[frames] // BATCH_BYTES)) + 1
             for some in np.split(frames, steps):
                 yield _read_frames(reader, some, entry, max(entry["id_bytes"], id_bytes or 0))
 
 
+def _wanted_in(entry: dict, wanted: np.ndarray) -> set[int]:
+    """The sorted `wanted` ids that lie in a file's range."""
+    if entry["first_id"] is None:
+        return set()
+    return set(wanted[wanted.searchsorted(entry["first_id"]) : wanted.searchsorted(entry["last_id"], "right")].tolist())
+
+
 def _read_frames(reader: FrameReader, frames: np.ndarray, entry: dict, id_bytes: int) -> pa.RecordBatch:
     ids = [np.frombuffer(reader.read(frame), f"<u{entry['id_bytes']}") for frame in frames]
     return pa.record_batch({

@@ -42,14 +42,21 @@ def page_records(pages: DataFrame, date: str = UNKNOWN_DATE, min_revisit_bytes:
     empty table gives no records.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    rows = pages.select("page_id", _escaped(F.coalesce("url", F.lit("about:blank"))).alias("url"), payload.alias("payload"))
+    rows = pages.select(
+        "page_id", _escaped(F.coalesce("url", F.lit("about:blank"))).alias("url"), payload.alias("payload")
+    )
     rows = rows.withColumns({"digest": F.sha2("payload", 256), "length": F.octet_length("payload")})
     page = F.struct("page_id", "url", _record_id(F.col("page_id"), F.col("url")).alias("record_id"))
     large = rows.where(F.col("length") >= min_revisit_bytes).groupBy("digest")
-    originals = stored(large.agg(F.max(page).alias("original"), F.count("*").alias("copies")).where("copies > 1").drop("copies"))
+    originals = stored(
+        large.agg(F.max(page).alias("original"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
+    )
 
     revisit = F.col("original.page_id").isNotNull() & ~F.col("original.page_id").eqNullSafe(F.col("page_id"))
-    http = F.concat(F.lit("HTTP/1.1 200 OK" + CRLF), _lines({"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.col("length")}))
+    http = F.concat(
+        F.lit("HTTP/1.1 200 OK" + CRLF),
+        _lines({"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.col("length")}),
+    )
     warc = _lines({
         "WARC-Type": F.when(revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": page["record_id"],
@@ -72,7 +79,10 @@ def page_records(pages: DataFrame, date: str = UNKNOWN_DATE, min_revisit_bytes:
 
 def _escaped(url: Column) -> Column:
     unsafe = r"[\x00-\x20\x7F]"
-    escape = F.transform(F.split(url, ""), lambda char: F.when(char.rlike(unsafe), F.format_string("%%%02X", F.ascii(char))).otherwise(char))
+    escape = F.transform(
+        F.split(url, ""),
+        lambda char: F.when(char.rlike(unsafe), F.format_string("%%%02X", F.ascii(char))).otherwise(char),
+    )
     return F.when(url.rlike(unsafe), F.array_join(escape, "")).otherwise(url)
 
 
