@@ -109,6 +109,9 @@ def write_messy_dataset(spark: SparkSession, folder: Path, seed: int = 5) -> str
         "market_calendar": _calendar(draw),
         "listings": LISTINGS,
         "corporate_actions": ACTIONS,
+        "vendor_splits": [
+            (number, symbol, day, ratio) for number, symbol, kind, day, ratio, _ in ACTIONS if kind == "split"
+        ],
     }
     for name, schema in TABLES.items():
         small_frame(spark, rows.get(name, []), schema).coalesce(3).write.parquet(table_path(str(folder), name))

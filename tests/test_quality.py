@@ -9,7 +9,7 @@ from tickbars.models.daily_prices import daily_prices
 from tickbars.models.ticks import current_closes, current_ticks
 from tickbars.operators.frames import small_frame
 from tickbars.quality import anomalies, checks, corporate, data_tests, loads, profile, queries
-from tickbars.sources.dataset import read_raw
+from tickbars.sources.dataset import read_raw, read_table
 from tickbars.storage.table import Table
 
 
@@ -119,3 +119,37 @@ def test_a_misprint_sets_neither_the_high_nor_the_close(spark):
     raw = raw_frame(spark, [tick("A", f"01-02 10:0{n}", close) for n, close in enumerate([10, 10, 10, 10, 10.5, 105])])
     bars = anomalies.bars_without(current_ticks(raw), anomalies.price_spikes(current_closes(raw)))
     assert rows_of(bars, "high_price", "close_price", "tick_count", "misprints") == [(10.5, 10.5, 5, 1)]
+
+
+def test_each_entry_of_a_register_gets_the_verdict_of_the_prices(spark):
+    rows = [
+        (symbol, day(f"01-{number:02}"), 50.0 if symbol == "HALVED" and number >= 8 else 100.0)
+        for symbol in ("HALVED", "FLAT")
+        for number in range(1, 29)
+    ]
+    entries = {
+        ("HALVED", "01-08", 3.0): "superseded",
+        ("HALVED", "01-08", 2.0): "confirmed",
+        ("HALVED", "01-05", 2.0): "wrong_date",
+        ("HALVED", "01-09", 0.5): "inverted",
+        ("HALVED", "01-10", 5.0): "wrong_ratio",
+        ("HALVED", "01-11", None): "no_ratio",
+        ("HALVED", "01-22", 2.0): "not_seen",
+        ("FLAT", "01-08", 2.0): "not_seen",
+        ("FLAT", "01-09", 1.1): "unverifiable",
+        ("FLAT", "01-27", 2.0): "unverifiable",
+        ("SILENT", "01-08", 2.0): "unverifiable",
+    }
+    register = [(number, symbol, day(date), ratio) for number, (symbol, date, ratio) in enumerate(entries)]
+    closes = small_frame(spark, rows, "symbol string, trade_date date, close_price double")
+    audit = corporate.audit_split_register(closes, small_frame(spark, register, schemas.VENDOR_SPLITS))
+    assert rows_of(audit, "entry_id", "verdict") == list(enumerate(entries.values()))
+
+
+def test_the_entries_that_the_prices_confirm_are_the_true_splits(spark, data_dir):
+    splits = read_table(spark, data_dir, "corporate_actions").where("kind = 'split'")
+    true = set(rows_of(splits, "symbol", "ex_date", "ratio"))
+    audit = rows_of(queries.vendor_split_audit(spark, data_dir), "symbol", "ex_date", "ratio", "verdict")
+    assert {row[:3] for row in audit if row[3] == "confirmed"} <= true
+    assert not {row[:3] for row in audit if row[3] in ("wrong_date", "inverted", "wrong_ratio", "not_seen")} & true
+    assert {row[3] for row in audit} > {"confirmed"}

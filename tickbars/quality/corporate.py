@@ -1,13 +1,18 @@
 """Checking the ticks against what is on record about the companies: their listings and splits."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.models.closes import by_date
 from tickbars.models.splits import with_split_factor
 from tickbars.models.ticks import clean_rows, with_trade_date
 from tickbars.operators.medians import array_median
+from tickbars.operators.totals import with_group_total
 from tickbars.schemas import BAR_KEY
+from tickbars.storage.scratch import materialize
+
+# A close must move by this factor to look like a split, and this many closes on either side must agree.
+MIN_JUMP, REACH = 1.4, 3
 
 
 def listing_violations(raw: DataFrame, listings: DataFrame) -> DataFrame:
@@ -35,21 +40,14 @@ def listing_violations(raw: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
-def split_discrepancies(
-    closes: DataFrame, actions: DataFrame, listings: DataFrame, min_jump: float = 1.4, reach: int = 3
-) -> DataFrame:
-    """The days on which a split-adjusted close jumps by `min_jump` or more, either way, and stays there.
+def _lasting_jumps(closes: DataFrame, level: Column, min_jump: float, reach: int) -> DataFrame:
+    """The days on which `level` falls or rises by the factor `min_jump`, with the `lasting` factor of its fall.
 
-    Such a jump is a split that is 'unrecorded', or 'misrecorded' if one is on record for that day.
-    It stays if the medians of the `reach` closes on either side show it too, which a misprint cannot do.
-    A symbol that is not `listed` is more likely a catch-all for other symbols' ticks than a company.
+    A jump lasts if the medians of the `reach` closes on either side show it too, which a misprint cannot do.
     """
-    level = F.col("close_price").cast("double") / F.col("factor")
     before, after = by_date().rowsBetween(-reach, -1), by_date().rowsBetween(0, reach - 1)
-    jumps = (
-        with_split_factor(closes, actions)
-        .withColumns({
-            "recorded_ratio": F.lag("factor").over(by_date()) / F.col("factor"),
+    return (
+        closes.withColumns({
             "jump": F.lag(level).over(by_date()) / level,
             "before": F.sort_array(F.collect_list(level).over(before)),
             "after": F.sort_array(F.collect_list(level).over(after)),
@@ -58,6 +56,19 @@ def split_discrepancies(
         .withColumn("lasting", array_median("before") / array_median("after"))
         .where(f"least(jump, lasting) >= {min_jump}d OR greatest(jump, lasting) * {min_jump}d <= 1")
     )
+
+
+def split_discrepancies(
+    closes: DataFrame, actions: DataFrame, listings: DataFrame, min_jump: float = MIN_JUMP, reach: int = REACH
+) -> DataFrame:
+    """The days on which a split-adjusted close jumps by `min_jump` or more, either way, and stays there.
+
+    Such a jump is a split that is 'unrecorded', or 'misrecorded' if one is on record for that day.
+    A symbol that is not `listed` is more likely a catch-all for other symbols' ticks than a company.
+    """
+    recorded_ratio = F.lag("factor").over(by_date()) / F.col("factor")
+    adjusted = with_split_factor(closes, actions).withColumn("recorded_ratio", recorded_ratio)
+    jumps = _lasting_jumps(adjusted, F.col("close_price").cast("double") / F.col("factor"), min_jump, reach)
     return jumps.join(listings.selectExpr("symbol", "true AS listed"), "symbol", "left").selectExpr(
         *BAR_KEY,
         "if(recorded_ratio = 1, 'unrecorded', 'misrecorded') AS kind",
@@ -65,3 +76,52 @@ def split_discrepancies(
         "recorded_ratio * lasting AS observed_ratio",
         "coalesce(listed, false) AS listed",
     )
+
+
+def as_actions(register: DataFrame) -> DataFrame:
+    """A vendor's register of splits in the shape of corporate actions."""
+    return register.selectExpr("entry_id AS action_id", "symbol", "'split' AS kind", "ex_date", "ratio")
+
+
+def audit_split_register(closes: DataFrame, register: DataFrame, tolerance: float = 1.2, days: int = 10) -> DataFrame:
+    """Each entry of a register of splits with the `verdict` of the prices, and the date and ratio that they show.
+
+    An entry is 'superseded' by a later one for its symbol and date. Otherwise it is held against the nearest lasting
+    jump within `days`: it has 'no_ratio' or is 'confirmed', 'wrong_date', 'inverted' or 'wrong_ratio', where
+    ratios within the factor `tolerance` agree. Without such a jump it is 'not_seen', or 'unverifiable' if its
+    ratio is too slight to show or there are too few closes on either side of its date.
+    """
+    dated = closes.withColumn("previous_date", F.lag("trade_date").over(by_date()))
+    jump = F.expr("struct(trade_date, previous_date, lasting)")
+    dated = materialize(dated.join(register, "symbol", "semi"))
+    # A symbol has at most one close and one jump per day.
+    jumps = _lasting_jumps(dated, F.col("close_price").cast("double"), MIN_JUMP, REACH)
+    history = dated.groupBy("symbol").agg(F.collect_list("trade_date").alias("dates"))
+    history = history.join(jumps.groupBy("symbol").agg(F.collect_list(jump).alias("jumps")), "symbol", "left")
+
+    nearest = f"""array_min(transform(
+        filter(jumps, each -> abs(datediff(each.trade_date, ex_date)) <= {days}),
+        each -> struct(abs(datediff(each.trade_date, ex_date)) AS distance, each AS jump))).jump"""
+    closes_before = "size(filter(dates, day -> day < ex_date))"
+    could_show = f"{closes_before} BETWEEN {REACH} AND size(dates) - {REACH} AND abs(ln(ratio)) >= ln({MIN_JUMP}d)"
+    verdict = f"""
+        CASE
+            WHEN entry_id < latest_id THEN 'superseded'
+            WHEN NOT coalesce(ratio > 0 AND ratio < double('inf'), false) THEN 'no_ratio'
+            WHEN seen IS NULL THEN if({could_show}, 'not_seen', 'unverifiable')
+            WHEN abs(ln(ratio / seen.lasting)) <= ln({tolerance}d)
+                THEN if(ex_date > seen.previous_date AND ex_date <= seen.trade_date, 'confirmed', 'wrong_date')
+            WHEN abs(ln(ratio * seen.lasting)) <= ln({tolerance}d) THEN 'inverted'
+            ELSE 'wrong_ratio'
+        END"""
+    return (
+        with_group_total(register, ["symbol", "ex_date"], F.max("entry_id").alias("latest_id"))
+        .join(history, "symbol", "left")
+        .withColumn("seen", F.expr(nearest))
+        .selectExpr(
+            *register.columns,
+            f"{verdict} AS verdict",
+            "seen.trade_date AS observed_date",
+            "seen.lasting AS observed_ratio",
+        )
+    )

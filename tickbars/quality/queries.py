@@ -136,6 +136,12 @@ def listing_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lasting price jumps that the recorded splits do not explain, as a work list for correcting the records."""
-    actions, listings = (read_table(spark, data_dir, name) for name in ("corporate_actions", "listings"))
-    return corporate.split_discrepancies(read_daily_closes(spark, data_dir), actions, listings)
+    """Lasting price jumps that the vendor's splits do not explain, as a work list for correcting its register."""
+    register, listings = (read_table(spark, data_dir, name) for name in ("vendor_splits", "listings"))
+    return corporate.split_discrepancies(read_daily_closes(spark, data_dir), corporate.as_actions(register), listings)
+
+
+def vendor_split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entry of the vendor's register of splits, with whether the prices bear it out."""
+    register = read_table(spark, data_dir, "vendor_splits")
+    return corporate.audit_split_register(read_daily_closes(spark, data_dir), register)

@@ -1,4 +1,4 @@
--- uses: split_adjusted_prices
+-- uses: corporate_actions=vendor_actions, split_adjusted_prices
 SELECT
     symbol,
     trade_date,

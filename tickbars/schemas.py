@@ -39,4 +39,5 @@ MARKET_CALENDAR = "cal_date date, session_open timestamp, session_close timestam
 CORPORATE_ACTIONS = (
     "action_id bigint, symbol string, kind string, ex_date date, ratio double, new_symbol string"
 )
+VENDOR_SPLITS = "entry_id bigint, symbol string, ex_date date, ratio double"
 TICK_REVIEWS = "review_id bigint, symbol string, tick_at timestamp, is_bad boolean"

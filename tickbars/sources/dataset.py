@@ -11,6 +11,7 @@ TABLES = {
     "listings": schemas.LISTINGS,
     "market_calendar": schemas.MARKET_CALENDAR,
     "corporate_actions": schemas.CORPORATE_ACTIONS,
+    "vendor_splits": schemas.VENDOR_SPLITS,
     "tick_reviews": schemas.TICK_REVIEWS,
 }
 
