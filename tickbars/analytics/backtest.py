@@ -28,11 +28,10 @@ def trend_positions(prices: DataFrame, calendar: DataFrame, days: int = AVERAGE_
         .select("symbol", "first_day", F.explode("sessions").alias("trade_date"))
         .where("trade_date >= first_day")
     )
+    prices_first = Window.partitionBy("symbol").orderBy("trade_date", F.desc("price"))
     both = prices.unionByName(grid.drop("first_day"), allowMissingColumns=True)
     return (
-        both.withColumn(
-            "mark", F.last("price", ignorenulls=True).over(by_date().orderBy("trade_date", F.desc("price")))
-        )
+        both.withColumn("mark", F.last("price", ignorenulls=True).over(prices_first))
         .withColumn("mean", F.avg("price").over(trailing_days(days)))
         .where("price IS NULL")
         .select("symbol", "trade_date", "mark", F.expr(f"coalesce(mark > {MARGIN}d * mean, false) AS held"))

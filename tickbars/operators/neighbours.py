@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickbars.functions.times import DAY, SECOND, interval_start, micros, utc_date
+from tickbars.functions.times import DAY, SECOND, interval_start, utc_date
 
 # The most of one symbol's time that a task sorts at once. It must divide a day. Ticks differ by a microsecond at
 # least, so a second has at most a million of them however busy it is, and a day has at most 86,400 such chunks.
@@ -21,11 +21,9 @@ def with_neighbours(
     inside a chunk of time find their neighbours in that chunk's own lane. The others share one lane
     for the day, to which no chunk adds more than `4 * reach` ticks. Across days, the same is done again.
     """
-    lanes = ticks.withColumns(
-        {"_lane": F.lit(None).cast("struct<span: long, start: timestamp>"), "_at_home": F.lit(True)}
-    )
-    for span in [chunk] if same_day else [chunk, DAY]:
-        lanes = _branch_off(lanes, span, reach)
+    lanes = ticks.withColumns({"_lane": F.lit(None).cast("long"), "_at_home": F.lit(True)})
+    for level, span in enumerate([chunk] if same_day else [chunk, DAY]):
+        lanes = _branch_off(lanes, span, level, reach)
     in_lane = Window.partitionBy("symbol", "_day", "_lane").orderBy("tick_at")
     steps = range(1, reach + 1)
     return (
@@ -39,11 +37,11 @@ def with_neighbours(
     )
 
 
-def _branch_off(lanes: DataFrame, span: timedelta, reach: int) -> DataFrame:
+def _branch_off(lanes: DataFrame, span: timedelta, level: int, reach: int) -> DataFrame:
     """Give each long chunk of the shared lane its own. Ticks near its ends are in both, but at home in only one."""
     in_chunk = Window.partitionBy("symbol", "_lane", "_chunk").orderBy("tick_at")
     whole_chunk = in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    own = f"struct({micros(span)}L AS span, _chunk AS start)"
+    own = f"unix_micros(_chunk) * 2 + {level}"
     next_lanes = F.expr(f"""
         CASE
             WHEN _lane IS NOT NULL OR _size <= {2 * reach} THEN array(_lane)
