@@ -54,11 +54,9 @@ class Similarity:
     @property
     def least_shared_slots(self) -> int:
         """How many slots a pair at the threshold shares, but for a chance of `SLOT_MISS`."""
-        chance = 0.0
+        chance, same = 0.0, self.threshold
         for shared in range(self.slots):
-            chance += math.comb(self.slots, shared) * self.threshold**shared * (1 - self.threshold) ** (
-                self.slots - shared
-            )
+            chance += math.comb(self.slots, shared) * same**shared * (1 - same) ** (self.slots - shared)
             if chance > SLOT_MISS:
                 return shared
         return self.slots
