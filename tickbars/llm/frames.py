@@ -92,7 +92,7 @@ def with_running_sum(rows: DataFrame, name: str, value: str, order: Sequence[str
     keys = [key] if key else []
     sliced = stored(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
     sliced = sliced.withColumn("_section", F.struct("_slice", *keys))
-    across = Window.partitionBy(*(F.col("_section")[name] for name in keys)).orderBy("_section._slice")
+    across = Window.partitionBy(*(F.col("_section")[column] for column in keys)).orderBy("_section._slice")
     offsets = (
         sliced.groupBy("_section")
         .agg(F.sum(value).alias("_total"))
