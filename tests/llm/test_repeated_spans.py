@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import documents, in_any_order, odd_rows, prose, split, text_of, with_clashing_columns
-from tickbars.llm import repeated_spans
+from tickbars.llm import blocks, repeated_spans
 from tickbars.llm.repeated_spans import remove_repeated_spans
 
 
@@ -36,16 +36,34 @@ def test_a_graph_full_of_branches_and_loops_matches_brute_force(spark, window, v
     assert trimmed(documents(spark, rows, partitions), window) == in_any_order(brute_force(rows, window))
 
 
+def test_more_buckets_than_one_shuffle_can_fill_give_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "FAN_OUT", 3)
+    monkeypatch.setattr(blocks, "GATHERED_ROWS", 100)
+    monkeypatch.setattr(repeated_spans, "BUCKET_BYTES", 500)
+    rows = [(doc_id, text_of(prose(doc_id, 60, 5))) for doc_id in range(50)]
+    assert trimmed(documents(spark, rows), 4) == in_any_order(brute_force(rows, 4))
+
+
 def test_passages_copies_and_odd_rows_match_brute_force(spark):
     passage = prose("passage", 55)
-    rows = [(doc_id, text_of(prose(doc_id, doc_id), passage[doc_id % 9 :], prose(-doc_id, 5), passage[:20])) for doc_id in range(1, 60)]
-    rows += [*odd_rows(), (1000, text_of(prose("long", 60_000))), (1001, text_of(prose("anonymous", 70))), (None, text_of(passage))]
+    rows = [
+        (doc_id, text_of(prose(doc_id, doc_id), passage[doc_id % 9 :], prose(-doc_id, 5), passage[:20]))
+        for doc_id in range(1, 60)
+    ]
+    rows += [
+        *odd_rows(),
+        (1000, text_of(prose("long", 60_000))),
+        (1001, text_of(prose("anonymous", 70))),
+        (None, text_of(passage)),
+    ]
     assert trimmed(with_clashing_columns(documents(spark, rows)), 13) == in_any_order(brute_force(rows, 13))
 
 
 def test_the_remaining_text_keeps_its_white_space(spark):
     docs = documents(spark, [(1, "a b c"), (2, " x\n\ny a\tb c z\n"), (3, None)])
-    assert {row.doc_id: row.text for row in remove_repeated_spans(docs, 3).collect()} == {1: "a b c", 2: " x\n\ny z\n", 3: None}
+    assert {
+        row.doc_id: row.text for row in remove_repeated_spans(docs, 3).collect()
+    } == {1: "a b c", 2: " x\n\ny z\n", 3: None}
 
 
 def test_colliding_fingerprints_remove_nothing(spark, monkeypatch):

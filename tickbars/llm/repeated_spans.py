@@ -21,7 +21,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +36,7 @@ from tickbars.llm.arrays import (
     small_batches,
     window_hashes,
 )
+from tickbars.llm.blocks import deal, unpack
 from tickbars.llm.frames import stored
 
 WINDOW_WORDS = 13
@@ -76,15 +76,12 @@ def _repeated_edges(texts: DataFrame, window: int) -> DataFrame:
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(math.ceil(text_bytes / BUCKET_BYTES), partitions)
-    return (
-        texts.mapInArrow(partial(_edge_blocks, window=window, buckets=buckets), "bucket int, edges binary")
-        .groupBy("bucket")
-        .applyInArrow(_match_edges, "doc_id long, place long, source long, source_place long")
-    )
+    blocks = deal(texts, partial(_edge_tables, window=window, buckets=buckets), buckets)
+    return blocks.applyInArrow(_match_edges, "doc_id long, place long, source long, source_place long")
 
 
-def _edge_blocks(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Deal the edges to buckets, as one packed block for each batch and bucket.
+def _edge_tables(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[np.ndarray]:
+    """The edges of each batch as rows of fingerprint, id, place and bucket.
 
     Only the batch's first occurrence of an edge goes under the edge's own fingerprint. Later documents
     meet that occurrence under a salted one, so a passage in a billion documents floods no bucket.
@@ -104,42 +101,19 @@ def _edge_blocks(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -
         firsts, groups = group(edges[once])
         leaders = once[firsts][groups]
         later = ids[once] > ids[leaders]
-        plain = once[~later]
-        salted = np.concatenate([np.unique(leaders[later]), once[later]])
-        salts = ids[np.concatenate([np.unique(leaders[later]), leaders[later]])] + 1
+        plain, followed = once[~later], np.unique(leaders[later])
+        salted = np.concatenate([followed, once[later]])
+        salts = ids[np.concatenate([followed, leaders[later]])] + 1
 
         sent = np.concatenate([plain, salted])
         keys = np.concatenate([edges[plain], keyed(edges[salted], salts)])
-        targets = (np.concatenate([routes[plain], keyed(routes[salted], salts)]) % np.uint64(buckets)).astype(np.int32)
-        order = np.argsort(targets, kind="stable")
-        filled, cuts = np.unique(targets[order], return_index=True)
-        table = np.stack([keys.view(np.int64), ids[sent], places[sent]], axis=1)[order]
-        blocks = _pack(np.split(table, cuts[1:]) if len(table) else [])
-        yield pa.record_batch([pa.array(filled), pa.array(blocks, pa.binary())], ["bucket", "edges"])
-
-
-def _pack(tables: list[np.ndarray]) -> list[bytes]:
-    """Each table as its fingerprints, followed by its coordinates compressed byte column by byte column."""
-    compress = zstandard.ZstdCompressor(level=1).compress
-    return [
-        len(table).to_bytes(4) + table[:, 0].tobytes() + compress(table.view(np.uint8)[:, 8:].T.tobytes())
-        for table in tables
-    ]
-
-
-def _unpack(blocks: pa.ChunkedArray) -> np.ndarray:
-    decompress = zstandard.ZstdDecompressor().decompress
-    tables = []
-    for block in blocks.to_pylist():
-        count = int.from_bytes(block[:4])
-        columns = np.frombuffer(decompress(block[4 + 8 * count :]), np.uint8).reshape(-1, count)
-        tables.append(np.column_stack([np.frombuffer(block, np.int64, count, 4), columns.T.copy().view(np.int64)]))
-    return np.concatenate(tables)
+        targets = np.concatenate([routes[plain], keyed(routes[salted], salts)]) % np.uint64(buckets)
+        yield np.column_stack([keys.view(np.int64), ids[sent], places[sent], targets.view(np.int64)])
 
 
 def _match_edges(blocks: pa.Table) -> pa.Table:
     """Point each occurrence of an edge at its occurrence in the document with the least id."""
-    keys, ids, places = _unpack(blocks["edges"]).T
+    keys, ids, places, _ = unpack(blocks["block"]).T
     groups = group(keys)[1]
     shared = np.flatnonzero(np.bincount(groups)[groups] > 1)
     shared = shared[np.lexsort((places[shared], ids[shared]))]
@@ -213,7 +187,9 @@ def _spell(words: Words, rows: np.ndarray, starts: np.ndarray, stops: np.ndarray
 def _paths(walks: DataFrame, unitigs: DataFrame) -> DataFrame:
     """For each text, the unitigs that its walks follow, and how far each walk lies from its source."""
     first, last = (F.array_position("junctions", F.col(node)).cast("int") for node in ("enter", "leave"))
-    path = F.struct((F.col("start") - F.col("enter")).alias("shift"), F.slice("unitigs", first, last - first).alias("unitigs"))
+    path = F.struct(
+        (F.col("start") - F.col("enter")).alias("shift"), F.slice("unitigs", first, last - first).alias("unitigs")
+    )
     followed = walks.join(unitigs, ["source", "source_tag"]).select("doc_id", "tag", path.alias("path"))
     return followed.groupBy("doc_id", "tag").agg(F.collect_list("path").alias("paths"))
 
@@ -227,7 +203,13 @@ def _trim(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordB
         originals = batch["text"].cast(pa.binary()).to_pylist()
         kept = [_without(text, cuts) if cuts else text for text, cuts in zip(originals, spans.to_pylist(), strict=True)]
         yield pa.record_batch(
-            [batch["doc_id"], pa.array(kept, pa.binary()).view(pa.string()), words.counts, words.per_text(removed), spans],
+            [
+                batch["doc_id"],
+                pa.array(kept, pa.binary()).view(pa.string()),
+                words.counts,
+                words.per_text(removed),
+                spans,
+            ],
             ["doc_id", "text", "n_words", "n_removed", "removed_spans"],
         )
 
