@@ -24,6 +24,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.sql.session.timeZone": "UTC",
         # Recording the Python call site of every expression costs more than planning the query.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Jobs repeat their plans for every date and batch. With a class loader for each stream, and room for
+        # a hundred classes, Spark would compile them anew each time.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.appName("tickbars").config(map=defaults | (settings or {}))
     if master:
