@@ -26,6 +26,7 @@ from tickbars.storage.cells import CELL, with_cell
 from tickbars.storage.files import Folder
 
 Parts = dict[str, str]
+Period = Literal["week", "month"]
 Transform = Callable[[DataFrame], DataFrame]
 
 # A task's rows still make files of a good size when they are spread over this many periods.
@@ -205,7 +206,7 @@ class CellTable(Table):
 class DatedTable(VersionedTable):
     """A table with one part per week or month of `day`, so that updates rewrite only a few parts."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, day: Column, period: Literal["week", "month"]):
+    def __init__(self, spark: SparkSession, root: str, schema: str, day: Column, period: Period):
         super().__init__(spark, root, schema)
         self.period = period
         self.period_start = F.trunc(day, period)
@@ -244,11 +245,7 @@ class LayeredTable(DatedTable):
     trickle in, the rows rewritten therefore stay within a small multiple of the rows added.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, schema: str, day: Column, period: Literal[
-            "week", "month"
-        ], resolve: Transform
-    ):
+    def __init__(self, spark: SparkSession, root: str, schema: str, day: Column, period: Period, resolve: Transform):
         super().__init__(spark, root, schema, day, period)
         self.resolve = resolve
 
