@@ -68,6 +68,12 @@ def test_the_mix_holds_odd_rows_as_often_as_the_plan_says(spark):
     assert in_any_order(mix_documents(docs, weights, mix).collect()) == in_any_order(2 * taken)
 
 
+def test_identical_rows_are_served_in_the_same_order_in_every_epoch(spark):
+    docs = documents(spark, [(1, "three same words", "a")] * 400, partitions=7)
+    plan = plan_mix(docs, cyclic_weights(docs, [1]), MIX).collect()
+    assert sorted(row.starts for row in plan) == [[3 * at, 3 * (400 + at)][: 1 + (at < 200)] for at in range(400)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     docs = documents(spark, [])
     assert plan_mix(docs, cyclic_weights(docs, [1]), MIX).collect() == []

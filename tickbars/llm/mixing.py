@@ -91,7 +91,8 @@ def _serve(docs: DataFrame, weights: DataFrame, mix: Mix) -> tuple[DataFrame, Da
         .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(mix.epochs))))
         .withColumn("draw", F.xxhash64(F.lit(mix.seed), "epoch", "fingerprint.doc_id", "size"))
     )
-    order = ["epoch", "draw", "fingerprint"]
+    # The entry parts identical rows, so that any number of them spreads over the slices of the running sum.
+    order = ["epoch", "draw", "fingerprint", "entry"]
     queued = (
         with_running_sum(shuffled, "queue_words", "size", order, key="queue")
         .join(sources.where("weight > 0"), "queue")
