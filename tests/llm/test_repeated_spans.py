@@ -59,6 +59,12 @@ def test_passages_copies_and_odd_rows_match_brute_force(spark):
     assert trimmed(with_clashing_columns(documents(spark, rows)), 13) == in_any_order(brute_force(rows, 13))
 
 
+def test_many_texts_under_one_id_are_each_trimmed_by_themselves(spark):
+    passage = prose("passage", 20)
+    rows = [(1, text_of(passage))] + [(2, text_of(prose(seed, seed % 7), passage[seed % 10 :])) for seed in range(300)]
+    assert trimmed(documents(spark, rows), 13) == in_any_order(brute_force(rows, 13))
+
+
 def test_the_remaining_text_keeps_its_white_space(spark):
     docs = documents(spark, [(1, "a b c"), (2, " x\n\ny a\tb c z\n"), (3, None)])
     assert {

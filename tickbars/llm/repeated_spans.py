@@ -17,6 +17,7 @@ import math
 import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -128,15 +129,16 @@ def _match_edges(blocks: pa.Table) -> pa.Table:
 
 def _walks(edges: DataFrame) -> DataFrame:
     """Merge edges that are consecutive in both texts. `enter` and `leave` are nodes of the source."""
-    along = Window.partitionBy("doc_id").orderBy("source", "shift", "place")
+    along = Window.partitionBy("doc_id", "tag").orderBy("source", "shift", "place")
     return (
-        edges.withColumn("shift", F.col("source_place") - F.col("place"))
+        edges.withColumn("tag", F.shiftright("place", POSITION_BITS))
+        .withColumn("shift", F.col("source_place") - F.col("place"))
         .withColumn("walk", F.col("place") - F.dense_rank().over(along))
-        .groupBy("doc_id", "source", "shift", "walk")
+        .groupBy("doc_id", "tag", "source", "shift", "walk")
         .agg(F.min("place").alias("place"), F.min("source_place").alias("first"), F.max("source_place").alias("last"))
         .selectExpr(
             "doc_id",
-            f"shiftright(place, {POSITION_BITS}) AS tag",
+            "tag",
             f"place & {POSITION_MASK} AS start",
             "source",
             f"shiftright(first, {POSITION_BITS}) AS source_tag",
@@ -199,16 +201,15 @@ def _trim(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordB
         words = Words.of(batch["text"])
         repeated = _with_inner_repeats(words, _verified_edges(words, batch["paths"], window), window)
         removed = covered(len(words.codes), repeated, repeated + window)
-        spans = words.spans(removed)
         originals = batch["text"].cast(pa.binary()).to_pylist()
-        kept = [_without(text, cuts) if cuts else text for text, cuts in zip(originals, spans.to_pylist(), strict=True)]
+        kept = list(map(_without, originals, np.split(removed, words.bounds[1:-1])))
         yield pa.record_batch(
             [
                 batch["doc_id"],
                 pa.array(kept, pa.binary()).view(pa.string()),
                 words.counts,
                 words.per_text(removed),
-                spans,
+                words.spans(removed),
             ],
             ["doc_id", "text", "n_words", "n_removed", "removed_spans"],
         )
@@ -243,9 +244,9 @@ def _with_inner_repeats(words: Words, verified: np.ndarray, window: int) -> np.n
     return np.concatenate([np.flatnonzero(verified), starts[same]])
 
 
-def _without(text: bytes, spans: list[dict[str, int]]) -> bytes:
-    """The text less the words of the spans, each with the white space that follows it."""
-    pieces = re.findall(rb"\S+\s*", text)
-    for span in reversed(spans):
-        del pieces[span["start"] : span["stop"]]
+def _without(text: bytes | None, removed: np.ndarray) -> bytes | None:
+    """The text less the marked words, each with the white space that follows it."""
+    if not removed.any():
+        return text
+    pieces = compress(re.findall(rb"\S+\s*", text), (~removed).tolist())
     return text[: len(text) - len(text.lstrip())] + b"".join(pieces)
