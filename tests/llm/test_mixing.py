@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.corpus import documents, in_any_order, odd_rows, prose, split, text_of, with_clashing_columns
 from tickbars.llm.frames import literal_table
-from tickbars.llm.mixing import Mix, cyclic_weights, mix_documents, plan_mix
+from tickbars.llm.mixing import RUN_COPIES, Mix, cyclic_weights, mix_documents, plan_mix
 
 MIX = Mix(budget=1.5, epochs=2)
 
@@ -74,6 +74,15 @@ def test_identical_rows_are_served_in_the_same_order_in_every_epoch(spark):
     assert sorted(row.starts for row in plan) == [[3 * at, 3 * (400 + at)][: 1 + (at < 200)] for at in range(400)]
 
 
+def test_the_copies_of_a_very_common_row_come_whole_from_many_tasks(spark):
+    common, rare = (1, "three same words", "a"), (2, "another text", "a")
+    docs = documents(spark, [common] * (10 * RUN_COPIES + 1) + [rare])
+    mixed = mix_documents(docs, cyclic_weights(docs, [1]), Mix(budget=2, epochs=2))
+    rows = mixed.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert Counter(row[:3] for row in rows) == {common: 20 * RUN_COPIES + 2, rare: 2}
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 2
+
+
 def test_an_empty_table_gives_no_rows(spark):
     docs = documents(spark, [])
     assert plan_mix(docs, cyclic_weights(docs, [1]), MIX).collect() == []

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from tickbars.llm.frames import numbered, row_fingerprint, stored, unpack_row, whole_row, with_running_sum, words_of
 
+# A row that is taken more often than this is written in runs of this length, by many tasks.
+RUN_COPIES = 1000
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -62,11 +65,28 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
-    """The rows that `plan_mix` takes, unchanged, each as often as it is taken."""
+    """The rows that `plan_mix` takes, unchanged, each as often as it is taken.
+
+    Identical rows cross the shuffle as one, and are multiplied again in runs that spread over the tasks.
+    """
     rows, _, served = _serve(docs, weights, mix)
     copies = stored(served.join(rows, "entry").groupBy("fingerprint").count())
     distinct = docs.select(whole_row(docs), row_fingerprint(docs).alias("fingerprint")).dropDuplicates(["fingerprint"])
-    return unpack_row(distinct.join(copies, "fingerprint").withColumn("copy", F.expr("explode(sequence(1, count))")))
+    is_hot = F.col("count") > RUN_COPIES
+    runs = distinct.join(copies.where(~is_hot), "fingerprint").select("row", "count")
+    if not copies.where(is_hot).isEmpty():
+        runs = runs.union(_in_runs(distinct.join(copies.where(is_hot), "fingerprint")))
+    return unpack_row(runs.withColumn("copy", F.expr("explode(sequence(1, count))")))
+
+
+def _in_runs(rows: DataFrame) -> DataFrame:
+    """Cut each `row`'s `count` into runs, and deal them out. The tasks are fixed, as the runs are few bytes yet."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        rows.withColumn("left", F.expr(f"explode(sequence(count, 1, -{RUN_COPIES}))"))
+        .repartition(tasks, "fingerprint", "left")
+        .select("row", F.least("left", F.lit(RUN_COPIES)).alias("count"))
+    )
 
 
 def _serve(docs: DataFrame, weights: DataFrame, mix: Mix) -> tuple[DataFrame, DataFrame, DataFrame]:
