@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickbars.llm.additive_model import AdditiveModel
 from tickbars.llm.archive import archived_pages, read_archive, write_archive
+from tickbars.llm.common_lines import drop_common_lines
 from tickbars.llm.decontamination import find_contamination
 from tickbars.llm.frames import stored, words_of
 from tickbars.llm.licenses import scan_licenses, standard_notices
@@ -126,3 +127,9 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "archive")
     write_archive(page_records(read_corpus_table(spark, data_dir, "pages")), folder)
     return archived_pages(read_archive(spark, folder))
+
+
+def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the lines that ten or more documents have."""
+    trimmed = drop_common_lines(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return trimmed.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(coalesce(text, ''), 256) AS kept_sha256")
