@@ -1,4 +1,5 @@
 import math
+from datetime import timedelta
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
@@ -11,7 +12,7 @@ from tests.support import day, raw_frame, rows_of, tick
 from tickbars.analytics import indicators, returns, sketches
 from tickbars.functions.prices import as_decimal, checked_price, growth, rounded_return
 from tickbars.models.closes import daily_closes
-from tickbars.models.daily_prices import daily_prices
+from tickbars.models.daily_prices import daily_prices, with_average_close
 from tickbars.models.ticks import current_closes, current_ticks, staged_ticks
 from tickbars.operators.frames import small_frame
 from tickbars.quality.anomalies import price_spikes
@@ -57,6 +58,19 @@ def test_returns_are_rounded_once_and_halves_away_from_zero(spark, pairs):
     assert rows_of(frame.select("id", rounded_return("close", "open"))) == expected
 
 
+@FEW_RUNS
+@given(st.lists(st.none() | prices(10**5) | prices(10**29 - 1), min_size=40, max_size=80))
+@example([Decimal("1.5"), Decimal("3e25"), *[None] * 7, *[Decimal(10**29 - 1)] * 7, *[Decimal(1 - 10**29)] * 7])
+@example([BILLIONTH, Decimal(0), *[None] * 6, -BILLIONTH, Decimal(0), *[None] * 6, Decimal("-3e25"), BILLIONTH])
+def test_the_weekly_mean_is_exact_for_all_prices(spark, closes):
+    rows = [("A", day("01-01") + timedelta(number), close) for number, close in enumerate(closes)]
+    bars = small_frame(spark, rows, "symbol string, trade_date date, close_price decimal(38,9)")
+    weeks = ([close for close in closes[max(0, end - 6) : end + 1] if close is not None] for end in range(len(closes)))
+    with localcontext(prec=80):
+        expected = [to_nine(sum(week) / len(week)) if week else None for week in weeks]
+    assert [row[-1] for row in rows_of(with_average_close(bars))] == expected
+
+
 def test_a_missing_price_gives_no_return(spark):
     frame = small_frame(spark, [(None, 1.0), (1.0, None)], "close double, open double")
     assert rows_of(frame.select(rounded_return("close", "open"))) == [(None,), (None,)]

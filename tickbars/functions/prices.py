@@ -78,6 +78,16 @@ def sign_of_sum(*terms: tuple[int, str]) -> str:
     return sign_of_parts(whole, fraction)
 
 
+def rounded_mean(whole: str, fraction: str, count: str) -> Column:
+    """The mean of `count` prices, from the sums of their parts. It is rounded once, halves away from zero."""
+    spare = f"bigint(pmod({whole}, {count}))"
+    wholes = f"cast(({whole} - {spare}) / {count} AS decimal(30,0))"
+    half = f"{count} - int({sign_of_parts(whole, fraction)} < 0)"
+    rest = f"(2 * ({spare} * 1000000000 + {fraction}) + {half}) div (2 * {count})"
+    # Multiplying 38 digits by a billionth would give up decimals, and an exponent does not.
+    return F.expr(f"cast(string({wholes} * 1000000000 + {rest}) || 'e-9' AS {PRICE})")
+
+
 def growth(new: str, old: str) -> Column:
     """`new / old - 1` as a double. Equal ratios give equal results: it divides whole billionths."""
     return F.expr(f"(rint({new} * 1e9) - rint({old} * 1e9)) / rint({old} * 1e9)")

@@ -1,11 +1,11 @@
 """The fact table: one bar per symbol and day, with its return and its seven-day average close."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickbars.functions.prices import fraction_part, rounded_mean, whole_part
 from tickbars.models.bars import daily_ohlc
 from tickbars.models.ticks import current_ticks
-from tickbars.schemas import PRICE
 
 AVERAGE_DAYS = 7
 
@@ -15,18 +15,18 @@ def trailing_days(days: int = AVERAGE_DAYS) -> WindowSpec:
     return Window.partitionBy("symbol").orderBy(F.unix_date("trade_date")).rangeBetween(1 - days, 0)
 
 
-def average_close() -> Column:
-    """The mean of the non-null decimal closes of the trailing week.
+def with_average_close(bars: DataFrame) -> DataFrame:
+    """Set `close_price_7d_avg`, the mean of the non-null closes of the trailing week, on rows of the daily model.
 
-    Spark's exact mean ends at 10^25. From there on, a double has all the digits that the prices came with.
+    Spark's own mean of decimals ends at 10^25. Sums of the closes' parts are exact for all prices.
     """
-    exact, rough = F.try_avg("close_price"), F.avg(F.col("close_price").cast("double"))
-    return F.coalesce(*(mean.over(trailing_days()).cast(PRICE) for mean in (exact, rough)))
-
-
-def with_average_close(bars: DataFrame) -> DataFrame:
-    """Add `close_price_7d_avg` to the rows of the daily model."""
-    return bars.withColumn("close_price_7d_avg", average_close())
+    totals = {
+        "_whole": F.sum(F.expr(whole_part("close_price"))),
+        "_fraction": F.sum(F.expr(fraction_part("close_price"))),
+        "_closes": F.count("close_price"),
+    }
+    summed = bars.withColumns({name: total.over(trailing_days()) for name, total in totals.items()})
+    return summed.withColumn("close_price_7d_avg", F.when(F.col("_closes") > 0, rounded_mean(*totals))).drop(*totals)
 
 
 def daily_prices(raw: DataFrame) -> DataFrame:

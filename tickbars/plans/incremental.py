@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickbars.functions.times import on_days, utc_date
 from tickbars.models.bars import daily_ohlc
-from tickbars.models.daily_prices import AVERAGE_DAYS, average_close, trailing_days
+from tickbars.models.daily_prices import AVERAGE_DAYS, trailing_days, with_average_close
 from tickbars.models.ticks import clean_rows, latest_versions, staged_ticks, with_trade_date
 from tickbars.operators.frames import union_all
 from tickbars.operators.latest import prefer_new
@@ -77,9 +77,10 @@ def refresh_daily_prices(
     stored = table.read_periods(rewritten | table.periods_of(days, behind=reach))
     bars = union_all([stored.withColumn("is_new", F.lit(False)), rebuilt.withColumn("is_new", F.lit(True))])
     affected = F.max("is_new").over(trailing_days())
+    current = prefer_new(bars.repartition("symbol"), BAR_KEY).withColumnRenamed("close_price_7d_avg", "stored_avg")
     refreshed = (
-        prefer_new(bars.repartition("symbol"), BAR_KEY)
-        .withColumn("close_price_7d_avg", F.when(affected, average_close()).otherwise(F.col("close_price_7d_avg")))
+        with_average_close(current.withColumn("affected", affected))
+        .withColumn("close_price_7d_avg", F.expr("if(affected, close_price_7d_avg, stored_avg)"))
         .where(table.period_start.isin(list(rewritten)))
         .select(*stored.columns)
     )
