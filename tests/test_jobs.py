@@ -22,7 +22,8 @@ from tests.support import (
 from tickbars import schemas
 from tickbars.operators.frames import small_frame, union_all
 from tickbars.plans import build, daily, load, queries
-from tickbars.plans.warehouse import DAILY_VIEW, FACT_VIEW, STAGING_VIEW, ViewNames, Warehouse
+from tickbars.plans.catalog import DAILY_VIEW, FACT_VIEW, STAGING_VIEW, ViewNames
+from tickbars.plans.warehouse import Warehouse
 from tickbars.quality.data_tests import DataTestsFailed
 from tickbars.sources.records import scheduled_load_time
 
@@ -95,7 +96,7 @@ def test_views_follow_later_loads_and_rebuilds(spark, warehouse):
 
 @pytest.mark.parametrize("to_catalog", [False, True])
 def test_views_show_every_finished_load_of_any_writer(spark, warehouse, to_catalog):
-    names, reader = ViewNames("some_ticks", "some_bars", "some_facts"), spark.newSession()
+    names, reader = ViewNames("some_ticks", "some_bars", "some_facts", "some_rows"), spark.newSession()
     Warehouse(spark.newSession(), warehouse.root).publish_views(names, to_catalog=to_catalog)
     if not to_catalog:
         Warehouse(reader, warehouse.root).attach_views()
@@ -103,15 +104,15 @@ def test_views_show_every_finished_load_of_any_writer(spark, warehouse, to_catal
     def counts() -> list[int]:
         return [reader.table(name).count() for name in names]
 
-    assert counts() == [0, 0, 0]
+    assert counts() == [0, 0, 0, 0]
     for run_date in ("01-02", "01-03", "01-04", "01-05"):
         land(warehouse, run_date, record("A", f"{run_date} 10:00"), record("A", f"{run_date} 11:00"))
     *finished, unfinished = load.prepare_loads(warehouse, warehouse.landing.dates())
     load.commit_load(warehouse, *finished)
     assert warehouse.raw.compact() == 2
-    assert counts() == [6, 3, 0]
+    assert counts() == [6, 3, 0, 6]
     load.commit_load(warehouse, unfinished)
-    assert counts() == [8, 4, 0]
+    assert counts() == [8, 4, 0, 8]
     assert names.staging in str(reader.table(names.daily)._jdf.queryExecution().analyzed())
 
 
@@ -129,7 +130,7 @@ def test_superseded_folders_are_those_that_no_table_needs(spark, warehouse):
     assert warehouse.superseded_folders() == []
     before = {*warehouse.daily_prices.version().parts.values(), *warehouse.landing.versions.version().parts.values()}
     daily.run_daily(warehouse, responses)
-    assert warehouse.superseded_folders() == sorted(before)
+    assert warehouse.superseded_folders() == sorted(str(Path(part).parent) for part in before)
 
 
 def test_compaction_gives_an_incremental_build_nothing_to_do(spark, warehouse):

@@ -2,7 +2,8 @@
 
 The statements lie in the `sql` folder of each package and read the dataset's tables by name. One
 that builds on others names them in a `-- uses:` line, and can bind a different statement to a name
-that those depend on, as in `-- uses: raw=replayed_raw, daily_prices`.
+that those depend on, as in `-- uses: raw=replayed_raw, daily_prices`. Statements in a `-- apart:`
+line are each made complete by themselves, so that two of them can bind one name differently.
 """
 
 import re
@@ -16,6 +17,8 @@ def _statements() -> dict[str, str]:
 
 
 def _add_dependencies(name: str, steps: dict[str, str]) -> None:
+    for line in re.findall(r"^-- apart: (.+)$", _statements()[name], re.MULTILINE):
+        steps.update({dependency: expected_sql(dependency) for dependency in line.split(", ")})
     for line in re.findall(r"^-- uses: (.+)$", _statements()[name], re.MULTILINE):
         for dependency in line.split(", "):
             alias, _, source = dependency.partition("=")

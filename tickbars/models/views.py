@@ -12,8 +12,8 @@ from tickbars.models.ticks import VERSION_ORDER
 from tickbars.schemas import LINEAGE, PRICES, RAW_PRICES
 
 
-def staged_ticks_sql(raw: str) -> str:
-    """`staged_ticks` of the rows that the query `raw` returns."""
+def staged_ticks_sql(raw_view: str) -> str:
+    """`staged_ticks` of the rows in a view."""
     renamed = ", ".join(f"{theirs} AS {ours}" for theirs, ours in zip(RAW_PRICES, PRICES, strict=True))
     checked = (f"{checked_price_sql(name)} AS {name}" if name in PRICES else name for name in VERSION_ORDER)
     prices = ", ".join(f"{as_decimal_sql(f'winner.{name}')} AS {name}" for name in PRICES)
@@ -23,7 +23,7 @@ def staged_ticks_sql(raw: str) -> str:
             SELECT symbol, tick_at, max(struct({", ".join(checked)})) AS winner
             FROM (
                 SELECT {clean_symbol_sql()} AS symbol, timestamp AS tick_at, {renamed}, volume, {", ".join(LINEAGE)}
-                FROM ({raw})
+                FROM {raw_view}
                 WHERE symbol IS NOT NULL AND timestamp IS NOT NULL
             )
             GROUP BY symbol, tick_at

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from tickbars.models.daily_prices import daily_prices, with_average_close
 from tickbars.models.ticks import current_ticks
+from tickbars.plans.catalog import ViewNames
 from tickbars.plans.incremental import refresh_daily_prices
 from tickbars.plans.warehouse import Warehouse
 from tickbars.quality import data_tests
@@ -19,6 +20,7 @@ class Candidate:
     """A fact table that is stored and tested, but that readers do not see yet."""
 
     parts: Parts
+    raw_folders: list[str]
     bars: int
     verdicts: list[Verdict]
 
@@ -28,16 +30,19 @@ class Candidate:
         return sum(verdict.failures for verdict in self.verdicts)
 
 
-def run_models(warehouse: Warehouse) -> None:
-    """Rebuild the fact table from all of raw, untested. If this fails, the previous table stays."""
-    warehouse.daily_prices.replace(daily_prices(warehouse.raw.read()))
+def run_models(warehouse: Warehouse, names: ViewNames | None = None) -> None:
+    """Publish the views, under new `names` if given, and rebuild the fact table from all of raw, untested.
+
+    If this fails, the previous table stays.
+    """
+    with warehouse.publishing_views(names):
+        loads = warehouse.raw.version().parts
+        warehouse.daily_prices.replace(daily_prices(warehouse.raw.read(loads)), raw_folders=list(loads.values()))
 
 
 def run_data_tests(warehouse: Warehouse) -> list[Verdict]:
     """Test staging and the published fact table. Raises `DataTestsFailed` once all tests have run."""
-    of_ticks = data_tests.run_tests(current_ticks(warehouse.raw.read()), data_tests.staging_tests())
-    of_bars = data_tests.run_tests(warehouse.daily_prices.read(), data_tests.fact_tests())
-    verdicts = data_tests.collect_verdicts(of_ticks.unionByName(of_bars))
+    verdicts = data_tests.verdicts_of(current_ticks(warehouse.raw.read()), warehouse.daily_prices.read())
     data_tests.require_pass(verdicts)
     return verdicts
 
@@ -54,19 +59,20 @@ def _update_audited_prices(warehouse: Warehouse, incremental: bool) -> None:
 
 
 def build_candidate(warehouse: Warehouse, *, incremental: bool = False) -> Candidate:
-    """Store a new fact table and run all tests, reading raw just once.
+    """Publish the views, store a new fact table and run all tests, reading raw just once.
 
     With `incremental`, only the bars touched by loads since the last candidate are built again,
     whether or not that one was published. Table and verdicts equal those of a full build.
     """
-    _update_audited_prices(warehouse, incremental)
-    stored = warehouse.audited_prices.read()
+    with warehouse.publishing_views():
+        _update_audited_prices(warehouse, incremental)
+    built, stored = warehouse.audited_prices.version(), warehouse.audited_prices.read()
     verdicts = data_tests.collect_verdicts(data_tests.audit_report(stored))
-    candidate = Candidate(warehouse.audited_prices.version().parts, stored.count(), verdicts)
+    candidate = Candidate(built.parts, built.notes["raw_folders"], stored.count(), verdicts)
     log.info("Built %d bars, with %d test failures", candidate.bars, candidate.failures)
     return candidate
 
 
 def publish(warehouse: Warehouse, candidate: Candidate, **notes) -> None:
     """Switch readers over to the candidate, all at once."""
-    warehouse.daily_prices.commit(candidate.parts, replace=True, **notes)
+    warehouse.daily_prices.commit(candidate.parts, replace=True, raw_folders=candidate.raw_folders, **notes)

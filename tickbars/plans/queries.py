@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 
 from tickbars.functions.times import HOUR
 from tickbars.models.daily_prices import daily_prices
-from tickbars.models.ticks import clean_rows, with_trade_date
+from tickbars.models.ticks import clean_rows, latest_versions, with_decimal_prices, with_trade_date
 from tickbars.operators.frames import small_frame, spread, union_all
 from tickbars.plans import build, daily, extract, incremental, load
-from tickbars.plans.warehouse import DAILY_VIEW, STAGING_VIEW, ViewNames, Warehouse
+from tickbars.plans.catalog import DAILY_VIEW, STAGING_VIEW, Schemas, ViewNames
+from tickbars.plans.changes import Models, check_change
+from tickbars.plans.warehouse import Warehouse
 from tickbars.quality.data_tests import DataTestsFailed
 from tickbars.schemas import BAR_KEY, TICK_KEY, TICK_VALUES
 from tickbars.sources.dataset import read_raw, read_table
 from tickbars.sources.layouts import COMPACT_LAYOUT, STANDARD_LAYOUT
 from tickbars.sources.records import SCHEDULED_DELAY, describe_records, scheduled_load_time
+from tickbars.storage.scratch import materialize
 from tickbars.storage.table import DatedTable
 
 REPLAY_TIME = datetime(2025, 6, 1, tzinfo=UTC)
@@ -104,13 +107,13 @@ def catch_up_missing_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staging view over raw, and read it."""
-    Warehouse.in_scratch(spark, data_dir).publish_views()
+    Warehouse.in_scratch(spark, data_dir).publish_views(up_to="staging")
     return spark.table(STAGING_VIEW)
 
 
 def daily_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view of daily bars over staging, and read it."""
-    Warehouse.in_scratch(spark, data_dir).publish_views()
+    Warehouse.in_scratch(spark, data_dir).publish_views(up_to="daily")
     return spark.table(DAILY_VIEW)
 
 
@@ -133,8 +136,7 @@ def publish_sql_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the models, let another writer load the landed files, and read all three in a new session."""
     names = ViewNames("stg_stock_ticks", "int_daily_ohlc", "fct_stock_prices_daily")
     publisher = _with_landed_files(spark, data_dir, with_history=True)
-    build.run_models(publisher)
-    publisher.publish_views(names)
+    build.run_models(publisher, names)
 
     writer = Warehouse(spark.newSession(), publisher.root)
     load.load_dates(writer, writer.landing.dates())
@@ -236,6 +238,57 @@ def daily_elt_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return restarted.daily_prices.read()
 
 
+def serve_latest_build(spark: SparkSession, data_dir: str, schemas: Schemas = Schemas()) -> DataFrame:
+    """What one SQL reader finds under the fact table's name while other writers load, fail, rebuild and clean up.
+
+    The `reading` is 'initial', 'interrupted' after a writer has loaded the landed files and stopped in its rebuild,
+    or 'rebuilt' after another has finished one and removed the old builds. This replaces the views in the `schemas`
+    of the session's catalog, so name others if those serve a real warehouse.
+    """
+    names, first = ViewNames.in_schemas(schemas), _with_landed_files(spark, data_dir, with_history=True)
+    build.run_models(first, names)
+
+    reader = spark.newSession()
+    Warehouse(reader, first.root).attach_views()
+
+    def read(reading: str) -> DataFrame:
+        return materialize(reader.sql(f"SELECT '{reading}' AS reading, * FROM {names.fact}"))
+
+    readings = [read("initial")]
+
+    doomed = Warehouse(spark.newSession(), first.root)
+    load.load_dates(doomed, doomed.landing.dates())
+    _stop_while_writing(doomed.daily_prices)
+    with suppress(_Stopped):
+        build.run_models(doomed)
+    readings.append(read("interrupted"))
+
+    finisher = Warehouse(spark.newSession(), first.root)
+    build.run_models(finisher)
+    finisher.remove_superseded()
+    return union_all([*readings, read("rebuilt")])
+
+
+def _staging_without_bad_closes(raw: DataFrame) -> DataFrame:
+    return with_decimal_prices(latest_versions(clean_rows(raw).where("close_price > 0")))
+
+
+def check_model_change(
+    spark: SparkSession, data_dir: str, models: Models = Models(staging=_staging_without_bad_closes)
+) -> DataFrame:
+    """How a change to the `models` would alter each fact row, and the test failures before and after it.
+
+    The change tried by default lets no version without a positive close compete for its tick.
+    """
+    warehouse = Warehouse.in_scratch(spark, data_dir)
+    build.run_models(warehouse)
+    check = check_change(warehouse, models)
+    return check.differences().withColumns({
+        "production_failures": F.lit(check.production.failures).cast("long"),
+        "candidate_failures": F.lit(check.candidate.failures).cast("long"),
+    })
+
+
 def gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run day after day, publishing only what passes every test, and report what readers saw."""
     days = daily.run_day_by_day(Warehouse.in_scratch(spark), _responses(spark, data_dir))

@@ -1,6 +1,8 @@
 """Everything that the jobs store, below one root folder."""
 
-from typing import NamedTuple
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -8,24 +10,14 @@ from pyspark.sql import functions as F
 from tickbars import schemas
 from tickbars.functions.times import utc_date
 from tickbars.models.ticks import resolve_staged
-from tickbars.models.views import daily_ohlc_sql, staged_ticks_sql
+from tickbars.plans.catalog import Catalog, Layer, ViewNames
 from tickbars.quality.data_tests import audit_columns
 from tickbars.sources.dataset import table_path
 from tickbars.sources.landing import Landing
+from tickbars.storage.files import Folder, remove_own
+from tickbars.storage.live import SCHEMA_FOLDER
 from tickbars.storage.scratch import scratch_folder
-from tickbars.storage.table import DatedTable, LayeredTable, Table, VersionedTable
-
-STAGING_VIEW = "staged_ticks"
-DAILY_VIEW = "daily_ohlc"
-FACT_VIEW = "daily_prices"
-
-
-class ViewNames(NamedTuple):
-    """The names under which SQL readers find the three models."""
-
-    staging: str = STAGING_VIEW
-    daily: str = DAILY_VIEW
-    fact: str = FACT_VIEW
+from tickbars.storage.table import WRITE, DatedTable, LayeredTable, Table
 
 
 class Warehouse:
@@ -46,52 +38,62 @@ class Warehouse:
         self.staged_ticks = LayeredTable(
             spark, f"{root}/staged_ticks", schemas.STAGED_TICKS, tick_day, "week", resolve_staged
         )
-        self.audited_prices = DatedTable(spark, f"{root}/audited_prices", audited, bar_day, "month")
         self.daily_prices = DatedTable(spark, f"{root}/daily_prices", schemas.DAILY_PRICES, bar_day, "month")
-        self._definitions = VersionedTable(spark, f"{root}/views", schema="")
+        self.audited_prices = DatedTable(
+            spark, f"{root}/audited_prices", audited, bar_day, "month", data=self.daily_prices.data
+        )
+        self._catalog = Catalog(spark, f"{root}/views", self.raw, self.daily_prices)
 
     @classmethod
     def in_scratch(cls, spark: SparkSession, data_dir: str | None = None) -> "Warehouse":
         """A new warehouse for a trial run. Its raw table starts as the dataset's, or else empty."""
         return cls(spark, scratch_folder(spark, "warehouse"), data_dir and table_path(data_dir, "raw_ticks"))
 
-    def publish_views(self, names: ViewNames | None = None, *, to_catalog: bool = False) -> None:
-        """Store the definitions of the views, under new `names` or those they had, and attach them."""
-        stored = self._definitions.version().notes
-        names = names or ViewNames(*stored.get("names", ()))
-        views = {names.staging: staged_ticks_sql(self.raw.live_sql()), names.daily: daily_ohlc_sql(names.staging)}
-        if stored != {"names": list(names), "views": views}:
-            self._definitions.commit({}, names=list(names), views=views)
-        self.attach_views(to_catalog=to_catalog)
+    def publish_views(
+        self, names: ViewNames | None = None, *, to_catalog: bool | None = None, up_to: Layer = "fact"
+    ) -> None:
+        """Store the definitions of the views, and attach those `up_to` a layer. Later jobs keep names and place."""
+        self._catalog.store(names, to_catalog)
+        self._catalog.attach(up_to)
+
+    @contextmanager
+    def publishing_views(self, names: ViewNames | None = None) -> Iterator[None]:
+        """`publish_views` beside the block. It is work for Spark's driver alone, which executors need not wait for."""
+        self._catalog.store(names)
+        with ThreadPoolExecutor(1) as beside:
+            attached = beside.submit(self._catalog.attach)
+            yield
+            attached.result()
+
+    def attach_views(self) -> None:
+        """Make the published names known to this session. They then show every finished load and build."""
+        self._catalog.attach()
 
-    def attach_views(self, *, to_catalog: bool = False) -> None:
-        """Make the published models known to this session, or with `to_catalog` to all that share its catalog.
+    def superseded_folders(self) -> list[str]:
+        """The folders that no table shows: those replaced or compacted away, and those rejected or never finished.
 
-        Staging and the daily bars store no rows and show every finished load, by whichever process. The fact
-        table is attached as it is published now, and follows what is published through this warehouse later.
+        What a running job is writing counts as never finished.
         """
-        stored = self._definitions.version().notes
-        if not stored:
-            raise FileNotFoundError(f"No views have been published in {self.root}")
-
-        def define(name: str, query: str) -> None:
-            if to_catalog:
-                # A view in the catalog must not come to depend on a temporary one of the same name.
-                self.spark.catalog.dropTempView(name)
-            self.spark.sql(f"CREATE OR REPLACE {'' if to_catalog else 'TEMPORARY'} VIEW {name} AS {query}")
-
-        def define_fact() -> None:
-            define(ViewNames(*stored["names"]).fact, self.daily_prices.snapshot_sql())
-
-        for name, query in stored["views"].items():
-            define(name, query)
-        define_fact()
-        self.daily_prices.on_commit = define_fact
-
-    def superseded_folders(self) -> list[str]:
-        """The folders that some version of a table used, and that no current one does."""
         tables = [
             self.landing.versions, self.raw, self.quarantine, self.staged_ticks, self.audited_prices, self.daily_prices
         ]
-        current = {folder for table in tables for folder in table.version().parts.values()}
-        return sorted(set().union(*(table.past_folders() for table in tables)) - current)
+        shown = {folder for table in tables for folder in table.version().parts.values()}
+        # Folders are told by their last two names, as writers may spell the root in different ways.
+        shown_parts = {tuple(folder.split("/")[-2:]) for folder in shown}
+        shown_writes, unused = {write for write, *_ in shown_parts}, []
+        for data in {table.data for table in tables}:
+            for write in Folder(self.spark, data).names():
+                if write in shown_writes:
+                    parts = (name for name in Folder(self.spark, f"{data}/{write}").names() if "=" in name)
+                    unused += [f"{data}/{write}/{part}" for part in parts if (write, part) not in shown_parts]
+                elif write.startswith(f"{WRITE}=") and write != SCHEMA_FOLDER:
+                    unused.append(f"{data}/{write}")
+        return sorted(unused)
+
+    def remove_superseded(self) -> list[str]:
+        """Remove the superseded writes that this run of the program made, and return the folders that are left.
+
+        Queries that are still reading those writes fail; every published name stays readable.
+        """
+        remove_own(self.spark, set(self.superseded_folders()))
+        return self.superseded_folders()

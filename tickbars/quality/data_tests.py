@@ -123,6 +123,11 @@ def collect_verdicts(report: DataFrame) -> list[Verdict]:
     return [Verdict(*row) for row in report.collect()]
 
 
+def verdicts_of(ticks: DataFrame, facts: DataFrame) -> list[Verdict]:
+    """Run all eleven tests."""
+    return collect_verdicts(run_tests(ticks, staging_tests()).unionByName(run_tests(facts, fact_tests())))
+
+
 def require_pass(verdicts: Sequence[Verdict]) -> None:
     """Raise `DataTestsFailed` unless every test passed."""
     if any(verdict.failures for verdict in verdicts):

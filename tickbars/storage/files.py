@@ -1,9 +1,27 @@
 """The few file operations that jobs need, through Hadoop so that they work wherever Spark does."""
 
+from collections.abc import Container
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The folders that this run of the program has named and written. It may remove these, and nothing else.
+_own_folders: set[str] = set()
+
+
+def fresh_path(prefix: str) -> str:
+    """The prefix, completed to a path that nobody else uses."""
+    path = f"{prefix}{uuid4().hex}"
+    _own_folders.add(path)
+    return path
+
+
+def remove_own(spark: SparkSession, unused: Container[str]) -> None:
+    """Remove the folders that this run made by `fresh_path`, as far as they are `unused`."""
+    for path in [path for path in tuple(_own_folders) if path in unused]:
+        Folder(spark, path)._remove()
+        _own_folders.discard(path)
+
 
 class Folder:
     """A folder on a Hadoop file system, which need not exist yet."""
@@ -19,6 +37,9 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def _remove(self) -> None:
+        self._files.delete(self._hadoop_path(self.path), True)
+
     def create(self) -> None:
         """Make the folder if it is missing."""
         self._files.mkdirs(self._hadoop_path(self.path))
@@ -56,11 +77,15 @@ class Folder:
             stream.close()
 
     def add_text(self, name: str, text: str) -> None:
-        """Add a small text file that appears whole or not at all, and never replaces another."""
+        """`add_bytes` for text."""
+        self.add_bytes(name, text.encode())
+
+    def add_bytes(self, name: str, content: bytes) -> None:
+        """Add a small file that appears whole or not at all, and never replaces another."""
         draft = self._child(f".{uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.holds(name) or not self._files.rename(draft, self._child(name)):

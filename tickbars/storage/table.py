@@ -17,13 +17,12 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tickbars.operators.frames import small_frame
 from tickbars.schemas import RAW_TICKS
 from tickbars.session import configure
 from tickbars.storage.cells import CELL, with_cell
-from tickbars.storage.files import Folder
+from tickbars.storage.files import Folder, fresh_path
 
 Parts = dict[str, str]
 Period = Literal["week", "month"]
@@ -32,6 +31,9 @@ Transform = Callable[[DataFrame], DataFrame]
 # A task's rows still make files of a good size when they are spread over this many periods.
 FEW_PERIODS = 12
 
+# The partition columns that say which write a file came from, and which of its parts it belongs to.
+WRITE, PART = "write", "part"
+
 # How the names of parts begin that were not appended.
 HISTORY, COMPACTED = "history", "compacted"
 
@@ -52,14 +54,19 @@ class Version:
 
 
 class VersionedTable:
-    """The table at `root`. With `history`, a new table starts as that Parquet data, read in place."""
+    """The table at `root`. With `history`, a new table starts as that Parquet data, read in place.
+
+    Tables that hand parts to each other write them to the same `data` folder.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, history: str | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, schema: str, history: str | None = None, data: str | None = None
+    ):
         self.spark = configure(spark)
         self.root = root.rstrip("/")
+        self.data = data or f"{self.root}/data"
         self.schema = schema
         self._commits = Folder(spark, f"{self.root}/commits")
-        self.on_commit: Callable[[], None] = lambda: None
         newest = max((name for name in self._commits.names() if name.endswith(".json")), default=None)
         first = Version(parts={HISTORY: history} if history else {})
         self._known = self._read_commit(newest) if newest else first
@@ -84,23 +91,6 @@ class VersionedTable:
             return small_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def _typed_columns(self, value: str = "`{}`") -> str:
-        types = {each.name: each.dataType.simpleString() for each in StructType.fromDDL(self.schema)}
-        return ", ".join(f"cast({value.format(name)} AS {kind}) AS `{name}`" for name, kind in types.items())
-
-    def snapshot_sql(self, parts: Parts | None = None) -> str:
-        """`read` as a query, for a view."""
-        folders = (self.version().parts if parts is None else parts).values()
-        if not folders:
-            return f"SELECT {self._typed_columns('NULL')} WHERE false"
-        # One glob over folders with a common parent takes one look at the files' schema, however many they are.
-        names_by_parent = defaultdict(list)
-        for folder in folders:
-            parent, _, name = folder.rstrip("/").rpartition("/")
-            names_by_parent[parent].append(name)
-        paths = (f"{parent}/{{{','.join(names)}}}" for parent, names in names_by_parent.items())
-        return " UNION ALL ".join(f"SELECT {self._typed_columns()} FROM parquet.`{path}`" for path in paths)
-
     def past_folders(self) -> set[str]:
         """The folders of all versions, the current one included."""
         commits = (name for name in self._commits.names() if name.endswith(".json"))
@@ -108,19 +98,19 @@ class VersionedTable:
 
     def fresh_folder(self) -> str:
         """A path for new data, where readers do not look before it is committed."""
-        return f"{self.root}/data/{uuid4().hex}"
+        return fresh_path(f"{self.data}/{WRITE}=")
 
     def write(self, rows: DataFrame) -> Parts:
         """Store rows where readers do not look yet."""
-        folder = self.fresh_folder()
+        folder = f"{self.fresh_folder()}/{PART}=all"
         rows.write.parquet(folder)
         return {"all": folder}
 
     def write_split(self, rows: DataFrame, column: str) -> Parts:
         """Like `write`, with one part for each value of `column`, named by that value."""
         folder = self.fresh_folder()
-        rows.write.partitionBy(column).parquet(folder)
-        return Folder(self.spark, folder).partitions(column)
+        rows.withColumnRenamed(column, PART).write.partitionBy(PART).parquet(folder)
+        return Folder(self.spark, folder).partitions(PART)
 
     def commit(self, parts: Parts, *, replace: bool = False, **notes: Any) -> None:
         """Show written parts, in place of those with the same names or, with `replace`, of all."""
@@ -129,7 +119,6 @@ class VersionedTable:
         version = Version(current.number + 1, kept | parts, current.notes | notes)
         self._commits.add_text(self._next_commit(), json.dumps(asdict(version)))
         self._known = version
-        self.on_commit()
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Swap the whole content for `rows`."""
@@ -167,30 +156,6 @@ class Table(VersionedTable):
         known |= {merged for merged, origins in version.notes.get("origins", {}).items() if known.issuperset(origins)}
         return {name: folder for name, folder in version.parts.items() if folder not in known}
 
-    def live_sql(self) -> str:
-        """A query that looks up the newest commit whenever it is analysed, so that a view of it follows all writers.
-
-        Commits are listed before data, and therefore every file of a commit is found.
-        """
-        if not Folder(self.spark, self.root).holds("data"):
-            # Spark takes the columns from a file, so there must be one.
-            self.write(self.read({}))
-        if not self.version().number:
-            self.commit({})
-        appended = f"""
-            SELECT {self._typed_columns()}
-            FROM (
-                SELECT DISTINCT substring_index(folder, '/data/', -1) AS part
-                FROM (SELECT max_by(value, _metadata.file_name) AS newest FROM text.`{self.root}/commits`)
-                LATERAL VIEW explode(from_json(newest, 'parts map<string, string>').parts) AS name, folder
-            ) JOIN (
-                SELECT *,
-                    replace(substring_index(_metadata.file_path, '/data/', -1), '/' || _metadata.file_name) AS part
-                FROM parquet.`{self.root}/data` WITH ('recursiveFileLookup' = 'true')
-            ) USING (part)"""
-        history = {name: folder for name, folder in self.version().parts.items() if name == HISTORY}
-        return f"{appended} UNION ALL {self.snapshot_sql(history)}" if history else appended
-
 
 class CellTable(Table):
     """A table of raw rows whose files are sorted by cell, compacted ones too."""
@@ -206,8 +171,10 @@ class CellTable(Table):
 class DatedTable(VersionedTable):
     """A table with one part per week or month of `day`, so that updates rewrite only a few parts."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, day: Column, period: Period):
-        super().__init__(spark, root, schema)
+    def __init__(
+        self, spark: SparkSession, root: str, schema: str, day: Column, period: Period, data: str | None = None
+    ):
+        super().__init__(spark, root, schema, data=data)
         self.period = period
         self.period_start = F.trunc(day, period)
 
