@@ -5,23 +5,26 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import answer, at, day, expected_rows, land, record, responses_frame, rows_of, run_sql
 from tickbars.functions.times import today
+from tickbars.plans.daily import run_daily
 from tickbars.plans.extract import ExtractFailed, extract_dates, extract_day
 from tickbars.plans.queries import extract_to_landing
 from tickbars.plans.warehouse import Warehouse
-from tickbars.sources.envelopes import open_envelope
 from tickbars.sources.layouts import COMPACT_LAYOUT, STANDARD_LAYOUT, Layout
 from tickbars.sources.queries import response_records
 from tickbars.sources.records import describe_records
-from tickbars.sources.responses import judge_responses, ticks_by_layout
+from tickbars.sources.responses import count_by_symbol, judge_responses, ticks_by_layout
 
 TICK = record("A", "01-02 10:00")
+BOTH_LAYOUTS = [STANDARD_LAYOUT, COMPACT_LAYOUT]
+
+# Valid members that lie beyond the limits of common JSON parsers.
+EXTREME_MEMBERS = ['"x": ' + "7" * 1200, '"x": ' + "[" * 20_000 + "]" * 20_000, '"' + "k" * 60_000 + '": 1']
+CUT_OFF_DEEP = '{"data": [' + "[" * 20_000
 
 VERDICTS = [
     (200, '{"data": [1, 2], "meta": 1}', "good", 2),
@@ -40,6 +43,8 @@ VERDICTS = [
     (200, '{1: 2}', "bad_body", None),
     (200, ' {\n"d\\u0061ta" : [ [] , {} ] } ', "good", 2),
     (200, '{"' + "k" * 60_000 + '": ' + "[" * 1500 + "]" * 1500 + ', "data": [1]}', "good", 1),
+    (200, CUT_OFF_DEEP, "bad_body", None),
+    (200, CUT_OFF_DEEP + "]" * 20_001 + "}", "good", 1),
     (200, "[]", "bad_body", None),
     (200, "<html></html>", "bad_body", None),
     (200, None, "bad_body", None),
@@ -70,25 +75,6 @@ def test_records_land_whole_and_on_one_line_each(spark, warehouse):
     assert landed == {(*about, json.dumps(value, sort_keys=True)): 2 for about, value in zip(described, records)}
 
 
-@settings(max_examples=2000, deadline=None)
-@given(
-    st.lists(st.sampled_from(['"data"', '"x"', *"{{}}[[]],,::1 \n", "null", "-0.5e3", '"]"']), max_size=9),
-    st.integers(0, 3),
-)
-def test_the_scanner_agrees_with_a_whole_parse(pieces, frame):
-    body = ["%s", '{"data":%s}', '{"data":[%s]}', '{"x":1,%s}'][frame] % "".join(pieces)
-    try:
-        whole = json.loads(body)
-    except ValueError:
-        whole = None
-    found = open_envelope(body.encode(), {"data"})
-    assert (found is None) == (not isinstance(whole, dict))
-    if found and isinstance(whole["data"], list):
-        assert [json.loads(line) for _, lines in found["data"].chunks(2) for line in lines] == whole["data"]
-    elif found is not None:
-        assert found == ({"data": None} if "data" in whole else {})
-
-
 def test_extreme_values_land_as_they_were_sent(spark, warehouse):
     records = ['{"close": 1e400}', '{"volume": ' + "7" * 42 + "}", '{"symbol": "\\ud800"}', "1.10"]
     extract_dates(
@@ -97,6 +83,54 @@ def test_extreme_values_land_as_they_were_sent(spark, warehouse):
     assert rows_of(warehouse.landing.read(), "line") == sorted((line,) for line in records)
 
 
+def test_extreme_unknown_fields_are_ignored_and_extreme_values_are_only_unreadable(spark):
+    records = [f'{{"close": 2, {member}, "\\u0073ymbol": "\\u00c4"}}' for member in EXTREME_MEMBERS]
+    records += ['{"close": 2.' + "0" * 1200 + ', "open": ' + "7" * 1200 + ', "volume": 1e-999999999, "symbol": "Ä"}']
+    records += ['{"close": "2", "timestamp": "1e-99999999", "low": [[[[1]]]], "symbol": 1, "symbol": "Ä"}']
+    ticks = ticks_by_layout(responses_frame(spark, [answer("01-02", body=f'{{"data": [{",".join(records)}]}}')]))
+    assert rows_of(ticks) == [(0, "data", index, "Ä", None, None, None, None, 2.0, None) for index in range(5)]
+
+
+@pytest.mark.parametrize("layouts", [[STANDARD_LAYOUT], BOTH_LAYOUTS], ids=["one layout", "two layouts"])
+def test_no_body_costs_more_than_its_own_attempt(spark, warehouse, layouts):
+    compact = ",".join(f'{{"t": 1735828200000, "c": 1, "h": 1, {member}}}' for member in EXTREME_MEMBERS)
+    common = ",".join(f'{{"symbol": "B", {member}}}' for member in EXTREME_MEMBERS)
+    answers = [
+        answer("01-02", TICK),
+        answer("01-03", body=CUT_OFF_DEEP),
+        answer("01-03", TICK, attempt=2),
+        answer("01-04", body=CUT_OFF_DEEP),
+        answer("01-05", body=f'{{"data": [{json.dumps(TICK)}], "results": [{compact}]}}'),
+        answer("01-06", body=f'{{"data": [{common}]}}'),
+    ]
+    report = run_daily(warehouse, responses_frame(spark, answers), layouts=layouts)
+    assert [(each.failed_task, each.rows) for each in report.dates] == [
+        (None, 1), (None, 1), ("extract", 0), (None, 1 + 3 * (layouts == BOTH_LAYOUTS)), ("load", 0)
+    ]
+    described = describe_records(warehouse.landing.read([day("01-02"), day("01-06")]))
+    assert rows_of(described, "symbol", "field_count") == [("A", 7), *[("B", 2)] * 3]
+
+
+def test_a_deep_cut_off_body_counts_as_one_failed_request(spark):
+    responses = responses_frame(spark, [answer("01-02", body=CUT_OFF_DEEP), answer("01-02", TICK, TICK)])
+    counts = count_by_symbol(judge_responses(responses))
+    assert rows_of(counts, "requests", "failed_requests", "records") == [(2, 1, 2)]
+
+
+def test_verdicts_counts_and_lines_come_from_one_reading_of_each_body(spark, warehouse):
+    readings = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(body):
+        readings.add(1)
+        return body
+
+    responses = responses_frame(spark, [answer("01-02", TICK), answer("01-03", body="<html>")])
+    report = extract_dates(warehouse.landing, responses.withColumn("body", counted("body")), layouts=BOTH_LAYOUTS)
+    assert rows_of(report.symbol_counts, "records") == [(1,)] and warehouse.landing.read().count() == 1
+    assert readings.value == 2
+
+
 def test_a_body_of_300_megabytes_lands_whole_through_several_tasks(spark, warehouse):
     line = json.dumps(TICK | {"note": "x" * 2900})
     body = F.concat(F.lit('{"data": ['), F.expr(f"repeat('{line},', int(id) + 99999)"), F.lit(f"{line}]}}"))

@@ -2,6 +2,7 @@
 
 import io
 import json
+from collections import Counter
 from datetime import timedelta
 from urllib.error import HTTPError, URLError
 from urllib.response import addinfourl
@@ -9,9 +10,11 @@ from urllib.response import addinfourl
 import pytest
 
 from tests.support import at, day, rows_of
+from tickbars.functions.times import days_between
 from tickbars.operators.frames import small_frame
-from tickbars.plans.daily import run_live
-from tickbars.plans.extract import ExtractFailed, fetch_attempts, fetch_ticks
+from tickbars.plans.daily import backfill, run_live
+from tickbars.plans.extract import ExtractFailed
+from tickbars.plans.fetch import fetch_runs, fetch_ticks
 from tickbars.sources import provider as provider_module
 from tickbars.sources.layouts import COMPACT_LAYOUT
 from tickbars.sources.provider import TOKEN_VARIABLE, Provider, fetch_responses, http_get
@@ -76,7 +79,7 @@ def test_a_body_is_read_as_utf_8_or_not_at_all(monkeypatch, sent, body):
 
 def test_a_connection_stops_at_its_first_failure(spark):
     provider = Provider(BASE, max_connections=2, token=str, transport=lambda request, timeout: (None, None))
-    assert fetch_responses(symbols_frame(spark, *map(str, range(50))), provider, day("01-02")).count() == 2
+    assert fetch_responses(symbols_frame(spark, *map(str, range(50))), provider, [day("01-02")]).count() == 2
 
 
 def test_a_live_run_is_adapted_by_the_providers_settings(spark, warehouse):
@@ -97,7 +100,7 @@ def test_a_live_run_is_adapted_by_the_providers_settings(spark, warehouse):
 
 def test_requests_are_trimmed_limited_and_timed(spark):
     provider = Provider(BASE, max_connections=3, token=str, transport=lambda request, timeout: (200, str(timeout)))
-    responses = fetch_responses(symbols_frame(spark, " A\t", "A", "B", " ", None), provider, day("01-02"))
+    responses = fetch_responses(symbols_frame(spark, " A\t", "A", "B", " ", None), provider, [day("01-02")])
     assert responses.rdd.getNumPartitions() == 3
     assert rows_of(responses, "request_symbol", "body") == [("A", "30"), ("A", "30"), ("B", "30")]
 
@@ -118,6 +121,33 @@ def test_one_failing_symbol_fails_the_batch_after_two_retries(spark, tmp_path):
 
 
 def test_every_attempt_is_kept_for_the_log(spark, tmp_path):
-    attempts = fetch_attempts(symbols_frame(spark, "B"), flaky_provider(tmp_path, failures=2), day("01-02"), NO_DELAY)
+    fetched = fetch_runs(symbols_frame(spark, "B"), flaky_provider(tmp_path, failures=2), [day("01-02")], NO_DELAY)
+    attempts = fetched.responses
+    assert rows_of(fetched.request_log(), "attempt", "verdict", "good_attempt", "problem") == [
+        (1, "http_error", 3, None), (2, "http_error", 3, None), (3, "good", 3, None)
+    ]
     assert rows_of(attempts, "attempt", "status") == [(1, 503), (2, 503), (3, 200)]
     assert attempts.select("response_id").distinct().count() == 3
+
+
+def test_a_backfill_asks_for_each_date_and_retries_only_those_that_failed(spark, warehouse):
+    def transport(request, timeout):
+        asked, attempt = request.full_url.rpartition("day=")[2], request.get_header("Attempt")
+        if asked == "2025-01-05" or (asked, attempt) == ("2025-01-03", "1"):
+            return None, None
+        return 200, json.dumps({"data": [] if asked == "2025-01-04" else [{"timestamp": f"{asked} 10:00"}]})
+
+    provider = Provider(BASE, parameters={"day": "{date}"}, max_connections=1, token=str, transport=transport)
+    first, last = day("01-02"), day("01-06")
+    fetched = fetch_runs(symbols_frame(spark, "A", "B"), provider, days_between(first, last), NO_DELAY)
+    requests = Counter(run_date.day for (run_date,) in rows_of(fetched.responses, "run_date"))
+    assert requests == {2: 2, 3: 1 + 2, 4: 3 * 2, 5: 3 * 1, 6: 2}
+    outcomes = backfill(warehouse, fetched.scan, first, last)
+    assert [each.failed_task for each in outcomes] == [None, None, "extract", "extract", None]
+    assert "attempt 3 had no records" in outcomes[2].problem and "attempt 3 had 1 timeouts" in outcomes[3].problem
+    assert set(rows_of(warehouse.raw.read(), "timestamp")) == {(at(f"01-0{number} 10:00"),) for number in (2, 3, 6)}
+
+
+def test_no_run_date_makes_no_request(spark, tmp_path):
+    fetched = fetch_runs(symbols_frame(spark, "A"), flaky_provider(tmp_path, 0), [], keep="ticks")
+    assert fetched.dates == rows_of(fetched.ticks_and_problems()) == list(tmp_path.iterdir()) == []

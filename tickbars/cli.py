@@ -4,20 +4,26 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields, replace
 from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from tickbars import schemas
-from tickbars.functions.times import instant, today
+from tickbars.functions.times import days_between, instant, today
 from tickbars.operators.frames import small_frame
 from tickbars.plans import build, daily, extract, load
+from tickbars.plans.catalog import Schemas, ViewNames
+from tickbars.plans.changes import Models, check_change, sql_model
+from tickbars.plans.fetch import fetch_runs
 from tickbars.plans.warehouse import Warehouse
 from tickbars.quality.data_tests import DataTestsFailed
 from tickbars.quality.loads import ERROR_AFTER, WARN_AFTER, freshness_at
 from tickbars.session import build_session
 from tickbars.sources.layouts import STANDARD_LAYOUT, Layout
 from tickbars.sources.provider import TOKEN_VARIABLE, Provider
+from tickbars.storage.table import Transform
 from tickbars.streaming.finalized import FinalizedBars
 from tickbars.streaming.monitors import LoadMonitor, PriceAlerts
 from tickbars.streaming.tables import DailyPrices, RawLoader, StagedTicks
@@ -52,6 +58,15 @@ def _layout(text: str) -> Layout:
     return Layout(**settings | {"prices": tuple(settings.get("prices", STANDARD_LAYOUT.prices))})
 
 
+def _parameter(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def _model_file(path: str) -> Transform:
+    return sql_model(Path(path).read_text(encoding="utf-8"))
+
+
 def _layouts(options: Options) -> Sequence[Layout]:
     return options.layout or [STANDARD_LAYOUT]
 
@@ -61,15 +76,7 @@ def _load_time(options: Options) -> datetime | None:
     return None if options.loaded_at == "due" else _moment(options.loaded_at)
 
 
-def _responses(warehouse: Warehouse, options: Options) -> DataFrame:
-    """The recorded responses if there are any, else those of the live provider for the run date."""
-    spark = warehouse.spark
-    if options.responses:
-        return spark.read.schema(schemas.API_RESPONSES).parquet(options.responses)
-    if options.listings:
-        symbols = spark.read.schema(schemas.LISTINGS).parquet(options.listings)
-    else:
-        symbols = small_frame(spark, [(symbol,) for symbol in options.symbols.split(",")], "symbol string")
+def _provider(options: Options) -> Provider:
     provider = Provider(
         options.base_url,
         path=options.path,
@@ -77,20 +84,32 @@ def _responses(warehouse: Warehouse, options: Options) -> DataFrame:
         token_parameter=options.token_parameter,
         max_connections=options.max_connections,
     )
-    return extract.fetch_attempts(symbols, provider, options.date)
+    return replace(provider, parameters=provider.parameters | dict(options.parameter or ()))
+
+
+def _responses(warehouse: Warehouse, options: Options, run_dates: Sequence[date]) -> extract.Responses:
+    """The recorded responses if there are any, else those of the live provider for the run dates."""
+    spark = warehouse.spark
+    if options.responses:
+        return spark.read.schema(schemas.API_RESPONSES).parquet(options.responses)
+    if options.listings:
+        symbols = spark.read.schema(schemas.LISTINGS).parquet(options.listings)
+    else:
+        symbols = small_frame(spark, [(symbol,) for symbol in options.symbols.split(",")], "symbol string")
+    return fetch_runs(symbols, _provider(options), run_dates).scan
 
 
 def _run(warehouse: Warehouse, options: Options) -> bool:
     """Extract, load, model and test one run date."""
-    responses = _responses(warehouse, options)
+    responses = _responses(warehouse, options, [options.date])
     report = daily.run_daily(warehouse, responses, [options.date], layouts=_layouts(options), **_run_options(options))
     _store_counts(report.symbol_counts, options)
-    return _report(warehouse, report)
+    return _report(report)
 
 
 def _resume(warehouse: Warehouse, options: Options) -> bool:
     """Finish a run that stopped after its extract, without asking the provider."""
-    return _report(warehouse, daily.resume_daily(warehouse, **_run_options(options)))
+    return _report(daily.resume_daily(warehouse, **_run_options(options)))
 
 
 def _run_options(options: Options) -> dict:
@@ -102,8 +121,7 @@ def _store_counts(counts: DataFrame, options: Options) -> None:
         counts.write.mode("append").parquet(options.counts)
 
 
-def _report(warehouse: Warehouse, report: daily.RunReport) -> bool:
-    warehouse.publish_views()
+def _report(report: daily.RunReport) -> bool:
     for verdict in report.verdicts:
         log.log(logging.ERROR if verdict.failures else logging.INFO, "%s", verdict)
     log.info("The new fact table was %s", "published" if report.published else "refused")
@@ -112,7 +130,8 @@ def _report(warehouse: Warehouse, report: daily.RunReport) -> bool:
 
 def _extract(warehouse: Warehouse, options: Options) -> bool:
     """Land one run date."""
-    report = extract.extract_day(warehouse.landing, _responses(warehouse, options), options.date, _layouts(options))
+    responses = _responses(warehouse, options, [options.date])
+    report = extract.extract_day(warehouse.landing, responses, options.date, _layouts(options))
     _store_counts(report.symbol_counts, options)
     return True
 
@@ -130,8 +149,9 @@ def _catch_up(warehouse: Warehouse, options: Options) -> bool:
 
 
 def _backfill(warehouse: Warehouse, options: Options) -> bool:
-    """Extract and load a range of run dates from recorded responses."""
-    outcomes = daily.backfill(warehouse, _responses(warehouse, options), options.first, options.last, _layouts(options))
+    """Extract and load a range of past run dates."""
+    responses = _responses(warehouse, options, days_between(options.first, options.last))
+    outcomes = daily.backfill(warehouse, responses, options.first, options.last, _layouts(options))
     return not any(outcome.failed_task for outcome in outcomes)
 
 
@@ -142,9 +162,8 @@ def _replay(warehouse: Warehouse, options: Options) -> bool:
 
 
 def _models(warehouse: Warehouse, options: Options) -> bool:
-    """Rebuild the fact table from all of raw, without testing it."""
+    """Publish the views and rebuild the fact table from all of raw, without testing it."""
     build.run_models(warehouse)
-    warehouse.publish_views()
     return True
 
 
@@ -164,13 +183,29 @@ def _freshness(warehouse: Warehouse, options: Options) -> bool:
 
 
 def _publish(warehouse: Warehouse, options: Options) -> bool:
-    """Put the staging and daily views and the fact table into the session's catalog, for other SQL readers."""
-    warehouse.publish_views(to_catalog=True)
+    """Put raw and the three models into the session's catalog, a schema for each. Later jobs keep to these names."""
+    layers = Schemas(*(getattr(options, f"{layer}_schema") for layer in Schemas._fields))
+    warehouse.publish_views(ViewNames.in_schemas(layers))
+    return True
+
+
+def _check_change(warehouse: Warehouse, options: Options) -> bool:
+    """Build changed models apart from production, test both, and count the fact rows that the change alters."""
+    given = {model.name: getattr(options, model.name) for model in fields(Models)}
+    check = check_change(warehouse, Models(**{name: model for name, model in given.items() if model}))
+    for before, after in zip(check.production.verdicts, check.candidate.verdicts, strict=True):
+        log.info("%s.%s: %d failures, was %d", after.model, after.test_name, after.failures, before.failures)
+    altered = check.differences().where("change_kind <> 'unchanged'")
+    if options.output:
+        altered.write.parquet(options.output)
+        altered = warehouse.spark.read.parquet(options.output)
+    log.info("Altered fact rows: %s", dict(altered.groupBy("change_kind").count().collect()) or "none")
+    check.require_pass()
     return True
 
 
 def _superseded(warehouse: Warehouse, options: Options) -> bool:
-    """List the folders that only old versions use. They can be removed once no reader is that old."""
+    """List the replaced, compacted, rejected and unfinished folders, to be removed once no job or query uses them."""
     for folder in warehouse.superseded_folders():
         print(folder)
     return True
@@ -207,30 +242,35 @@ def _parser() -> argparse.ArgumentParser:
     command("catch-up", _catch_up)
     backfill, replay = command("backfill", _backfill), command("replay", _replay)
     freshness, stream = command("freshness", _freshness), command("stream", _stream)
-    command("publish", _publish)
+    publish, check = command("publish", _publish), command("check-change", _check_change)
     command("compact", _compact)
     command("superseded", _superseded)
 
     for each in (run, land, append):
         each.add_argument("--date", type=date.fromisoformat, default=today(), help="run date; today in UTC by default")
-    for each in (run, land):
+    for each in (run, land, backfill):
         source = each.add_mutually_exclusive_group(required=True)
         source.add_argument("--symbols", help="comma-separated symbols to request")
         source.add_argument("--listings", help="Parquet table of the symbols to request")
         source.add_argument("--responses", help="Parquet table of recorded responses, in place of the provider")
         each.add_argument("--base-url", help=f"the provider; executors read its token from {TOKEN_VARIABLE}")
-        each.add_argument("--path", default=Provider.path, help="the request's path, with {symbol} in it")
+        each.add_argument("--path", default=Provider.path, help="the request's path, with {symbol} and maybe {date}")
+        each.add_argument("--parameter", type=_parameter, action="append", help="NAME=VALUE, maybe with {date}")
         each.add_argument("--token-parameter", help="send the token as this query parameter, not as a bearer header")
         each.add_argument("--max-connections", type=int, default=Provider.max_connections)
-        each.add_argument("--counts", help="Parquet table to which the records per symbol are added")
-    for each in (run, land, backfill):
         each.add_argument("--layout", type=_layout, action="append", help="a Layout's fields as JSON; may be repeated")
+    for each in (run, land):
+        each.add_argument("--counts", help="Parquet table to which the records per symbol are added")
     for each in (run, resume, append):
         each.add_argument("--loaded-at", default="now", help="a time, 'now', or 'due' for the run date plus 30 hours")
     for each in (run, resume):
         each.add_argument("--no-gate", action="store_true", help="publish the fact table even if a test fails")
         each.add_argument("--incremental", action="store_true", help="rebuild only the bars that new loads touch")
-    backfill.add_argument("--responses", required=True, help="Parquet table of recorded responses")
+    for layer, schema in Schemas()._asdict().items():
+        publish.add_argument(f"--{layer}-schema", default=schema)
+    for model in fields(Models):
+        check.add_argument(f"--{model.name}", type=_model_file, metavar="FILE", help="its new SQL, from {source}")
+    check.add_argument("--output", help="new folder for the altered rows")
     backfill.add_argument("--first", type=date.fromisoformat, required=True)
     backfill.add_argument("--last", type=date.fromisoformat, required=True)
     replay.add_argument("--first", type=date.fromisoformat, default=date.min)
@@ -252,6 +292,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = parser.parse_args(arguments)
     if "base_url" in options and not (options.responses or options.base_url):
         parser.error("--base-url is needed to request symbols")
+    if options.job is _backfill and not (options.responses or _provider(options).takes_dates):
+        parser.error("a backfill needs {date} in --path or a --parameter, or every date would get the latest ticks")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from tickbars.operators.frames import once
 from tickbars.session import configure
 
-_NUMBER = r"r'\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z'"
+_NUMBER = r"r'\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z'"
+# A cast to a decimal works out the power of ten, so it must not be given a vast exponent.
+_MODEST_NUMBER = r"r'\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?0*+\d{0,4}(?<=\d))?\z'"
 _MINUTE = r"(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
 _SECONDS = r":\d\d(?:\.\d+)?"
 _ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
@@ -64,6 +66,21 @@ def as_string(variant: str) -> Column:
     return F.expr(f"if(schema_of_variant({variant}) = 'STRING', string({variant}), NULL)")
 
 
+def string_value(scalar: str) -> Column:
+    """The string that the JSON text of a scalar spells; null for any other scalar."""
+    return F.expr(rf"""
+        CASE
+            WHEN NOT startswith({scalar}, '"') THEN NULL
+            WHEN contains({scalar}, '\\') THEN string(try_parse_json({scalar}))
+            ELSE substr({scalar}, 2, length({scalar}) - 2)
+        END""")
+
+
+def unquoted(scalar: str) -> Column:
+    """The JSON text of a scalar, or the string that it spells."""
+    return F.coalesce(string_value(scalar), F.expr(scalar))
+
+
 def as_number(text: str) -> Column:
     """The finite number that the text spells."""
     number = f"try_cast({text} AS double)"
@@ -76,7 +93,7 @@ def as_whole_number(text: str) -> Column:
     return F.expr(f"""
         CASE
             WHEN {text} RLIKE r'\\A-?\\d+\\z' THEN try_cast({text} AS bigint)
-            WHEN {text} RLIKE {_NUMBER} AND {wide} = floor({wide}) THEN try_cast({wide} AS bigint)
+            WHEN {text} RLIKE {_MODEST_NUMBER} AND {wide} = floor({wide}) THEN try_cast({wide} AS bigint)
         END""")
 
 
@@ -85,7 +102,7 @@ def as_epoch_time(text: str, units_per_second: int = 1) -> Column:
     count = f"try_cast({text} AS decimal(24,6))"
     first, last = (seconds * units_per_second for seconds in _EPOCH_RANGE)
     instant = f"timestamp_micros(bigint({count} * {1_000_000 // units_per_second}))"
-    return F.expr(f"if({text} RLIKE {_NUMBER} AND {count} BETWEEN {first} AND {last}, {instant}, NULL)")
+    return F.expr(f"if({text} RLIKE {_MODEST_NUMBER} AND {count} BETWEEN {first} AND {last}, {instant}, NULL)")
 
 
 def as_date_time(text: str) -> Column:

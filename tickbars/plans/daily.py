@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 
 from tickbars.functions.times import days_between, instant, today
 from tickbars.plans.build import build_candidate, publish, run_models
-from tickbars.plans.extract import Extraction, extract_dates, fetch_attempts
+from tickbars.plans.extract import Extraction, Responses, extract_dates
+from tickbars.plans.fetch import fetch_runs
 from tickbars.plans.load import (
     FileLoad,
     LoadReport,
@@ -108,7 +109,7 @@ def _build(warehouse: Warehouse, gate: bool, incremental: bool, progress: Progre
 
 def run_daily(
     warehouse: Warehouse,
-    responses: DataFrame,
+    responses: Responses,
     run_dates: Iterable[date] | None = None,
     *,
     layouts: Sequence[Layout] = (STANDARD_LAYOUT,),
@@ -117,7 +118,7 @@ def run_daily(
     incremental: bool = False,
     progress: Progress = lambda task: None,
 ) -> RunReport:
-    """Extract, load, model and test. A date that fails adds nothing and does not stop the others.
+    """Extract, load, publish the views, model and test. A date that fails adds nothing and does not stop the others.
 
     `layouts` say where the provider puts its records and what it calls their fields. A live run passes the
     time as `loaded_at`, so that a rerun's corrections win; without it, each date is stamped with the time at
@@ -137,7 +138,7 @@ def run_daily(
 def run_live(warehouse: Warehouse, symbols: DataFrame, provider: Provider, **options) -> RunReport:
     """`run_daily` for today, on what a provider answers for the `symbols`, and stamped with the real time."""
     run_date = today()
-    responses = fetch_attempts(symbols, provider, run_date)
+    responses = fetch_runs(symbols, provider, [run_date]).scan
     return run_daily(warehouse, responses, [run_date], layouts=provider.layouts, loaded_at=datetime.now(UTC), **options)
 
 
@@ -160,7 +161,7 @@ def resume_daily(
     return RunReport(_outcomes([], files, raw_rows), *_build(warehouse, gate, incremental, progress), raw_rows)
 
 
-def run_day_by_day(warehouse: Warehouse, responses: DataFrame) -> Iterator[Publication]:
+def run_day_by_day(warehouse: Warehouse, responses: Responses) -> Iterator[Publication]:
     """Take the run dates in order, and publish after each load only if every test passes.
 
     The rows behind a refused table stay in raw, so publication resumes once later versions repair
@@ -193,7 +194,7 @@ def run_day_by_day(warehouse: Warehouse, responses: DataFrame) -> Iterator[Publi
 
 
 def backfill(
-    warehouse: Warehouse, responses: DataFrame, first: date, last: date, layouts: Sequence[Layout] = (STANDARD_LAYOUT,)
+    warehouse: Warehouse, responses: Responses, first: date, last: date, layouts: Sequence[Layout] = (STANDARD_LAYOUT,)
 ) -> list[DateOutcome]:
     """Extract and load a range of past run dates, both ends included, without running the models."""
     extracted = extract_dates(warehouse.landing, responses, days_between(first, last), layouts)

@@ -1,33 +1,23 @@
 """Extract: from the provider's responses to the landing zone, a whole run date or nothing."""
 
 import logging
-import time
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickbars.functions.times import today
-from tickbars.operators.frames import union_all
-from tickbars.schemas import TICK_FIELDS
 from tickbars.sources.landing import Landing
 from tickbars.sources.layouts import STANDARD_LAYOUT, Layout
-from tickbars.sources.provider import Provider, fetch_responses
-from tickbars.sources.responses import (
-    MAX_ATTEMPTS,
-    count_by_symbol,
-    judge_responses,
-    summarize_attempts,
-    ticks_by_layout,
-    unnest_records,
-)
-from tickbars.storage.scratch import materialize
+from tickbars.sources.responses import MAX_ATTEMPTS, count_by_symbol, summarize_attempts
+from tickbars.sources.scan import Scan, scan_responses
 
 log = logging.getLogger(__name__)
 
-RETRY_DELAY = timedelta(minutes=5)
+# The provider's responses, or the stored scan of them that a fetch has made already.
+Responses = DataFrame | Scan
 
 
 class ExtractFailed(RuntimeError):
@@ -76,83 +66,51 @@ def _outcome(run_date: date, attempts: Iterable[Row]) -> Extraction:
     return Extraction(run_date, problem="; ".join(map(_describe, own)) or "no responses")
 
 
-def _fetch_until_good(
-    symbols: DataFrame, provider: Provider, run_date: date, retry_delay: timedelta
-) -> tuple[DataFrame, Extraction]:
-    attempts, summaries = [], []
-    for number in range(1, MAX_ATTEMPTS + 1):
-        if attempts:
-            time.sleep(retry_delay.total_seconds())
-        attempts.append(materialize(fetch_responses(symbols, provider, run_date, number)))
-        summaries += summarize_attempts(judge_responses(attempts[-1], provider.layouts)).collect()
-        outcome = _outcome(run_date, summaries)
-        if not outcome.problem:
-            break
-        log.warning("Fetching %s: %s", run_date, outcome.problem)
-    return union_all(attempts), outcome
-
-
-def fetch_attempts(
-    symbols: DataFrame, provider: Provider, run_date: date | None = None, retry_delay: timedelta = RETRY_DELAY
-) -> DataFrame:
-    """Ask for all symbols, and twice more if need be; return the responses of every attempt made.
-
-    Responses go straight to shared storage, so no later step makes the provider answer again.
-    """
-    return _fetch_until_good(symbols, provider, run_date or today(), retry_delay)[0]
-
+def outcomes_of(run_dates: Iterable[date], attempts: Sequence[Row]) -> list[Extraction]:
+    """What the rows of `summarize_attempts` mean for each run date."""
+    return [_outcome(run_date, attempts) for run_date in run_dates]
 
-def fetch_ticks(
-    symbols: DataFrame, provider: Provider, run_date: date | None = None, retry_delay: timedelta = RETRY_DELAY
-) -> DataFrame:
-    """The provider's latest ticks for all symbols, without landing them.
 
-    Raises `ExtractFailed` unless one attempt got a good answer for every symbol.
-    """
-    run_date = run_date or today()
-    responses, outcome = _fetch_until_good(symbols, provider, run_date, retry_delay)
-    if outcome.problem:
-        raise ExtractFailed(f"{run_date}: {outcome.problem}")
-    batch = responses.where(F.col("attempt") == outcome.attempt)
-    return ticks_by_layout(batch, provider.layouts, keep=["request_symbol"]).select("request_symbol", *TICK_FIELDS)
+def is_chosen(outcomes: Sequence[Extraction]) -> Column:
+    """Whether a response belongs to the good attempt of its run date."""
+    chosen = F.lit(False)
+    for attempt in sorted({each.attempt for each in outcomes if not each.problem}):
+        days = [each.run_date for each in outcomes if each.attempt == attempt]
+        chosen |= (F.col("attempt") == attempt) & F.col("run_date").isin(days)
+    return chosen
 
 
 def extract_dates(
     landing: Landing,
-    responses: DataFrame,
+    responses: Responses,
     run_dates: Iterable[date] | None = None,
     layouts: Sequence[Layout] = (STANDARD_LAYOUT,),
 ) -> ExtractReport:
     """Land the first wholly good attempt of each run date; by default, of all that `responses` has.
 
-    All dates are judged in one pass and written in another. A date that fails, or brings no record
-    at all, keeps whatever it had landed before and does not hold up the others.
+    Each body is read once, and verdicts, counts and lines all come from that scan. A date that fails, or brings no
+    record at all, keeps whatever it had landed before and does not hold up the others.
     """
     if run_dates is not None:
         run_dates = sorted(set(run_dates))
         responses = responses.where(F.col("run_date").isin(run_dates))
-    judged = materialize(judge_responses(responses, layouts))
-    attempts = summarize_attempts(judged).collect()
-    if run_dates is None:
-        run_dates = sorted({attempt.run_date for attempt in attempts})
-    outcomes = [_outcome(run_date, attempts) for run_date in run_dates]
+    scan = responses if isinstance(responses, Scan) else scan_responses(responses, layouts).stored()
+    attempts = summarize_attempts(scan.verdicts()).collect()
+    outcomes = outcomes_of(run_dates or sorted({attempt.run_date for attempt in attempts}), attempts)
 
-    is_chosen = F.lit(False)
-    for attempt in sorted({each.attempt for each in outcomes if not each.problem}):
-        days = [each.run_date for each in outcomes if each.attempt == attempt]
-        is_chosen |= (F.col("attempt") == attempt) & F.col("run_date").isin(days)
+    chosen = scan.where(is_chosen(outcomes))
     if any(not each.problem for each in outcomes):
-        landing.write(unnest_records(responses.where(is_chosen), layouts).withColumnRenamed("run_date", "dt"))
+        landing.write(chosen.lines().withColumnRenamed("run_date", "dt"))
     for each in outcomes:
         if each.problem:
             log.warning("Nothing landed for %s: %s", each.run_date, each.problem)
         else:
             log.info("Landed %d records for %s from attempt %d", each.records, each.run_date, each.attempt)
-    return ExtractReport(outcomes, count_by_symbol(judged.where(is_chosen)))
+    return ExtractReport(outcomes, count_by_symbol(chosen.verdicts()))
 
 
 def extract_day(
-    landing: Landing, responses: DataFrame, run_date: date | None = None, layouts: Sequence[Layout] = (STANDARD_LAYOUT,)
+    landing: Landing, responses: Responses, run_date: date | None = None, layouts: Sequence[Layout] = (STANDARD_LAYOUT,)
 ) -> ExtractReport:
     """Land one run date, by default today in UTC. Raises `ExtractFailed` if nothing lands."""
     report = extract_dates(landing, responses, [run_date or today()], layouts)

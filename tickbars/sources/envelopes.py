@@ -1,102 +1,223 @@
-"""Cutting a response body into the texts of its records.
+"""Checking a response body and cutting it into its records, in one pass.
 
-Spark's JSON functions parse a body into one value of limited size, and print its numbers anew. The scanner here
-holds one record at a time and hands on the provider's own text, so a body of any size lands unchanged.
+Spark's JSON functions parse a body into one value of limited size and depth, and print its numbers anew. The scanner
+here builds no values. One pattern checks and cuts a megabyte of records to a call, and what is nested deeper than that
+pattern reaches is walked with a stack of brackets. No size, depth or number is thus too much for it. Nearly all bodies
+are plain: an automaton vouches for a whole batch of those at once, and their records are just cut at the braces.
 """
 
 import json
 import re
-from array import array
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Iterator, Mapping
+from operator import itemgetter
+
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from tickbars.operators.series import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_SPACE = re.compile(r"[ \t\n\r]*")
-_AFTER_VALUE = re.compile(r"[ \t\n\r]*([,\]}])[ \t\n\r]*")
-_COLON = re.compile(r"[ \t\n\r]*:[ \t\n\r]*")
+# Records are cut, and later dealt out to tasks, in chunks of about this much text.
+CHUNK_BYTES = 1 << 20
+
+PATTERN_DEPTH = 3
+
+# The grammar of RFC 8259.
+_SPACE = r"[ \t\n\r]*+"
+_UNESCAPED = r'[^"\\\x00-\x1f]*+'
+_STRING = rf'"{_UNESCAPED}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_UNESCAPED})*+"'
+_SCALAR = rf"{_STRING}|-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+|null|true|false"
+_COLON = f"{_SPACE}:{_SPACE}"
+
+
+def _separator(closer: str) -> str:
+    """What follows an item: a comma with a further item in sight, or nothing with the closing bracket in sight."""
+    return rf"{_SPACE}(?:,{_SPACE}(?=[^\{closer}])|(?=\{closer}))"
+
+
+def _shallow_value() -> str:
+    value = f"(?:{_SCALAR})"
+    for _ in range(PATTERN_DEPTH):
+        members, elements = f"{_STRING}{_COLON}{value}{_separator('}')}", f"{value}{_separator(']')}"
+        value = rf"(?:{_SCALAR}|\{{{_SPACE}(?:{members})*+\}}|\[{_SPACE}(?:{elements})*+\])"
+    return value
+
+
+def _plain_body() -> str:
+    """Arrow's pattern for an object of scalars, flat objects and arrays of those, with no closing brace in a string."""
+
+    def listed(opener: str, item: str, closer: str) -> str:
+        return rf"\{opener}{_SPACE}(?:{item}{_SPACE}(?:,{_SPACE}{item}{_SPACE})*)?\{closer}"
+
+    flat = listed("{", f"{_STRING}{_COLON}(?:{_SCALAR})", "}")
+    body = listed("{", f"{_STRING}{_COLON}(?:{_SCALAR}|{flat}|{listed('[', flat, ']')})", "}")
+    # An automaton never backtracks, and so has no possessive repeats.
+    return re.sub(r"([*+?])\+", r"\1", f"^{_SPACE}{body}{_SPACE}$").replace('[^"', '[^"}')
+
+
+def _compiled(pattern: str) -> re.Pattern:
+    return re.compile(pattern.encode(), re.DOTALL)
+
+
+_VALUE, _PLAIN_BODY = _shallow_value(), _plain_body()
+_SHALLOW, _KEY = _compiled(_VALUE), _compiled(f"({_STRING}){_COLON}")
+_OPENING, _BLANK = _compiled(rf"[\[{{]{_SPACE}"), _compiled(_SPACE)
+_CLOSERS = {ord("{"): ord("}"), ord("["): ord("]")}
+_SEPARATORS = {closer: _compiled(_separator(chr(closer))) for closer in _CLOSERS.values()}
+
+Chunks = list[pa.Array]
+Members = list[tuple[str, Chunks | slice]]
+
+
+class LineReader:
+    """Reads each element of an array as the provider's own text."""
+
+    chunk_type = pa.binary()
 
-Scanner = Callable[[str, int], tuple[object, int]]
+    def __init__(self, element: str = _VALUE, plain_element: str = r"\{[^}]*+\}"):
+        # The second branch takes all that is left, so that the search ends at the first element that does not fit.
+        self._any, self._plain = (_compiled(f"((?:{each}){_separator(']')})|.+") for each in (element, plain_element))
 
+    def read(self, text: bytes, at: int, plain: bool) -> tuple[Chunks, int]:
+        """The elements of the array that opens there, and where it ends."""
+        chunks, found = [], []
+        start = at = _expect(_OPENING, text, at).end()
+        while not text.startswith(b"]", at):
+            run = (self._plain if plain else self._any).findall(text, at, at + CHUNK_BYTES)
+            if length := self._length(run):
+                found += run if self._length(run[-1:]) else run[:-1]
+                at += length
+            else:
+                element, end = self._read_one(text, at)
+                found.append(element)
+                at = _expect(_SEPARATORS[ord("]")], text, end).end()
+            if at - start >= CHUNK_BYTES // 2 or text.startswith(b"]", at):
+                chunks.append(pa.array(found, self.chunk_type))
+                start, found = at, []
+        return chunks, at + 1
 
-class Elements:
-    """The elements of one JSON array, as positions in the text that holds it."""
+    def _length(self, run: list) -> int:
+        return sum(map(len, run))
 
-    def __init__(self, text: str):
-        self._text = text
-        self.starts, self.ends = array("q"), array("q")
+    def _read_one(self, text: bytes, at: int) -> tuple[bytes, int]:
+        end = _end_of_value(text, at)
+        return text[at:end], end
 
-    def count(self, objects_only: bool) -> int:
-        """How many elements, or how many objects among them, there are."""
-        return sum(self._text[start] == "{" for start in self.starts) if objects_only else len(self.starts)
+    def count(self, chunk: pa.Array) -> int:
+        """How many of the elements are records."""
+        return len(chunk)
 
-    def chunks(self, size: int) -> Iterator[tuple[int, list[str]]]:
-        """The index of every `size`-th element, with the texts from there to the next, each on one line."""
-        for first in range(0, len(self.starts), size):
-            spans = zip(self.starts[first : first + size], self.ends[first : first + size], strict=True)
-            # JSON allows line breaks only between its tokens.
-            yield first, [self._text[start:end].replace("\n", " ").replace("\r", " ") for start, end in spans]
+    def finish(self, elements: pa.Array) -> pa.Array:
+        """Each element on one line. JSON allows line breaks only between its tokens."""
+        lines = pc.ascii_rtrim(elements.view(pa.string()), ", \t\n\r")
+        return pc.replace_substring(pc.replace_substring(lines, "\n", " "), "\r", " ")
 
 
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
+class FieldReader(LineReader):
+    """Reads from each object of an array just the JSON text under some keys, which `keys` gives by field name."""
 
+    def __init__(self, keys: Mapping[str, str | None]):
+        self._keys, self._wanted = keys, sorted({key for key in keys.values() if key is not None})
+        spelled = [re.escape(json.dumps(key, ensure_ascii=False)) for key in self._wanted]
+        # A key with an escape could be a wanted one in another spelling, so its object is left to `_read_one`.
+        other = f'(?!{"|".join(spelled)})"{_UNESCAPED}"{_COLON}{_VALUE}'
+        member = "|".join([*(f"{key}{_COLON}({_SCALAR})" for key in spelled), other])
+        element = rf"\{{{_SPACE}(?:(?:{member}){_separator('}')})*\}}|(?!\{{){_VALUE}"
+        super().__init__(element, element)
+        self.chunk_type = pa.struct([(str(group), pa.binary()) for group in range(len(spelled) + 1)])
 
-def open_envelope(body: bytes | None, keys: Collection[str]) -> dict[str, Elements | None] | None:
-    """For each of the `keys` that the body has, the elements there, or None if it holds no array.
+    def _length(self, run: list) -> int:
+        return sum(map(len, map(itemgetter(0), run)))
 
-    None unless the body is exactly one JSON object in UTF-8. Of a repeated key, the last value counts.
+    def _read_one(self, text: bytes, at: int) -> tuple[tuple[bytes, ...], int]:
+        members, end = _members(text, at, {}, False) if text.startswith(b"{", at) else ([], _end_of_value(text, at))
+        spans = dict(members)
+        return (text[at : at + 1], *(_scalar(text, spans.get(key)) for key in self._wanted)), end
+
+    def count(self, chunk: pa.Array) -> int:
+        """Only objects are records."""
+        return pc.starts_with(chunk.field(0), "{").true_count
+
+    def finish(self, elements: pa.Array) -> pa.Array:
+        """A struct of the fields for each object, and null for anything else. A field without a scalar is empty."""
+        texts = {key: elements.field(group).view(pa.string()) for group, key in enumerate(self._wanted, 1)}
+        fields = [texts.get(key, pa.repeat("", len(elements))) for key in self._keys.values()]
+        others = pc.invert(pc.starts_with(elements.field(0), "{"))
+        return pa.StructArray.from_arrays(fields, list(self._keys), mask=others)
+
+
+def open_envelopes(bodies: pa.Array, readers: Mapping[str, LineReader]) -> Iterator[dict[str, Chunks | None] | None]:
+    """For each binary body and each key of `readers` that it has, the elements there, or None if it holds no array.
+
+    None for a body that is not exactly one JSON object in UTF-8. Of a repeated key, the last value counts.
     """
-    scan = json.JSONDecoder(parse_int=float, parse_constant=_refuse).raw_decode
+    for body, plain in zip(bodies, pc.match_substring_regex(bodies, _PLAIN_BODY).to_pylist(), strict=True):
+        if (members := _whole_object(body.as_py(), readers, plain)) is None:
+            yield None
+        else:
+            yield {key: None if isinstance(value, slice) else value for key, value in members if key in readers}
+
+
+def outline(record: bytes | None, key: str) -> tuple[int, bytes] | None:
+    """How many members a JSON object has, and the text of the scalar under `key`; None if it is no object."""
+    members = _whole_object(record, {}, False)
+    return None if members is None else (len(members), _scalar(record, dict(members).get(key)))
+
+
+def _expect(pattern: re.Pattern, text: bytes, at: int) -> re.Match:
+    if not (match := pattern.match(text, at)):
+        raise ValueError(f"Not JSON at byte {at}")
+    return match
+
+
+def _scalar(text: bytes, span: slice | None) -> bytes:
+    return b"" if span is None or text[span.start] in _CLOSERS else text[span]
+
+
+def _whole_object(text: bytes | None, readers: Mapping[str, LineReader], plain: bool) -> Members | None:
+    if not text or not text.startswith(b"{", at := _BLANK.match(text).end()):
+        return None
     try:
-        return _members(body.decode(), keys, scan) if body else None
+        if not text.isascii():
+            text.decode()
+        members, at = _members(text, at, readers, plain)
     except ValueError:
         return None
-    except RecursionError as error:
-        raise RuntimeError("A response is nested deeper than Python's recursion limit allows.") from error
-
-
-def _members(text: str, keys: Collection[str], scan: Scanner) -> dict[str, Elements | None]:
-    found: dict[str, Elements | None] = {}
-    at, more = _enter(text, _SPACE.match(text).end(), "{}")
-    while more:
-        key, at = scan(text, at)
-        if not isinstance(key, str) or not (colon := _COLON.match(text, at)):
-            raise ValueError("A key and a colon must open each member.")
-        if text.startswith("[", colon.end()):
-            value, at = _elements(text, colon.end(), scan)
+    return members if _BLANK.fullmatch(text, at) else None
+
+
+def _members(text: bytes, at: int, readers: Mapping[str, LineReader], plain: bool) -> tuple[Members, int]:
+    """Each key of the object that opens there, with what its reader found or where its value lies; and the end."""
+    members, at = [], _expect(_OPENING, text, at).end()
+    while not text.startswith(b"}", at):
+        spelled = _expect(_KEY, text, at)
+        key, start = json.loads(spelled[1]) if b"\\" in spelled[1] else spelled[1][1:-1].decode(), spelled.end()
+        if key in readers and text.startswith(b"[", start):
+            value, end = readers[key].read(text, start, plain)
+        else:
+            value = slice(start, end := _end_of_value(text, start))
+        members.append((key, value))
+        at = _expect(_SEPARATORS[ord("}")], text, end).end()
+    return members, at + 1
+
+
+def _end_of_value(text: bytes, at: int) -> int:
+    """Check the value that begins there, at one byte of memory for each level that it is nested."""
+    closers = bytearray()
+    while True:
+        if closers and text.startswith(closers[-1:], at):
+            closers.pop()
+            at += 1
         else:
-            value, at = None, scan(text, colon.end())[1]
-        if key in keys:
-            found[key] = value
-        at, more = _advance(text, at, "}")
-    if _SPACE.match(text, at).end() < len(text):
-        raise ValueError("Text follows the object.")
-    return found
-
-
-def _elements(text: str, at: int, scan: Scanner) -> tuple[Elements, int]:
-    elements = Elements(text)
-    at, more = _enter(text, at, "[]")
-    while more:
-        elements.starts.append(at)
-        elements.ends.append(scan(text, at)[1])
-        at, more = _advance(text, elements.ends[-1], "]")
-    return elements, at
-
-
-def _enter(text: str, at: int, brackets: str) -> tuple[int, bool]:
-    """Pass the opening bracket, or both if nothing is between them, and say whether a value follows."""
-    if not text.startswith(brackets[0], at):
-        raise ValueError(f"Expected {brackets[0]}")
-    at = _SPACE.match(text, at + 1).end()
-    return (at + 1, False) if text.startswith(brackets[1], at) else (at, True)
-
-
-def _advance(text: str, at: int, closing: str) -> tuple[int, bool]:
-    """Pass the comma or closing bracket after a value, and say whether another follows."""
-    mark = _AFTER_VALUE.match(text, at)
-    if not mark or mark[1] not in (",", closing):
-        raise ValueError(f"Expected a comma or {closing}")
-    return mark.end(), mark[1] == ","
+            if closers.endswith(b"}"):
+                at = _expect(_KEY, text, at).end()
+            if not (shallow := _SHALLOW.match(text, at)):
+                opening = _expect(_OPENING, text, at)
+                closers.append(_CLOSERS[text[at]])
+                at = opening.end()
+                continue
+            at = shallow.end()
+        if not closers:
+            return at
+        at = _expect(_SEPARATORS[closers[-1]], text, at).end()

@@ -3,7 +3,7 @@
 from dataclasses import dataclass, replace
 
 from tickbars.operators.series import ship_with_tasks
-from tickbars.schemas import RAW_PRICES
+from tickbars.schemas import RAW_PRICES, TICK_FIELDS
 
 ship_with_tasks(__name__)
 
@@ -23,6 +23,11 @@ class Layout:
     epoch_units_per_second: int = 1
     iso_times: bool = True
 
+    @property
+    def keys(self) -> dict[str, str | None]:
+        """The provider's key for each of the tick fields."""
+        return dict(zip(TICK_FIELDS, (self.symbol, self.timestamp, *self.prices, self.volume), strict=True))
+
     @property
     def has_common_fields(self) -> bool:
         """Whether the records can land as they are, because only the envelope may differ from the standard."""

@@ -22,6 +22,9 @@ ship_with_tasks(__name__)
 
 TOKEN_VARIABLE = "TICK_API_TOKEN"
 
+# Tells the provider's logs, and any proxy, a retry from a first request.
+ATTEMPT_HEADER = "Attempt"
+
 Answer = tuple[int | None, str | None]
 
 
@@ -47,7 +50,10 @@ def http_get(request: Request, timeout: float) -> Answer:
 
 @dataclass(frozen=True)
 class Provider:
-    """How to ask one provider. The token is a bearer header unless `token_parameter` names one."""
+    """How to ask one provider. The token is a bearer header unless `token_parameter` names one.
+
+    `{date}` in the path or in a parameter stands for the run date. Without it, the provider sends its latest ticks.
+    """
 
     base_url: str
     path: str = "/stocks/{symbol}/ticks"
@@ -59,49 +65,65 @@ class Provider:
     token: Callable[[], str] = token_from_environment
     transport: Callable[[Request, float], Answer] = http_get
 
-    def request(self, symbol: str, headers: Iterable[tuple[str, str]] = ()) -> Request:
-        """The request for one symbol's latest ticks, with any further headers."""
+    @property
+    def takes_dates(self) -> bool:
+        """Whether a request says which date it is for, as a backfill needs."""
+        return any("{date}" in text for text in (self.path, *self.parameters.values()))
+
+    def request(self, symbol: str, run_date: date | None = None, headers: Iterable[tuple[str, str]] = ()) -> Request:
+        """The request for one symbol's ticks, with any further headers."""
+        query = {name: value.replace("{date}", str(run_date)) for name, value in self.parameters.items()}
         in_query = {self.token_parameter: self.token()} if self.token_parameter else {}
-        path = self.path.format(symbol=quote(symbol, safe=""))
-        url = f"{self.base_url.rstrip('/')}{path}?{urlencode(self.parameters | in_query)}"
-        request = Request(url, headers=dict(headers))
+        path = self.path.format(symbol=quote(symbol, safe=""), date=run_date)
+        request = Request(f"{self.base_url.rstrip('/')}{path}?{urlencode(query | in_query)}", headers=dict(headers))
         if not in_query:
             # A redirect to another host must not carry the token along.
             request.add_unredirected_header("Authorization", f"Bearer {self.token()}")
         return request
 
 
-def _ask(provider: Provider, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _ask(provider: Provider, attempt: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hand each answer on as it comes, so that a task never holds more than one body.
 
-    A failed request loses the whole attempt, so the task stops there and spends no further timeouts.
+    A failed request loses its date's whole attempt, so the task spends no further timeouts on that date.
     """
-    schema = pa.schema({"request_symbol": pa.string(), "status": pa.int32(), "body": pa.string()})
+    schema = pa.schema(
+        {"run_date": pa.date32(), "request_symbol": pa.string(), "status": pa.int32(), "body": pa.string()}
+    )
+    lost = set()
     for batch in batches:
-        for symbol, headers in zip(batch["request_symbol"].to_pylist(), batch["headers"].to_pylist(), strict=True):
-            status, body = provider.transport(provider.request(symbol, headers or ()), provider.timeout_seconds)
-            yield pa.record_batch([[symbol], [status], [body]], schema=schema)
+        for run_date, symbol, headers in zip(*batch.to_pydict().values(), strict=True):
+            if run_date in lost:
+                continue
+            request = provider.request(symbol, run_date, [*(headers or ()), (ATTEMPT_HEADER, str(attempt))])
+            status, body = provider.transport(request, provider.timeout_seconds)
+            yield pa.record_batch([[run_date], [symbol], [status], [body]], schema=schema)
             if status is None or status >= 400:
-                return
+                lost.add(run_date)
 
 
-def fetch_responses(symbols: DataFrame, provider: Provider, run_date: date, attempt: int = 1) -> DataFrame:
-    """Request every `symbol` once, over at most `provider.max_connections` connections.
+def fetch_responses(symbols: DataFrame, provider: Provider, run_dates: Sequence[date], attempt: int = 1) -> DataFrame:
+    """Request every `symbol` once for each run date, over at most `provider.max_connections` connections.
 
-    A map column `headers`, if there is one, adds to each symbol's request. Failures are rows, not errors, so
-    that the attempt can be explained; a connection asks for nothing after its first. Every action on the
-    result asks the provider again: store it before using it.
+    A column `run_date`, if there is one, ties each symbol to one date, and a map column `headers` adds to its
+    request. Failures are rows, not errors, so that the attempt can be explained; after one, a connection asks for
+    nothing more of that date. Every action on the result asks the provider again: store it before using it.
     """
+    if "run_date" not in symbols.columns:
+        symbols = symbols.withColumn("run_date", F.explode(F.lit(list(run_dates)).cast("array<date>")))
     headers = F.col("headers") if "headers" in symbols.columns else F.lit(None).cast("map<string, string>")
     return (
-        symbols.select(trimmed("symbol").alias("request_symbol"), headers.alias("headers"))
-        .where("request_symbol <> ''")
-        .repartition(provider.max_connections)
-        .mapInArrow(partial(_ask, provider), "request_symbol string, status int, body string")
+        symbols.select("run_date", trimmed("symbol").alias("request_symbol"), headers.alias("headers"))
+        .where(F.col("run_date").isin(list(run_dates)) & (F.col("request_symbol") != ""))
+        .repartition(provider.max_connections, "run_date", "request_symbol")
+        .sortWithinPartitions("run_date", "request_symbol")
+        .mapInArrow(partial(_ask, provider, attempt), "run_date date, request_symbol string, status int, body string")
         .select(
-            F.xxhash64(F.lit(run_date), F.lit(attempt), F.monotonically_increasing_id()).alias("response_id"),
-            F.lit(run_date).alias("run_date"),
+            F.xxhash64(F.lit(attempt), F.monotonically_increasing_id()).alias("response_id"),
+            "run_date",
             F.lit(attempt).alias("attempt"),
-            "*",
+            "request_symbol",
+            "status",
+            "body",
         )
     )

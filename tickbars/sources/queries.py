@@ -6,6 +6,7 @@ from tickbars.operators.frames import spread
 from tickbars.schemas import RAW_COLUMNS, TICK_FIELDS
 from tickbars.sources import records, responses
 from tickbars.sources.dataset import read_table
+from tickbars.sources.scan import scan_responses
 
 
 def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def refused_empty_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every good response, as the line of JSON that would land."""
-    unnested = responses.unnest_records(read_table(spark, data_dir, "api_responses"))
+    unnested = scan_responses(read_table(spark, data_dir, "api_responses")).lines()
     return unnested.select("response_id", "record_index", "line")
 
 

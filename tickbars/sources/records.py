@@ -2,6 +2,8 @@
 
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,13 @@ from tickbars.functions import json_values
 from tickbars.functions.text import has_text
 from tickbars.functions.times import after_midnight
 from tickbars.operators.frames import once
+from tickbars.operators.series import ship_with_tasks
 from tickbars.schemas import RAW_COLUMNS, RAW_PRICES, TICK_FIELDS
+from tickbars.sources.envelopes import outline
 from tickbars.sources.landing import source_file
 
+ship_with_tasks(__name__)
+
 # The job for a run date is due at 06:00 UTC on the next day.
 SCHEDULED_DELAY = timedelta(hours=30)
 
@@ -83,12 +89,26 @@ def with_lineage(parsed: DataFrame, loaded_at: Column) -> DataFrame:
     return parsed.withColumns({"_ingested_at": loaded_at, "_source_file": source_file()})
 
 
+def _outlines(lines: pa.Array) -> pa.Array:
+    outlines = [outline(line, "symbol") for line in lines.drop_null().to_pylist()]
+    places = pa.array(np.cumsum(lines.is_valid()) - 1, mask=np.asarray(lines.is_null()))
+    return pa.array(outlines, pa.struct({"members": pa.int32(), "symbol": pa.string()})).take(places)
+
+
 def describe_records(lines: DataFrame) -> DataFrame:
-    """Each `record` that the extract landed, with the `symbol` that it carries and its number of fields."""
-    symbol = F.try_variant_get(F.try_parse_json("line"), "$.symbol", "variant")
-    return lines.withColumn("symbol", symbol).select(
-        "dt",
-        json_values.as_string("symbol").alias("symbol"),
-        F.array_size(F.json_object_keys("line")).alias("field_count"),
-        F.col("line").alias("record"),
+    """Each `record` that the extract landed, with the `symbol` that it carries and its number of fields.
+
+    The rare object that is too deep for Spark's parser, or has too long a key or number, goes to the scanner.
+    """
+    refused = F.expr("if(parsed IS NULL AND startswith(line, '{'), binary(line), NULL)")
+    return (
+        lines.withColumn("parsed", once(F.try_parse_json("line")))
+        .select("dt", "line", F.try_variant_get("parsed", "$.symbol", "variant").alias("symbol"), refused.alias("odd"))
+        .withColumn("odd", F.arrow_udf(_outlines, "members int, symbol string")("odd"))
+        .select(
+            "dt",
+            F.coalesce(json_values.as_string("symbol"), json_values.string_value("odd.symbol")).alias("symbol"),
+            F.coalesce("odd.members", F.array_size(F.json_object_keys("line"))).alias("field_count"),
+            F.col("line").alias("record"),
+        )
     )

@@ -1,129 +1,33 @@
 """Judging the provider's responses and unpacking the records in them."""
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tickbars.functions import json_values
 from tickbars.functions.text import trimmed
-from tickbars.operators.frames import once, spread
-from tickbars.operators.series import ship_with_tasks
 from tickbars.operators.totals import with_group_total
-from tickbars.schemas import RAW_PRICES, TICK_FIELDS
-from tickbars.session import configure
-from tickbars.sources.envelopes import Elements, open_envelope
 from tickbars.sources.layouts import COMPACT_LAYOUT, STANDARD_LAYOUT, Layout
+from tickbars.sources.scan import scan_responses
 from tickbars.storage.scratch import materialize
 
-ship_with_tasks(__name__)
-
 MAX_ATTEMPTS = 3
 
-# A large body is dealt out to the tasks in pieces of this many records.
-CHUNK_RECORDS = 5_000
-
-_LINE_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": "false"}
-
-Envelope = dict[str, Elements | None] | None
-
-
-def _envelopes(batch: pa.RecordBatch, layouts: Sequence[Layout]) -> Iterator[Envelope]:
-    keys = {layout.envelope_key for layout in layouts}
-    return (open_envelope(body.as_py(), keys) for body in batch["body"])
-
-
-def _is_sound(envelope: Envelope) -> bool:
-    return envelope is not None and None not in envelope.values()
-
-
-def _on_bodies(responses: DataFrame, read: Callable, added: str) -> DataFrame:
-    """Replace the `body` by the `added` columns that `read` makes of it. It sees no body of a failed request."""
-    schema = StructType([*responses.drop("body").schema, *StructType.fromDDL(added)])
-    return spread(responses).withColumn("body", F.expr("if(status < 400, binary(body), NULL)")).mapInArrow(read, schema)
-
-
-def _count_records(batches: Iterator[pa.RecordBatch], layouts: Sequence[Layout]) -> Iterator[pa.RecordBatch]:
-    objects_only = {layout.envelope_key: not layout.has_common_fields for layout in layouts}
-    for batch in batches:
-        sound, counts = [], []
-        for envelope in _envelopes(batch, layouts):
-            sound.append(_is_sound(envelope))
-            arrays = envelope.items() if sound[-1] else ()
-            counts.append(sum(elements.count(objects_only[key]) for key, elements in arrays) if arrays else None)
-        judged = batch.drop_columns("body").append_column("sound", pa.array(sound, pa.bool_()))
-        yield judged.append_column("record_count", pa.array(counts, pa.int64()))
-
 
 def judge_responses(responses: DataFrame, layouts: Sequence[Layout] = (STANDARD_LAYOUT,)) -> DataFrame:
-    """Replace each response's body by its `verdict` and, if that is 'good', its `record_count`.
+    """`Scan.verdicts`, from a scan that keeps no records."""
+    return scan_responses(responses, layouts, "counts").verdicts()
 
-    The other verdicts are 'no_answer', 'http_error' and 'bad_body'. An envelope without a layout's key is
-    good and has no records; one that holds anything but an array there, even null, is bad.
-    """
-    verdict = F.expr("""
-        CASE
-            WHEN status IS NULL THEN 'no_answer' WHEN status >= 400 THEN 'http_error'
-            WHEN sound THEN 'good' ELSE 'bad_body'
-        END""")
-    counted = _on_bodies(responses, partial(_count_records, layouts=layouts), "sound boolean, record_count bigint")
-    return counted.withColumn("verdict", verdict).drop("sound")
+
+def ticks_by_layout(responses: DataFrame, layouts: Sequence[Layout] = (STANDARD_LAYOUT, COMPACT_LAYOUT)) -> DataFrame:
+    """The ticks of all layouts under the common field names. Unknown fields are passed over without being parsed."""
+    return scan_responses(responses, layouts, "ticks").ticks(["response_id", "layout", "record_index"])
 
 
 def _record_total() -> Column:
     return F.expr("coalesce(sum(record_count), 0) AS records")
 
 
-def _cut_records(
-    batches: Iterator[pa.RecordBatch], layouts: Sequence[Layout], sound_only: bool
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        chunks = (
-            (row, key, first, lines)
-            for row, envelope in enumerate(_envelopes(batch, layouts))
-            if envelope and (_is_sound(envelope) or not sound_only)
-            for key, elements in envelope.items()
-            if elements
-            for first, lines in elements.chunks(CHUNK_RECORDS)
-        )
-        for chunk in chunks:
-            gathered, records = [chunk], len(chunk[-1])
-            while records < CHUNK_RECORDS and (chunk := next(chunks, None)):
-                gathered.append(chunk)
-                records += len(chunk[-1])
-            rows, keys, firsts, lines = zip(*gathered, strict=True)
-            own = batch.drop_columns("body").take(list(rows))
-            added = [pa.array(keys), pa.array(firsts, pa.int32()), pa.array(lines, pa.list_(pa.string()))]
-            yield pa.record_batch([*own.columns, *added], [*own.schema.names, "layout", "first", "lines"])
-
-
-def _record_texts(responses: DataFrame, layouts: Sequence[Layout], *, sound_only: bool) -> DataFrame:
-    """One row per array element, with its `layout`, `record_index` and `line`, evenly spread over the tasks."""
-    cut = partial(_cut_records, layouts=layouts, sound_only=sound_only)
-    chunks = _on_bodies(responses, cut, "layout string, first int, lines array<string>").hint("rebalance")
-    lines = chunks.select("*", F.posexplode("lines").alias("place", "line"))
-    return lines.withColumn("record_index", F.expr("first + place")).drop("first", "lines", "place")
-
-
-def unnest_records(responses: DataFrame, layouts: Sequence[Layout] = (STANDARD_LAYOUT,)) -> DataFrame:
-    """One row per record of the good responses, with the record as one `line` of JSON.
-
-    A record with the common fields keeps the provider's own text. In another layout, each object is written
-    anew under the common names, as `ticks_by_layout` reads it, and other elements are dropped.
-    """
-    records = _record_texts(responses, layouts, sound_only=True)
-    mapped = [layout for layout in layouts if not layout.has_common_fields]
-    if not mapped:
-        return records
-    as_is = ~F.col("layout").isin([layout.envelope_key for layout in mapped])
-    line = F.when(as_is, F.col("line")).otherwise(F.to_json(F.struct(*TICK_FIELDS), _LINE_FORMAT))
-    typed = _with_tick_fields(records, mapped, F.when(~as_is, F.col("line")))
-    return typed.where(as_is | F.isnotnull("fields")).withColumn("line", line).select(*records.columns)
-
-
 def summarize_attempts(judged: DataFrame) -> DataFrame:
     """One row per run date and attempt: its responses by verdict, its `outcome`, and if it `landed`.
 
@@ -163,52 +67,3 @@ def with_attempt_totals(symbol_counts: DataFrame) -> DataFrame:
     """Add `attempt_records`, the records of all symbols of the attempt."""
     total = F.sum("records").alias("attempt_records")
     return with_group_total(materialize(symbol_counts), ["run_date", "attempt"], total)
-
-
-def _texts_of(layout: Layout) -> Column:
-    """A `record` under the common names: its symbol, and its other `fields` as text."""
-    if layout.symbol:
-        symbol = json_values.as_string(f"try_variant_get(record, '${json_values.key_path(layout.symbol)}', 'variant')")
-    else:
-        symbol = trimmed("request_symbol")
-    keys = {"timestamp": layout.timestamp, **dict(zip(RAW_PRICES, layout.prices)), "volume": layout.volume}
-    return F.struct(symbol.alias("symbol"), *(F.col("fields")[theirs].alias(ours) for ours, theirs in keys.items()))
-
-
-def _time_of(layout: Layout) -> Column:
-    as_time = json_values.as_time if layout.iso_times else json_values.as_epoch_time
-    return as_time("texts.timestamp", layout.epoch_units_per_second)
-
-
-def _with_tick_fields(records: DataFrame, layouts: Sequence[Layout], line: Column) -> DataFrame:
-    """Add the typed tick fields of `line`, and its `fields` as text, which are null unless it is an object."""
-    configure(records.sparkSession)
-
-    def by_layout(value: Callable[[Layout], Column]) -> Column:
-        return F.coalesce(*(F.when(F.col("layout") == layout.envelope_key, value(layout)) for layout in layouts))
-
-    # The scanner has accepted the line, so a failure here is a limit of the parser and must not pass as bad data.
-    return (
-        records.withColumn("record", once(F.parse_json(line)))
-        .withColumn("fields", once(F.col("record").try_cast("map<string, string>")))
-        .withColumn("texts", once(by_layout(_texts_of)))
-        .withColumns({
-            "symbol": F.col("texts.symbol"),
-            "timestamp": by_layout(_time_of),
-            **{name: json_values.as_number(f"texts.{name}") for name in RAW_PRICES},
-            "volume": json_values.as_whole_number("texts.volume"),
-        })
-    )
-
-
-def ticks_by_layout(
-    responses: DataFrame,
-    layouts: Sequence[Layout] = (STANDARD_LAYOUT, COMPACT_LAYOUT),
-    keep: Sequence[str] = ("response_id",),
-) -> DataFrame:
-    """The ticks of all layouts under the common field names, in one pass over the responses.
-
-    This is a lenient reading for inspection: a value that does not fit gives null.
-    """
-    objects = _record_texts(responses, layouts, sound_only=False).where(F.col("line").startswith("{"))
-    return _with_tick_fields(objects, layouts, F.col("line")).select(*keep, "layout", "record_index", *TICK_FIELDS)
