@@ -1,11 +1,14 @@
 import random
+from collections import Counter, defaultdict
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, in_any_order, odd_rows, prose, split, text_of, with_clashing_columns
-from tickbars.llm import blocks, repeated_spans
-from tickbars.llm.repeated_spans import remove_repeated_spans
+from tickbars.llm import blocks, de_bruijn, frames, repeated_spans
+from tickbars.llm.repeated_spans import remove_repeated_spans, repeated_passages
 
 
 def brute_force(rows, window):
@@ -39,7 +42,9 @@ def test_a_graph_full_of_branches_and_loops_matches_brute_force(spark, window, v
 def test_more_buckets_than_one_shuffle_can_fill_give_the_same_result(spark, monkeypatch):
     monkeypatch.setattr(blocks, "FAN_OUT", 3)
     monkeypatch.setattr(blocks, "GATHERED_ROWS", 100)
-    monkeypatch.setattr(repeated_spans, "BUCKET_BYTES", 500)
+    monkeypatch.setattr(de_bruijn, "BUCKET_BYTES", 500)
+    monkeypatch.setattr(de_bruijn, "CROWD", 1)
+    monkeypatch.setattr(frames, "KEY_ROWS", 5)
     rows = [(doc_id, text_of(prose(doc_id, 60, 5))) for doc_id in range(50)]
     assert trimmed(documents(spark, rows), 4) == in_any_order(brute_force(rows, 4))
 
@@ -65,6 +70,53 @@ def test_many_texts_under_one_id_are_each_trimmed_by_themselves(spark):
     assert trimmed(documents(spark, rows), 13) == in_any_order(brute_force(rows, 13))
 
 
+def plain_unitigs(rows, window):
+    """Walk the graph of repeated edges, for texts in order of their ids that do not repeat themselves."""
+    visits = defaultdict(list)
+    for doc_id, text in rows:
+        words = split(text)
+        for start in range(len(words) - window + 1):
+            visits[tuple(words[start : start + window])].append((doc_id, start))
+    edges = [edge for edge, own in visits.items() if len(own) > 1]
+    entering, leaving = Counter(edge[1:] for edge in edges), Counter(edge[:-1] for edge in edges)
+    paths = []
+    for previous, edge in zip([None, *edges], edges):
+        (doc_id, start), node = visits[edge][0], edge[:-1]
+        if entering[node] == leaving[node] == 1 and visits[previous] == [(name, at - 1) for name, at in visits[edge]]:
+            paths[-1][2] += 1
+        else:
+            paths.append([doc_id, start, start + window, len(visits[edge]) - 1])
+    return in_any_order(paths)
+
+
+@pytest.mark.parametrize("partitions", [1, 5, 16])
+def test_unitigs_are_those_of_the_graph_however_the_texts_are_partitioned(spark, partitions):
+    passage = prose("passage", 60)
+    # This one crosses the passage in a single node, without sharing an edge.
+    crossing = prose("in", 9) + passage[20:24] + prose("out", 9)
+    parts = [passage] * 64 + [passage[30:50], passage[40:], crossing, crossing]
+    rows = [(doc_id, text_of([f"own{doc_id}"], part, [f"end{doc_id}"])) for doc_id, part in enumerate(parts[::-1])]
+    found = in_any_order(repeated_passages(documents(spark, rows, partitions), 5).collect())
+    assert found == plain_unitigs(rows, 5) and (4, 1, 25, 63) in found
+
+
+def test_a_bucket_gets_few_rows_of_an_edge_that_every_batch_has(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "FAN_OUT", 8)
+    monkeypatch.setattr(blocks, "GATHERED_ROWS", 100)
+
+    def tables(batches):
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            yield np.array([[7, 100 * number + step, 0, 3] for step in range(100)])
+
+    def count(bucket: pa.Table) -> pa.Table:
+        return pa.table({"rows": [int((blocks.unpack(bucket["block"])[:, 0] == 7).sum())]})
+
+    dealt = blocks.deal(spark.range(0, 500, 1, 4), tables, 500, partial(de_bruijn.thin_crowds, buckets=500))
+    counts = dealt.applyInArrow(count, "rows long")
+    assert 0 < max(row.rows for row in counts.collect()) <= de_bruijn.CROWD
+    assert counts.rdd.getNumPartitions() == 8
+
+
 def test_the_remaining_text_keeps_its_white_space(spark):
     docs = documents(spark, [(1, "a b c"), (2, " x\n\ny a\tb c z\n"), (3, None)])
     assert {
@@ -73,7 +125,8 @@ def test_the_remaining_text_keeps_its_white_space(spark):
 
 
 def test_colliding_fingerprints_remove_nothing(spark, monkeypatch):
-    monkeypatch.setattr(repeated_spans, "window_hashes", lambda hashes, *_: hashes % np.uint64(7))
+    for module in (de_bruijn, repeated_spans):
+        monkeypatch.setattr(module, "window_hashes", lambda hashes, *_: hashes % np.uint64(7))
     rows = [(doc_id, text_of(prose(doc_id, 80))) for doc_id in range(10)]
     assert {row.n_removed for row in remove_repeated_spans(documents(spark, rows)).collect()} == {0}
 

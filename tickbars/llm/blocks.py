@@ -20,19 +20,28 @@ from tickbars.llm.arrays import run_starts
 # since blocks of a few rows would cost more than that.
 GATHERED_ROWS, FAN_OUT = 1_000_000, 8192
 
+# A task works through up to this many buckets, one after the other.
+TASK_BUCKETS = 64
+
 BLOCKS = "bucket int, block binary"
 
 Tables = Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]
+Thinning = Callable[[np.ndarray], np.ndarray]
+
 
+def deal(source: DataFrame, tables: Tables, buckets: int, thin: Thinning) -> GroupedData:
+    """The rows that `tables` makes of the source, as blocks grouped by bucket.
 
-def deal(source: DataFrame, tables: Tables, buckets: int) -> GroupedData:
-    """The rows that `tables` makes of the source, as blocks grouped by bucket, with a task for each bucket."""
+    Before each shuffle, `thin` may merge or redirect the rows that have gathered.
+    """
+    partitions = int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(buckets, max(partitions, math.ceil(buckets / TASK_BUCKETS)))
     blocks, span = source, buckets
     while True:
         span = math.ceil(span / FAN_OUT)
-        blocks = blocks.mapInArrow(partial(_pack_blocks, tables=tables, span=span), BLOCKS)
+        blocks = blocks.mapInArrow(partial(_pack_blocks, tables=tables, thin=thin, span=span), BLOCKS)
         if span == 1:
-            return blocks.repartitionById(buckets, "bucket").groupBy("bucket")
+            return blocks.repartitionById(tasks, "bucket").groupBy("bucket")
         blocks, tables = blocks.hint("rebalance", "bucket").sortWithinPartitions("bucket"), _unpack_each
 
 
@@ -41,7 +50,9 @@ def unpack(blocks: pa.ChunkedArray) -> np.ndarray:
     return np.concatenate(list(_tables_of(blocks.to_pylist())))
 
 
-def _pack_blocks(batches: Iterator[pa.RecordBatch], tables: Tables, span: int) -> Iterator[pa.RecordBatch]:
+def _pack_blocks(
+    batches: Iterator[pa.RecordBatch], tables: Tables, thin: Thinning, span: int
+) -> Iterator[pa.RecordBatch]:
     """One block for each `span` consecutive buckets, whenever enough rows have gathered."""
     compress, filled = zstandard.ZstdCompressor(level=1).compress, filter(len, tables(batches))
     for first in filled:
@@ -51,6 +62,7 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch], tables: Tables, span: int) -
             count += len(table)
         rows = np.concatenate(gathered)
         del gathered
+        rows = thin(rows)
         places = (rows[:, -1] // span).astype(np.int32)
         order = np.argsort(places, kind="stable")
         starts = run_starts(places[order])

@@ -16,6 +16,9 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
 SERIAL_BITS = 33
 
+# A join key with more rows than this is split.
+KEY_ROWS = 50_000
+
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
@@ -70,6 +73,22 @@ def row_fingerprint(rows: DataFrame) -> Column:
     return F.struct("doc_id", content.alias("content"))
 
 
+def spread_join(rows: DataFrame, table: DataFrame, key: list[str], by: str, how: str = "inner") -> DataFrame:
+    """Look `rows` up in a `table` with few rows for each key. Reads the rows' keys twice.
+
+    The rows of a key that has very many are split by a hash of the column `by`, and each part gets its own copy of
+    the table's rows.
+    """
+    counts = rows.groupBy(key).agg(F.ceil(F.count("*") / KEY_ROWS).alias("_copies"))
+    hot = stored(counts.where("_copies > 1"))
+    if hot.isEmpty():
+        return rows.join(table, key, how)
+    copies = F.coalesce("_copies", F.lit(1))
+    salted = rows.join(hot, key, "left").withColumn("_copy", F.pmod(F.xxhash64(by), copies))
+    copied = table.join(hot, key, "left").withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+    return salted.drop("_copies").join(copied.drop("_copies"), [*key, "_copy"], how).drop("_copy")
+
+
 def numbered(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add each row's `position` in the given order, from 0 and without gaps. Ties take any order.
 

@@ -1,19 +1,11 @@
-"""Substring deduplication by compacting the De Bruijn graph of the corpus.
-
-Every window of k words is an edge from its first k - 1 words to its last k - 1, so a text is a walk
-through the graph. An edge that an earlier document has too is named by its coordinates in that source.
-
-1. The edges are grouped by fingerprint, which finds the repeated ones and their sources.
-2. Repeated edges that follow each other in both a text and its source merge into one walk. Where a
-   walk begins or ends the two texts part, so the graph branches there: that node is a junction.
-3. Joining the junctions to their source cuts it into unitigs, the paths without a branch. Each is
-   spelled from the source's words once, however many documents repeat it.
-4. Joining the walks to the unitigs tells each document what it should read at which coordinates.
-   Only what it really reads is removed, so a fingerprint collision cannot remove anything.
+"""Substring deduplication on the compacted De Bruijn graph of the corpus.
+
+Each unitig of the repeated graph is spelled once from its source's words, however many documents repeat it. Joining
+the walks to the unitigs on their source coordinates tells each document what it should read where. Only what it
+really reads is removed, so a fingerprint collision cannot remove anything.
 """
 
 import hashlib
-import math
 import re
 from collections.abc import Iterator
 from functools import partial
@@ -22,35 +14,18 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.llm.arrays import (
-    MIX_FIRST,
-    Words,
-    buffers_of,
-    covered,
-    expand,
-    group,
-    keyed,
-    lists_of,
-    small_batches,
-    window_hashes,
-)
-from tickbars.llm.blocks import deal, unpack
-from tickbars.llm.frames import stored
+from tickbars.llm.arrays import Words, buffers_of, covered, expand, group, keyed, small_batches, window_hashes
+from tickbars.llm.de_bruijn import SOURCE, TEXT, repeated_stretches, repeated_walks, tagged_texts, unitigs
+from tickbars.llm.frames import spread_join, stored
 
 WINDOW_WORDS = 13
 
-# The edges of this much text make one bucket, which a task holds in memory.
-BUCKET_BYTES = 8 << 20
-
-# A place is a word's position, below a short checksum that tells apart texts with the same id.
-POSITION_BITS = 32
-POSITION_MASK = (1 << POSITION_BITS) - 1
-TAG_MASK = 0xFFFF
+# Walks find their unitigs by cells of this many words of the source.
+CELL_WORDS = 64
 
-UNITIG = "struct<start:bigint, stop:bigint, digest:binary>"
 RESULT = "doc_id long, text string, n_words long, n_removed long, removed_spans array<struct<start:long, stop:long>>"
 
 
@@ -61,119 +36,44 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFr
     `n_removed`, and the `removed_spans` in words. Runs are judged on the input, so the first document
     with a passage keeps it, and repeats within one document do not count.
 
-    A null text stays null and has no words; a text shorter than the window stays whole. A row with a
-    null id stays whole and is no source. Rows with the same id are not earlier than each other, and
-    each is trimmed by itself. Other columns are ignored, and an empty table gives no rows.
+    A null text stays null and has no words; a text shorter than the window stays whole, and a very long one is
+    trimmed whole, in time that follows its length. A row with a null id stays whole and is no source. Rows with
+    the same id are not earlier than each other, and each is trimmed by itself. Other columns are ignored, and an
+    empty table gives no rows.
     """
-    tag = F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0)).bitwiseAND(TAG_MASK)
-    texts = docs.select(F.col("doc_id").cast("long"), "text", tag.alias("tag"))
-    walks = stored(_walks(_repeated_edges(texts.where("doc_id IS NOT NULL"), window)))
-    paths = _paths(walks, stored(_unitigs(texts, walks, window)))
-    return texts.join(paths, ["doc_id", "tag"], "left").mapInArrow(partial(_trim, window=window), RESULT)
-
-
-def _repeated_edges(texts: DataFrame, window: int) -> DataFrame:
-    """The `doc_id` and `place` of each repeated edge, with the `source` and `source_place` of an earlier one."""
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(math.ceil(text_bytes / BUCKET_BYTES), partitions)
-    blocks = deal(texts, partial(_edge_tables, window=window, buckets=buckets), buckets)
-    return blocks.applyInArrow(_match_edges, "doc_id long, place long, source long, source_place long")
+    texts = tagged_texts(docs)
+    walks = repeated_walks(texts, window)
+    sources = stored(repeated_stretches(texts, walks))
+    paths = stored(_paths(walks, stored(_spelled_cells(sources, window))))
+    return texts.join(paths.hint("merge"), TEXT, "left").mapInArrow(partial(_trim, window=window), RESULT)
 
 
-def _edge_tables(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[np.ndarray]:
-    """The edges of each batch as rows of fingerprint, id, place and bucket.
+def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """The unitigs behind `remove_repeated_spans`, each as the words from `start` to `stop` of its first `doc_id`.
 
-    Only the batch's first occurrence of an edge goes under the edge's own fingerprint. Later documents
-    meet that occurrence under a salted one, so a passage in a billion documents floods no bucket.
+    `repeats` counts the later texts that have it. Neighbouring passages overlap by all but one word of a window.
     """
-    for batch in small_batches(batches):
-        batch = batch.sort_by("doc_id")
-        words = Words.of(batch["text"])
-        rows, starts = words.windows(window)
-        hashes = words.hashes()
-        edges = window_hashes(hashes, window)[starts]
-        # A second hash picks the bucket, so fingerprints need to differ only within one.
-        routes = window_hashes(hashes, window, MIX_FIRST)[starts]
-        ids = batch["doc_id"].to_numpy()[rows]
-        places = batch["tag"].to_numpy()[rows] << POSITION_BITS | starts - words.bounds[rows]
-
-        once = np.sort(group(keyed(edges, rows))[0])
-        firsts, groups = group(edges[once])
-        leaders = once[firsts][groups]
-        later = ids[once] > ids[leaders]
-        plain, followed = once[~later], np.unique(leaders[later])
-        salted = np.concatenate([followed, once[later]])
-        salts = ids[np.concatenate([followed, leaders[later]])] + 1
-
-        sent = np.concatenate([plain, salted])
-        keys = np.concatenate([edges[plain], keyed(edges[salted], salts)])
-        targets = np.concatenate([routes[plain], keyed(routes[salted], salts)]) % np.uint64(buckets)
-        yield np.column_stack([keys.view(np.int64), ids[sent], places[sent], targets.view(np.int64)])
-
-
-def _match_edges(blocks: pa.Table) -> pa.Table:
-    """Point each occurrence of an edge at its occurrence in the document with the least id."""
-    keys, ids, places, _ = unpack(blocks["block"]).T
-    groups = group(keys)[1]
-    shared = np.flatnonzero(np.bincount(groups)[groups] > 1)
-    shared = shared[np.lexsort((places[shared], ids[shared]))]
-    firsts, groups = group(keys[shared])
-    sources = shared[firsts][groups]
-    later = ids[shared] > ids[sources]
-    repeats, sources = shared[later], sources[later]
-    return pa.table(
-        [ids[repeats], places[repeats], ids[sources], places[sources]], ["doc_id", "place", "source", "source_place"]
-    )
+    texts = tagged_texts(docs)
+    found = unitigs(repeated_stretches(texts, repeated_walks(texts, window)), window)
+    return found.selectExpr("source AS doc_id", "start", f"stop + {window - 1} AS stop", "repeats")
 
 
-def _walks(edges: DataFrame) -> DataFrame:
-    """Merge edges that are consecutive in both texts. `enter` and `leave` are nodes of the source."""
-    along = Window.partitionBy("doc_id", "tag").orderBy("source", "shift", "place")
-    return (
-        edges.withColumn("tag", F.shiftright("place", POSITION_BITS))
-        .withColumn("shift", F.col("source_place") - F.col("place"))
-        .withColumn("walk", F.col("place") - F.dense_rank().over(along))
-        .groupBy("doc_id", "tag", "source", "shift", "walk")
-        .agg(F.min("place").alias("place"), F.min("source_place").alias("first"), F.max("source_place").alias("last"))
-        .selectExpr(
-            "doc_id",
-            "tag",
-            f"place & {POSITION_MASK} AS start",
-            "source",
-            f"shiftright(first, {POSITION_BITS}) AS source_tag",
-            f"first & {POSITION_MASK} AS enter",
-            f"(last & {POSITION_MASK}) + 1 AS leave",
-        )
-    )
-
-
-def _unitigs(texts: DataFrame, walks: DataFrame, window: int) -> DataFrame:
-    """For each source, its `junctions` (at most one per word) and the `unitigs` between them."""
-    junctions = (
-        walks.selectExpr("source AS doc_id", "source_tag AS tag", "explode(array(enter, leave)) AS node")
-        .groupBy("doc_id", "tag")
-        .agg(F.sort_array(F.collect_set("node")).alias("junctions"))
-    )
-    schema = f"source long, source_tag long, junctions array<long>, unitigs array<{UNITIG}>"
-    spelled = texts.join(junctions, ["doc_id", "tag"]).mapInArrow(partial(_spell_unitigs, window=window), schema)
-    return spelled.dropDuplicates(["source", "source_tag"])
+def _spelled_cells(sources: DataFrame, window: int) -> DataFrame:
+    """The `unitigs` that begin in each `cell` of a source, with a digest of their words."""
+    spans = unitigs(sources, window).groupBy(SOURCE).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    schema = "source long, source_tag long, start long, stop long, digest binary"
+    spelled = sources.drop("stretches").join(spans, SOURCE).mapInArrow(partial(_spell_unitigs, window=window), schema)
+    cells = spelled.groupBy(*SOURCE, F.expr(f"start div {CELL_WORDS} AS cell"))
+    return cells.agg(F.collect_list(F.struct("start", "stop", "digest")).alias("unitigs"))
 
 
 def _spell_unitigs(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        words = Words.of(batch["text"])
-        counts = pc.list_value_length(batch["junctions"]).to_numpy()
-        rows, ranks = expand(counts)
-        nodes = batch["junctions"].flatten().to_numpy()
-        opening = np.flatnonzero(ranks < counts[rows] - 1)
-        starts, stops, rows = nodes[opening], nodes[opening + 1], rows[opening]
-        digests = _spell(words, rows, starts, stops + window - 1)
-        unitigs = pa.StructArray.from_arrays([pa.array(starts), pa.array(stops), digests], ["start", "stop", "digest"])
-        yield pa.record_batch(
-            [batch["doc_id"], batch["tag"], batch["junctions"], lists_of(unitigs, np.append(0, np.cumsum(counts - 1)))],
-            ["source", "source_tag", "junctions", "unitigs"],
-        )
+        rows = expand(pc.list_value_length(batch["spans"]).to_numpy())[0]
+        starts, stops = (batch["spans"].flatten().field(name).to_numpy() for name in ("start", "stop"))
+        digests = _spell(Words.of(batch["text"]), rows, starts, stops + window - 1)
+        columns = [*batch.select(SOURCE).take(rows).columns, starts, stops, digests]
+        yield pa.record_batch(columns, [*SOURCE, "start", "stop", "digest"])
 
 
 def _spell(words: Words, rows: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
@@ -186,14 +86,14 @@ def _spell(words: Words, rows: np.ndarray, starts: np.ndarray, stops: np.ndarray
     return pa.array([hashlib.blake2b(piece, digest_size=16).digest() for piece in pieces], pa.binary())
 
 
-def _paths(walks: DataFrame, unitigs: DataFrame) -> DataFrame:
+def _paths(walks: DataFrame, spelled: DataFrame) -> DataFrame:
     """For each text, the unitigs that its walks follow, and how far each walk lies from its source."""
-    first, last = (F.array_position("junctions", F.col(node)).cast("int") for node in ("enter", "leave"))
-    path = F.struct(
-        (F.col("start") - F.col("enter")).alias("shift"), F.slice("unitigs", first, last - first).alias("unitigs")
+    cells = walks.withColumn("cell", F.expr(f"explode(sequence(enter div {CELL_WORDS}, (leave - 1) div {CELL_WORDS}))"))
+    on_walk = "filter(unitigs, unitig -> unitig.start >= enter AND unitig.start < leave)"
+    followed = spread_join(cells, spelled, [*SOURCE, "cell"], "doc_id").selectExpr(
+        *TEXT, f"struct(start - enter AS shift, {on_walk} AS unitigs) AS path"
     )
-    followed = walks.join(unitigs, ["source", "source_tag"]).select("doc_id", "tag", path.alias("path"))
-    return followed.groupBy("doc_id", "tag").agg(F.collect_list("path").alias("paths"))
+    return followed.groupBy(TEXT).agg(F.collect_list("path").alias("paths"))
 
 
 def _trim(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
