@@ -1,15 +1,25 @@
+"""The license scan. The holders, programs and prose around the licenses are made up."""
+
 import re
 
 import pytest
 
-from tests.llm.corpus import documents, odd_rows, prose, text_of, with_clashing_columns
+from tests.llm.corpus import documents, in_any_order, odd_rows, prose, text_of, with_clashing_columns
+from tickbars.llm import frames, queries
 from tickbars.llm.frames import literal_table
-from tickbars.llm.licenses import BAND_HASHES, NOTICES, bands_needed, scan_licenses, standard_notices
+from tickbars.llm.license_templates import notices, standard_templates, templates_in, whole_texts
+from tickbars.llm.licenses import band_hashes, bands_needed, scan_licenses
+
+HOLDER = "Copyright (c) 2024 Example Ltd.\nAll rights reserved.\n\n"
+GNU_HEADER = """ * Frob is free software: you can redistribute it and/or modify it under the
+ * terms of the GNU {}General Public License as published by the Free
+ * Software Foundation, either version {} of the License, or (at your option)
+ * any later version."""
 
 
-def shingles(text):
+def shingles(text, width):
     words = re.findall(r"[^\W_]+", (text or "").lower())
-    return set(zip(words, words[1:], words[2:]))
+    return set(zip(*(words[at:] for at in range(width))))
 
 
 def templates(spark, rows):
@@ -17,48 +27,89 @@ def templates(spark, rows):
 
 
 def test_the_bands_bound_the_chance_of_a_miss():
-    for template, window in [(1, 4), (7, 32), (5000, 16384)]:
-        jaccard = 0.8 * template / (window + 0.2 * template)
-        bands = bands_needed(template, window, 0.8, 1e-4)
-        assert (1 - jaccard**BAND_HASHES) ** bands <= 1e-4 < (1 - jaccard**BAND_HASHES) ** (bands - 1)
+    for template, stride in [(1, 2), (7, 16), (5000, 8192)]:
+        miss = 1 - (0.8 * template / (2 * stride + 0.2 * template)) ** band_hashes(stride)
+        bands = bands_needed(template, stride, 0.8, 1e-4)
+        assert miss**bands <= 1e-4 < miss ** (bands - 1)
 
 
 @pytest.mark.parametrize("broadcast_rows", [10**6, 0])
-def test_notices_at_every_offset_match_brute_force(spark, broadcast_rows):
+def test_notices_at_every_offset_match_brute_force(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(frames, "KEY_ROWS", broadcast_rows or 2)
     whole = prose("whole license", 300)
-    known = [*NOTICES, ("Long", text_of(whole)), ("Short", "two words"), (None, "no name at all"), ("Null", None)]
-    rows = [(at, f"{text_of(prose(at, at))}\n{NOTICES[at % len(NOTICES)][1].upper()}.\nEnd") for at in range(130)]
+    short = [(f"L{length}", text_of(prose(f"notice {length}", length))) for length in (3, 4, 6, 7, 12, 13, 25, 26, 51)]
+    known = [*short, ("Long", text_of(whole)), ("Short", "two words"), (None, "no name at all"), ("Null", None)]
+    rows = [(at, f"{text_of(prose(at, at))}\n{short[at % len(short)][1].upper()}.\nEnd") for at in range(130)]
     rows += [(200, text_of(prose(1, 500), whole[:130], ["changed"] * 9, whole[140:])), (201, text_of(whole[:200]))]
-    rows += [(202, text_of(prose("long", 60_000)) + " All rights reserved. Released under the MIT License")]
+    rows += [(202, text_of(prose("long", 60_000), [short[0][1], short[5][1]]))]
     rows += [row for row in odd_rows() if row[0] != 904]
     docs = with_clashing_columns(documents(spark, rows))
     scanned = scan_licenses(docs, templates(spark, known), broadcast_rows=broadcast_rows).collect()
 
     expected = {}
     for doc_id, text, *_ in rows:
-        own = shingles(text)
+        own = shingles(text, 3) | shingles(text, 5)
         for name, template in known:
-            wanted = shingles(template)
+            wanted = shingles(template, 5 if name == "Long" else 3)
             if name and wanted and (share := len(wanted & own) / len(wanted)) >= 0.8:
-                expected[doc_id, name] = max(share, expected.get((doc_id, name), 0))
+                expected[doc_id, name] = share
     assert len(scanned) == len(rows)
     assert {(row.doc_id, match.license): match.containment for row in scanned for match in row.matches} == expected
     for row in scanned:
         if row.doc_id in range(130):
-            assert (row.license, row.matches[0].first_word) == (NOTICES[row.doc_id % len(NOTICES)][0], row.doc_id)
+            assert (row.license, row.matches[0].first_word) == (short[row.doc_id % len(short)][0], row.doc_id)
 
 
-def test_scattered_shingles_are_no_notice_and_shared_ids_share_matches(spark):
-    scattered = text_of(["released under the"], prose(1, 99), ["under the mit"], prose(2, 99), ["the mit license"])
-    docs = documents(spark, [(1, scattered), (None, "All rights reserved"), (None, None)])
-    scanned = scan_licenses(docs, standard_notices(spark)).collect()
-    assert sorted((row.doc_id or 0, row.license) for row in scanned) == [
-        (0, "Proprietary"), (0, "Proprietary"), (1, None)
+def test_real_texts_and_headers_get_their_own_license_and_none_that_they_quote(spark):
+    whole = whole_texts()
+    cases = [(HOLDER + text, [name]) for name, text in [*whole.items(), *notices()]]
+    cases += [
+        (HOLDER, ["Proprietary"]),
+        (HOLDER + re.sub("(?i)the copyright holders?", "Example Ltd", whole["BSD-3-Clause"]), ["BSD-3-Clause"]),
+        (GNU_HEADER.format("", 2), ["GPL-2.0"]),
+        (GNU_HEADER.format("Lesser ", 3), ["LGPL-3.0"]),
+        (GNU_HEADER.format("Affero ", 3), ["AGPL-3.0"]),
+        ("GNU Affero General Public License, version 3", ["AGPL-3.0"]),
+        ("// SPDX-License-Identifier: Apache-2.0", ["Apache-2.0"]),
+        ("# SPDX-License-Identifier: LGPL-2.1-or-later", ["LGPL-2.1"]),
+        (whole["Apache-2.0"].partition("APPENDIX")[0], ["Apache-2.0"]),
+        (whole["GPL-3.0"].partition("How to Apply These Terms")[0], ["GPL-3.0"]),
+        (whole["MIT"] + whole["GPL-2.0"] + whole["LGPL-2.1"], ["LGPL-2.1", "GPL-2.0", "MIT"]),
+        ("The general public has a license to use the terms of the software, in version 3.", []),
     ]
+    docs = documents(spark, [(number, text) for number, (text, _) in enumerate(cases)])
+    scanned = sorted(scan_licenses(docs, standard_templates(spark)).collect())
+    assert [[match.license for match in row.matches] for row in scanned] == [names for _, names in cases]
+    assert all(row.license == (row.matches[0].license if row.matches else None) for row in scanned)
+
+
+def test_scattered_shingles_are_no_notice_and_rows_with_one_id_are_judged_apart(spark, tmp_path):
+    (tmp_path / "Own-1.0.txt").write_text("Released under\nthe Own License")
+    scattered = text_of(["released under the"], prose(1, 99), ["under the own"], prose(2, 99), ["the own license"])
+    docs = documents(spark, [(1, scattered), (None, "Released under the Own License"), (None, None)])
+    scanned = scan_licenses(docs, templates_in(spark, str(tmp_path))).select("doc_id", "license")
+    assert in_any_order(scanned.collect()) == [(1, None), (None, "Own-1.0"), (None, None)]
+
+
+def test_the_license_lines_of_the_dataset_are_found_and_nothing_else(spark, data_dir):
+    lines = {
+        "Apache-2.0": "Apache License, Version 2.0",
+        "CC-BY-NC-4.0": "CC BY-NC 4.0",
+        "GPL-3.0": "GNU General Public License, version 3",
+        "MIT": "under the MIT License",
+    }
+    expected = {
+        doc_id: {name for name, line in lines.items() if line in text} or ({"Proprietary"} if reserved else set())
+        for doc_id, text, *_ in queries.read_corpus_table(spark, data_dir, "documents").fillna("").collect()
+        for reserved in ["All rights reserved" in text]
+    }
+    scanned = queries.license_notices(spark, data_dir).collect()
+    assert any(expected.values())
+    assert {row.doc_id: {match.license for match in row.matches} for row in scanned} == expected
 
 
 def test_empty_tables(spark):
-    assert scan_licenses(documents(spark, []), standard_notices(spark)).collect() == []
+    assert scan_licenses(documents(spark, []), templates(spark, [("A", "a b c")])).collect() == []
     assert [
         row.matches for row in scan_licenses(documents(spark, [(1, "a b c")]), templates(spark, [])).collect()
     ] == [[]]

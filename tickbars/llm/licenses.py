@@ -1,72 +1,54 @@
-"""Finding license notices with MinHash bands over text windows, in built-in functions only.
+"""Finding licenses with MinHash bands over text windows, in built-in functions only.
 
 Templates are classed by size, and texts are cut into half-overlapping windows for each class, wide enough
-that a notice lies wholly in one. A window is the set of its shingles that occur in any template; the others
+that a license lies wholly in one. A window is the set of its shingles that occur in any template; the others
 could not add to a containment. Its MinHash bands retrieve templates, and exact containment decides.
 
 A window of w shingles that contains a share c of a template's t has a Jaccard similarity with it of at least
 j = ct / (w + t - ct). With r hashes per band, a class gets the least number of bands b for which the chance
 of missing such a window, (1 - j^r)^b, stays below the given bound.
+
+Licenses share wording and quote each other, so each word is then given to the best match that has it. A match
+that is left with hardly any word lies inside a better one, and is dropped.
 """
 
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickbars.llm.frames import literal_table, stored
+from tickbars.llm.frames import literal_table, spread_join, stored
 
-SHINGLE_WORDS = 3
 MIN_CONTAINMENT = 0.8
 MAX_MISS = 1e-4
-BAND_HASHES = 2
 
-# A notice may be this much longer than its template, such as by names and years, and still fit a window.
+# From this stride on, templates are whole licenses and not notices. Plain prose has many runs of three of their words
+# but few of five, and a single hash of so many shingles is selective enough for a band.
+WHOLE_STRIDE = 256
+NOTICE_SHINGLE_WORDS, WHOLE_SHINGLE_WORDS = 3, 5
+NOTICE_BAND_HASHES, WHOLE_BAND_HASHES = 2, 1
+
+# A license may be this much longer than its template, such as by names and years, and still fit a window.
 STRETCH = 1.25
 
+# In ranking, a shingle of the template that the text lacks weighs as much as this many that it has.
+MISSING_WEIGHT = 2
+
 # Templates with more shingles or bands than this are joined by a shuffle.
 BROADCAST_ROWS = 500_000
 
-# The customary wording by which a text states each license.
-NOTICES = (
-    (
-        "AGPL-3.0",
-        "under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
-    ),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-NC-4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-SA-4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    ("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication"),
-    ("GPL-2.0", "General Public License, version 2"),
-    ("GPL-2.0", "Free Software Foundation; either version 2 of the License"),
-    ("GPL-3.0", "General Public License, version 3"),
-    ("GPL-3.0", "Free Software Foundation, either version 3 of the License"),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("Proprietary", "All rights reserved"),
-    ("Unlicense", "This is free and unencumbered software released into the public domain"),
-)
-
-
-def standard_notices(spark: SparkSession) -> DataFrame:
-    """Templates (`license`, `text`) for the notices of common licenses."""
-    return literal_table(spark, NOTICES, "license string, text string")
-
-
-def bands_needed(template_shingles: int, window_shingles: int, min_containment: float, max_miss: float) -> int:
-    """How many bands find a template that a window contains, but for a chance of `max_miss`."""
+
+def band_hashes(stride: int) -> int:
+    """How many hashes make a band in a class."""
+    return WHOLE_BAND_HASHES if stride >= WHOLE_STRIDE else NOTICE_BAND_HASHES
+
+
+def bands_needed(template_shingles: int, stride: int, min_containment: float, max_miss: float) -> int:
+    """How many bands find a template that a window of two strides contains, but for a chance of `max_miss`."""
     shared = min_containment * template_shingles
-    jaccard = shared / (window_shingles + template_shingles - shared)
-    return math.ceil(math.log(max_miss) / math.log1p(-(jaccard**BAND_HASHES)))
+    jaccard = shared / (2 * stride + template_shingles - shared)
+    return math.ceil(math.log(max_miss) / math.log1p(-(jaccard ** band_hashes(stride))))
 
 
 def scan_licenses(
@@ -78,99 +60,141 @@ def scan_licenses(
 ) -> DataFrame:
     """For each row its `doc_id`, its `matches` with the best first, and the `license` of that one, or null.
 
-    A match names a license, the greatest `containment` of one of its templates' shingles in a window, and the
-    `first_word` of that place, counted from 0. Words are runs of letters and digits, in any case. Templates
-    (`license`, `text`) may be notices or whole licenses; those without a license or a whole shingle are ignored.
+    A match names a license, how many `shingles` of its best template a window has, their share of the template as
+    `containment`, and the `first_word` of that place, counted from 0. More shingles found and fewer missing rank
+    higher. Words are runs of letters and digits, in any case. Templates (`license`, `text`) may be notices or whole
+    licenses; those without a license or three words are ignored, and those marked `last_resort` count only in a text
+    that matches no other.
 
-    Null and empty texts match nothing. Rows with the same id, null included, each get the matches of all their
-    texts. Other columns are ignored; an empty table gives no rows, and no templates give no matches.
+    Every row is judged by its own text, so null and repeated ids do not matter. Null and empty texts match nothing,
+    and a very long text is searched whole. Other columns are ignored; an empty table gives no rows, and no templates
+    give no matches.
     """
     patterns = stored(_patterns(templates))
     classes = patterns.groupBy("stride").agg(F.min("size").alias("least"), F.sum("size"), F.count("*")).collect()
-    bands = {stride: bands_needed(least, 2 * stride, min_containment, max_miss) for stride, least, _, _ in classes}
+    bands = {stride: bands_needed(least, stride, min_containment, max_miss) for stride, least, _, _ in classes}
     table_rows = sum(shingles + count * bands[stride] for stride, _, shingles, count in classes)
     hinted: Callable[[DataFrame], DataFrame] = F.broadcast if table_rows <= broadcast_rows else lambda rows: rows
-    settings = [(stride, bands[stride], min_containment * least - 1e-9) for stride, least, _, _ in classes]
-    settings = literal_table(docs.sparkSession, settings, "stride int, bands int, least double")
+    settings = literal_table(
+        docs.sparkSession,
+        [(stride, bands[stride], band_hashes(stride), min_containment * least - 1e-9) for stride, least, *_ in classes],
+        "stride int, bands int, hashes int, least double",
+    )
 
-    known = stored(patterns.select("stride", F.explode("shingles").alias("shingle")).distinct())
-    windows = stored(_windows(docs, hinted(known), settings))
+    texts = docs.select(F.struct("doc_id", F.xxhash64("text").alias("version")).alias("document"), "text")
+    known = stored(patterns.select("stride", F.inline("spellings")).distinct())
+    windows = stored(_windows(texts, hinted(known), settings))
     # Windows with the same content, such as a notice in a billion documents, are searched once.
-    contents = _with_bands(windows.select("stride", "shingles").distinct(), settings)
-    index = stored(_with_bands(patterns, settings).select("stride", "band", "template"))
-    candidates = contents.join(hinted(index), ["stride", "band"]).select("stride", "shingles", "template").distinct()
-    wanted = patterns.select("template", "license", "size", F.col("shingles").alias("wanted"))
+    contents = stored(windows.select("content", "stride", "shingles").dropDuplicates(["content"]))
+    index = stored(_banded(patterns, "template", settings))
+    candidates = _banded(contents, "content", settings).join(hinted(index), "band").select("content", "template")
+    wanted = patterns.select("template", "license", "last_resort", "size", F.col("shingles").alias("wanted"))
     verified = (
-        candidates.join(hinted(wanted), "template")
+        contents.join(candidates.distinct(), "content")
+        .join(hinted(wanted), "template")
         .withColumn("found", F.array_intersect("shingles", "wanted"))
-        .withColumn("containment", F.size("found") / F.col("size"))
-        .where(F.col("containment") >= min_containment)
-        .select("stride", "shingles", "license", "containment", "found")
+        .where(F.size("found") / F.col("size") >= min_containment)
+        .select("content", "template", "license", "last_resort", "size", "found")
     )
-    return _per_document(docs, windows.join(stored(verified), ["stride", "shingles"]))
+    matches = spread_join(windows.drop("shingles"), stored(verified), ["content"], "document")
+    return _per_document(texts, _not_inside_better(stored(matches), min_containment))
+
+
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
+
 
+def _runs(texts: DataFrame, *keep: str) -> DataFrame:
+    """For each `word` that begins a shingle, the `run` of words from there on, and the short shingle as `opening`."""
+    count = F.greatest(F.size("words") - NOTICE_SHINGLE_WORDS + 1, F.lit(0))
+    zipped = F.arrays_zip(*(F.slice("words", at + 1, count) for at in range(WHOLE_SHINGLE_WORDS)))
+    runs = texts.select(*keep, _words().alias("words")).select(*keep, F.posexplode(zipped).alias("word", "run"))
+    return runs.withColumn("opening", _hash_of_run(NOTICE_SHINGLE_WORDS))
 
-def _shingled(texts: DataFrame, *keep: str) -> DataFrame:
-    """One row for each `shingle` of each text, with the position of its first `word`."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
-    count = F.greatest(F.size("words") - SHINGLE_WORDS + 1, F.lit(0))
-    zipped = F.arrays_zip(*(F.slice("words", at + 1, count) for at in range(SHINGLE_WORDS)))
-    shingle = F.concat_ws(" ", *(F.col("parts")[str(at)] for at in range(SHINGLE_WORDS)))
-    parts = texts.select(*keep, words.alias("words")).select(*keep, F.posexplode(zipped).alias("word", "parts"))
-    return parts.select(*keep, "word", shingle.alias("shingle"))
+
+def _hash_of_run(words: int) -> Column:
+    return F.xxhash64(*(F.col("run")[str(at)] for at in range(words)))
+
+
+def _shingle() -> Column:
+    """The shingle that the class of `stride` takes from a run; null if the text ends too soon."""
+    long_enough = F.col("run")[str(WHOLE_SHINGLE_WORDS - 1)].isNotNull()
+    return F.when(F.col("stride") < WHOLE_STRIDE, F.col("opening")).when(long_enough, _hash_of_run(WHOLE_SHINGLE_WORDS))
 
 
 def _patterns(templates: DataFrame) -> DataFrame:
-    """Each `template` with its distinct `shingles`, their number as `size`, and the `stride` of its class."""
-    usable = templates.select(F.col("license").cast("string"), "text").where("license IS NOT NULL")
-    named = usable.withColumn("template", F.sha2(F.to_json(F.struct("license", "text")), 256))
-    stride = F.pow(2, F.ceil(F.log2(F.col("length") * STRETCH))).cast("int")
+    """Each `template` with the `stride` of its class, and its `size` distinct `shingles`, also with their openings."""
+    last_resort = F.col("last_resort").eqNullSafe(True) if "last_resort" in templates.columns else F.lit(False)
+    usable = templates.select(F.col("license").cast("string"), "text", last_resort.alias("last_resort")).dropna()
+    named = usable.withColumns({
+        "template": F.xxhash64(*usable.columns),
+        "stride": F.pow(2, F.ceil(F.log2(F.size(_words()) * STRETCH))).cast("int"),
+    })
+    about = "template", "license", "last_resort", "stride"
     return (
-        _shingled(named, "template", "license")
-        .groupBy("template", "license")
-        .agg(F.collect_set("shingle").alias("shingles"), (F.max("word") + 1).alias("length"))
-        .select("template", "license", "shingles", F.size("shingles").alias("size"), stride.alias("stride"))
+        _runs(named, *about)
+        .withColumn("shingle", _shingle())
+        .where("shingle IS NOT NULL")
+        .groupBy(*about)
+        .agg(F.collect_set(F.struct("opening", "shingle")).alias("spellings"))
+        .selectExpr("*", "spellings.shingle AS shingles", "size(spellings) AS size")
     )
 
 
-def _windows(docs: DataFrame, known: DataFrame, settings: DataFrame) -> DataFrame:
+def _windows(texts: DataFrame, known: DataFrame, settings: DataFrame) -> DataFrame:
     """The windows that have enough template shingles, sorted, to contain the least template of their class."""
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
-    hits = _shingled(texts, "doc_id", "version").join(known, "shingle")
+    hits = _runs(texts, "document").join(known, "opening").where(F.col("shingle").eqNullSafe(_shingle()))
     return (
         hits.withColumn("window", F.expr("explode(array(word div stride, word div stride - 1))"))
-        .groupBy("doc_id", "version", "stride", "window")
-        .agg(F.sort_array(F.collect_set(F.struct("word", "shingle"))).alias("places"))
+        .groupBy("document", "stride", "window")
+        .agg(F.collect_set(F.struct("word", "shingle")).alias("places"))
         .withColumn("shingles", F.sort_array(F.array_distinct("places.shingle")))
         .join(F.broadcast(settings), "stride")
         .where(F.size("shingles") >= F.col("least"))
-        .select("doc_id", "stride", "shingles", "places")
+        .select("document", "window", "stride", "shingles", "places", F.xxhash64("stride", "shingles").alias("content"))
     )
 
 
-def _with_bands(sets: DataFrame, settings: DataFrame) -> DataFrame:
-    """One row for each `band` of the MinHash signature of `shingles`."""
-
-    def least_hash(slot: int) -> Column:
-        return F.array_min(F.transform("shingles", lambda shingle: F.xxhash64("number", F.lit(slot), shingle)))
-
-    numbered = sets.join(F.broadcast(settings), "stride").withColumn("number", F.expr("explode(sequence(1, bands))"))
-    return numbered.withColumn("band", F.xxhash64("number", *map(least_hash, range(BAND_HASHES))))
+def _banded(sets: DataFrame, name: str, settings: DataFrame) -> DataFrame:
+    """The column `name` with each `band` of the MinHash signature of `shingles`."""
+    least = "array_min(transform(shingles, shingle -> xxhash64(number, slot, shingle)))"
+    band = f"xxhash64(stride, number, transform(sequence(1, hashes), slot -> {least}))"
+    bands = f"explode(transform(sequence(1, bands), number -> {band})) AS band"
+    return sets.join(F.broadcast(settings), "stride").selectExpr(name, bands)
+
+
+def _not_inside_better(matches: DataFrame, min_containment: float) -> DataFrame:
+    """Each `match` whose license wins more of its words than a match may lack. The least `match` is the best."""
+    described = matches.selectExpr(
+        "document",
+        "window",
+        "template",
+        "size",
+        f"""struct(
+            last_resort, {MISSING_WEIGHT} * (size - size(found)) - size(found) AS rank, license,
+            size(found) / size AS containment, size(found) AS shingles) AS match""",
+        "places",
+        "found",
+    )
+    one = ["document", "window", "template"]
+    words = described.select(*one, "size", "match", F.inline("places")).join(
+        described.select(*one, F.explode("found").alias("shingle")).hint("merge"), [*one, "shingle"]
+    )
+    winner = F.min("match").over(Window.partitionBy("document", "word"))["license"]
+    return (
+        words.withColumn("won", winner == F.col("match.license"))
+        .groupBy(*one, "size", "match")
+        .agg(F.count_if("won").alias("won"), F.min("word").cast("long").alias("first_word"))
+        .where(F.col("won") > (1 - min_containment) * F.col("size") + 1e-9)
+        .select("document", F.col("match").withField("first_word", F.col("first_word")).alias("match"))
+    )
 
 
-def _per_document(docs: DataFrame, matched: DataFrame) -> DataFrame:
-    """Keep the best and then earliest place of each license, and attach the list of them to every row."""
-    first_word = F.filter("places", lambda place: F.array_contains("found", place["shingle"]))[0]["word"]
-    place = F.struct((-F.col("containment")).alias("rank"), first_word.cast("long").alias("first_word"), "license")
-    best = matched.groupBy("doc_id", "license").agg(F.min(place).alias("place"))
-    lists = best.groupBy(F.col("doc_id").alias("matched_id")).agg(F.sort_array(F.collect_list("place")).alias("places"))
-    matches = F.transform(
-        F.coalesce("places", F.array()),
-        lambda item: F.struct(
-            item["license"].alias("license"),
-            (-item["rank"]).alias("containment"),
-            item["first_word"].alias("first_word"),
-        ),
-    )
-    rows = docs.select("doc_id").join(lists, F.col("doc_id").eqNullSafe(F.col("matched_id")), "left")
-    return rows.select("doc_id", F.get("places", 0)["license"].alias("license"), matches.alias("matches"))
+def _per_document(texts: DataFrame, matches: DataFrame) -> DataFrame:
+    """Keep the best and then earliest match of each license, and attach the list of them to every row."""
+    best = matches.groupBy("document", "match.license").agg(F.min("match").alias("match"))
+    lists = best.groupBy("document").agg(F.sort_array(F.collect_list("match")).alias("ranked"))
+    counted = F.expr("filter(coalesce(ranked, array()), match -> match.last_resort = ranked[0].last_resort)")
+    shown = F.transform(counted, lambda match: match.dropFields("last_resort", "rank"))
+    rows = texts.select("document").join(stored(lists), "document", "left")
+    return rows.select("document.doc_id", F.get("ranked", 0)["license"].alias("license"), shown.alias("matches"))

@@ -14,7 +14,8 @@ from tickbars.llm.archive import archived_pages, read_archive, write_archive
 from tickbars.llm.common_lines import drop_common_lines
 from tickbars.llm.decontamination import find_contamination
 from tickbars.llm.frames import stored, words_of
-from tickbars.llm.licenses import scan_licenses, standard_notices
+from tickbars.llm.license_templates import standard_templates
+from tickbars.llm.licenses import scan_licenses
 from tickbars.llm.mixing import Mix, cyclic_weights, plan_mix
 from tickbars.llm.near_duplicates import near_duplicate_classes
 from tickbars.llm.quality_classifier import fit_quality_model, score_quality
@@ -100,7 +101,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document states, and where."""
-    return scan_licenses(read_corpus_table(spark, data_dir, "documents"), standard_notices(spark))
+    return scan_licenses(read_corpus_table(spark, data_dir, "documents"), standard_templates(spark))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
