@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, in_any_order, odd_rows, prose, split, text_of, with_clashing_columns
+from tickbars.llm import near_duplicates, queries
 from tickbars.llm.arrays import Words
 from tickbars.llm.bag_minhash import Bags, bag_signatures, shingle_bags
 from tickbars.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
@@ -19,12 +20,13 @@ def bag(text):
 
 def brute_force(rows):
     bags = [bag(text) for _, text, *_ in rows]
+    totals = [each.total() for each in bags]
     classes = [{index} for index in range(len(rows))]
     for one, other in combinations(range(len(rows)), 2):
-        sizes = bags[one].total(), bags[other].total()
+        sizes = totals[one], totals[other]
         if classes[one] is classes[other] or min(sizes) < 0.8 * max(sizes):
             continue
-        overlap = (bags[one] & bags[other]).total()
+        overlap = sum(min(bags[one][shingle], bags[other][shingle]) for shingle in bags[one].keys() & bags[other])
         if (rows[one][1] or "") == (rows[other][1] or "") or (overlap and overlap / (sum(sizes) - overlap) >= 0.8):
             merged = classes[one] | classes[other]
             for index in merged:
@@ -76,6 +78,21 @@ def test_classes_match_brute_force_whatever_the_size_of_a_block(spark, block_wor
     assert in_any_order(classes.collect()) == in_any_order(brute_force(rows))
 
 
+def test_pages_that_fill_one_template_in_their_own_words_meet_in_no_tile(spark, monkeypatch):
+    template, tiled, tiles = prose("template", 300), [], near_duplicates._tiles
+    pages = [[f"own{page}" if at % 37 == 9 else word for at, word in enumerate(template)] for page in range(600)]
+    rows = list(enumerate(map(text_of, [*pages, pages[0][:-9]])))
+    monkeypatch.setattr(near_duplicates, "_tiles", lambda members, size: tiled.append(members) or tiles(members, size))
+    classes = near_duplicate_classes(documents(spark, rows)).collect()
+    assert sorted(row.doc_id for row in classes if row.class_size > 1) == [0, 600]
+    assert tiled[0].select("node").distinct().count() == 2
+
+
+def test_the_classes_of_the_dataset_match_brute_force(spark, data_dir):
+    rows = queries.read_corpus_table(spark, data_dir, "documents").collect()
+    assert in_any_order(queries.near_duplicates(spark, data_dir).collect()) == in_any_order(brute_force(rows))
+
+
 def test_exactly_one_row_of_each_class_stays_unchanged(spark):
     copy = prose("copy", 200)
     rows = [*odd_rows(), (7, text_of(copy), "a"), (7, text_of(copy), "b"), (8, text_of(edited(copy, 0, 1)), "a")]

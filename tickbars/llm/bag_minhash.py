@@ -10,12 +10,16 @@ to its leaf. A shingle thus runs a logarithmic number of processes, and each sto
 the latest point that its signature still holds.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 from tickbars.llm.arrays import GOLDEN, Words, bounds_of, expand, group, keyed, mix, window_hashes
 
+# An item that more than this share of the compared sets have is a common one.
+COMMON_SHARE = 1 / 32
+
 
 class Bags(NamedTuple):
     """The distinct shingles of `count` texts, text by text, with how often each occurs."""
@@ -74,35 +78,45 @@ def bag_signatures(bags: Bags, size: int) -> np.ndarray:
     return signatures.reshape(-1, size)
 
 
-def link_similar(bags: Bags, bands: np.ndarray, labels: np.ndarray, threshold: float) -> np.ndarray:
-    """Merge the labels of bags that share a band and whose exact weighted Jaccard reaches the threshold.
+def bag_items(bags: Bags) -> tuple[np.ndarray, np.ndarray]:
+    """The bags as sets with the same overlaps, by numbering each shingle's occurrences; and the size of each."""
+    elements, occurrences = expand(bags.weights)
+    return keyed(bags.shingles[elements], occurrences), np.bincount(bags.texts[elements], minlength=bags.count)
+
 
-    Each class takes its least label. Bags that have the same label by then are not compared.
+def link_similar(
+    items: np.ndarray, sizes: np.ndarray, bands: np.ndarray, labels: np.ndarray, threshold: float
+) -> np.ndarray:
+    """Merge the labels of the sets of `bag_items` that share a band and whose exact Jaccard reaches the threshold.
+
+    Each class takes its least label.
     """
-    # Numbering a shingle's occurrences turns bags into sets with the same overlap.
-    elements, occurrences = expand(bags.weights)
-    firsts, items = group(keyed(bags.shingles[elements], occurrences))
-    sizes = np.bincount(bags.texts[elements], minlength=bags.count)
-    # Items of a single bag add to no overlap, and a bag with too many of them has no partner.
-    shared = np.bincount(items)[items] > 1
-    counts = np.bincount(bags.texts[elements][shared], minlength=bags.count)
-    items, bounds = items[shared], bounds_of(counts)
-    hopeful = np.flatnonzero((counts > 0) & (counts / np.maximum(sizes, 1) >= threshold))
-
-    labels, present = labels.copy(), np.zeros(len(firsts), bool)
-    for rank, bag in enumerate(hopeful):
-        others = hopeful[rank + 1 :]
-        others = others[labels[others] != labels[bag]]
-        others = others[(bands[others] == bands[bag]).any(axis=1)]
-        if not len(others):
-            continue
-        own = items[bounds[bag] : bounds[bag + 1]]
-        present[own] = True
-        which, ranks = expand(counts[others])
-        overlaps = np.bincount(which[present[items[bounds[others][which] + ranks]]], minlength=len(others))
-        present[own] = False
-        merged = labels[others[overlaps / (sizes[bag] + sizes[others] - overlaps) >= threshold]]
+    labels = labels.copy()
+    for bag, overlaps in enumerate(_overlaps(items, sizes)):
+        others = np.flatnonzero((overlaps / (sizes[bag] + sizes - overlaps) >= threshold) & (labels != labels[bag]))
+        merged = labels[others[(bands[others] == bands[bag]).any(axis=1)]]
         if len(merged):
             merged = np.append(merged, labels[bag])
             labels[np.isin(labels, merged)] = merged.min()
     return labels
+
+
+def _overlaps(items: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """How many items each set shares with each other one.
+
+    Items that many sets have, such as those of a template, are counted by one matrix product, and rare ones by lists.
+    """
+    owners, items = expand(sizes)[0], group(items)[1]
+    holders = np.bincount(items)
+    common = holders > max(len(sizes) * COMMON_SHARE, 1)
+    # Single precision counts exactly up to 2^24.
+    matrix = np.zeros((len(sizes), common.sum()), np.float32 if sizes.max() < 1 << 24 else np.float64)
+    matrix[owners[common[items]], (np.cumsum(common) - 1)[items[common[items]]]] = 1
+    in_common = (matrix @ matrix.T).astype(np.int64)
+
+    rare = ((holders > 1) & ~common)[items]
+    owners, items = owners[rare], items[rare]
+    listed, list_bounds = owners[np.argsort(items)], bounds_of(np.bincount(items, minlength=len(holders)))
+    for bag, own in enumerate(np.split(items, np.searchsorted(owners, np.arange(1, len(sizes))))):
+        which, ranks = expand(holders[own])
+        yield in_common[bag] + np.bincount(listed[list_bounds[own][which] + ranks], minlength=len(sizes))

@@ -6,9 +6,11 @@ connected components. No pair is ever a row, and no bucket is capped or has to f
 1. Equal texts become one node.
 2. Each node picks as its home the most central node of its buckets. A home's nodes are verified in blocks
    of bounded size that all include it, which settles nearly every bucket, however many copies it has.
-3. A bucket is still open if it spans several blocks and several classes. Nodes that share too few slots
-   with any other to be similar, such as those that merely quote the same passage, drop out. The nodes outside
-   a bucket's main class are then verified against all its others, in tiles of two blocks.
+3. A bucket is still open if it spans several blocks and several classes. Nodes with too many shingles
+   of their own to be similar to any other, such as pages that fill in the same template, drop out. The nodes
+   outside a bucket's main class are then verified against all its others, in tiles of two blocks.
+
+A candidate is shingled once, and travels to its tiles as a stored bag.
 """
 
 import math
@@ -21,19 +23,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
-from tickbars.llm.arrays import Words, group, lists_of, small_batches
-from tickbars.llm.bag_minhash import bag_signatures, link_similar, shingle_bags
-from tickbars.llm.frames import row_fingerprint, stored, unpack_row, whole_row
+from tickbars.llm.arrays import Words, bounds_of, group, lists_of, small_batches
+from tickbars.llm.bag_minhash import bag_items, bag_signatures, link_similar, shingle_bags
+from tickbars.llm.frames import row_fingerprint, stored, unpack_row, whole_row, with_running_sum
 from tickbars.operators.graphs import connected_components
 
 # A block holds about this many words, and a node counts as so many at least.
 BLOCK_WORDS, NODE_WORDS = 128_000, 250
 
-# The chance that a similar pair shares too few slots to stay in the last step.
-SLOT_MISS = 1e-6
+# Blocks shrink to this at most where there would be fewer than tasks. A task verifies up to so many packs.
+SMALL_BLOCK_WORDS, TASK_PACKS = 16_000, 512
+
+# Keeps a bag right at a bound on the safe side of rounding.
+ROUNDING = 1e-6
 
-# One task looks for lone points among this many. A point with several holders has this in place of a node.
+# One task looks for lone shingles among this many points. A point with several holders has this in place of a node.
 PART_POINTS, SHARED = 2_000_000, -1
 
 
@@ -51,16 +57,6 @@ class Similarity:
         """The length of a signature."""
         return self.bands * self.band_slots
 
-    @property
-    def least_shared_slots(self) -> int:
-        """How many slots a pair at the threshold shares, but for a chance of `SLOT_MISS`."""
-        chance, same = 0.0, self.threshold
-        for shared in range(self.slots):
-            chance += math.comb(self.slots, shared) * same**shared * (1 - same) ** (self.slots - shared)
-            if chance > SLOT_MISS:
-                return shared
-        return self.slots
-
 
 def near_duplicate_classes(
     docs: DataFrame, similarity: Similarity = Similarity(), block_words: int = BLOCK_WORDS
@@ -70,8 +66,8 @@ def near_duplicate_classes(
     Words lie between ASCII white space and are compared as they are. A text shorter than a shingle is one
     shingle. Texts without a word match only equal texts, and null counts as empty. The row with the least id
     is kept, and a null id only if the class has no other. Rows with the same id are classed by their own texts;
-    identical ones count separately and share one verdict. Other columns are ignored, and an empty table gives
-    no rows.
+    identical ones count separately and share one verdict. A very long text is signed and compared whole. Other
+    columns are ignored, and an empty table gives no rows.
     """
     members, classes = _classify(docs, similarity, block_words)
     kept = F.col("fingerprint") == F.col("keeper")
@@ -137,20 +133,36 @@ def _links(texts: DataFrame, nodes: DataFrame, similarity: Similarity, block_wor
         nodes.join(homes.select("node", "centrality"), "node")
         .select("digest", "node", "load", "centrality", "buckets")
     )
-    contents = stored(texts.join(candidates, "digest").drop("digest").dropDuplicates(["node"]))
-    verify = partial(_verify, contents=contents, similarity=similarity, block_words=block_words)
-
-    blocks = stored(_in_blocks(homes, ["home"], block_words))
+    distinct = texts.join(candidates, "digest").drop("digest").dropDuplicates(["node"])
+    schema = distinct.drop("text").schema.add("size", "long").add("items", ArrayType(LongType()))
+    contents = stored(distinct.mapInArrow(partial(_fill_bags, width=similarity.shingle_words), schema))
+    verify = partial(_verify, contents=contents, threshold=similarity.threshold)
+
+    task_words = (homes.agg(F.sum("load")).first()[0] or 0) // _partitions(homes)
+    home_words = min(block_words, max(task_words, SMALL_BLOCK_WORDS))
+    blocks = stored(_in_blocks(homes, ["home"], home_words))
     guests = blocks.select("block", F.col("home").alias("node"))
-    first = verify(blocks.select("block", "node").union(guests).selectExpr("block AS tile", "node", "node AS label"))
+    stars = blocks.select("block", "node").union(guests).selectExpr("block AS tile", "node", "node AS label")
+    first = verify(stars, block_words=home_words)
     own = blocks.join(first, [blocks["block"] == first["tile"], blocks["node"] == first["a"]])
     labelled = members.join(own.select("node", "home", "block", F.col("b").alias("label")), "node")
 
     unsettled = stored(_open_buckets(stored(labelled.drop("crowd"))))
     if unsettled.isEmpty():
         return first
-    hopeful = unsettled.join(_hopeful(nodes.join(unsettled, "node", "semi"), similarity), "node", "semi")
-    return first.union(verify(_tiles(stored(hopeful), block_words)))
+    hopeful = stored(_hopeful(unsettled, contents, similarity.threshold))
+    return first.union(verify(_tiles(hopeful, block_words), block_words=block_words))
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _fill_bags(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        items, sizes = bag_items(shingle_bags(Words.of(batch["text"]), width))
+        filled = batch.drop_columns("text").append_column("size", pa.array(sizes))
+        yield filled.append_column("items", lists_of(pa.array(items.view(np.int64)), bounds_of(sizes)))
 
 
 def _homes(members: DataFrame) -> DataFrame:
@@ -178,17 +190,24 @@ def _open_buckets(members: DataFrame) -> DataFrame:
     return members.join(stored(buckets), "bucket", "semi").drop("block")
 
 
-def _hopeful(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes that share enough slots with the others, taken together, to be similar to one of them."""
-    signatures = stored(nodes.select("node", "signature"))
-    parts = math.ceil(signatures.count() * similarity.slots / PART_POINTS)
-    dealt = signatures.mapInArrow(
+def _hopeful(members: DataFrame, contents: DataFrame, threshold: float) -> DataFrame:
+    """The members that share enough shingles with all others together to be similar to one in their bucket.
+
+    Two bags of sizes x and y reach the threshold t only with t (x + y) / (1 + t) shingles in common, and a shingle
+    that no other node has is never one of those. The bound is exact, so this loses no link.
+    """
+    bags = contents.join(members, "node", "semi")
+    parts = math.ceil(bags.agg(F.sum("size")).first()[0] / PART_POINTS)
+    dealt = bags.select("node", "items").mapInArrow(
         partial(_deal_points, parts=parts), "part long, points array<long>, holders array<long>"
     )
     lone = dealt.groupBy("part").applyInArrow(_count_lone_points, "node long, points long")
-    hopeless = lone.groupBy("node").agg(F.sum("points").alias("points"))
-    hopeless = hopeless.where(F.col("points") > similarity.slots - similarity.least_shared_slots)
-    return signatures.select("node").join(hopeless, "node", "anti")
+    sized = bags.select("node", "size").join(lone.groupBy("node").agg(F.sum("points").alias("lone")), "node", "left")
+    shared = F.col("size") - F.zeroifnull("lone") + ROUNDING
+    able = stored(members.join(sized.where(shared >= threshold * F.col("size")), "node"))
+    smallest = stored(able.groupBy("bucket").agg(F.min("size").alias("least")))
+    needed = threshold / (1 + threshold) * (F.col("size") + F.col("least"))
+    return able.join(smallest, "bucket").where(shared >= needed).select(members.columns)
 
 
 def _lone_holders(points: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -200,8 +219,8 @@ def _lone_holders(points: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray,
 def _deal_points(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     """One row for each batch and part. A point that the batch has many times is sent once."""
     for batch in batches:
-        points = batch["signature"].flatten().to_numpy()
-        points, holders = _lone_holders(points, np.repeat(batch["node"].to_numpy(), len(points) // len(batch)))
+        holders = np.repeat(batch["node"].to_numpy(), pc.list_value_length(batch["items"]).to_numpy())
+        points, holders = _lone_holders(batch["items"].flatten().to_numpy(), holders)
         order = np.argsort(points % parts)
         filled, starts = np.unique(points[order] % parts, return_index=True)
         columns = (lists_of(pa.array(values[order]), np.append(starts, len(order))) for values in (points, holders))
@@ -241,27 +260,33 @@ def _tiles(members: DataFrame, block_words: int) -> DataFrame:
     )
 
 
-def _verify(tiles: DataFrame, contents: DataFrame, similarity: Similarity, block_words: int) -> DataFrame:
-    """Link each node `a` of a tile to the most central node `b` of its class there. Small tiles share a call."""
-    tiles = stored(tiles.distinct())
-    load = tiles.join(contents.select("node", "load"), "node").agg(F.sum("load")).first()[0] or 0
-    packs = max(math.ceil(load / block_words), int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def _verify(tiles: DataFrame, contents: DataFrame, threshold: float, block_words: int) -> DataFrame:
+    """Link each node `a` of a tile to the most central node `b` of its class there.
+
+    Tiles are laid end to end and cut into packs of even load, which are dealt to the tasks in turn.
+    """
+    tiles = stored(tiles.distinct().join(contents.select("node", "load"), "node"))
+    loads = stored(tiles.groupBy("tile").agg(F.sum("load").alias("load")))
+    laid_out = with_running_sum(loads, "reach", "load", ["tile"])
+    packs = laid_out.selectExpr("tile", f"int((reach - load) div {block_words} % {1 << 31}) AS pack")
+    pack_count = math.ceil((loads.agg(F.sum("load")).first()[0] or 1) / block_words)
+    tasks = max(min(pack_count, _partitions(tiles)), math.ceil(pack_count / TASK_PACKS))
 
     def link_pack(pack: pa.Table) -> pa.Table:
-        return _link_pack(pack, similarity)
+        return _link_pack(pack, threshold)
 
-    packed = tiles.join(contents, "node").groupBy(F.pmod("tile", F.lit(packs)))
-    return stored(packed.applyInArrow(link_pack, "tile long, a long, b long"))
+    packed = tiles.drop("load").join(packs, "tile").join(contents, "node").repartitionById(tasks, "pack")
+    return stored(packed.groupBy("pack").applyInArrow(link_pack, "tile long, a long, b long"))
 
 
-def _link_pack(pack: pa.Table, similarity: Similarity) -> pa.Table:
+def _link_pack(pack: pa.Table, threshold: float) -> pa.Table:
     pack = pack.sort_by([("centrality", "descending"), ("node", "descending")])
     nodes = pack["node"].to_numpy()
     _, firsts, copies = np.unique(nodes, return_index=True, return_inverse=True)
     rows = np.sort(firsts)
     distinct = pack.take(rows).combine_chunks().to_batches()[0]
     _, leaders, labels = np.unique(distinct["label"].to_numpy(), return_index=True, return_inverse=True)
-    bags = shingle_bags(Words.of(distinct["text"]), similarity.shingle_words)
+    items, sizes = distinct["items"].flatten().to_numpy(), distinct["size"].to_numpy()
     bands = distinct["buckets"].flatten().to_numpy().reshape(len(rows), -1)
-    roots = nodes[rows][link_similar(bags, bands, leaders[labels], similarity.threshold)]
+    roots = nodes[rows][link_similar(items, sizes, bands, leaders[labels], threshold)]
     return pa.table([pack["tile"], nodes, roots[np.searchsorted(rows, firsts[copies])]], ["tile", "a", "b"])
