@@ -1,12 +1,16 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, in_any_order, odd_rows, prose, text_of, with_clashing_columns
-from tickbars.llm.decontamination import drop_contaminated, find_contamination
+from tickbars.llm.arrays import Words
+from tickbars.llm.decontamination import FOLD, drop_contaminated, find_contamination
+from tickbars.llm.window_sieve import WindowSieve
 from tickbars.llm.wu_manber import PatternSet
 
 
@@ -71,6 +75,24 @@ def test_findings_match_brute_force_in_one_part_or_many(spark, part_bytes):
     assert in_any_order(columns.collect()) == in_any_order(brute_force(rows, items))
 
 
+def test_many_parts_cost_two_readings_of_the_corpus_and_see_only_suspects(spark):
+    items = [(number, text_of(prose(f"item {number}", 40))) for number in range(6)]
+    rows = [(number, text_of(prose(number, 200))) for number in range(300)] + [(300, items[4][1])]
+    readings = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        readings.add(1)
+        return text
+
+    docs = documents(spark, rows).withColumn("text", counted("text"))
+    found = find_contamination(docs, benchmark(spark, items), part_bytes=200).collect()
+    assert [(row.doc_id, row.item_ids) for row in found if row.n_hit] == [(300, ["4"])]
+    assert readings.value == 2 * len(found) == 2 * len(rows)
+    sieve = WindowSieve.of(benchmark(spark, items), 13, FOLD)
+    assert np.flatnonzero(sieve.passes(Words.of(pa.array([text for _, text in rows]), FOLD))).tolist() == [300]
+
+
 def test_clean_rows_stay_unchanged(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     kept = drop_contaminated(docs, benchmark(spark, [(1, "two words")]))

@@ -1,7 +1,8 @@
 """Finding benchmark passages in a corpus with Wu-Manber search.
 
 The benchmark's windows become patterns that every task holds, so the corpus is scanned where it lies and
-not shuffled. A benchmark too large to broadcast takes a scan for each part and one join, with the same result.
+not shuffled. A benchmark too large to broadcast is searched for part by part, with the same result, but only in the
+documents that pass a compact sieve of all its windows. The corpus is then read twice, however many parts there are.
 """
 
 import math
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 from tickbars.llm.arrays import Words, bounds_of, covered, expand, lists_of, small_batches
 from tickbars.llm.frames import stored, unpack_row, whole_row, with_running_sum
 from tickbars.llm.shipping import ship
+from tickbars.llm.window_sieve import WindowSieve
 from tickbars.llm.wu_manber import PatternSet
 from tickbars.operators.frames import union_all
 
@@ -79,7 +81,8 @@ def find_contamination(
 
     Null and empty texts have no words, as documents and as items. Every row is judged by its own text, so
     null and repeated ids do not matter. An item with a null id hits words but is not listed, and a repeated
-    item id is listed once. An empty benchmark hits nothing, and an empty table gives no rows.
+    item id is listed once. Texts and items of any length count whole. An empty benchmark hits nothing, and an empty
+    table gives no rows.
     """
     return unpack_row(
         _search(docs, benchmark, window, part_bytes), [*StructType.fromDDL(FINDINGS).names, "contaminated"]
@@ -98,18 +101,18 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int, part_bytes: int)
             partial(_scan, index=index), StructType([rows.schema["row"], *StructType.fromDDL(FINDINGS)])
         )
 
-    *earlier, last = _parts(benchmark, part_bytes)
-    rows = docs.select(whole_row(docs))
-    if earlier:
-        # Only the findings of each part are stored, once per distinct text, and the last scan adds them up.
-        texts, digest = docs.select(F.struct("text").alias("row")), F.sha2("row.text", 256).alias("digest")
-        lists = ("hit_spans", "item_ids")
-        found = union_all(
-            [stored(scanned(texts, part).where("n_hit > 0").select(digest, *lists).distinct()) for part in earlier]
-        )
-        merged = found.groupBy("digest").agg(*(F.flatten(F.collect_list(name)).alias(name) for name in lists))
-        rows = rows.select("row", digest).join(stored(merged), "digest", "left")
-    return scanned(rows, last).withColumns({
+    parts, rows = _parts(benchmark, part_bytes), docs.select(whole_row(docs))
+    if len(parts) == 1:
+        found = scanned(rows, *parts)
+    else:
+        sieve = ship(docs.sparkSession, WindowSieve.of(union_all(parts), window, FOLD))
+        schema = StructType([rows.schema["row"], *StructType.fromDDL("n_words long, suspect boolean")])
+        sifted = rows.mapInArrow(partial(_sift, sieve=sieve), schema)
+        suspects = stored(sifted.where("suspect").select("row"))
+        for part in parts:
+            suspects = stored(scanned(suspects, part))
+        found = suspects.union(sifted.where("NOT suspect").selectExpr("row", "n_words", "0L", "array()", "array()"))
+    return found.withColumns({
         "item_ids": F.sort_array(F.array_distinct(F.array_compact("item_ids"))),
         "contaminated": (F.col("n_hit") > 0) & (WORDS_PER_HIT * F.col("n_hit") >= F.col("n_words")),
     })
@@ -127,6 +130,12 @@ def _parts(benchmark: DataFrame, part_bytes: int) -> list[DataFrame]:
     return [summed.where(part == number).select("item_id", "text") for number in range(math.ceil(total / part_bytes))]
 
 
+def _sift(batches: Iterator[pa.RecordBatch], sieve: Broadcast) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        words = Words.of(batch["row"].field("text"), FOLD)
+        yield pa.record_batch([batch["row"], words.counts, sieve.value.passes(words)], ["row", "n_words", "suspect"])
+
+
 def _scan(batches: Iterator[pa.RecordBatch], index: Broadcast) -> Iterator[pa.RecordBatch]:
     """Search the texts, and add what is found to the findings of earlier parts."""
     for batch in small_batches(batches):
