@@ -1,11 +1,13 @@
 import gzip
 import hashlib
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, in_any_order, with_clashing_columns
+from tickbars.llm import frames
 from tickbars.llm.archive import archived_pages, read_archive, write_archive
 from tickbars.llm.frames import literal_table
 from tickbars.llm.warc import page_records, read_warc_files, record_bytes, write_warc_files, written_warc_files
@@ -36,16 +38,46 @@ def archive(spark, tmp_path_factory):
     return folder
 
 
+def brute_force(rows):
+    for page_id, html, _ in rows:
+        payload = (html or "").encode()
+        largest = max((other for other, same, _ in rows if same == html and other is not None), default=None)
+        original = largest if len(payload) >= 1000 and largest != page_id else None
+        kind = "response" if original is None else "revisit"
+        yield page_id, len(payload), hashlib.sha1(payload).hexdigest(), kind, original
+
+
+def described(spark, folder):
+    return in_any_order(archived_pages(read_archive(spark, folder)).drop("url", "record_id").collect())
+
+
 def test_pages_are_described_from_the_archive(spark, archive):
-    refers_to = {(1, LARGE): 30, (4, LARGE): 30, (None, LARGE): 30, (9, NESTED): 10}
-    expected = []
-    for page_id, html, _ in PAGES:
-        payload, original = (html or "").encode(), refers_to.get((page_id, html))
-        expected.append(
-            (page_id, len(payload), hashlib.sha1(payload).hexdigest(), "revisit" if original else "response", original)
-        )
-    described = archived_pages(read_archive(spark, archive)).drop("url", "record_id")
-    assert in_any_order(described.collect()) == in_any_order(expected)
+    found = described(spark, archive)
+    assert found == in_any_order(brute_force(PAGES))
+    assert {(page[0], page[4]) for page in found if page[4]} == {(1, 30), (4, 30), (None, 30), (9, 10)}
+
+
+def test_very_common_payloads_are_split_and_match_brute_force(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(frames, "KEY_ROWS", 20)
+    chooser = random.Random(0)
+    bodies = [LARGE] * 9 + [EDGE] * 5 + [None, "", *(LARGE + str(number) for number in range(12))]
+    rows = [(chooser.randrange(-50, 300), chooser.choice(bodies), None) for _ in range(400)]
+    write_archive(page_records(pages(spark, rows)), str(tmp_path / "common"))
+    assert described(spark, str(tmp_path / "common")) == in_any_order(brute_force(rows))
+
+
+def test_revisits_need_no_stored_payload(spark, archive, tmp_path):
+    spark.read.parquet(f"{archive}/records").write.parquet(f"{tmp_path}/records")
+    spark.read.parquet(f"{archive}/payloads").where("length(payload) > 0").write.parquet(f"{tmp_path}/payloads")
+    assert described(spark, str(tmp_path)) == in_any_order(brute_force(PAGES))
+
+
+def test_files_take_null_payloads_and_leave_out_rows_without_a_head(spark, tmp_path):
+    head = b"WARC/1.1\r\nContent-Length: 0\r\n\r\n"
+    records = literal_table(spark, [(head, None), (None, b"x"), (b"", None)], "head binary, payload binary")
+    for name, rows, expected in (("some", records, [(head, b"")]), ("none", records.limit(0), [])):
+        write_warc_files(rows, str(tmp_path / name))
+        assert in_any_order(read_warc_files(written_warc_files(spark, str(tmp_path / name))).collect()) == expected
 
 
 def test_each_payload_is_stored_once_and_records_come_back_exactly(spark, archive):

@@ -8,7 +8,7 @@ verified both ways: writing fails if two different payloads share one, and readi
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.llm.frames import releasing_shuffles, stored
+from tickbars.llm.frames import releasing_shuffles, spread_join, stored
 from tickbars.llm.warc import header_field
 
 PAYLOADS = "digest string, payload binary"
@@ -18,8 +18,9 @@ RECORDS = "head binary, digest string"
 def write_archive(records: DataFrame, path: str) -> None:
     """Store records (`head`, `payload`) in a new folder. Reads `records` twice.
 
-    Null counts as no bytes. Repeated records are all kept, and share their payload. Other columns are ignored,
-    and no records give an empty archive. The heads are written last, so an archive that has them is complete.
+    Null counts as no bytes, and a payload of any length is stored whole. Repeated records are all kept, and share
+    their payload. Other columns are ignored, and no records give an empty archive. The heads are written last, so an
+    archive that has them is complete.
     """
     spark = records.sparkSession
     head, payload = (F.coalesce(name, F.lit(b"")).alias(name) for name in ("head", "payload"))
@@ -33,11 +34,16 @@ def write_archive(records: DataFrame, path: str) -> None:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The records (`head`, `payload`) as they were written. A missing or damaged payload fails the job."""
+    """The records (`head`, `payload`) as they were written. A missing or damaged payload fails the job.
+
+    Records without a payload, as all revisits are, stay out of the join, and those of a very common one are split.
+    """
     intact = F.sha2("payload", 256) == F.col("digest")
     damaged = F.raise_error(F.concat(F.lit("The archive has lost the payload "), "digest"))
-    joined = _table(spark, path, "records").join(_table(spark, path, "payloads"), "digest", "left")
-    return joined.select("head", F.when(intact, F.col("payload")).otherwise(damaged).alias("payload"))
+    records, is_empty = _table(spark, path, "records"), F.col("digest") == F.sha2(F.lit(b""), 256)
+    joined = spread_join(records.where(~is_empty), _table(spark, path, "payloads"), ["digest"], "head", "left")
+    filled = joined.select("head", F.when(intact, F.col("payload")).otherwise(damaged).alias("payload"))
+    return filled.union(records.where(is_empty).select("head", F.lit(b"")))
 
 
 def archived_pages(records: DataFrame) -> DataFrame:
@@ -59,12 +65,9 @@ def archived_pages(records: DataFrame) -> DataFrame:
     content = ("payload_bytes", "payload_digest")
     responses = described.where("record_type = 'response'")
     originals = responses.select(F.col("record_id").alias("original_id"), F.col("page_id").alias("refers_to"), *content)
-    revisits = (
-        described.where("record_type = 'revisit'")
-        .drop(*content)
-        .join(stored(originals.distinct()), "original_id", "left")
-    )
-    pages = responses.unionByName(revisits, allowMissingColumns=True)
+    revisits = described.where("record_type = 'revisit'").drop(*content)
+    resolved = spread_join(revisits, stored(originals.distinct()), ["original_id"], "record_id", "left")
+    pages = responses.unionByName(resolved, allowMissingColumns=True)
     return pages.select("page_id", *content, "record_type", "refers_to", "url", "record_id")
 
 

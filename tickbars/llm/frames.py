@@ -73,14 +73,16 @@ def row_fingerprint(rows: DataFrame) -> Column:
     return F.struct("doc_id", content.alias("content"))
 
 
-def spread_join(rows: DataFrame, table: DataFrame, key: list[str], by: str, how: str = "inner") -> DataFrame:
-    """Look `rows` up in a `table` with few rows for each key. Reads the rows' keys twice.
+def spread_join(
+    rows: DataFrame, table: DataFrame, key: list[str], by: str, how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
+    """Look `rows` up in a `table` with few rows for each key.
 
     The rows of a key that has very many are split by a hash of the column `by`, and each part gets its own copy of
-    the table's rows.
+    the table's rows. Unless `counts` has each key's `count`, the rows' keys are read twice.
     """
-    counts = rows.groupBy(key).agg(F.ceil(F.count("*") / KEY_ROWS).alias("_copies"))
-    hot = stored(counts.where("_copies > 1"))
+    counts = rows.groupBy(key).count() if counts is None else counts
+    hot = stored(counts.select(*key, F.ceil(F.col("count") / KEY_ROWS).alias("_copies")).where("_copies > 1"))
     if hot.isEmpty():
         return rows.join(table, key, how)
     copies = F.coalesce("_copies", F.lit(1))

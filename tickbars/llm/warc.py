@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickbars.llm.arrays import BATCH_BYTES
 from tickbars.llm.files import MANIFEST, create_file, fresh_name, open_file, qualified
-from tickbars.llm.frames import stored
+from tickbars.llm.frames import spread_join, stored
 
 CRLF = "\r\n"
 RECORD_END = b"\r\n\r\n"
@@ -48,9 +48,7 @@ def page_records(pages: DataFrame, date: str = UNKNOWN_DATE, min_revisit_bytes:
     rows = rows.withColumns({"digest": F.sha2("payload", 256), "length": F.octet_length("payload")})
     page = F.struct("page_id", "url", _record_id(F.col("page_id"), F.col("url")).alias("record_id"))
     large = rows.where(F.col("length") >= min_revisit_bytes).groupBy("digest")
-    originals = stored(
-        large.agg(F.max(page).alias("original"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
-    )
+    originals = stored(large.agg(F.max(page).alias("original"), F.count("*").alias("count")).where("count > 1"))
 
     revisit = F.col("original.page_id").isNotNull() & ~F.col("original.page_id").eqNullSafe(F.col("page_id"))
     http = F.concat(
@@ -71,7 +69,7 @@ def page_records(pages: DataFrame, date: str = UNKNOWN_DATE, min_revisit_bytes:
         "Content-Type": F.lit("application/http; msgtype=response"),
         "Content-Length": F.octet_length(http) + F.when(revisit, 0).otherwise(F.col("length")),
     })
-    return rows.join(originals, "digest", "left").select(
+    return spread_join(rows, originals, ["digest"], "page_id", "left", counts=originals).select(
         F.concat(F.lit("WARC/1.1" + CRLF), warc, http).cast("binary").alias("head"),
         F.when(revisit, F.lit(b"")).otherwise(F.col("payload")).alias("payload"),
     )
@@ -107,13 +105,17 @@ def header_field(name: str) -> Column:
 
 def record_bytes() -> Column:
     """The whole record, as it stands in a file."""
-    return F.concat("head", "payload", F.lit(RECORD_END))
+    return F.concat("head", F.coalesce("payload", F.lit(b"")), F.lit(RECORD_END))
 
 
 def write_warc_files(records: DataFrame, path: str) -> None:
-    """Write one `.warc.gz` per task to a new folder, a gzip member per record, and a manifest of the files' `path`s."""
+    """Write one `.warc.gz` per task to a new folder, a gzip member per record, and a manifest of the files' `path`s.
+
+    A null payload counts as no bytes. A row with a null or empty head is no record and is left out, and no records
+    give an empty manifest.
+    """
     folder = qualified(records.sparkSession, path)
-    whole = records.select(record_bytes().alias("record"))
+    whole = records.where("length(head) > 0").select(record_bytes().alias("record"))
     whole.mapInArrow(partial(_write_file, folder=folder), "path string").write.parquet(f"{folder}/{MANIFEST}")
 
 
