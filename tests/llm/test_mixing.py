@@ -1,9 +1,11 @@
 import random
 from collections import Counter
+from itertools import cycle
 
 import pytest
 
 from tests.llm.corpus import documents, in_any_order, odd_rows, prose, split, text_of, with_clashing_columns
+from tickbars.llm import queries
 from tickbars.llm.frames import literal_table
 from tickbars.llm.mixing import RUN_COPIES, Mix, cyclic_weights, mix_documents, plan_mix
 
@@ -86,3 +88,17 @@ def test_the_copies_of_a_very_common_row_come_whole_from_many_tasks(spark):
 def test_an_empty_table_gives_no_rows(spark):
     docs = documents(spark, [])
     assert plan_mix(docs, cyclic_weights(docs, [1]), MIX).collect() == []
+
+
+def test_the_mix_of_the_dataset(spark, data_dir):
+    docs, sizes = queries.read_corpus_table(spark, data_dir, "documents").collect(), Counter()
+    for row in docs:
+        sizes[row.source] += len(split(row.text))
+    targets = water_filled(sizes, dict(zip(sorted(sizes), cycle([5, 2, 1]))), MIX)
+    plan, taken = {row.doc_id: row for row in queries.source_mix(spark, data_dir).collect()}, Counter()
+    for row in docs:
+        _, size, source_size, target, words, *_ = plan[row.doc_id]
+        assert (size, source_size) == (len(split(row.text)), sizes[row.source]) and words in (0, size, 2 * size)
+        assert target == pytest.approx(targets[row.source])
+        taken[row.source] += words
+    assert len(plan) == len(docs) and taken == pytest.approx(targets, rel=0.1)

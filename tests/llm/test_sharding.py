@@ -1,13 +1,15 @@
 import random
 from collections import Counter, defaultdict
 from functools import cache
+from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, in_any_order, odd_rows, with_clashing_columns
-from tickbars.llm import sharding
-from tickbars.llm.sharding import assign_shards, write_shards
+from tickbars.llm import queries, sharding
+from tickbars.llm.frames import stored
+from tickbars.llm.sharding import assign_shards, write_shards, written_order
 
 
 def least_largest_shard(sizes, shards):
@@ -66,3 +68,20 @@ def test_odd_rows_and_their_columns_are_all_kept(spark, tmp_path):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert assign_shards(documents(spark, []), 4).collect() == []
+
+
+def test_the_shards_of_the_dataset(spark, data_dir):
+    docs = queries.read_corpus_table(spark, data_dir, "documents")
+    sharded = queries.document_shards(spark, data_dir).join(docs, "doc_id").collect()
+    loads = checked_loads(sharded, 16)
+    assert len(sharded) == docs.count() and max(loads.values()) < 1.2 * loads.total() / 16
+    assert all(row.text_crc32 == crc32((row.text or "").encode()) for row in sharded)
+    assert {(row.law, row.grown_shard) for row in sharded} == {("bytes", None)}
+
+
+def test_slots_can_follow_the_order_of_sorted_rows_or_of_their_files(spark):
+    rows = spark.range(0, 600, 1, 12).selectExpr("id AS doc_id", "repeat('x', id % 97) AS text", "1 AS _metadata")
+    for docs in (rows, stored(rows)):
+        sharded = assign_shards(docs, 3, order=written_order(docs)).orderBy("shard", "slot").collect()
+        assert len(checked_loads(sharded, 3)) == 3
+        assert sharded == sorted(sharded, key=lambda row: (row.shard, row.doc_id))

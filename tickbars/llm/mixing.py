@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickbars.llm.frames import numbered, row_fingerprint, stored, unpack_row, whole_row, with_running_sum, words_of
 
-# A row that is taken more often than this is written in runs of this length, by many tasks.
+# A row that is taken more often than this is written in runs of about this length, by many tasks.
 RUN_COPIES = 1000
 
 
@@ -43,8 +43,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
 
     `weights` has a `source` and its `weight`; repeated entries add up. A source without a positive weight gets
     nothing, and null is a source like any other. Null and empty texts have no words and are never taken. Rows
-    with null or repeated ids are queued like all others. Other columns do not affect the order, and an empty
-    table gives no rows.
+    with null or repeated ids are queued like all others, and a very long text is taken whole or not at all. Other
+    columns do not affect the order, and an empty table gives no rows.
     """
     rows, sources, served = _serve(docs, weights, mix)
     starts = served.groupBy("entry").agg(F.sort_array(F.collect_list("start")).alias("starts"))
@@ -65,28 +65,29 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
-    """The rows that `plan_mix` takes, unchanged, each as often as it is taken.
+    """The rows that `plan_mix` takes, unchanged, each as often as it is taken and sorted in the order of the queue.
 
-    Identical rows cross the shuffle as one, and are multiplied again in runs that spread over the tasks.
+    Identical rows cross the join as one, and are multiplied again in runs that spread over the tasks.
     """
     rows, _, served = _serve(docs, weights, mix)
-    copies = stored(served.join(rows, "entry").groupBy("fingerprint").count())
-    distinct = docs.select(whole_row(docs), row_fingerprint(docs).alias("fingerprint")).dropDuplicates(["fingerprint"])
-    is_hot = F.col("count") > RUN_COPIES
-    runs = distinct.join(copies.where(~is_hot), "fingerprint").select("row", "count")
-    if not copies.where(is_hot).isEmpty():
-        runs = runs.union(_in_runs(distinct.join(copies.where(is_hot), "fingerprint")))
-    return unpack_row(runs.withColumn("copy", F.expr("explode(sequence(1, count))")))
-
-
-def _in_runs(rows: DataFrame) -> DataFrame:
-    """Cut each `row`'s `count` into runs, and deal them out. The tasks are fixed, as the runs are few bytes yet."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        rows.withColumn("left", F.expr(f"explode(sequence(count, 1, -{RUN_COPIES}))"))
-        .repartition(tasks, "fingerprint", "left")
-        .select("row", F.least("left", F.lit(RUN_COPIES)).alias("count"))
+    turns = stored(served.join(rows, "entry").select("fingerprint", "start"))
+    run_counts = turns.groupBy("fingerprint").agg(F.ceil(F.count("*") / RUN_COPIES).alias("runs"))
+    hot = stored(run_counts.where("runs > 1"))
+    runs = stored(
+        turns.join(hot, "fingerprint", "left")
+        .groupBy("fingerprint", F.pmod(F.xxhash64("start"), "runs").alias("run"))
+        .agg(F.collect_list("start").alias("starts"))
     )
+    # Under plain numbers, the texts take one shuffle both to drop their repeats and to join.
+    key = {"name": F.xxhash64("fingerprint.doc_id"), "content": F.col("fingerprint.content")}
+    texts = docs.select(whole_row(docs), row_fingerprint(docs).alias("fingerprint")).withColumns(key)
+    taken = texts.select("row", *key).dropDuplicates([*key]).join(runs.withColumns(key), [*key])
+    # The tasks are fixed, since copies take few bytes in a shuffle and many afterwards.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if not hot.isEmpty():
+        taken = taken.repartition(tasks, *key, "run")
+    queue = taken.select("row", F.explode("starts").alias("start"))
+    return unpack_row(queue.repartitionByRange(tasks, "start").sortWithinPartitions("start"))
 
 
 def _serve(docs: DataFrame, weights: DataFrame, mix: Mix) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -8,17 +8,17 @@ in which a cut falls, until every cut that decides the capacity lies between two
 therefore grows with the number of shards, and only with the logarithm of the number of groups.
 """
 
-from bisect import bisect_left, bisect_right
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.llm.frames import numbered, stored, unpack_row, whole_row
-from tickbars.operators.frames import small_frame
 
 # The leading bits of the hash that name a range at first, and how many more each split adds.
 FIRST_BITS, SPLIT_BITS = 12, 6
@@ -42,24 +42,40 @@ def text_size() -> Column:
     return (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long")
 
 
-def assign_shards(docs: DataFrame, shards: int, size: Column | None = None, group: Column | None = None) -> DataFrame:
+def written_order(docs: DataFrame) -> Column:
+    """The order in which one sorted write left the rows in their Parquet files; for other rows, that of their tasks."""
+    try:
+        origin = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    return F.struct(F.length(origin["file_name"]), origin["file_name"], origin["row_index"])
+
+
+def assign_shards(
+    docs: DataFrame, shards: int, size: Column | None = None, group: Column | None = None, order: Column | None = None
+) -> DataFrame:
     """Add `size`, `shard` and `slot`, so that the largest shard is as small as contiguous cuts allow.
 
     Rows with the same `group`, by default equal texts, share a shard. `size` defaults to `text_size`
     and counts as 1 at least. A group above the capacity gets a shard of its own, and the others are
-    balanced without it. Slots count a shard's rows from 0, by group and then by `doc_id`, null first.
+    balanced without it. Slots count a shard's rows from 0 in the given `order`; by default, by group and
+    then by `doc_id`, null first.
 
-    Null and empty texts form one group. Repeated rows take consecutive slots. With fewer groups than
-    shards the last shards stay empty, and an empty table gives no rows.
+    Null and empty texts form one group, and a very long text is a large group. Repeated rows each take a slot.
+    With fewer groups than shards the last shards stay empty, and an empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
     size = F.greatest((text_size() if size is None else size).cast("long"), F.lit(1))
     group = F.coalesce("text", F.lit("")) if group is None else group
-    rows = docs.select(whole_row(docs), "doc_id", size.alias("size"), F.xxhash64(group).alias("hash"))
+    rank = F.col("doc_id") if order is None else order
+    rows = docs.select(whole_row(docs), rank.alias("rank"), size.alias("size"), F.xxhash64(group).alias("hash"))
     groups = stored(rows.groupBy("hash").agg(F.sum("size").alias("size"), F.count("*").alias("rows")))
-    placed = _in_shards(numbered(rows, ["hash", "doc_id"]), _shard_rows(groups, shards))
-    return unpack_row(placed, ["size", "shard", "slot"])
+    first_hashes, rows_before = zip(*_shard_starts(groups, shards), strict=True)
+    leading = "hash" if order is None else "shard"
+    placed = numbered(rows.withColumn("shard", _shard_of_hash(first_hashes)), [leading, "rank"])
+    slot = F.col("position") - F.get(_constants(rows_before), F.col("shard"))
+    return unpack_row(placed.withColumn("slot", slot), ["size", "shard", "slot"])
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -67,8 +83,8 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _shard_rows(groups: DataFrame, shards: int) -> list[int]:
-    """How many rows lie before each shard, and then the number of all rows."""
+def _shard_starts(groups: DataFrame, shards: int) -> list[tuple[int, int]]:
+    """The first hash of each shard, and how many rows lie before it."""
     ranges = _summarise(groups, F.lit(64 - FIRST_BITS))
     while ranges:
         ends = list(accumulate(item.size for item in ranges))
@@ -76,10 +92,11 @@ def _shard_rows(groups: DataFrame, shards: int) -> list[int]:
         cuts, unsure = _greedy(ranges, ends, capacity, shards)
         unsure |= _greedy(ranges, ends, capacity - 1, shards)[1]
         if not unsure:
-            rows = list(accumulate(item.rows for item in ranges))
-            return [0, *(rows[bisect_left(ends, cut)] for cut in cuts)]
+            rows = [0, *accumulate(item.rows for item in ranges)]
+            openers = (bisect_right(ends, cut) for cut in [0, *cuts[:-1]])
+            return [(ranges[opener].first, rows[opener]) for opener in openers]
         ranges = _split(groups, ranges, {index + step for index in unsure for step in (-1, 0, 1)})
-    return [0]
+    return [(0, 0)]
 
 
 def _least_capacity(ranges: Sequence[Range], ends: Sequence[int], shards: int) -> int:
@@ -140,18 +157,16 @@ def _summarise(groups: DataFrame, shift: Column) -> list[Range]:
     return sorted(Range(*row) for row in sums.select(*Range._fields).collect())
 
 
-def _in_shards(rows: DataFrame, bounds: Sequence[int]) -> DataFrame:
-    """Look up each position's shard in a table of even blocks of positions, which has two rows per shard at most."""
-    width = bounds[-1] // max(len(bounds) - 1, 1) + 1
-    blocks = [
-        (block, shard, first, stop)
-        for shard, (first, stop) in enumerate(zip(bounds, bounds[1:]))
-        for block in range(first // width, (stop - 1) // width + 1)
-    ]
-    table = small_frame(rows.sparkSession, blocks, "block long, shard int, first long, stop long")
-    return (
-        rows.withColumn("block", F.expr(f"position div {width}"))
-        .join(F.broadcast(table), "block")
-        .where("position >= first AND position < stop")
-        .withColumn("slot", F.col("position") - F.col("first"))
-    )
+def _constants(numbers: Sequence[int]) -> Column:
+    """Whole numbers as one array literal, however many they are."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<long>")
+
+
+def _shard_of_hash(first_hashes: Sequence[int]) -> Column:
+    """The last shard whose first hash is not above the row's, by binary search."""
+    firsts, steps = _constants(first_hashes), [1 << bit for bit in range(len(first_hashes).bit_length())]
+
+    def advance(shard: Column, step: Column) -> Column:
+        return F.when(F.get(firsts, shard + step) <= F.col("hash"), shard + step).otherwise(shard)
+
+    return F.aggregate(F.lit(steps[::-1]), F.lit(0), advance)
