@@ -14,7 +14,7 @@ from tickbars.llm.mixing import cyclic_weights, mix_documents
 from tickbars.llm.near_duplicates import drop_near_duplicates
 from tickbars.llm.quality_classifier import drop_low_quality
 from tickbars.llm.queries import MIX, SHARDS, SOURCE_WEIGHTS, quality_model, read_corpus_table
-from tickbars.llm.sharding import assign_shards, write_shards
+from tickbars.llm.sharding import assign_shards, write_shards, written_order
 from tickbars.session import build_session
 
 
@@ -39,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's `size`, `shard` and `slot`, in place of any columns of those names."""
-    return assign_shards(docs, SHARDS)
+    """Add each row's `size`, `shard` and `slot`, in place of any such columns. Slots follow the order of the mix."""
+    return assign_shards(docs, SHARDS, order=written_order(docs))
 
 
 STAGES = [
