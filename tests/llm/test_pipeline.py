@@ -8,6 +8,7 @@ from tests.llm.corpus import documents, in_any_order, odd_rows, with_clashing_co
 from tickbars.crosscheck import expected_sql
 from tickbars.llm import queries
 from tickbars.llm.frames import stored
+from tickbars.llm.mixing import cyclic_weights, plan_mix
 
 
 @pytest.mark.parametrize(
@@ -48,6 +49,13 @@ def test_every_stage_takes_effect(spark, data_dir):
     assert in_any_order(row[:-3] for row in sharded) == in_any_order(mixed)
     assert {row.shard for row in sharded} == set(range(16))
 
+    before_mix = results["decontamination"]
+    plan = plan_mix(before_mix, cyclic_weights(before_mix, queries.SOURCE_WEIGHTS), queries.MIX).collect()
+    queue = [doc_id for _, doc_id in sorted((start, row.doc_id) for row in plan for start in row.starts)]
+    shard_of = {row.doc_id: row.shard for row in sharded}
+    in_slots = [row.doc_id for row in sorted(sharded, key=lambda row: (row.shard, row.slot))]
+    assert in_slots == sorted(queue, key=shard_of.get)
+
 
 def test_odd_rows_pass_through_all_stages(spark, tmp_path):
     documents(spark, []).selectExpr("doc_id", "1 AS quality").write.parquet(f"{tmp_path}/labels.parquet")

@@ -1,15 +1,26 @@
+import math
 import random
+from bisect import bisect_left
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, in_any_order, odd_rows, prose, split, text_of, with_clashing_columns
 from tickbars.llm import queries
 from tickbars.llm.additive_model import fit_additive_model
 from tickbars.llm.frames import literal_table
-from tickbars.llm.quality_classifier import drop_low_quality, fit_quality_model, score_quality
+from tickbars.llm.quality_classifier import (
+    WORD_PATTERNS,
+    drop_low_quality,
+    fit_quality_model,
+    score_quality,
+    text_features,
+)
 from tickbars.llm.quality_rules import SIGNALS, fit_label_model, judge_quality
 
 
@@ -68,6 +79,40 @@ def test_pair_tables_learn_what_no_single_feature_can():
     assert accuracy(0) < 0.6 and accuracy(2) > 0.95
 
 
+def plain_features(text):
+    words, lines = split(text), [line for line in (text or "").split("\n") if line]
+    count, line_count = max(len(words), 1), max(len(lines), 1)
+    trigrams = Counter(zip(words, words[1:], words[2:]))
+    return [
+        math.log1p(len(words)),
+        sum(map(len, words)) / count,
+        math.log1p(len(words) / line_count),
+        len(set(words)) / count,
+        max(Counter(words).values(), default=0) / count,
+        sum(one == other for one, other in pairwise(words)) / count,
+        sum(times for times in trigrams.values() if times > 1) / count,
+        (len(lines) - len(set(lines))) / line_count,
+        *(sum(bool(regex.search(pattern, word)) for word in words) / count for pattern in WORD_PATTERNS.values()),
+    ]
+
+
+def test_features_and_table_lookups_match_brute_force():
+    chooser = random.Random(1)
+    pieces = ["a", "Word", "ÉTÉ", "longerthantwelve", "7", "#", "!", ".", ",", "a b c\n", " ", " ", " ", "\n", "\t"]
+    texts = ["".join(chooser.choices(pieces, k=chooser.randrange(120))) for _ in range(400)]
+    texts += [text for _, text, _ in odd_rows()]
+    features = text_features(pa.array(texts))
+    np.testing.assert_allclose(features, list(map(plain_features, texts)))
+
+    model = fit_additive_model(features, ((features[:, 1] > 4) ^ (features[:, 3] > 0.7)).astype(float))
+    assert {len(term.features) for term in model.terms} == {1, 2}
+    for row, score in zip(features, model.predict(features)):
+        odds = model.intercept
+        for term in model.terms:
+            odds += term.table[tuple(bisect_left(cuts, row[which]) for which, cuts in zip(term.features, term.edges))]
+        assert score == pytest.approx(1 / (1 + math.exp(-odds)))
+
+
 def test_the_classifier_is_right_on_held_out_documents(spark, data_dir):
     scored = (
         queries.quality_scores(spark, data_dir)

@@ -1,6 +1,7 @@
 import io
 import os
 from pathlib import Path
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, in_any_order, odd_rows, prose, text_of, with_clashing_columns
+from tickbars.llm import queries
 from tickbars.llm.encoding import Encoder
 from tickbars.llm.seekable import FrameReader
 from tickbars.llm.token_files import read_token_files, write_token_files
@@ -104,3 +106,12 @@ def test_a_request_reads_its_documents_and_ignores_files_of_lost_attempts(spark,
 def test_an_empty_table_gives_no_documents(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path / "t"), tokenizer_file(), END_ID)
     assert read_token_files(spark, str(tmp_path / "t")).collect() == []
+
+
+def test_the_index_of_the_dataset(spark, data_dir, encoders):
+    expected, start = [], 0
+    for doc_id, text, *_ in sorted(queries.read_corpus_table(spark, data_dir, "documents").collect()):
+        ids = [*encoders[1].encode(text or "", add_special_tokens=False).ids, END_ID]
+        expected.append((doc_id, start, len(ids), crc32(np.array(ids, "<u4").tobytes())))
+        start += len(ids)
+    assert sorted(queries.token_file_index(spark, data_dir).collect()) == expected

@@ -110,8 +110,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = MA
 def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     """Add the `score`, the probability of good quality, and `predicted`: 1 from one half on, else 0.
 
-    A score depends on the text alone, so null and repeated ids do not matter. Null counts as empty, and an empty
-    text is scored like any other. An empty table gives no rows.
+    A score depends on the text alone, so null and repeated ids do not matter. Null counts as empty; an empty
+    text is scored like any other, and a very long one from all its words. An empty table gives no rows.
     """
     scored = _scored(docs, model).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
     return unpack_row(scored, ["score", "predicted"])

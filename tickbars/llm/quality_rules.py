@@ -188,8 +188,9 @@ def judge_quality(
     three-word windows that the text has twice or more. A text fails the base test with fewer than 50 words or
     more than half of them repeated. It is kept if it passes that and `p_good` reaches `min_probability`.
 
-    Null and empty texts count as no words and fail. Every row is judged by its own text, so null and repeated
-    ids do not matter. Other columns are ignored, and an empty table gives no rows and the prior model.
+    Null and empty texts count as no words and fail, and very long ones are measured whole. Every row is judged by
+    its own text, so null and repeated ids do not matter. Other columns are ignored, and an empty table gives no rows
+    and the prior model.
     """
     if not 0 < len(rules) <= MAX_RULES:
         raise ValueError(f"There must be 1 to {MAX_RULES} rules.")
