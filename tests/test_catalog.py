@@ -1,11 +1,14 @@
 """What SQL readers find by name, and which files that makes them read. All records are made up."""
 
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import SparkSession
 
+import tickbars
 from tests.support import answer, land, raw_frame, record, responses_frame, rows_of, tick
 from tickbars.cli import main
 from tickbars.plans import build, daily, load
@@ -90,15 +93,21 @@ def test_views_open_no_rejected_compacted_or_unfinished_file_and_all_those_are_l
     assert counts(reader_of(warehouse)) == [3, 3, 3, 3]
 
 
-def test_only_folders_of_this_run_are_removed(spark, warehouse):
+def test_a_reader_sees_the_rebuild_of_another_process_whose_folders_this_one_never_removes(spark, warehouse):
     warehouse.raw.append(raw_frame(spark, [tick("A", "01-02 10:00")]))
-    for _ in range(2):
-        build.run_models(warehouse)
+    build.run_models(warehouse)
+    reader = reader_of(warehouse)
+    warehouse.raw.append(raw_frame(spark, [tick("B", "01-02 10:00")]))
+    assert counts(reader) == [2, 2, 2, 1]
+    command = [sys.executable, "-m", "tickbars", "--warehouse", warehouse.root, "models"]
+    subprocess.run(command, cwd=Path(tickbars.__file__).parent.parent, check=True, timeout=300)
+    assert counts(reader) == [2, 2, 2, 2]
+
     (own,) = warehouse.superseded_folders()
-    foreign = Path(warehouse.daily_prices.data, "write=of-another-run")
-    foreign.mkdir()
-    assert warehouse.remove_superseded() == [str(foreign)]
-    assert foreign.exists() and not Path(own).exists()
+    build.run_models(warehouse)
+    (foreign,) = warehouse.remove_superseded()
+    assert Path(foreign).exists() and not Path(own).exists()
+    assert counts(reader) == [2, 2, 2, 2]
 
 
 def test_another_spelling_of_the_root_makes_nothing_look_superseded(spark, warehouse):
