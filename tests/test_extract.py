@@ -87,8 +87,9 @@ def test_extreme_unknown_fields_are_ignored_and_extreme_values_are_only_unreadab
     records = [f'{{"close": 2, {member}, "\\u0073ymbol": "\\u00c4"}}' for member in EXTREME_MEMBERS]
     records += ['{"close": 2.' + "0" * 1200 + ', "open": ' + "7" * 1200 + ', "volume": 1e-999999999, "symbol": "Ä"}']
     records += ['{"close": "2", "timestamp": "1e-99999999", "low": [[[[1]]]], "symbol": 1, "symbol": "Ä"}']
+    records += ['{"close": 2, "symbol": "Ä", "volume": 0.' + "7" * 30_000_000 + "}"]
     ticks = ticks_by_layout(responses_frame(spark, [answer("01-02", body=f'{{"data": [{",".join(records)}]}}')]))
-    assert rows_of(ticks) == [(0, "data", index, "Ä", None, None, None, None, 2.0, None) for index in range(5)]
+    assert rows_of(ticks) == [(0, "data", index, "Ä", None, None, None, None, 2.0, None) for index in range(6)]
 
 
 @pytest.mark.parametrize("layouts", [[STANDARD_LAYOUT], BOTH_LAYOUTS], ids=["one layout", "two layouts"])

@@ -227,7 +227,7 @@ def _stream(warehouse: Warehouse, options: Options) -> bool:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickbars", description=__doc__)
     parser.add_argument("--warehouse", required=True, help="root folder of the landing zone and the tables")
-    parser.add_argument("--history", help="existing Parquet rows that a new raw table starts with")
+    parser.add_argument("--history", help="existing Parquet rows, with all of raw's columns, to start raw with")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, job: Callable[[Warehouse, Options], bool]) -> argparse.ArgumentParser:

@@ -12,8 +12,8 @@ from tickbars.operators.frames import once
 from tickbars.session import configure
 
 _NUMBER = r"r'\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z'"
-# A cast to a decimal works out the power of ten, so it must not be given a vast exponent.
-_MODEST_NUMBER = r"r'\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?0*+\d{0,4}(?<=\d))?\z'"
+# A cast to a decimal works out all digits and the power of ten, so neither may be vast.
+_MODEST_NUMBER = r"r'\A(?!.{9999})[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?0*+\d{0,4}(?<=\d))?\z'"
 _MINUTE = r"(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
 _SECONDS = r":\d\d(?:\.\d+)?"
 _ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
