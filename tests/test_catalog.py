@@ -127,7 +127,7 @@ def test_later_jobs_keep_the_schemas_and_define_no_view_again(spark, warehouse,
 
 
 def test_a_session_can_turn_from_one_warehouse_to_another(spark, warehouse, tmp_path):
-    raw_frame(spark, [tick("A", "01-02 10:00")] * 2).write.parquet(str(tmp_path / "old rows"))
+    raw_frame(spark, [tick("A", "01-02 10:00")] * 2).drop("_source_file").write.parquet(str(tmp_path / "old rows"))
     other = Warehouse(spark, str(tmp_path / "än other's"), history=str(tmp_path / "old rows"))
     build.run_models(other)
     for each, expected in ((warehouse, [0, 0, 0, 0]), (other, [2, 1, 1, 1])):

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from tickbars.models.views import daily_ohlc_sql, staged_ticks_sql
 from tickbars.storage.live import live_sql, stand_in_sql
-from tickbars.storage.table import VersionedTable
+from tickbars.storage.table import HISTORY, VersionedTable
 
 Layer = Literal["raw", "staging", "daily", "fact"]
 
@@ -65,13 +65,14 @@ class Catalog:
         stored = self._definitions.version().notes
         names = names or ViewNames(*stored.get("names", ()))
         to_catalog = stored.get("to_catalog", False) if to_catalog is None else to_catalog
+        to_catalog = to_catalog or any("." in name for name in names)
         views = {
-            names.raw: live_sql(self._raw),
+            names.raw: live_sql(self._raw, None if to_catalog else f"{names.raw}_{HISTORY}"),
             names.staging: staged_ticks_sql(names.raw),
             names.daily: daily_ohlc_sql(names.staging),
             names.fact: live_sql(self._fact),
         }
-        notes = {"names": list(names), "views": views, "to_catalog": to_catalog or any("." in name for name in names)}
+        notes = {"names": list(names), "views": views, "to_catalog": to_catalog}
         if notes != stored:
             self._definitions.commit({}, **notes)
 
@@ -84,6 +85,8 @@ class Catalog:
         wanted = list(stored["views"].items())[: get_args(Layer).index(up_to) + 1]
         missing = {name: query for name, query in wanted if not self._is_defined(name, query, temporary)}
         if temporary and raw in missing:
+            if history := self._raw.version().parts.get(HISTORY):
+                self._raw.read({HISTORY: history}).createOrReplaceTempView(f"{raw}_{HISTORY}")
             # Defining a view analyses all below it. Over a stand-in for raw, that does not list raw's files each time.
             self._define(raw, stand_in_sql(self._raw), temporary)
             missing[raw] = missing.pop(raw)

@@ -27,12 +27,12 @@ def stand_in_sql(table: VersionedTable) -> str:
     return f"SELECT {', '.join(nulls)} WHERE boolean(raise_error('This view has not been completed.'))"
 
 
-def live_sql(table: VersionedTable) -> str:
+def live_sql(table: VersionedTable, history_view: str | None = None) -> str:
     """A query that looks up the table's newest commit whenever it is run.
 
     The write and the part that a file belongs to are partition columns, which the commit prunes. No file of a
     rejected, unfinished, replaced or compacted write is therefore opened. Commits are listed before data, so every
-    file of the commit is found.
+    file of the commit is found. The table's history never changes, so it may be read from a `history_view`.
     """
     schema = StructType.fromDDL(table.schema)
     _add_schema_file(table, schema)
@@ -47,5 +47,5 @@ def live_sql(table: VersionedTable) -> str:
         WHERE array_contains((SELECT parts FROM newest), `{WRITE}` || '/{PART}=' || `{PART}`)"""
     if history := table.version().parts.get(HISTORY):
         typed = (f"cast(`{each.name}` AS {each.dataType.simpleString()})" for each in schema)
-        query += f" UNION ALL SELECT {', '.join(typed)} FROM parquet.`{history}`"
+        query += f" UNION ALL SELECT {', '.join(typed)} FROM {history_view or f'parquet.`{history}`'}"
     return query
