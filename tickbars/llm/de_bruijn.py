@@ -20,13 +20,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.llm.arrays import MIX_FIRST, Words, expand, group, keyed, small_batches, window_hashes
 from tickbars.llm.blocks import deal, unpack
 from tickbars.llm.frames import stored
-from tickbars.operators.frames import union_all
 
 # The edges of this much text make one bucket, which a task holds in memory.
 BUCKET_BYTES = 8 << 20
@@ -39,6 +38,9 @@ POSITION_BITS, TAG_BITS = 32, 16
 POSITION_MASK = (1 << POSITION_BITS) - 1
 ASIDE = 1 << POSITION_BITS + TAG_BITS
 
+# Ranges of places meet in cells of this many words.
+CELL_WORDS = 64
+
 TEXT, SOURCE = ["doc_id", "tag"], ["source", "source_tag"]
 AS_SOURCE = dict(zip(TEXT, SOURCE, strict=True))
 POINTERS = "doc_id long, place long, source long, source_place long, aside boolean"
@@ -170,33 +172,62 @@ def _walks(pointers: DataFrame) -> DataFrame:
     )
 
 
-def _pointers(walks: DataFrame) -> DataFrame:
-    return walks.withColumn("step", F.expr("explode(sequence(0L, leave - enter - 1))")).selectExpr(
-        "doc_id",
-        f"shiftleft(tag, {POSITION_BITS}) + start + step AS place",
-        "source",
-        f"shiftleft(source_tag, {POSITION_BITS}) + enter + step AS source_place",
-        "aside",
+def cells_between(start: str, stop: str) -> Column:
+    """A row for each `cell` that a range of places touches, so that ranges can be joined on equal keys."""
+    return F.expr(f"explode(sequence({start} div {CELL_WORDS}, ({stop} - 1) div {CELL_WORDS})) AS cell")
+
+
+def _legs(walks: DataFrame, led: DataFrame) -> DataFrame:
+    """Each leader's text as a `leg` for each of its walks, and for each gap between them, which leads to itself."""
+    reaches = stored(led.groupBy(SOURCE).agg(F.max("leave")).toDF(*TEXT, "start"))
+    own = walks.join(reaches, TEXT, "semi").unionByName(reaches, allowMissingColumns=True)
+    before = Window.partitionBy(TEXT).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    stopped = own.withColumn("stop", F.expr("start + leave - enter"))
+    legs = stopped.withColumn("gap", F.zeroifnull(F.max("stop").over(before))).selectExpr(
+        "doc_id AS source",
+        "tag AS source_tag",
+        """explode(array(
+            (start, stop, source, source_tag, enter - start AS shift, aside),
+            (gap AS start, start AS stop, doc_id AS source, tag AS source_tag, 0L AS shift, false AS aside))) AS leg""",
     )
+    return legs.where("leg.start < leg.stop")
 
 
 def _follow_leaders(walks: DataFrame) -> DataFrame:
     """Point what was led aside to wherever its leader points. A leader that points nowhere is the source itself."""
     led = walks.where("aside")
-    of_leaders = walks.join(stored(led.select(SOURCE).distinct().toDF(*TEXT)), TEXT, "semi")
-    onward = _pointers(of_leaders).selectExpr(
-        "doc_id AS leader", "place AS leader_place", "struct(source, source_place, aside) AS onward"
-    )
+    legs = _legs(walks, led).select("*", cells_between("leg.start", "leg.stop"))
+    first, stop = "greatest(enter, leg.start)", "least(leave, leg.stop)"
     followed = (
-        _pointers(led)
-        .join(onward.hint("merge"), F.expr("source = leader AND source_place = leader_place"), "left")
-        .selectExpr("doc_id", "place", "coalesce(onward, struct(source, source_place, false AS aside)) AS target")
-        .select("doc_id", "place", "target.*")
+        led.select("*", cells_between("enter", "leave"))
+        .join(legs.hint("merge"), [*SOURCE, "cell"])
+        .where(f"{first} < {stop} AND {first} div {CELL_WORDS} = cell")
+        .selectExpr(
+            *TEXT,
+            f"start + {first} - enter AS start",
+            "leg.source",
+            "leg.source_tag",
+            f"{first} + leg.shift AS enter",
+            f"{stop} + leg.shift AS leave",
+            "leg.aside",
+        )
+    )
+    return _rejoined(followed.unionByName(walks.where("NOT aside")))
+
+
+def _rejoined(walks: DataFrame) -> DataFrame:
+    """Merge the walks that continue each other, so that none ends where just the leader changed."""
+    line = [*TEXT, *SOURCE, "aside", "shift"]
+    along = Window.partitionBy(line).orderBy("enter")
+    reached = F.max("leave").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        walks.withColumn("shift", F.col("enter") - F.col("start"))
+        .withColumn("opens", F.col("enter") > reached)
+        .withColumn("walk", F.count_if("opens").over(along))
+        .groupBy(*line, "walk")
+        .agg(F.min("start").alias("start"), F.min("enter").alias("enter"), F.max("leave").alias("leave"))
+        .select(walks.columns)
     )
-    # The walks of these texts are merged anew, so that none ends where just the leader changed.
-    followers = stored(led.select(TEXT).distinct())
-    beside = _pointers(walks.where("NOT aside").join(followers, TEXT, "semi"))
-    return union_all([walks.join(followers, TEXT, "anti"), _walks(union_all([followed, beside]))])
 
 
 def _distinct_edges(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:

@@ -18,14 +18,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.llm.arrays import Words, buffers_of, covered, expand, group, keyed, small_batches, window_hashes
-from tickbars.llm.de_bruijn import SOURCE, TEXT, repeated_stretches, repeated_walks, tagged_texts, unitigs
+from tickbars.llm.de_bruijn import (
+    CELL_WORDS,
+    SOURCE,
+    TEXT,
+    cells_between,
+    repeated_stretches,
+    repeated_walks,
+    tagged_texts,
+    unitigs,
+)
 from tickbars.llm.frames import spread_join, stored
 
 WINDOW_WORDS = 13
 
-# Walks find their unitigs by cells of this many words of the source.
-CELL_WORDS = 64
-
 RESULT = "doc_id long, text string, n_words long, n_removed long, removed_spans array<struct<start:long, stop:long>>"
 
 
@@ -88,7 +94,7 @@ def _spell(words: Words, rows: np.ndarray, starts: np.ndarray, stops: np.ndarray
 
 def _paths(walks: DataFrame, spelled: DataFrame) -> DataFrame:
     """For each text, the unitigs that its walks follow, and how far each walk lies from its source."""
-    cells = walks.withColumn("cell", F.expr(f"explode(sequence(enter div {CELL_WORDS}, (leave - 1) div {CELL_WORDS}))"))
+    cells = walks.select("*", cells_between("enter", "leave"))
     on_walk = "filter(unitigs, unitig -> unitig.start >= enter AND unitig.start < leave)"
     followed = spread_join(cells, spelled, [*SOURCE, "cell"], "doc_id").selectExpr(
         *TEXT, f"struct(start - enter AS shift, {on_walk} AS unitigs) AS path"
