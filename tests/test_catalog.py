@@ -6,10 +6,10 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 import tickbars
-from tests.support import answer, land, raw_frame, record, responses_frame, rows_of, tick
+from tests.support import answer, day, land, raw_frame, record, responses_frame, rows_of, tick
 from tickbars.cli import main
 from tickbars.plans import build, daily, load
 from tickbars.plans.catalog import Schemas, ViewNames
@@ -135,6 +135,44 @@ def test_a_session_can_turn_from_one_warehouse_to_another(spark, warehouse, tmp_
         assert counts(spark) == expected
 
 
+def rows_scanned(query: DataFrame) -> int:
+    """Run a fresh query of a session without adaptive plans, and count the rows that its Parquet scans decoded."""
+    query.collect()
+    scans = query._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(index).metrics().apply("numOutputRows").value() for index in range(scans.size()))
+
+
+@pytest.mark.parametrize("names", [ViewNames(), ViewNames.in_schemas(Schemas("d0", "d1", "d2", "d3"))])
+def test_a_query_for_some_days_of_the_daily_view_decodes_no_load_without_them(spark, warehouse, names):
+    for times in (["01-02 23:59:59.999999"], ["01-03 00:00"], ["01-06 10:00"], ["01-07 10:00", "01-03 23:59"]):
+        warehouse.raw.append(raw_frame(spark, [tick("A", time) for time in times]).coalesce(1))
+    writer = another_writer(warehouse)
+    writer.spark.conf.set("spark.sql.session.timeZone", "UTC")
+    writer.spark.conf.set("spark.sql.adaptive.enabled", "false")
+    writer.publish_views(names)
+    bars = writer.spark.table(names.daily)
+    with_late_tick = bars.where("trade_date = DATE '2025-01-03'")
+    assert rows_scanned(with_late_tick) == 3 and rows_of(with_late_tick, "tick_count") == [(2,)]
+    assert rows_scanned(bars.where("trade_date BETWEEN '2025-01-01' AND '2025-01-02'")) == 1
+    assert rows_scanned(bars) == 5
+
+
+@pytest.mark.parametrize("to_catalog", [False, True])
+@pytest.mark.parametrize(("defined_in", "read_in"), [("UTC", "Asia/Tokyo"), ("Atlantic/Canary", "UTC")])
+def test_the_days_of_the_daily_view_are_utc_days_in_any_zone(spark, warehouse, defined_in, read_in, to_catalog):
+    # The Canary Islands kept UTC in 1970, and are an hour ahead of it in summer.
+    times = ["06-02 00:00", "06-02 23:59:59.999999", "06-03 00:00"]
+    warehouse.raw.append(raw_frame(spark, [tick("A", time) for time in times]))
+    writer, schema = another_writer(warehouse), f"zone_{defined_in[:3].lower()}"
+    names = ViewNames.in_schemas(Schemas(*[schema] * 4)) if to_catalog else ViewNames()
+    writer.spark.conf.set("spark.sql.session.timeZone", defined_in)
+    writer.publish_views(names, up_to="daily")
+    writer.spark.conf.set("spark.sql.session.timeZone", read_in)
+    bars = writer.spark.table(names.daily).select("trade_date", "tick_count")
+    assert rows_of(bars) == [(day("06-02"), 2), (day("06-03"), 1)]
+    assert rows_of(bars.where("trade_date = DATE '2025-06-02'")) == [(day("06-02"), 2)]
+
+
 def test_a_view_lists_the_commits_before_the_data(spark, warehouse):
     with pytest.raises(AnalysisException, match="nowhere/raw_ticks/commits"):
         spark.sql(live_sql(warehouse.raw).replace(warehouse.root, f"{warehouse.root}/nowhere"))

@@ -54,6 +54,17 @@ def utc_date_sql(column: str) -> str:
     return f"date_from_unix_date(int({_floor_micros(column, DAY)} div {micros(DAY)}L))"
 
 
+def prunable_utc_date_sql(column: str) -> str:
+    """`utc_date_sql` in a form that lets a filter on the day skip files, if it is analysed in UTC.
+
+    Spark turns a comparison of a cast into a range of instants, which Parquet statistics can answer. The cast follows
+    the zone of the analysis, and so does the test for that zone, which is folded away. A view keeps the zone of its
+    definition, whereas `current_timezone()` would name the reader's.
+    """
+    in_utc = "date_format(timestamp_micros(0), 'VV') IN ('UTC', 'Etc/UTC', 'GMT', 'Etc/GMT', 'Z')"
+    return f"if({in_utc}, date({column}), {utc_date_sql(column)})"
+
+
 def utc_date(column: str) -> Column:
     """The UTC calendar day of an instant."""
     return F.expr(utc_date_sql(column))

@@ -6,7 +6,7 @@ are put together from the expressions that the DataFrame models use.
 
 from tickbars.functions.prices import as_decimal_sql, checked_price_sql, rounded_return_sql
 from tickbars.functions.text import clean_symbol_sql
-from tickbars.functions.times import utc_date_sql
+from tickbars.functions.times import prunable_utc_date_sql
 from tickbars.models.bars import BAR_MEASURES
 from tickbars.models.ticks import VERSION_ORDER
 from tickbars.schemas import LINEAGE, PRICES, RAW_PRICES
@@ -31,11 +31,11 @@ def staged_ticks_sql(raw_view: str) -> str:
 
 
 def daily_ohlc_sql(staging_view: str) -> str:
-    """`daily_ohlc` of the ticks in a view."""
+    """`daily_ohlc` of the ticks in a view. Defined in UTC, it reads only the days that a query asks for."""
     return f"""
         SELECT *, {rounded_return_sql("close_price", "open_price")} AS intraday_return_pct
         FROM (
-            SELECT symbol, {utc_date_sql("tick_at")} AS trade_date, {", ".join(BAR_MEASURES)}
+            SELECT symbol, {prunable_utc_date_sql("tick_at")} AS trade_date, {", ".join(BAR_MEASURES)}
             FROM {staging_view}
             GROUP BY 1, 2
         )"""

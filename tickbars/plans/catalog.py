@@ -81,15 +81,17 @@ class Catalog:
         stored = self._definitions.version().notes
         if not stored:
             raise FileNotFoundError(f"No views have been published in {self._root}")
-        temporary, raw = not stored["to_catalog"], ViewNames(*stored["names"]).raw
+        names = ViewNames(*stored["names"])
+        temporary, raw = not stored["to_catalog"], names.raw
         wanted = list(stored["views"].items())[: get_args(Layer).index(up_to) + 1]
         missing = {name: query for name, query in wanted if not self._is_defined(name, query, temporary)}
         if temporary and raw in missing:
             if history := self._raw.version().parts.get(HISTORY):
                 self._raw.read({HISTORY: history}).createOrReplaceTempView(f"{raw}_{HISTORY}")
             # Defining a view analyses all below it. Over a stand-in for raw, that does not list raw's files each time.
-            self._define(raw, stand_in_sql(self._raw), temporary)
-            missing[raw] = missing.pop(raw)
+            if missing.keys() & {names.staging, names.daily}:
+                self._define(raw, stand_in_sql(self._raw), temporary)
+                missing[raw] = missing.pop(raw)
         for name, query in missing.items():
             self._define(name, query, temporary)
 
