@@ -82,16 +82,25 @@ def test_a_connection_stops_at_its_first_failure(spark):
     assert fetch_responses(symbols_frame(spark, *map(str, range(50))), provider, [day("01-02")]).count() == 2
 
 
+def test_asking_for_all_names_every_symbol_that_fails_in_every_attempt(spark):
+    def transport(request, timeout):
+        return (404, None) if "7/ticks" in request.full_url else (200, "{}")
+
+    provider = Provider(BASE, max_connections=2, ask_all=True, token=str, transport=transport)
+    log = fetch_runs(symbols_frame(spark, *map(str, range(50))), provider, [day("01-02")], NO_DELAY).request_log()
+    assert log.where("problem IS NOT NULL").count() == 3 * 50
+    assert rows_of(log.where("status = 404"), "attempt", "request_symbol") == [
+        (attempt, symbol) for attempt in (1, 2, 3) for symbol in ("17", "27", "37", "47", "7")
+    ]
+
+
 def test_a_live_run_is_adapted_by_the_providers_settings(spark, warehouse):
     def transport(request, timeout):
         assert request.full_url == f"{BASE}bars/A?interval=1min&key=made-up" and request.get_header("Venue") == "X"
         return 200, '{"results": [{"t": 1735828200000, "c": 4, "h": 4}]}'
 
-    provider = Provider(
-        BASE, "/bars/{symbol}", layouts=[
-            COMPACT_LAYOUT
-        ], token_parameter="key", token=lambda: "made-up", transport=transport
-    )
+    access = {"token_parameter": "key", "token": lambda: "made-up", "transport": transport}
+    provider = Provider(BASE, "/bars/{symbol}", layouts=[COMPACT_LAYOUT], **access)
     report = run_live(warehouse, symbols_frame(spark, "A").selectExpr("*", "map('Venue', 'X') AS headers"), provider)
     assert report.succeeded and report.raw_rows == 1
     assert rows_of(report.symbol_counts, "symbol", "records") == [("A", 1)]

@@ -83,6 +83,7 @@ def _provider(options: Options) -> Provider:
         layouts=_layouts(options),
         token_parameter=options.token_parameter,
         max_connections=options.max_connections,
+        ask_all=options.ask_all,
     )
     return replace(provider, parameters=provider.parameters | dict(options.parameter or ()))
 
@@ -258,6 +259,7 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("--parameter", type=_parameter, action="append", help="NAME=VALUE, maybe with {date}")
         each.add_argument("--token-parameter", help="send the token as this query parameter, not as a bearer header")
         each.add_argument("--max-connections", type=int, default=Provider.max_connections)
+        each.add_argument("--ask-all", action="store_true", help="finish an attempt even after a request has failed")
         each.add_argument("--layout", type=_layout, action="append", help="a Layout's fields as JSON; may be repeated")
     for each in (run, land):
         each.add_argument("--counts", help="Parquet table to which the records per symbol are added")

@@ -53,6 +53,7 @@ class Provider:
     """How to ask one provider. The token is a bearer header unless `token_parameter` names one.
 
     `{date}` in the path or in a parameter stands for the run date. Without it, the provider sends its latest ticks.
+    With `ask_all`, an attempt goes on after a failed request, so that it names every symbol that fails.
     """
 
     base_url: str
@@ -62,6 +63,7 @@ class Provider:
     token_parameter: str | None = None
     timeout_seconds: float = 30
     max_connections: int = 8
+    ask_all: bool = False
     token: Callable[[], str] = token_from_environment
     transport: Callable[[Request, float], Answer] = http_get
 
@@ -85,7 +87,7 @@ class Provider:
 def _ask(provider: Provider, attempt: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hand each answer on as it comes, so that a task never holds more than one body.
 
-    A failed request loses its date's whole attempt, so the task spends no further timeouts on that date.
+    A failed request loses its date's whole attempt, so by default the task spends no further timeouts on that date.
     """
     schema = pa.schema(
         {"run_date": pa.date32(), "request_symbol": pa.string(), "status": pa.int32(), "body": pa.string()}
@@ -98,7 +100,7 @@ def _ask(provider: Provider, attempt: int, batches: Iterator[pa.RecordBatch]) ->
             request = provider.request(symbol, run_date, [*(headers or ()), (ATTEMPT_HEADER, str(attempt))])
             status, body = provider.transport(request, provider.timeout_seconds)
             yield pa.record_batch([[run_date], [symbol], [status], [body]], schema=schema)
-            if status is None or status >= 400:
+            if (status is None or status >= 400) and not provider.ask_all:
                 lost.add(run_date)
 
 
@@ -107,7 +109,8 @@ def fetch_responses(symbols: DataFrame, provider: Provider, run_dates: Sequence[
 
     A column `run_date`, if there is one, ties each symbol to one date, and a map column `headers` adds to its
     request. Failures are rows, not errors, so that the attempt can be explained; after one, a connection asks for
-    nothing more of that date. Every action on the result asks the provider again: store it before using it.
+    nothing more of that date, unless `provider.ask_all` is set. Every action on the result asks the provider again:
+    store it before using it.
     """
     if "run_date" not in symbols.columns:
         symbols = symbols.withColumn("run_date", F.explode(F.lit(list(run_dates)).cast("array<date>")))
