@@ -9,9 +9,9 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 import tickbars
-from tests.support import answer, day, land, raw_frame, record, responses_frame, rows_of, tick
+from tests.support import answer, assert_matches_sql, day, land, raw_frame, record, responses_frame, rows_of, tick
 from tickbars.cli import main
-from tickbars.plans import build, daily, load
+from tickbars.plans import build, daily, load, queries
 from tickbars.plans.catalog import Schemas, ViewNames
 from tickbars.plans.warehouse import Warehouse
 from tickbars.storage.live import live_sql
@@ -173,6 +173,12 @@ def test_the_days_of_the_daily_view_are_utc_days_in_any_zone(spark, warehouse, d
     assert rows_of(bars.where("trade_date = DATE '2025-06-02'")) == [(day("06-02"), 2)]
 
 
+def test_the_daily_view_defined_in_utc_matches_its_sql_on_edge_cases(spark, messy_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_matches_sql(queries.daily_ohlc(session, messy_dir), messy_dir, "daily_ohlc")
+
+
 def test_a_view_lists_the_commits_before_the_data(spark, warehouse):
     with pytest.raises(AnalysisException, match="nowhere/raw_ticks/commits"):
         spark.sql(live_sql(warehouse.raw).replace(warehouse.root, f"{warehouse.root}/nowhere"))
