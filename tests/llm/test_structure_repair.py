@@ -3,7 +3,9 @@
 import random
 import re
 from itertools import product
+from unittest.mock import patch
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -46,9 +48,24 @@ def test_bands_and_cuts_lose_no_cheapest_repair(pieces):
     assert cheapest_repair("".join(pieces)) == by_the_grammar("".join(pieces))
 
 
+@settings(max_examples=2000, deadline=None)
+@given(st.lists(st.sampled_from([*"suaoSUAOx", "uuaa", "xxxx", "SSS"]), max_size=15), st.integers(1, 6))
+def test_the_length_of_a_stretch_changes_no_repair(pieces, turns):
+    with patch.object(alignment, "STRETCH_TURNS", turns):
+        assert cheapest_repair("".join(pieces)) == by_the_grammar("".join(pieces))
+
+
+@pytest.mark.parametrize("pattern", ["uuaa" * 1000, "S" * 4000 + "ua"], ids=["lengths", "openings"])
+def test_thousands_of_equally_cheap_targets_take_work_in_proportion_to_the_turns(pattern):
+    with patch.object(alignment, "_deletion", wraps=alignment._deletion) as steps:
+        assert cheapest_repair(pattern) == by_the_grammar(pattern)
+    assert steps.call_count < alignment.STRETCH_TURNS * len(pattern)
+
+
 def test_bands_stay_narrow_for_sound_turns_and_for_a_monologue():
     for pattern, widest in (("ua" * 500, 1), ("u" * 20_000, 8)):
-        assert max(map(len, alignment._fill(pattern, alignment._first_incumbent(pattern, True)))) <= widest
+        incumbent = alignment._first_incumbent(pattern, True)
+        assert max(map(len, alignment._fill(pattern, alignment._within({0: 0}, incumbent), incumbent))) <= widest
 
 
 def assert_repaired_plainly(turns, rows, listed=None, turnless=()):

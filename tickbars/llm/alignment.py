@@ -7,14 +7,25 @@ are aligned to every length that is feasible, and the audits traced back from th
 Apart from an opening `s`, every target is the end of all longer ones. The table is therefore filled from the end,
 where the table of each length is a corner of the next, and one fill serves them all. Of each row only Ukkonen's band
 is computed: the cells whose cost does not exceed that of the incumbent, a repair that is already known.
+
+Where many lengths cost the same, as when each side always speaks twice, the bands would widen with every row. But the
+earlier turns can tell only whether the rest of a target is empty, odd or even. The table is therefore filled in
+stretches, after each of which the audits are compared and one length of each kind goes on. That loses no cheapest
+repair, and keeps time and memory in proportion to the turns.
 """
 
 import math
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from typing import NamedTuple
 
 REROLE, INSERT, DELETE, TRUNCATED = 3, 3, 4, 3
 
+STRETCH_TURNS = 32
+
+# The kinds of target, each named by its shortest length, and that of the targets which open with `s`.
+EMPTY, ODD, EVEN, OPENED = 0, 1, 2, 3
+
 # In six sound turns in order, two insertions at the ends do all that edits can. Every cheapest repair thus keeps the
 # middle two, and what lies on either side of them can be aligned by itself.
 _SETTLED = re.compile(r"(?<=aua)(?=uau)")
@@ -23,6 +34,18 @@ _SETTLED = re.compile(r"(?<=aua)(?=uau)")
 Band = dict[int, int]
 
 
+class Ending(NamedTuple):
+    """A repair of the turns from one stretch on. Endings compare by cost, and then as their whole audits would.
+
+    `edits` are those of the stretch, and `rank` is the place of the audit of the `rest` among its rivals.
+    """
+
+    cost: int
+    edits: str
+    rank: int
+    rest: "Ending | None"
+
+
 def cheapest_repair(pattern: str) -> tuple[int, str]:
     """The least cost, and the first in ASCII order of the audits with that cost.
 
@@ -61,9 +84,9 @@ def _first_incumbent(pattern: str, opens: bool) -> int:
     return cost + INSERT * (due == "a")
 
 
-def _fill(pattern: str, incumbent: int) -> list[Band]:
-    """The band of each place in the pattern, and of its end."""
-    bands = [_within({0: 0}, incumbent)]
+def _fill(pattern: str, last: Band, incumbent: int) -> list[Band]:
+    """The band of each place in the pattern, and the `last` one, which is that of its end."""
+    bands = [last]
     for letter in reversed(pattern):
         later, deletion = bands[-1], _deletion(letter)
         reached = {remaining: cost + deletion for remaining, cost in later.items()}
@@ -90,19 +113,28 @@ def _within(reached: Band, incumbent: int) -> Band:
     return band
 
 
-def _feasible_targets(pattern: str, bands: list[Band], opens: bool) -> Iterator[tuple[int, int, int]]:
-    """For each target within the bands: its cost, the place at which its exchanges begin, and their length."""
-    yield from ((cost, 0, length) for length, cost in bands[0].items() if length % 2 == 0)
-    skipped = 0
+def _kind(length: int) -> int:
+    return ODD if length % 2 else EVEN if length else EMPTY
+
+
+def _feasible_targets(pattern: str, bands: list[Band], opens: bool) -> dict[int, list[tuple[int, int, int]]]:
+    """The targets within the bands by kind: each one's cost, the place at which it alternates, and that length."""
+    targets, skipped = defaultdict(list), 0
+    for length, cost in bands[0].items():
+        targets[_kind(length)].append((cost, 0, length))
     for place, letter in enumerate(pattern if opens else "", 1):
-        if letter in "sS":
-            exchanges = ((length, cost) for length, cost in bands[place].items() if length and length % 2 == 0)
-            yield from ((skipped + cost, place, length) for length, cost in exchanges)
+        for length, cost in bands[place].items() if letter in "sS" else ():
+            if _kind(length) == EVEN:
+                targets[OPENED].append((skipped + cost, place, length))
         skipped += _deletion(letter)
+    return targets
 
 
-def _trace(pattern: str, bands: list[Band], place: int, remaining: int) -> str:
-    """The least audit among the cheapest for one target: at each cell, the first edit that loses nothing."""
+def _trace(pattern: str, bands: list[Band], place: int, remaining: int) -> tuple[str, int]:
+    """The least audit among the cheapest for one target, and the kind of ending that it leads to.
+
+    At each cell it takes the first edit that loses nothing.
+    """
     edits = ["D" * (place - 1) + "K"] if place else []
     while place < len(pattern):
         letter, cost = pattern[place], bands[place][remaining]
@@ -114,12 +146,35 @@ def _trace(pattern: str, bands: list[Band], place: int, remaining: int) -> str:
             edit = "R" if _substitution(letter, remaining) else "K"
         edits.append(edit)
         place, remaining = place + (edit != "I"), remaining - (edit != "D")
-    return "".join(edits) + "I" * remaining
+    return "".join(edits), remaining
+
+
+def _best_endings(stretch: str, later: dict[int, Ending], incumbent: int, opens: bool) -> dict[int, Ending]:
+    """The best ending of each kind that begins with this stretch, given those that begin after it."""
+    bands = _fill(stretch, {kind: ending.cost for kind, ending in later.items() if kind != OPENED}, incumbent)
+    by_audit = sorted(later, key=lambda kind: (later[kind].edits, later[kind].rank))
+
+    def ending(cost: int, edits: str, then: int) -> Ending:
+        return Ending(cost, edits, by_audit.index(then), later[then])
+
+    best = {}
+    for kind, targets in _feasible_targets(stretch, bands, opens).items():
+        least = min(targets)[0]
+        best[kind] = min(ending(cost, *_trace(stretch, bands, *cell)) for cost, *cell in targets if cost == least)
+    if OPENED in later:
+        passed = ending(later[OPENED].cost + sum(map(_deletion, stretch)), "D" * len(stretch), OPENED)
+        best[OPENED] = min(passed, best.get(OPENED, passed))
+    return best
 
 
 def _align(pattern: str, opens: bool) -> tuple[int, str]:
-    """Only a pattern that `opens` its conversation may keep a system turn."""
-    bands = _fill(pattern, _first_incumbent(pattern, opens))
-    targets = list(_feasible_targets(pattern, bands, opens))
-    least = min(targets)[0]
-    return least, min(_trace(pattern, bands, place, length) for cost, place, length in targets if cost == least)
+    incumbent = _first_incumbent(pattern, opens)
+    endings = {length: Ending(length * INSERT, "I" * length, 0, None) for length in (EMPTY, ODD, EVEN)}
+    for start in reversed(range(0, len(pattern), STRETCH_TURNS)):
+        endings = _best_endings(pattern[start : start + STRETCH_TURNS], endings, incumbent, opens)
+    best = rest = min(ending for kind, ending in endings.items() if kind != ODD)
+    audit = []
+    while rest:
+        audit.append(rest.edits)
+        rest = rest.rest
+    return best.cost, "".join(audit)
