@@ -14,7 +14,7 @@ from tickbars.cli import main
 from tickbars.plans import build, daily, load, queries
 from tickbars.plans.catalog import Schemas, ViewNames
 from tickbars.plans.warehouse import Warehouse
-from tickbars.storage.live import live_sql
+from tickbars.storage.live import COMMIT_STEP, live_sql
 
 JOBS = {
     "models": lambda warehouse: (load.catch_up(warehouse), build.run_models(warehouse)),
@@ -126,6 +126,24 @@ def test_later_jobs_keep_the_schemas_and_define_no_view_again(spark, warehouse,
     assert counts(spark.newSession(), ViewNames.in_schemas(layers)) == [1, 1, 1, 1]
 
 
+def test_jobs_move_the_views_past_old_commits_in_place_and_earlier_texts_stay_right(spark, warehouse):
+    names = ViewNames.in_schemas(Schemas("p0", "p1", "p2", "p3"))
+    build.run_models(warehouse, names)
+    spark.sql(f"ALTER VIEW {names.raw} SET TBLPROPERTIES (steward = 'markets')")
+    earlier = live_sql(warehouse.raw)
+    for _ in range(COMMIT_STEP):
+        warehouse.raw.commit({})
+    daily.run_daily(warehouse, one_day(spark, "01-02"))
+    assert spark.sql(earlier).count() == 1
+
+    for commit in sorted(Path(warehouse.raw.root, "commits").glob("*.json"))[: COMMIT_STEP - 1]:
+        commit.write_text("ruined for the test")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        spark.sql(earlier).count()
+    assert counts(reader_of(warehouse), names) == [1, 1, 1, 1]
+    assert ("steward", "markets") in rows_of(spark.sql(f"SHOW TBLPROPERTIES {names.raw}"))
+
+
 def test_a_session_can_turn_from_one_warehouse_to_another(spark, warehouse, tmp_path):
     raw_frame(spark, [tick("A", "01-02 10:00")] * 2).drop("_source_file").write.parquet(str(tmp_path / "old rows"))
     other = Warehouse(spark, str(tmp_path / "än other's"), history=str(tmp_path / "old rows"))

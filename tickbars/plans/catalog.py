@@ -8,7 +8,7 @@ so they outlive both the job and a catalog that lasts only as long as its sessio
 from operator import attrgetter
 from typing import Literal, NamedTuple, get_args
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 from tickbars.models.views import daily_ohlc_sql, staged_ticks_sql
 from tickbars.storage.live import live_sql, stand_in_sql
@@ -95,13 +95,16 @@ class Catalog:
         for name, query in missing.items():
             self._define(name, query, temporary)
 
-    def _is_defined(self, name: str, query: str, temporary: bool) -> bool:
+    def _listed(self, name: str) -> Row | None:
         schema, _, view = name.rpartition(".")
         if schema and not self._spark.catalog.databaseExists(schema):
-            return False
+            return None
         known = self._spark.sql(f"SHOW TABLE EXTENDED {schema and f'IN {schema}'} LIKE '{view}'").collect()
         # A temporary view hides one of the same name in the catalog.
-        found = max(known, key=attrgetter("isTemporary"), default=None)
+        return max(known, key=attrgetter("isTemporary"), default=None)
+
+    def _is_defined(self, name: str, query: str, temporary: bool) -> bool:
+        found = self._listed(name)
         return bool(found) and found.isTemporary == temporary and f"View Text: {query.strip()}\n" in found.information
 
     def _define(self, name: str, query: str, temporary: bool) -> None:
@@ -109,4 +112,6 @@ class Catalog:
             self._spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION :path", {"path": f"{self._root}/{schema}"})
         elif not temporary:
             self._spark.catalog.dropTempView(name)
-        self._spark.sql(f"CREATE OR REPLACE {'TEMPORARY' if temporary else ''} VIEW {name} AS {query.strip()}")
+        # Replacing a view in the catalog drops it first. Readers could miss it, and it would lose its properties.
+        verb = "CREATE OR REPLACE TEMPORARY" if temporary else "ALTER" if self._listed(name) else "CREATE"
+        self._spark.sql(f"{verb} VIEW {name} AS {query.strip()}")

@@ -7,11 +7,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickbars.storage.files import Folder
-from tickbars.storage.table import HISTORY, PART, WRITE, VersionedTable
+from tickbars.storage.table import HISTORY, PART, WRITE, VersionedTable, commit_name
 
 # Spark takes the columns from the first file in path order, and this name sorts before that of any write.
 SCHEMA_FOLDER = f"{WRITE}=-schema"
 
+# The first commit that a query looks at moves on in steps of this many, so that its text seldom changes.
+COMMIT_STEP = 32
+
 
 def _add_schema_file(table: VersionedTable, schema: StructType) -> None:
     folder, name = Folder(table.spark, f"{table.data}/{SCHEMA_FOLDER}/{PART}=none"), "empty.parquet"
@@ -33,15 +36,22 @@ def live_sql(table: VersionedTable, history_view: str | None = None) -> str:
     The write and the part that a file belongs to are partition columns, which the commit prunes. No file of a
     rejected, unfinished, replaced or compacted write is therefore opened. Commits are listed before data, so every
     file of the commit is found. The table's history never changes, so it may be read from a `history_view`.
+
+    Commits that are long past when the text is made are not opened either. An old text stays right for ever, and one
+    that is made anew from time to time costs the same however many commits the table has had.
     """
     schema = StructType.fromDDL(table.schema)
     _add_schema_file(table, schema)
     if not table.version().number:
         table.commit({})
+    first = commit_name(table.version().number // COMMIT_STEP * COMMIT_STEP)
     query = f"""
         WITH newest AS (
             SELECT regexp_extract_all(value, '": "[^"]*/{WRITE}=([^"]+)') AS parts
-            FROM (SELECT value FROM text.`{table.root}/commits` ORDER BY _metadata.file_name DESC LIMIT 1)
+            FROM (
+                SELECT value FROM text.`{table.root}/commits` WHERE _metadata.file_name >= '{first}'
+                ORDER BY _metadata.file_name DESC LIMIT 1
+            )
         )
         SELECT {", ".join(f"`{name}`" for name in schema.names)} FROM parquet.`{table.data}`
         WHERE array_contains((SELECT parts FROM newest), `{WRITE}` || '/{PART}=' || `{PART}`)"""

@@ -44,6 +44,11 @@ LAYER = "+"
 FOLD_SHARE, MAX_LAYERS = 0.25, 16
 
 
+def commit_name(number: int) -> str:
+    """The name of a commit's file. Names sort as their numbers do."""
+    return f"{number:012d}.json"
+
+
 @dataclass(frozen=True)
 class Version:
     """One state of a table: its folders by name, and what the writer wants to remember."""
@@ -75,7 +80,7 @@ class VersionedTable:
         return Version(**json.loads(self._commits.read_text(name)))
 
     def _next_commit(self) -> str:
-        return f"{self._known.number + 1:012d}.json"
+        return commit_name(self._known.number + 1)
 
     def version(self) -> Version:
         """The newest committed state."""
