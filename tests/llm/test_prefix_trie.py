@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import in_any_order, with_clashing_columns
 from tests.llm.dialogues import by_conversation, plain_trie, turns_frame
 from tickbars.llm import prefix_trie
-from tickbars.llm.prefix_trie import build_prefix_trie, with_end_digests
+from tickbars.llm.prefix_trie import build_prefix_trie, with_end_digests, with_texts
 
 COLUMNS = "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256"
 
@@ -47,6 +47,23 @@ def test_odd_rows_and_turnless_conversations(spark):
     assert nodes_of(build_prefix_trie(turns, listed)) == expected(rows, turnless=[0])
 
 
+def test_nodes_with_their_texts_give_every_conversation_back(spark):
+    rows = [*forks(5, 40, 12), (1, None, None, None), (1, 3, "b", "y"), (1, 3, "a", "z"), (1, 3, "a", "z")]
+    turns = with_clashing_columns(turns_frame(spark, rows))
+    trie = build_prefix_trie(turns)
+    nodes = {bytes(row.node): row for row in with_texts(trie.nodes, turns).collect()}
+
+    def path_to(name):
+        node = nodes[bytes(name)]
+        return [*path_to(node.parent), (node.role, node.text)] if node.depth else []
+
+    restored = {end.conv_id: path_to(end.node) for end in trie.ends.collect()}
+    assert restored == {name: [row[1:] for row in own] for name, own in by_conversation(rows).items()}
+    (root,) = (node for node in nodes.values() if node.text is None)
+    kept_bytes = sum(len(node.text.encode()) for node in nodes.values() if node.depth)
+    assert kept_bytes + root.saved_tokens == sum(len((text or "").encode()) for *_, text in rows)
+
+
 def test_empty_tables(spark):
     empty = turns_frame(spark, [])
     assert nodes_of(build_prefix_trie(empty)) == []

@@ -30,6 +30,7 @@ PARENT_SALTS = 4096
 # The ids of a node's conversations are spelled out in runs of this many bits.
 ID_RUN_BITS = 14
 
+TURN_ORDER = ("turn", "role", "content")
 HALVES = ("high", "low")
 TOTALS = ("n_leaves", "saved_tokens")
 
@@ -52,10 +53,10 @@ def build_prefix_trie(
 ) -> PrefixTrie:
     """The trie of the conversations in `turns`, and of those in `conv_ids` that have no turn and end at the root.
 
-    `tokens` measures a `text`, by default in UTF-8 bytes. Turns are taken by their number, nulls first; equal numbers
-    are ordered by role and then by a digest of the text. A repeated row is a further turn. A null role or text is
-    empty, and a row without a `conv_id` belongs to no conversation. Texts and conversations of any length count
-    whole. Other columns are ignored, and without any conversation there is no node, not even a root.
+    `tokens` measures a `text`, by default in UTF-8 bytes; null counts as 0. Turns are taken by their number, nulls
+    first; equal numbers are ordered by role and then by a digest of the text. A repeated row is a further turn. A null
+    role or text is empty, and a row without a `conv_id` belongs to no conversation. Texts and conversations of any
+    length count whole. Other columns are ignored, and without any conversation there is no node, not even a root.
     """
     if band_height < 2:
         raise ValueError("A band must be at least two turns high.")
@@ -78,6 +79,15 @@ def build_prefix_trie(
     return PrefixTrie(described, paths.where("depth = length").select("conv_id", "node"))
 
 
+def with_texts(nodes: DataFrame, turns: DataFrame) -> DataFrame:
+    """Add to any nodes of the trie of `turns` the `text` of their last turn, which is null only for the root.
+
+    All nodes with their texts, and the trie's `ends`, hold every conversation with each shared turn stored once.
+    """
+    placed = with_place(in_pieces(turns).withColumn("content", content_digest()), TURN_ORDER)
+    return nodes.join(placed.selectExpr("conv_id", "place AS depth", "text"), ["conv_id", "depth"], "left")
+
+
 def with_end_digests(trie: PrefixTrie) -> DataFrame:
     """The nodes with `ends_sha256`, over the ascending ids of the conversations that end there, joined by commas."""
     ids = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",")
@@ -95,10 +105,10 @@ ROOT = _name("0", "0")
 
 def _paths(turns: DataFrame, conv_ids: DataFrame | None, tokens: Column) -> DataFrame:
     """The `node` and `parent` of each conversation at each `depth` from 0 to its `length`."""
-    measures = content_digest().alias("content"), tokens.cast("long").alias("tokens")
+    measures = content_digest().alias("content"), F.zeroifnull(tokens.cast("long")).alias("tokens")
     digested = stored(in_pieces(turns).select(*PIECE, "turn", "role", *measures))
     terms = {half: F.xxhash64(F.lit(half), "place", "content") for half in HALVES}
-    placed = with_place(digested, ["turn", "role", "content"]).withColumns(terms)
+    placed = with_place(digested, TURN_ORDER).withColumns(terms)
 
     pieces_so_far = Window.partitionBy("conv_id").orderBy("piece")
     carried = (
