@@ -9,7 +9,8 @@ for each turn. Depths are therefore cut into bands of a fixed height, each hangi
 1. What hangs directly from each band root is summed.
 2. The band roots form a trie that is lower by the factor of the height. Rolling that one up in the same way
    completes their totals.
-3. Each node explodes only to its ancestors within its band, and a band root takes its completed total along.
+3. Each node explodes only to its ancestors within its band, and a band root takes its completed total along. A node
+   with nothing to add does not explode at all, which is true of most: those inside a single conversation.
 
 A node thus makes `height` rows at most, and the rounds grow with the logarithm of the depth to the base `height`.
 """
@@ -162,7 +163,9 @@ def _roll_up(nodes: DataFrame, paths: DataFrame, deepest: int, height: int) -> D
     completed = nodes.join(hanging.select("node", F.struct(*TOTALS).alias("below")), "node", "left").withColumns(
         {name: F.col(name) + F.zeroifnull(f"below.{name}") for name in TOTALS}
     )
-    return _summed(completed, F.explode("lineage"))
+    # Every node has a leaf or a band root below it in its band, so none is left without a sum.
+    adding = completed.where(" OR ".join(f"{name} <> 0" for name in TOTALS))
+    return _summed(adding, F.explode("lineage"))
 
 
 def _with_family(nodes: DataFrame) -> DataFrame:
