@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from tickbars import schemas
 from tickbars.functions.times import days_between, instant, today
 from tickbars.operators.frames import small_frame
-from tickbars.plans import build, daily, extract, load
+from tickbars.plans import build, daily, extract, load, recovery
 from tickbars.plans.catalog import Schemas, ViewNames
 from tickbars.plans.changes import Models, check_change, sql_model
 from tickbars.plans.fetch import fetch_runs
@@ -162,6 +162,18 @@ def _replay(warehouse: Warehouse, options: Options) -> bool:
     return not any(file.problem for file in report.files)
 
 
+def _withdraw(warehouse: Warehouse, options: Options) -> bool:
+    """Take bad run dates out of the landing zone and of raw. The fact table follows with the next build."""
+    recovery.withdraw_dates(warehouse, options.dates)
+    return True
+
+
+def _roll_back(warehouse: Warehouse, options: Options) -> bool:
+    """Show readers the previously published fact table again."""
+    recovery.roll_back(warehouse)
+    return True
+
+
 def _models(warehouse: Warehouse, options: Options) -> bool:
     """Publish the views and rebuild the fact table from all of raw, without testing it."""
     build.run_models(warehouse)
@@ -244,6 +256,8 @@ def _parser() -> argparse.ArgumentParser:
     backfill, replay = command("backfill", _backfill), command("replay", _replay)
     freshness, stream = command("freshness", _freshness), command("stream", _stream)
     publish, check = command("publish", _publish), command("check-change", _check_change)
+    command("withdraw", _withdraw).add_argument("dates", type=date.fromisoformat, nargs="+", help="run dates")
+    command("roll-back", _roll_back)
     command("compact", _compact)
     command("superseded", _superseded)
 
@@ -300,7 +314,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         succeeded = options.job(Warehouse(build_session(), options.warehouse, options.history), options)
-    except (extract.ExtractFailed, load.LoadFailed, DataTestsFailed) as failure:
+    except (extract.ExtractFailed, load.LoadFailed, recovery.RecoveryFailed, DataTestsFailed) as failure:
         log.error("%s", failure)
         succeeded = False
     return 0 if succeeded else 1

@@ -9,6 +9,7 @@ from tickbars.models.bars import daily_ohlc
 from tickbars.models.daily_prices import with_average_close
 from tickbars.models.ticks import staged_ticks
 from tickbars.operators.frames import union_all
+from tickbars.plans.recovery import has_withdrawn_rows
 from tickbars.plans.warehouse import Warehouse
 from tickbars.quality import data_tests
 from tickbars.quality.data_tests import Verdict
@@ -68,7 +69,7 @@ def check_change(warehouse: Warehouse, models: Models) -> ChangeCheck:
     """
     loads, published = warehouse.raw.version().parts, warehouse.daily_prices.version()
     raw = warehouse.raw.read(loads)
-    if warehouse.raw.parts_beyond(published.notes.get("raw_folders", ())):
+    if warehouse.raw.parts_beyond(published.notes.get("raw_folders", ())) or has_withdrawn_rows(warehouse, published):
         production = build_apart(raw, Models())
     else:
         facts = warehouse.daily_prices.read(published.parts)

@@ -8,6 +8,7 @@ result is read back from what the job stored.
 from contextlib import suppress
 from dataclasses import astuple
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ from tickbars.functions.times import HOUR
 from tickbars.models.daily_prices import daily_prices
 from tickbars.models.ticks import clean_rows, latest_versions, with_decimal_prices, with_trade_date
 from tickbars.operators.frames import small_frame, spread, union_all
-from tickbars.plans import build, daily, extract, incremental, load
-from tickbars.plans.catalog import DAILY_VIEW, STAGING_VIEW, Schemas, ViewNames
+from tickbars.plans import build, daily, extract, incremental, load, recovery
+from tickbars.plans.catalog import DAILY_VIEW, FACT_VIEW, STAGING_VIEW, Schemas, ViewNames
 from tickbars.plans.changes import Models, check_change
 from tickbars.plans.warehouse import Warehouse
 from tickbars.quality.data_tests import DataTestsFailed
@@ -160,6 +161,34 @@ def fact_table_after_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.daily_prices.read()
 
 
+def withdraw_run_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, build and compact, then withdraw the three newest landed dates: the fact rows of the next run."""
+    warehouse = _with_landed_files(spark, data_dir, with_history=True)
+    landed = warehouse.landing.dates()
+    load.load_dates(warehouse, landed)
+    build.publish(warehouse, build.build_candidate(warehouse))
+    warehouse.raw.compact()
+    recovery.withdraw_dates(warehouse, landed[-3:])
+    daily.resume_daily(warehouse, gate=False, incremental=True)
+    return warehouse.daily_prices.read()
+
+
+def roll_back_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table by name: the `reading` is 'rebuilt' after a load and build, and 'rolled_back' after undoing it."""
+    warehouse = _with_landed_files(spark, data_dir, with_history=True)
+    build.run_models(warehouse)
+    load.load_dates(warehouse, warehouse.landing.dates())
+    build.run_models(warehouse)
+    rebuilt = _reading(spark, FACT_VIEW, "rebuilt")
+    recovery.roll_back(Warehouse(spark.newSession(), warehouse.root))
+    return rebuilt.union(_reading(spark, FACT_VIEW, "rolled_back"))
+
+
+def _reading(reader: SparkSession, view: str, reading: str) -> DataFrame:
+    """What the view shows at this moment, stored and marked as that `reading`."""
+    return materialize(reader.sql(f"SELECT '{reading}' AS reading, * FROM {view}"))
+
+
 def stored_table_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact table, then run the gate on it and on staging, and report instead of failing."""
     warehouse = Warehouse.in_scratch(spark, data_dir)
@@ -250,10 +279,7 @@ def serve_latest_build(spark: SparkSession, data_dir: str, schemas: Schemas = Sc
 
     reader = spark.newSession()
     Warehouse(reader, first.root).attach_views()
-
-    def read(reading: str) -> DataFrame:
-        return materialize(reader.sql(f"SELECT '{reading}' AS reading, * FROM {names.fact}"))
-
+    read = partial(_reading, reader, names.fact)
     readings = [read("initial")]
 
     doomed = Warehouse(spark.newSession(), first.root)

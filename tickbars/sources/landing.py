@@ -42,6 +42,15 @@ class Landing:
         lines.select("dt", one_line).write.option("lineSep", "\n").partitionBy("dt").text(folder)
         self.versions.commit(Folder(self.spark, folder).partitions("dt"))
 
+    def withdraw(self, dates: Iterable[date]) -> None:
+        """Stop showing what `write` has landed for the dates. Their files stay until they expire."""
+        unwanted, parts = set(map(str, dates)), self.versions.version().parts
+        self.versions.commit({day: folder for day, folder in parts.items() if day not in unwanted}, replace=True)
+
+    def foreign_dates(self) -> list[date]:
+        """The run dates for which another tool has put a folder here, in order."""
+        return sorted(map(date.fromisoformat, Folder(self.spark, self.root).partitions("dt")))
+
     def _folders(self) -> dict[str, str]:
         return Folder(self.spark, self.root).partitions("dt") | self.versions.version().parts
 

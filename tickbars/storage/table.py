@@ -88,6 +88,10 @@ class VersionedTable:
             self._known = self._read_commit(self._next_commit())
         return self._known
 
+    def version_before(self, number: int) -> Version:
+        """The state that a commit replaced; it is blank before the first."""
+        return self._read_commit(commit_name(number - 1)) if number > 1 else Version()
+
     def read(self, parts: Parts | None = None, extra_columns: str = "") -> DataFrame:
         """The current rows, or those of the given parts. Later commits do not change the result."""
         folders = list((self.version().parts if parts is None else parts).values())
