@@ -6,9 +6,9 @@ import pytest
 
 from tests.support import answer, day, land, raw_frame, record, responses_frame, rows_of, tick
 from tickbars.cli import main
-from tickbars.plans import build, daily, load
+from tickbars.plans import build, daily
 from tickbars.plans.changes import Models, check_change
-from tickbars.plans.recovery import RecoveryFailed, roll_back, withdraw_dates
+from tickbars.plans.recovery import RecoveryFailed, roll_back, unusable_dates, withdraw_dates
 
 
 def closes(warehouse, view="daily_prices") -> list:
@@ -20,7 +20,8 @@ def test_withdrawing_a_date_that_fails_every_build_frees_the_others_until_it_is_
     land(warehouse, "01-03", record("A", "01-03 10:00", 1e30))
     with pytest.raises(Exception, match="not a usable price"):
         daily.resume_daily(warehouse)
-    assert main(["--warehouse", warehouse.root, "withdraw", "2025-01-03"]) == 0
+    assert unusable_dates(warehouse) == [day("01-03")]
+    assert main(["--warehouse", warehouse.root, "withdraw", "--unusable"]) == 0
     assert daily.resume_daily(warehouse).succeeded and closes(warehouse) == [10]
 
     corrected = responses_frame(spark, [answer("01-03", record("A", "01-03 10:00", 11))])
@@ -51,6 +52,8 @@ def test_a_date_that_another_tool_landed_is_not_withdrawn(warehouse):
     with pytest.raises(RecoveryFailed, match="2025-01-02"):
         withdraw_dates(warehouse, [day("01-02"), day("01-03")])
     assert len(warehouse.landing.dates()) == 2
+    assert main(["--warehouse", warehouse.root, "withdraw", "--date", "2025-01-03"]) == 0
+    assert warehouse.landing.dates() == [day("01-02")]
 
 
 def test_each_rollback_goes_one_publication_back_and_never_to_a_build_that_was_undone_or_removed(spark, warehouse):

@@ -164,7 +164,7 @@ def _replay(warehouse: Warehouse, options: Options) -> bool:
 
 def _withdraw(warehouse: Warehouse, options: Options) -> bool:
     """Take bad run dates out of the landing zone and of raw. The fact table follows with the next build."""
-    recovery.withdraw_dates(warehouse, options.dates)
+    recovery.withdraw_dates(warehouse, recovery.unusable_dates(warehouse) if options.unusable else options.date)
     return True
 
 
@@ -256,7 +256,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill, replay = command("backfill", _backfill), command("replay", _replay)
     freshness, stream = command("freshness", _freshness), command("stream", _stream)
     publish, check = command("publish", _publish), command("check-change", _check_change)
-    command("withdraw", _withdraw).add_argument("dates", type=date.fromisoformat, nargs="+", help="run dates")
+    withdraw = command("withdraw", _withdraw).add_mutually_exclusive_group(required=True)
     command("roll-back", _roll_back)
     command("compact", _compact)
     command("superseded", _superseded)
@@ -287,6 +287,8 @@ def _parser() -> argparse.ArgumentParser:
     for model in fields(Models):
         check.add_argument(f"--{model.name}", type=_model_file, metavar="FILE", help="its new SQL, from {source}")
     check.add_argument("--output", help="new folder for the altered rows")
+    withdraw.add_argument("--date", type=date.fromisoformat, action="append", help="a run date; may be repeated")
+    withdraw.add_argument("--unusable", action="store_true", help="all dates with a price that fails the models")
     backfill.add_argument("--first", type=date.fromisoformat, required=True)
     backfill.add_argument("--last", type=date.fromisoformat, required=True)
     replay.add_argument("--first", type=date.fromisoformat, default=date.min)

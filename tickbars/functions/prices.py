@@ -21,11 +21,16 @@ def nine_decimals(column: str) -> Column:
     return F.expr(_nine_decimals(column))
 
 
+def unusable_price_sql(column: str) -> str:
+    """SQL for whether a double is NaN, infinite or too large for a stored price."""
+    # Spark sorts NaN above every number, so one comparison catches it too.
+    return f"abs({column}) >= 1e29"
+
+
 def checked_price_sql(column: str) -> str:
     """`checked_price` as SQL."""
-    # Spark sorts NaN above every number, so one comparison catches it too.
     problem = f"raise_error(concat('{column} is not a usable price: ', {column}))"
-    return f"if(abs({column}) >= 1e29, {problem}, {_nine_decimals(column)})"
+    return f"if({unusable_price_sql(column)}, {problem}, {_nine_decimals(column)})"
 
 
 def checked_price(column: str) -> Column:

@@ -64,8 +64,8 @@ class ChangeCheck:
 def check_change(warehouse: Warehouse, models: Models) -> ChangeCheck:
     """Build the `models` from all of raw in the scratch folder and test both sides. The warehouse is only read.
 
-    If raw has loads that the published table lacks, production's models are built apart as well, so that new rows
-    are not blamed on the change.
+    If raw has gained or lost loads since the published table was built, production's models are built apart as well,
+    so that those rows are not blamed on the change.
     """
     loads, published = warehouse.raw.version().parts, warehouse.daily_prices.version()
     raw = warehouse.raw.read(loads)

@@ -12,8 +12,11 @@ from uuid import uuid4
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickbars.functions.prices import unusable_price_sql
+from tickbars.models.ticks import with_keys
 from tickbars.plans.load import awaited_dates
 from tickbars.plans.warehouse import Warehouse
+from tickbars.schemas import RAW_PRICES
 from tickbars.sources.landing import FILE_NAME
 from tickbars.storage.files import Folder
 from tickbars.storage.table import HISTORY, WRITE, Table, Version
@@ -25,6 +28,14 @@ class RecoveryFailed(RuntimeError):
     """The step cannot be undone, and nothing was changed."""
 
 
+def unusable_dates(warehouse: Warehouse) -> list[date]:
+    """The landed run dates that have brought raw a price on which staging fails, in order."""
+    days = {FILE_NAME.format(day): day for day in warehouse.landing.dates()}
+    loaded = with_keys(warehouse.raw.read()).where(F.col("_source_file").isin(list(days)))
+    files = loaded.where(" OR ".join(map(unusable_price_sql, RAW_PRICES))).select("_source_file").distinct()
+    return sorted(days[name] for (name,) in files.collect())
+
+
 def withdraw_dates(warehouse: Warehouse, run_dates: Iterable[date]) -> int:
     """Take the run dates out of the landing zone and all their loads out of raw, and return how many rows went.
 
@@ -49,7 +60,7 @@ def withdraw_dates(warehouse: Warehouse, run_dates: Iterable[date]) -> int:
     withdrawn = [each for folder in touched.values() for each in (folder, *origins.get(folder, ()))]
     awaited = [str(day) for day in awaited_dates(warehouse) if day not in run_dates]
     raw.commit(kept, replace=True, withdrawn=version.notes.get("withdrawn", []) + withdrawn, awaited=awaited)
-    log.info("Withdrew %d rows from %d parts of raw", sum(losses.values()), len(losses))
+    log.info("Withdrew %d rows of %s", sum(losses.values()), ", ".join(map(str, sorted(run_dates))) or "no date")
     return sum(losses.values())
 
 
