@@ -128,6 +128,7 @@ def test_later_jobs_keep_the_schemas_and_define_no_view_again(spark, warehouse,
 
 def test_jobs_move_the_views_past_old_commits_in_place_and_earlier_texts_stay_right(spark, warehouse):
     names = ViewNames.in_schemas(Schemas("p0", "p1", "p2", "p3"))
+    warehouse.publish_views(up_to="raw")
     build.run_models(warehouse, names)
     spark.sql(f"ALTER VIEW {names.raw} SET TBLPROPERTIES (steward = 'markets')")
     earlier = live_sql(warehouse.raw)

@@ -100,8 +100,9 @@ class Catalog:
         if schema and not self._spark.catalog.databaseExists(schema):
             return None
         known = self._spark.sql(f"SHOW TABLE EXTENDED {schema and f'IN {schema}'} LIKE '{view}'").collect()
-        # A temporary view hides one of the same name in the catalog.
-        return max(known, key=attrgetter("isTemporary"), default=None)
+        # Temporary views are listed in every schema, but hide a view of the catalog only from a name without one.
+        meant = (each for each in known if not (schema and each.isTemporary))
+        return max(meant, key=attrgetter("isTemporary"), default=None)
 
     def _is_defined(self, name: str, query: str, temporary: bool) -> bool:
         found = self._listed(name)
