@@ -45,6 +45,47 @@ def test_withdrawn_rows_leave_a_compacted_part_and_every_build_that_had_them(spa
     assert rows_of(spark.table("daily_prices"), "close_price", "close_price_7d_avg") == [(1, 1), (2, 2), (4, 3)]
 
 
+def built_over_three_months(spark, warehouse) -> dict[str, str]:
+    """A compacted and built warehouse in which 02-04 revises one bar, adds another, and alone fills April."""
+    warehouse.raw.append(raw_frame(spark, [tick("A", "01-02 10:00", 1)]))
+    land(warehouse, "02-03", record("A", "02-03 10:00", 2), record("B", "02-03 10:00", 7))
+    late = [record("A", "02-03 10:00", 0), record("A", "02-04 10:00", 9), record("A", "04-10 10:00", 9)]
+    land(warehouse, "02-04", *late)
+    land(warehouse, "02-05", record("A", "02-05 10:00", 4))
+    land(warehouse, "02-06", record("B", "02-06 10:00", 8))
+    assert not daily.resume_daily(warehouse, gate=False).tests_passed
+    warehouse.raw.compact()
+    return warehouse.daily_prices.version().parts
+
+
+def test_a_build_after_withdrawals_redoes_only_their_months_and_equals_a_full_one(spark, warehouse):
+    before = built_over_three_months(spark, warehouse)
+    withdraw_dates(warehouse, [day("02-04")])
+    withdraw_dates(warehouse, [day("02-06")])
+    land(warehouse, "02-07", record("B", "02-07 10:00", 5))
+    report = daily.resume_daily(warehouse, incremental=True)
+
+    after = warehouse.daily_prices.version().parts
+    assert after.keys() == {"2025-01-01", "2025-02-01"} and after["2025-01-01"] == before["2025-01-01"]
+    facts = warehouse.daily_prices.read()
+    assert rows_of(facts, "close_price", "close_price_7d_avg") == [(1, 1), (2, 2), (4, 3), (5, 6), (7, 7)]
+    assert report.tests_passed and report.verdicts == build.build_candidate(warehouse).verdicts
+    assert rows_of(facts) == rows_of(warehouse.audited_prices.read(), *facts.columns)
+
+
+@pytest.mark.parametrize("whole_folders", [True, False])
+def test_a_build_is_right_after_the_withdrawn_files_have_expired(spark, warehouse, whole_folders):
+    built_over_three_months(spark, warehouse)
+    (compacted,) = (folder for name, folder in warehouse.raw.version().parts.items() if name.startswith("compacted"))
+    withdraw_dates(warehouse, [day("02-04")])
+    if whole_folders:
+        warehouse.remove_superseded()
+    else:
+        for file in Path(compacted).glob("*.parquet"):
+            file.unlink()
+    assert daily.resume_daily(warehouse, incremental=True).tests_passed and closes(warehouse) == [1, 2, 4, 7, 8]
+
+
 def test_a_date_that_another_tool_landed_is_not_withdrawn(warehouse):
     assert withdraw_dates(warehouse, [day("01-02")]) == 0
     Path(warehouse.landing.root, "dt=2025-01-02").mkdir(parents=True)

@@ -7,7 +7,7 @@ from tickbars.models.daily_prices import daily_prices, with_average_close
 from tickbars.models.ticks import current_ticks
 from tickbars.plans.catalog import ViewNames
 from tickbars.plans.incremental import refresh_daily_prices
-from tickbars.plans.recovery import has_withdrawn_rows
+from tickbars.plans.recovery import changed_rows
 from tickbars.plans.warehouse import Warehouse
 from tickbars.quality import data_tests
 from tickbars.quality.data_tests import Verdict
@@ -49,22 +49,23 @@ def run_data_tests(warehouse: Warehouse) -> list[Verdict]:
 
 
 def _update_audited_prices(warehouse: Warehouse, incremental: bool) -> None:
-    """Bring the audited fact table up to raw, and note which of raw's folders it now reflects."""
-    table, loads = warehouse.audited_prices, warehouse.raw.version().parts
-    raw, folders = warehouse.raw.read(loads), list(loads.values())
-    if incremental and table.version().number and not has_withdrawn_rows(warehouse, table.version()):
-        new_rows = warehouse.raw.read(warehouse.raw.parts_beyond(table.version().notes["raw_folders"]))
-        refresh_daily_prices(table, raw, new_rows, data_tests.audited_bars, raw_folders=folders)
+    """Bring the audited fact table up to raw, and note which of raw's folders and withdrawals it now reflects."""
+    table, source = warehouse.audited_prices, warehouse.raw.version()
+    raw = warehouse.raw.read(source.parts)
+    notes = {"raw_folders": list(source.parts.values()), "withdrawals_seen": len(source.notes.get("withdrawals", ()))}
+    changes = changed_rows(warehouse, table.version()) if incremental and table.version().number else None
+    if changes is None:
+        table.replace(with_average_close(data_tests.audited_bars(current_ticks(raw))), **notes)
     else:
-        table.replace(with_average_close(data_tests.audited_bars(current_ticks(raw))), raw_folders=folders)
+        refresh_daily_prices(table, raw, changes, data_tests.audited_bars, **notes)
 
 
 def build_candidate(warehouse: Warehouse, *, incremental: bool = False) -> Candidate:
     """Publish the views, store a new fact table and run all tests, reading raw just once.
 
-    With `incremental`, only the bars touched by loads since the last candidate are built again,
+    With `incremental`, only the bars touched by loads and withdrawals since the last candidate are built again,
     whether or not that one was published. Table and verdicts equal those of a full build,
-    which takes over once if rows of that candidate have been withdrawn.
+    which takes over once if the files of withdrawn rows have expired.
     """
     with warehouse.publishing_views():
         _update_audited_prices(warehouse, incremental)

@@ -56,10 +56,10 @@ def merge_new_loads(table: LayeredTable, raw: DataFrame, *, by_month: bool = Tru
 def refresh_daily_prices(
     table: DatedTable, raw: DataFrame, new_rows: DataFrame, bars_of: Transform = daily_ohlc, **notes
 ) -> None:
-    """Correct the fact table for `new_rows`, which `raw` must already hold. Repeating it changes nothing.
+    """Correct the fact table for `new_rows`, which `raw` has already gained or lost. Repeating it changes nothing.
 
     A revision can lower a high, so the touched bars are built again from their own rows of raw,
-    which are looked for in their cells if raw has such, and else on their days.
+    which are looked for in their cells if raw has such, and else on their days. A bar without any is removed.
     Averages are refreshed for those bars and the six days after them, and only the months that
     hold such days are rewritten. `bars_of` makes the table's bars from ticks.
     """
@@ -75,16 +75,20 @@ def refresh_daily_prices(
     reach = AVERAGE_DAYS - 1
     rewritten = table.periods_of(days, ahead=reach)
     stored = table.read_periods(rewritten | table.periods_of(days, behind=reach))
-    bars = union_all([stored.withColumn("is_new", F.lit(False)), rebuilt.withColumn("is_new", F.lit(True))])
+    # A touched key is a blank bar, which beats the stored one and loses to a rebuilt one. It has no close to average.
+    renewed = union_all([rebuilt, touched]).withColumn("is_new", F.lit(True))
+    bars = union_all([stored.withColumn("is_new", F.lit(False)), renewed])
     affected = F.max("is_new").over(trailing_days())
     current = prefer_new(bars.repartition("symbol"), BAR_KEY).withColumnRenamed("close_price_7d_avg", "stored_avg")
     refreshed = (
         with_average_close(current.withColumn("affected", affected))
         .withColumn("close_price_7d_avg", F.expr("if(affected, close_price_7d_avg, stored_avg)"))
-        .where(table.period_start.isin(list(rewritten)))
+        .where(table.period_start.isin(list(rewritten)) & F.col("tick_count").isNotNull())
         .select(*stored.columns)
     )
-    table.commit(table.write(refreshed, few_periods=len(rewritten) <= FEW_PERIODS), **notes)
+    replaced = set(map(str, rewritten))
+    kept = {name: folder for name, folder in table.version().parts.items() if name not in replaced}
+    table.commit(kept | table.write(refreshed, few_periods=len(rewritten) <= FEW_PERIODS), replace=True, **notes)
 
 
 def changes_since(table: DatedTable, before: Version, key: Sequence[str], compared: Sequence[str]) -> DataFrame:

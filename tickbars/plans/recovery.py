@@ -9,11 +9,12 @@ from collections.abc import Iterable
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.functions.prices import unusable_price_sql
 from tickbars.models.ticks import with_keys
+from tickbars.operators.frames import union_all
 from tickbars.plans.load import awaited_dates
 from tickbars.plans.warehouse import Warehouse
 from tickbars.schemas import RAW_PRICES
@@ -48,18 +49,27 @@ def withdraw_dates(warehouse: Warehouse, run_dates: Iterable[date]) -> int:
         raise RecoveryFailed(f"Another tool has landed {min(foreign)}, and must take its folder back first.")
     warehouse.landing.withdraw(run_dates)
 
-    version, unwanted = raw.version(), F.col("_source_file").isin([FILE_NAME.format(day) for day in run_dates])
+    version, files = raw.version(), [FILE_NAME.format(day) for day in sorted(run_dates)]
+    unwanted, origins = F.col("_source_file").isin(files), version.notes.get("origins", {})
     losses = _rows_by_part(raw, unwanted)
     touched = {name: version.parts[name] for name in losses}
     kept = {name: folder for name, folder in version.parts.items() if name not in touched}
     others = raw.read(touched).where(~unwanted.eqNullSafe(True))
     if not others.isEmpty():
-        kept[uuid4().hex] = raw.write(others)["all"]
+        kept[uuid4().hex] = rest = raw.write(others)["all"]
+        origins = origins | {rest: list(touched.values())}
 
-    origins = version.notes.get("origins", {})
+    # The folders are a list, as live views take every folder that is the value of a key for a current part.
+    withdrawal = {"folders": list(touched.values()), "files": files, "rows": sum(losses.values())}
     withdrawn = [each for folder in touched.values() for each in (folder, *origins.get(folder, ()))]
-    awaited = [str(day) for day in awaited_dates(warehouse) if day not in run_dates]
-    raw.commit(kept, replace=True, withdrawn=version.notes.get("withdrawn", []) + withdrawn, awaited=awaited)
+    raw.commit(
+        kept,
+        replace=True,
+        origins=origins,
+        withdrawn=version.notes.get("withdrawn", []) + withdrawn,
+        withdrawals=version.notes.get("withdrawals", []) + ([withdrawal] if touched else []),
+        awaited=[str(day) for day in awaited_dates(warehouse) if day not in run_dates],
+    )
     log.info("Withdrew %d rows of %s", sum(losses.values()), ", ".join(map(str, sorted(run_dates))) or "no date")
     return sum(losses.values())
 
@@ -80,6 +90,25 @@ def has_withdrawn_rows(warehouse: Warehouse, build: Version) -> bool:
     return not set(warehouse.raw.version().notes.get("withdrawn", ())).isdisjoint(build.notes.get("raw_folders", ()))
 
 
+def changed_rows(warehouse: Warehouse, build: Version) -> DataFrame | None:
+    """All rows that raw has gained or lost since a build, and possibly others; None if they can no longer be told.
+
+    Withdrawn rows are read from the parts that had them, for as long as none of those files has expired.
+    """
+    raw = warehouse.raw
+    changes = [raw.read(raw.parts_beyond(build.notes["raw_folders"]))]
+    if "withdrawals_seen" not in build.notes:
+        return None if has_withdrawn_rows(warehouse, build) else changes[0]
+    for withdrawal in raw.version().notes.get("withdrawals", [])[build.notes["withdrawals_seen"] :]:
+        parts = {folder: folder for folder in withdrawal["folders"]}
+        if not all(Folder(raw.spark, folder).names() for folder in parts):
+            return None
+        changes.append(raw.read(parts).where(F.col("_source_file").isin(withdrawal["files"])))
+        if changes[-1].count() != withdrawal["rows"]:
+            return None
+    return union_all(changes)
+
+
 def roll_back(warehouse: Warehouse) -> None:
     """Show again the fact table that readers saw before the present one was built. It reads and writes no row.
 

@@ -160,9 +160,12 @@ class Table(VersionedTable):
         return len(names)
 
     def parts_beyond(self, folders: Iterable[str]) -> Parts:
-        """The current parts with rows that none of the `folders` had, whether or not those were compacted since."""
+        """The current parts with rows that none of the `folders` had, whether or not those were rewritten since."""
         version, known = self.version(), set(folders)
-        known |= {merged for merged, origins in version.notes.get("origins", {}).items() if known.issuperset(origins)}
+        # Origins are noted oldest first, so one pass follows a part through any number of rewrites.
+        for rewritten, origins in version.notes.get("origins", {}).items():
+            if known.issuperset(origins):
+                known.add(rewritten)
         return {name: folder for name, folder in version.parts.items() if folder not in known}
 
 
