@@ -6,7 +6,7 @@ import pytest
 from tests.support import assert_matches_sql, at, day, expected_rows, raw_frame, rows_of, tick
 from tickbars import schemas
 from tickbars.models.daily_prices import daily_prices
-from tickbars.models.ticks import current_closes, current_ticks
+from tickbars.models.ticks import clean_rows, current_closes, current_ticks
 from tickbars.operators.frames import small_frame
 from tickbars.quality import anomalies, checks, corporate, data_tests, loads, profile, queries
 from tickbars.sources.dataset import read_raw, read_table
@@ -94,6 +94,25 @@ def test_the_chunk_length_changes_no_finding(spark, messy_dir, chunk):
     assert_matches_sql(anomalies.price_spikes(current_closes(raw), chunk=chunk), messy_dir, "price_spike_ticks")
 
 
+@pytest.mark.parametrize("chunk", [timedelta(seconds=1), timedelta(minutes=3), timedelta(hours=24)])
+def test_neighbouring_frozen_runs_keep_their_own_volumes(spark, chunk):
+    stretches = [(1, [2**62, 0, None, 1, 1]), (2, [None] * 5), (3, [7] * 4), (4, [None, 2**62, -1, 0, 0, 0])]
+    values = [(price, volume) for price, volumes in stretches for volume in volumes]
+    rows = [tick("A", f"01-02 10:{minute:02}", price, volume=volume) for minute, (price, volume) in enumerate(values)]
+    runs = anomalies.frozen_runs(current_ticks(raw_frame(spark, rows)), chunk=chunk)
+    assert rows_of(runs, "run_start", "run_end", "price", "tick_count", "total_volume") == [
+        (at("01-02 10:00"), at("01-02 10:04"), 1, 5, 2**62 + 2),
+        (at("01-02 10:05"), at("01-02 10:09"), 2, 5, None),
+        (at("01-02 10:14"), at("01-02 10:19"), 4, 6, 2**62 - 1),
+    ]
+
+
+def test_frozen_runs_sort_each_chunk_once_and_group_no_single_ticks(spark, capsys):
+    anomalies.frozen_runs(clean_rows(raw_frame(spark, [tick("A", "01-02 10:00")]))).explain()
+    _, in_chunks, _ = capsys.readouterr().out.split("Exchange")
+    assert "Aggregate" not in in_chunks and in_chunks.count("Sort [") == 1
+
+
 @pytest.mark.parametrize(("close", "flagged"), [(0.77, False), (0.770000001, True), (0.63, False), (0.629999999, True)])
 def test_a_spike_is_strictly_more_than_a_tenth_away(spark, close, flagged):
     closes = [0.69, 0.69, close, 0.71, 0.71]

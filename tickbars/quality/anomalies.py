@@ -40,42 +40,61 @@ def daily_expectations(
     )
 
 
-def frozen_runs(ticks: DataFrame, min_ticks: int = 5, chunk: timedelta = CHUNK) -> DataFrame:
-    """The runs of a symbol's consecutive ticks within a day that have one price and no range.
+def _pieces(ticks: DataFrame, chunk: timedelta) -> DataFrame:
+    """The stretches of a symbol's ticks within a chunk that are flat at one `price`, or that are not flat.
 
-    Runs are first found within chunks of time. Only the two pieces at a chunk's ends can go on in
-    another chunk, so only they meet in a window over the day. Both windows have the bounds of `CHUNK`.
+    A piece's totals are the running totals at its last tick less those before its first, so one sort does it all.
     """
     is_flat = "open_price = high_price AND high_price = low_price AND low_price = close_price"
     in_chunk = "OVER (PARTITION BY symbol, chunk ORDER BY tick_at)"
-    pieces = (
+    so_far = "OVER (PARTITION BY symbol, chunk ORDER BY tick_at ROWS UNBOUNDED PRECEDING)"
+    before = "place - 1 AS ticks, volumes - int(volume IS NOT NULL) AS volumes, traded - coalesce(volume, 0) AS traded"
+    return (
         ticks.withColumn("chunk", interval_start("tick_at", chunk))
         .withColumn("price", F.expr(f"if({is_flat}, close_price, NULL)"))
+        .withColumn("volume", F.expr("if(price IS NULL, NULL, volume)"))
         .selectExpr(
             "*",
             f"NOT (price <=> lag(price) {in_chunk}) AS changes",
-            f"lag(tick_at) {in_chunk} IS NULL AS opens_chunk",
+            f"NOT (price <=> lead(price) {in_chunk}) AS will_change",
             f"lead(tick_at) {in_chunk} IS NULL AS closes_chunk",
+            f"count(*) {so_far} AS place",
+            f"count(volume) {so_far} AS volumes",
+            # The volumes of several pieces together may exceed a bigint.
+            f"sum(cast(volume AS decimal(19,0))) {so_far} AS traded",
         )
-        .selectExpr("*", f"count_if(changes) {in_chunk} AS piece")
-        .groupBy("symbol", "chunk", "piece", "price")
-        .agg(
-            F.expr("min(tick_at) AS run_start"),
-            F.expr("max(tick_at) AS run_end"),
-            F.expr("count(*) AS tick_count"),
-            F.expr("sum(volume) AS total_volume"),
-            F.expr("any(opens_chunk) AS opens_chunk"),
-            F.expr("any(opens_chunk OR closes_chunk) AS at_rim"),
+        .selectExpr("*", f"last(if(changes OR place = 1, struct(tick_at, {before}), NULL), true) {so_far} AS start")
+        .where("will_change OR closes_chunk")
+        .selectExpr(
+            "symbol",
+            "chunk",
+            "price",
+            "start.tick_at AS run_start",
+            "tick_at AS run_end",
+            "place - start.ticks AS tick_count",
+            "if(volumes > start.volumes, bigint(traded - coalesce(start.traded, 0)), NULL) AS total_volume",
+            "start.ticks = 0 AS opens_chunk",
+            "start.ticks = 0 OR closes_chunk AS at_rim",
         )
-        .where(f"at_rim OR (price IS NOT NULL AND tick_count >= {min_ticks})")
     )
+
+
+def frozen_runs(ticks: DataFrame, min_ticks: int = 5, chunk: timedelta = CHUNK) -> DataFrame:
+    """The runs of a symbol's consecutive ticks within a day that have one price and no range.
+
+    Runs are first found within chunks of time. Only the two pieces at a chunk's ends can go on in
+    another chunk, so only they meet in a window over the day. Both windows have the bounds of `CHUNK`.
+    Most pieces are a single tick, so only those that can be part of a result are ever grouped.
+    """
+    pieces = _pieces(ticks, chunk).where(f"at_rim OR (price IS NOT NULL AND tick_count >= {min_ticks})")
     in_day = Window.partitionBy("symbol", "day", "lane").orderBy("run_start")
     goes_on = F.col("opens_chunk") & F.lag("price").over(in_day).eqNullSafe(F.col("price"))
+    next_is_alike = F.lead("price").over(in_day).eqNullSafe(F.col("price"))
     return (
         pieces.withColumns({"day": utc_date("run_start"), "lane": F.expr("if(at_rim, NULL, chunk)")})
-        .withColumn("starts_run", ~goes_on)
+        .withColumns({"starts_run": ~goes_on, "next_is_alike": next_is_alike})
+        .where(f"price IS NOT NULL AND (tick_count >= {min_ticks} OR next_is_alike OR NOT starts_run)")
         .withColumn("run", F.count_if("starts_run").over(in_day))
-        .where("price IS NOT NULL")
         .groupBy("symbol", "day", "lane", "run", "price")
         .agg(
             F.expr("min(run_start) AS run_start"),
