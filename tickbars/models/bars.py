@@ -33,8 +33,8 @@ def roll_up(ticks: DataFrame, key: Sequence[str], *extra: Column) -> DataFrame:
 
 
 def day_bars(ticks: DataFrame, *extra: Column) -> DataFrame:
-    """One bar per symbol and UTC day that has ticks."""
-    return roll_up(with_trade_date(ticks), BAR_KEY, *extra)
+    """One bar per symbol and UTC day that has ticks. If they bring their `trade_date`, its partitioning is used."""
+    return roll_up(ticks if "trade_date" in ticks.columns else with_trade_date(ticks), BAR_KEY, *extra)
 
 
 def with_return(bars: DataFrame, name: str = "intraday_return_pct") -> DataFrame:

@@ -4,14 +4,14 @@ The functions return prices as rounded doubles, except `staged_ticks`, which giv
 All later models take either form.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.functions.prices import as_decimal, checked_price
 from tickbars.functions.text import clean_symbol
 from tickbars.functions.times import utc_date
 from tickbars.operators.latest import keep_greatest
-from tickbars.schemas import LINEAGE, PRICES, RAW_PRICES, STAGED_COLUMNS, TICK_KEY
+from tickbars.schemas import BAR_KEY, LINEAGE, PRICES, RAW_PRICES, STAGED_COLUMNS, TICK_KEY
 
 # The greatest version of a tick wins: the latest load, then whatever makes the choice repeatable.
 VERSION_ORDER = (*LINEAGE, "close_price", "open_price", "high_price", "low_price", "volume")
@@ -47,6 +47,13 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     return keep_greatest(rows, TICK_KEY, VERSION_ORDER).select(*STAGED_COLUMNS)
 
 
+def latest_versions_by_day(rows: DataFrame) -> DataFrame:
+    """`latest_versions` of rows that have their `trade_date`, which is kept. Each symbol's day goes to one task."""
+    best_first = Window.partitionBy(*BAR_KEY).orderBy("tick_at", *map(F.desc, VERSION_ORDER))
+    wins = ~F.lag("tick_at").over(best_first).eqNullSafe(F.col("tick_at"))
+    return rows.withColumn("wins", wins).where("wins").select(*STAGED_COLUMNS, "trade_date")
+
+
 def current_ticks(raw: DataFrame) -> DataFrame:
     """One row per symbol and instant."""
     return latest_versions(clean_rows(raw))

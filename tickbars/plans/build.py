@@ -3,9 +3,10 @@
 import logging
 from dataclasses import dataclass
 
-from tickbars.models.daily_prices import daily_prices, with_average_close
+from tickbars.models.daily_prices import with_average_close
 from tickbars.models.ticks import current_ticks
 from tickbars.plans.catalog import ViewNames
+from tickbars.plans.full_build import all_bars
 from tickbars.plans.incremental import refresh_daily_prices
 from tickbars.plans.recovery import changed_rows
 from tickbars.plans.warehouse import Warehouse
@@ -38,7 +39,8 @@ def run_models(warehouse: Warehouse, names: ViewNames | None = None) -> None:
     """
     with warehouse.publishing_views(names):
         loads = warehouse.raw.version().parts
-        warehouse.daily_prices.replace(daily_prices(warehouse.raw.read(loads)), raw_folders=list(loads.values()))
+        facts = with_average_close(all_bars(warehouse.raw.read(loads)))
+        warehouse.daily_prices.replace(facts, raw_folders=list(loads.values()))
 
 
 def run_data_tests(warehouse: Warehouse) -> list[Verdict]:
@@ -55,13 +57,13 @@ def _update_audited_prices(warehouse: Warehouse, incremental: bool) -> None:
     notes = {"raw_folders": list(source.parts.values()), "withdrawals_seen": len(source.notes.get("withdrawals", ()))}
     changes = changed_rows(warehouse, table.version()) if incremental and table.version().number else None
     if changes is None:
-        table.replace(with_average_close(data_tests.audited_bars(current_ticks(raw))), **notes)
+        table.replace(with_average_close(all_bars(raw, data_tests.audited_bars)), **notes)
     else:
         refresh_daily_prices(table, raw, changes, data_tests.audited_bars, **notes)
 
 
 def build_candidate(warehouse: Warehouse, *, incremental: bool = False) -> Candidate:
-    """Publish the views, store a new fact table and run all tests, reading raw just once.
+    """Publish the views, store a new fact table and run all tests, reading raw's values just once.
 
     With `incremental`, only the bars touched by loads and withdrawals since the last candidate are built again,
     whether or not that one was published. Table and verdicts equal those of a full build,

@@ -84,7 +84,7 @@ def build_apart(raw: DataFrame, models: Models) -> Build:
         facts = materialize(models.fact(models.daily(ticks)))
         return Build(facts, data_tests.verdicts_of(ticks, facts))
     # Production's bars can count their ticks' failures, which saves the second pass over raw.
-    audited = materialize(with_average_close(data_tests.audited_bars(ticks)))
+    audited = materialize(with_average_close(data_tests.audited_bars(ticks.drop("trade_date"))))
     counters = (test.counter for test in data_tests.staging_tests())
     return Build(audited.drop(*counters), data_tests.collect_verdicts(data_tests.audit_report(audited)))
 

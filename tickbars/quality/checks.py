@@ -41,6 +41,12 @@ def repeats_key(*key: str) -> Column:
     return F.row_number().over(Window.partitionBy(*key).orderBy(F.lit(0))) == 2
 
 
+def repeats_within(group: Sequence[str], column: str) -> Column:
+    """`repeats_key` of `group` and `column`, for rows that are partitioned by the group and sorted by both."""
+    in_group = Window.partitionBy(*group).orderBy(column)
+    return F.row_number().over(in_group) - F.rank().over(in_group) == 1
+
+
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that occur more than once, with their `occurrences`."""
     return rows.groupBy(*key).agg(F.count("*").alias("occurrences")).where("occurrences > 1")

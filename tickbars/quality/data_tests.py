@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickbars.models.bars import daily_ohlc, day_bars
 from tickbars.models.ticks import with_trade_date
 from tickbars.operators.frames import unpivot_structs
-from tickbars.quality.checks import breaks, is_missing, is_outside, null_cells, repeats_key
+from tickbars.quality.checks import breaks, is_missing, is_outside, null_cells, repeats_key, repeats_within
 from tickbars.schemas import BAR_KEY, TICK_KEY
 
 HIGH_AT_LEAST_LOW = "high_price >= low_price"
@@ -53,14 +53,15 @@ def close_not_positive() -> Column:
     return is_outside("close_price", lower=0, inclusive=False)
 
 
-def staging_tests() -> list[DataTest]:
-    """The five tests of staged ticks."""
+def staging_tests(by_day: bool = False) -> list[DataTest]:
+    """The five tests of staged ticks. Those that are partitioned `by_day` are tested where they lie."""
+    is_repeat = repeats_within(BAR_KEY, "tick_at") if by_day else repeats_key(*TICK_KEY)
     return [
         DataTest("staging", "symbol_not_null", is_missing("symbol")),
         DataTest("staging", "tick_at_not_null", is_missing("tick_at")),
         DataTest("staging", "close_not_null", is_missing("close_price")),
         DataTest("staging", "close_positive", close_not_positive()),
-        DataTest("staging", "key_unique", repeats_key(*TICK_KEY)),
+        DataTest("staging", "key_unique", is_repeat),
     ]
 
 
@@ -103,7 +104,7 @@ def audited_bars(ticks: DataFrame) -> DataFrame:
 
     This way the pass that builds the bars tests the ticks too, and raw need not be read again.
     """
-    tests = staging_tests()
+    tests = staging_tests(by_day="trade_date" in ticks.columns)
     return daily_ohlc(_with_counters(ticks, tests), *(F.expr(_total(test)) for test in tests))
 
 
